@@ -2,15 +2,17 @@
 
 Sources mostly report absences only, so present days have to be generated: some 180 rows for each
 student. To keep those rows out of every shuffle, the work is done on *attendance cards*, which
-have one row per student and school (or section) with two lists:
+have one row per student and school (or section) with three collections:
 
 ``days``
     the school days on which the student was enrolled, in date order;
 ``marks``
-    the deciding event of each of those days that has one, with the day's ``position`` in ``days``.
+    for each of those days that has an event, its weight and its ``position`` in ``days``;
+``events``
+    the deciding event by date. Spark prunes it from the reports that only need weights.
 
-Neither list holds a date twice, so the calendar bounds their size, not the number of events. Only
-the reports with one row per day explode them, and do so last. Weights are whole ``hundredths`` of
+None holds a date twice, so the calendar bounds their size, not the number of events. Only the
+reports with one row per day explode them, and do so last. Weights are whole ``hundredths`` of
 a day, which keeps sums exact at the thresholds.
 """
 
@@ -19,11 +21,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import range_contains
 from rollbook.functions.descriptors import code_of, namespace_of
 from rollbook.grain import SCHOOL, SECTION, STUDENT_SCHOOL, STUDENT_SECTION
 from rollbook.operators.crosswalks import apply_crosswalk, band_metric
-from rollbook.operators.relational import computed_once, keep_greatest, lookup, per_group
+from rollbook.operators.relational import (
+    computed_once,
+    lookup,
+    per_group,
+    selective_first,
+    union_all,
+)
 from rollbook.settings import AttendanceRules
 
 
@@ -80,39 +87,46 @@ def section_cards(
 
 
 def _spells_and_marks(spells: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-    mark = F.struct("event_date", "attendance_code", "hundredths", "excusal_status")
-    marks = (
-        keep_greatest(events, [*keys, "event_date"], ["hundredths", "attendance_code", "namespace"])
-        .groupBy(*keys)
-        .agg(F.collect_list(mark).alias("marks"))
+    deciding = F.expr("max(struct(hundredths, attendance_code, namespace, excusal_status))")
+    event_days = events.groupBy(*selective_first(keys), "event_date").agg(
+        F.max("hundredths").alias("hundredths"), deciding.alias("event")
     )
-    # Staged spells are unique in their begin date, so this list too holds no date twice.
-    periods = spells.groupBy(*keys).agg(
-        F.collect_list(F.struct("begin_date", "end_date")).alias("spells")
+    # Staged spells are unique in their begin date, so each side has at most one row per date.
+    # Collecting before the shuffle would not shrink such rows, hence the explicit repartition.
+    return (
+        union_all([spells.selectExpr(*keys, "struct(begin_date, end_date) AS spell"), event_days])
+        .repartition(*keys)
+        .groupBy(*selective_first(keys))
+        .agg(
+            F.collect_list("spell").alias("spells"),
+            F.expr("collect_list(IF(spell IS NULL, struct(event_date, hundredths), NULL)) AS marks"),
+            F.expr("collect_list(IF(spell IS NULL, struct(event_date, event), NULL)) AS events"),
+        )
     )
-    return periods.join(marks, list(keys), "left")
 
 
 def _fill_cards(blank_cards: DataFrame, days: DataFrame) -> DataFrame:
-    def enrolled(day: Column) -> Column:
-        return F.exists(
-            "spells", lambda spell: range_contains(spell["begin_date"], spell["end_date"], day)
-        )
-
-    def placed(mark: Column) -> Column:
-        return mark.withField("position", F.array_position("days", mark["event_date"]).cast("int"))
+    def enrolled(first: str, last: str) -> str:
+        covers = f"spell.begin_date <= {first} AND {last} <= coalesce(spell.end_date, {last})"
+        return f"exists(spells, spell -> {covers})"
 
     calendars = (
         days.where("is_school_day")
         .groupBy(*SCHOOL)
         .agg(F.sort_array(F.collect_list("calendar_date")).alias("calendar"))
     )
-    marks = F.filter(F.transform("marks", placed), lambda mark: mark["position"] > 0)
+    # Most students stay the whole year, which spares testing their days one by one.
+    all_year = enrolled("element_at(calendar, 1)", "element_at(calendar, -1)")
+    own_days = f"IF({all_year}, calendar, filter(calendar, day -> {enrolled('day', 'day')}))"
+    placed = """transform(marks, mark -> struct(
+        mark.event_date, mark.hundredths, INT(array_position(days, mark.event_date)) AS position
+    ))"""
     return (
         lookup(blank_cards, calendars, SCHOOL, "inner")
-        .withColumn("days", computed_once(F.filter("calendar", enrolled)))
+        .withColumn("days", computed_once(F.expr(own_days)))
         .where("size(days) > 0")
-        .withColumn("marks", computed_once(F.coalesce(marks, F.array())))
+        .withColumn("marks", computed_once(F.expr(f"filter({placed}, mark -> mark.position > 0)")))
+        .withColumn("events", F.map_from_entries("events"))
         .drop("spells", "calendar")
     )
 
@@ -133,16 +147,15 @@ def attendance_rate(days: Column, hundredths: Column) -> Column:
 def daily_attendance(cards: DataFrame, keys: Sequence[str], present_label: str) -> DataFrame:
     """One row per card and day. A day without an event becomes a generated present day."""
     return (
-        cards.withColumn("mark_on", F.map_from_arrays("marks.event_date", "marks"))
-        .select(*keys, "mark_on", F.explode_outer("days").alias("calendar_date"))
-        .withColumn("mark", F.try_element_at("mark_on", "calendar_date"))
+        cards.select(*keys, "events", F.explode_outer("days").alias("calendar_date"))
+        .withColumn("event", F.try_element_at("events", "calendar_date"))
         .select(
             *keys,
             "calendar_date",
-            F.coalesce("mark.attendance_code", F.lit(present_label)).alias("attendance_code"),
-            (F.coalesce("mark.hundredths", F.lit(0)) / 100).alias("is_absent"),
-            "mark.excusal_status",
-            F.isnull("mark").alias("is_generated"),
+            F.coalesce("event.attendance_code", F.lit(present_label)).alias("attendance_code"),
+            F.expr("coalesce(event.hundredths, 0) / 100 AS is_absent"),
+            "event.excusal_status",
+            F.isnull("event").alias("is_generated"),
         )
     )
 
@@ -165,13 +178,22 @@ def chronic_absence(cards: DataFrame, rules: AttendanceRules) -> DataFrame:
 
 def cumulative_attendance(cards: DataFrame, rules: AttendanceRules) -> DataFrame:
     """The measures of ``chronic_absence`` as they stood on each of the student's days."""
+    # One walk over a card's marks adds each weight to its own day and all days after it.
+    running_totals = F.expr(
+        """aggregate(
+            sort_array(filter(marks, mark -> mark.hundredths != 0)),
+            array_repeat(0L, size(days)),
+            (totals, mark) -> concat(
+                slice(totals, 1, mark.position - 1),
+                array_repeat(element_at(totals, -1) + mark.hundredths, size(days) - mark.position + 1)
+            )
+        )"""
+    )
     measures = _measures(rules)
     return (
-        cards.select(
-            *STUDENT_SCHOOL, "marks", F.posexplode_outer("days").alias("index", "calendar_date")
-        )
-        .withColumn("days_enrolled", F.col("index").cast("bigint") + 1)
-        .withColumn("hundredths", hundredths_absent("mark.position <= days_enrolled"))
+        cards.withColumn("totals", running_totals)
+        .selectExpr(*STUDENT_SCHOOL, "totals", "posexplode_outer(days) AS (index, calendar_date)")
+        .selectExpr("*", "index + 1L AS days_enrolled", "totals[index] AS hundredths")
         .withColumns(measures)
         .select(*STUDENT_SCHOOL, "calendar_date", "days_enrolled", *measures)
     )

@@ -168,5 +168,4 @@ def course_failure_ranking(
         .where(F.col("grade_count") >= min_grades)
         .withColumn("dorf_rate", F.expr("dorf_count / grade_count"))
     )
-    worst_first = [F.desc("dorf_rate"), F.asc("course_code")]
-    return rank_top(per_course, SCHOOL, worst_first, top, "failure_rank")
+    return rank_top(per_course, SCHOOL, "dorf_rate DESC, course_code", top, "failure_rank")

@@ -13,19 +13,23 @@ from rollbook.grain import RESOURCE
 
 
 def per_group(keys: Sequence[str]) -> WindowSpec:
-    """A window over each group, with the most selective keys first so that it sorts fast."""
-    return Window.partitionBy(*sorted(keys, key=lambda key: key in RESOURCE))
+    """A window over each group."""
+    return Window.partitionBy(*selective_first(keys))
 
 
-def rank_top(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str
-) -> DataFrame:
-    """Keep the first ``limit`` rows of each group, numbered from 1 in the column ``rank``.
+def selective_first(keys: Sequence[str]) -> list[str]:
+    """Spark sorts fastest when the first key alone tells most rows apart."""
+    return sorted(keys, key=lambda key: key in RESOURCE)
+
+
+def rank_top(rows: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str) -> DataFrame:
+    """Keep each group's first ``limit`` rows by the SQL ``order``, numbered from 1 in ``rank``.
 
     Spark applies the limit in every map task before the shuffle, so a hot group sends on at most
     ``limit`` rows per task.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(per_group(keys).orderBy(*order)))
+    window = f"PARTITION BY {_quoted(selective_first(keys))} ORDER BY {order}"
+    ranked = rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}")
     return ranked.where(f"{rank} <= {limit:d}")
 
 
@@ -35,7 +39,12 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     Unlike ``max_by`` over a struct, this lets Spark prune columns that no later step reads, down
     to never extracting them from the JSON.
     """
-    return rank_top(rows, keys, [F.desc(column) for column in order], 1, "_rank").drop("_rank")
+    descending = ", ".join(f"`{column}` DESC" for column in order)
+    return rank_top(rows, keys, descending, 1, "_rank").drop("_rank")
+
+
+def _quoted(columns: Sequence[str]) -> str:
+    return ", ".join(f"`{column}`" for column in columns)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -46,7 +55,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     but only if both sides come straight from a shuffle. The hash among the join keys ensures this
     even when ``table`` has just been grouped by ``on``.
     """
-    key_hash = F.xxhash64(*on)
+    key_hash = F.expr(f"xxhash64({_quoted(on)})")
     left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.payload import RECORD_ID, field_sql, with_parsed
+from rollbook.functions.payload import RECORD_ID, project_payload
 from rollbook.grain import RECORD, RESOURCE, SCOPE
 from rollbook.operators.records import COPY_ORDER, current_records
 from rollbook.operators.relational import keep_greatest, union_all
@@ -20,67 +20,83 @@ def keyed_records(raw: DataFrame, tombstones: DataFrame, resource: Resource) ->
     return current.dropna(subset=resource.key_columns)
 
 
+def staged_columns(resource: Resource) -> list[str]:
+    return [*SCOPE, *resource.key_columns, *(field.name for field in resource.fields), *LINEAGE]
+
+
 def newest_per_key(records: DataFrame, resource: Resource) -> DataFrame:
     """The staged rows: where a source entered one thing under several ids, the newest stands."""
-    key = [*SCOPE, *resource.key_columns]
-    return keep_greatest(records, key, COPY_ORDER).select(
-        *key, *(field.name for field in resource.fields), *LINEAGE
-    )
+    newest = keep_greatest(records, [*SCOPE, *resource.key_columns], COPY_ORDER)
+    return newest.selectExpr(*(f"`{column}`" for column in staged_columns(resource)))
 
 
-def triage_records(
-    raw: DataFrame, tombstones: DataFrame, resources: Sequence[Resource]
-) -> DataFrame:
-    """Resolve the rows of many resources in one shuffle, and say what becomes of each.
+def stage_with_account(raw: DataFrame, tombstones: DataFrame, resource: Resource) -> DataFrame:
+    """Stage a resource and, in the same two shuffles, account for every raw row.
 
-    Gives the newest copy of each record with its ``fate``: ``deleted``, ``no_key`` or ``keyed``.
-    A row without an id stands alone, with the fate ``no_id``. ``raw_rows`` counts the input rows
-    that each output row accounts for.
+    Each output row has a ``fate``, and stands for some ``raw_rows`` of some ``records``. Rows that
+    are ``staged`` equal those of ``newest_per_key``. Those with ``no_id`` or ``no_key`` keep their
+    document in ``v``. One row per scope stands for all its ``deleted`` records.
     """
-    record_id = f"{field_sql(RECORD_ID)} AS record_id"
-    copy = f"struct({', '.join(COPY_ORDER)}, data_model_version, {_has_key(resources)} AS has_key, v)"
-    copies = with_parsed(raw).selectExpr(*RESOURCE, record_id, f"{copy} AS copy")
-    deletes = with_parsed(tombstones).selectExpr(
-        *RESOURCE, record_id, "pull_timestamp AS deleted_at"
+    typed = [*resource.key, *resource.fields]
+    key = ", ".join(f"`{column}`" for column in resource.key_columns)
+    has_key = " AND ".join(f"`{column}` IS NOT NULL" for column in resource.key_columns)
+    copy = F.struct(
+        *COPY_ORDER,
+        "data_model_version",
+        *(field.name for field in typed),
+        F.expr(f"IF(record_id IS NOT NULL AND {has_key}, NULL, v) AS v"),
     )
-    stray_row = F.when(F.isnull("record_id"), F.struct("copy.filename", "copy.file_row_number"))
+    copies = project_payload(raw, [RECORD_ID, *typed]).select(*RECORD, copy.alias("copy"))
+    deletes = project_payload(tombstones, [RECORD_ID]).selectExpr(
+        *RECORD, "pull_timestamp AS deleted_at"
+    )
+    stray_row = "IF(record_id IS NULL, concat(copy.file_row_number, ' ', copy.filename), NULL)"
     records = (
         union_all([copies, deletes])
-        .groupBy(*reversed(RECORD), stray_row)
+        .groupBy("record_id", *RESOURCE, F.expr(f"{stray_row} AS stray_row"))
         .agg(
             F.max("copy").alias("newest"),
             F.count("copy").alias("raw_rows"),
             F.max("deleted_at").alias("deleted_at"),
         )
+        .where("raw_rows > 0")
+        .selectExpr(
+            "*",
+            "newest.*",
+            """CASE
+                WHEN record_id IS NULL THEN 'no_id'
+                WHEN deleted_at >= newest.pull_timestamp THEN 'deleted'
+                WHEN newest.v IS NOT NULL THEN 'no_key'
+                ELSE 'staged'
+            END AS fate""",
+        )
     )
-    fate = (
-        F.when(F.isnull("record_id"), "no_id")
-        .when(F.col("deleted_at") >= F.col("newest.pull_timestamp"), "deleted")
-        .when(F.col("newest.has_key"), "keyed")
-        .otherwise("no_key")
+    rivals = f"""CASE fate
+        WHEN 'staged' THEN to_json(struct({key}))
+        WHEN 'no_key' THEN record_id
+        ELSE stray_row
+    END"""
+    return (
+        records.withColumn("rivals", F.expr(rivals))
+        .groupBy(F.xxhash64("rivals"), "rivals", "fate", *RESOURCE)
+        .agg(
+            F.max(F.struct("newest", "record_id")).alias("winner"),
+            F.sum("raw_rows").alias("raw_rows"),
+            F.count("record_id").alias("records"),
+        )
+        .selectExpr(*RESOURCE, "fate", "raw_rows", "records", "winner.record_id", "winner.newest.*")
     )
-    triaged = records.where("raw_rows > 0").withColumn("fate", fate)
-    return triaged.select(*RECORD, "fate", "raw_rows", "newest.*").drop("has_key")
 
 
-def staging_funnel(triaged: DataFrame) -> DataFrame:
-    """Per scope and resource, how many rows are left after each step of ``triage_records``."""
-    fate = F.col("fate")
-    return triaged.groupBy(*RESOURCE).agg(
+def staging_funnel(accounts: DataFrame) -> DataFrame:
+    """Per scope and resource of ``stage_with_account``, the rows that are left after each step."""
+    return accounts.groupBy(*RESOURCE).agg(
         F.sum("raw_rows").alias("raw_rows"),
-        F.count_if(fate != "no_id").alias("records"),
-        F.count_if(fate.isin("no_key", "keyed")).alias("current_records"),
-        F.count_if(fate == "no_key").alias("keyless_records"),
-    )
-
-
-def _has_key(resources: Sequence[Resource]) -> str:
-    branches = (
-        f"WHEN '{resource.name}' THEN "
-        + " AND ".join(f"{field_sql(field)} IS NOT NULL" for field in resource.key)
-        for resource in resources
+        F.sum("records").alias("records"),
+        F.expr("sum(IF(fate = 'deleted', 0, records)) AS current_records"),
+        F.expr("count_if(fate = 'no_key') AS keyless_records"),
+        F.expr("count_if(fate = 'staged') AS staged_rows"),
     )
-    return f"CASE name {' '.join(branches)} END"
 
 
 def surrogate_key(columns: Sequence[str]) -> Column:

@@ -17,7 +17,7 @@ from rollbook.operators.relational import literal_table, union_all
 from rollbook.plans.load import load_rules
 from rollbook.plans.models import Models
 from rollbook.plans.publish import publish_checked
-from rollbook.plans.stage import stage_resources
+from rollbook.plans.stage import stage_resources, staging_table
 from rollbook.runtime import run_concurrently
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.resources import PROGRAM_FAMILIES
@@ -157,9 +157,9 @@ def build(warehouse: Warehouse, source: Models) -> list[ModelRun]:
     started_at, spark, settings = datetime.now(UTC), warehouse.spark, source.settings
     chosen = [m for m in MODELS.values() if m.domain not in settings.switches.disabled_domains]
     switched_off = set(PROGRAM_FAMILIES.values()) - set(source.program_families.values())
-    resources = {name for model in chosen for name in model.resources} - switched_off
+    resources = [name for model in chosen for name in model.resources if name not in switched_off]
 
-    rules, staged = run_concurrently(
+    rules, _ = run_concurrently(
         spark,
         lambda step: step(),
         [
@@ -167,7 +167,8 @@ def build(warehouse: Warehouse, source: Models) -> list[ModelRun]:
             partial(stage_resources, warehouse, source, resources),
         ],
     )
-    models = Models(spark, source.raw, rules, settings, staging_tables=staged.tables)
+    staged = {name: staging_table(warehouse, name).read() for name in resources}
+    models = Models(spark, source.raw, rules, settings, staging_tables=staged)
     runs: list[ModelRun] = []
     for layer in _LAYERS:
         built = {run.model for run in runs if run.status == "success"}

@@ -22,6 +22,7 @@ from rollbook.operators import (
     students,
     teaching,
 )
+from rollbook.runtime import spread_small
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.dataset import Dataset
 from rollbook.sources.raw import RawSource
@@ -90,7 +91,8 @@ class Models:
         if name in self._staging_tables:
             return self._staging_tables[name]
         resource = self.settings.resource(name)
-        return staging.keyed_records(*self.raw_rows([resource]), resource)
+        copies, tombstones = self.raw_rows([resource])
+        return staging.keyed_records(spread_small(copies), tombstones, resource)
 
     def pivot_rules(self, name: str) -> tuple[DataFrame, crosswalks.PivotColumns]:
         """A rule table and the columns that it may feed."""

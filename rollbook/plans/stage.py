@@ -1,66 +1,63 @@
 """Writing a typed staging table for every resource."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.naming import table_name
-from rollbook.functions.payload import Field, project_payload
-from rollbook.grain import RECORD, RESOURCE, SCOPE
+from rollbook.functions.payload import Field
+from rollbook.grain import RECORD
 from rollbook.operators import staging
 from rollbook.operators.records import COPY_ORDER
-from rollbook.operators.relational import union_all
 from rollbook.plans.models import Models
-from rollbook.runtime import materialize, run_concurrently
+from rollbook.runtime import run_concurrently
 from rollbook.settings import Settings
 from rollbook.sources.dataset import Warehouse
+from rollbook.sources.location import Location
 from rollbook.sources.resources import Resource
+from rollbook.sources.table import Table
 
+# The columns of ``staging.stage_with_account`` that all resources have in common.
+_ACCOUNT = (
+    "tenant_code string, api_year int, name string, record_id string, pull_timestamp timestamp, "
+    "filename string, file_row_number bigint, v string, fate string, raw_rows bigint, "
+    "records bigint"
+)
 
-@dataclass(frozen=True)
-class Staging:
-    """The written ``tables`` by resource name, and the ``triaged`` records they came from."""
 
-    tables: dict[str, DataFrame]
-    triaged: DataFrame
+def staging_table(warehouse: Warehouse, resource: str) -> Table:
+    return warehouse.table("stage", table_name(resource))
 
-    def summary(self) -> DataFrame:
-        """Per scope and resource, the rows left after each step from raw to staged."""
-        staged = union_all(
-            table.select(*SCOPE, F.lit(name).alias("name")) for name, table in self.tables.items()
-        )
-        counts = staged.groupBy(*RESOURCE).agg(F.count("*").alias("staged_rows"))
-        funnel = staging.staging_funnel(self.triaged)
-        return funnel.join(counts, RESOURCE, "left").fillna({"staged_rows": 0})
 
-
-def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]) -> Staging:
+def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]) -> DataFrame:
     """Replace the staging tables of the named resources; one without rows gets an empty table.
 
-    One pass over the raw rows resolves copies and tombstones for all resources, so the jobs that
-    type each resource read only its current documents. Records without an id or a complete key
-    go to ``audit/unstaged_records``.
+    Each document is parsed once. Records without an id or a complete key are quarantined in
+    ``audit/unstaged_records``. Gives, per scope and resource, the rows left after each step.
     """
-    resources = [_definition(name, models.settings) for name in sorted(set(names))]
-    triaged = materialize(staging.triage_records(*models.raw_rows(resources), resources), "name")
+    spark = warehouse.spark
+    folders = run_concurrently(spark, partial(_stage, warehouse, models), dict.fromkeys(names))
+    accounts = spark.read.schema(_ACCOUNT).parquet(
+        *(folder.literal for folder in folders), recursiveFileLookup=True
+    )
+    warehouse.table("audit", "unstaged_records").overwrite(
+        accounts.where("fate IN ('no_id', 'no_key')")
+        .selectExpr(*RECORD, *COPY_ORDER, "fate AS reason", "v")
+        .hint("rebalance")
+    )
+    return staging.staging_funnel(accounts)
 
-    def write(resource: Resource) -> tuple[str, DataFrame]:
-        documents = triaged.where((F.col("name") == resource.name) & (F.col("fate") == "keyed"))
-        typed = project_payload(documents, [*resource.key, *resource.fields])
-        rows = staging.newest_per_key(typed, resource)
-        table = warehouse.table("stage", table_name(resource.name))
-        table.overwrite(staging.add_surrogate_keys(rows, models.settings.surrogate_keys))
-        return resource.name, table.read()
 
-    tables = dict(run_concurrently(warehouse.spark, write, resources))
-    warehouse.table("audit", "unstaged_records").overwrite(
-        triaged.where("fate IN ('no_id', 'no_key')").selectExpr(
-            *RECORD, *COPY_ORDER, "fate AS reason", "v"
-        )
+def _stage(warehouse: Warehouse, models: Models, name: str) -> Location:
+    resource, keys = _definition(name, models.settings), models.settings.surrogate_keys
+    rows = staging.add_surrogate_keys(
+        staging.stage_with_account(*models.raw_rows([resource]), resource), keys
     )
-    return Staging(tables, triaged)
+    columns = [*staging.staged_columns(resource), *(key for key in keys if key in rows.columns)]
+    is_staged = F.expr("fate = 'staged'")
+    return staging_table(warehouse, name).overwrite_with_part(rows, is_staged, columns)
 
 
 def _definition(name: str, settings: Settings) -> Resource:

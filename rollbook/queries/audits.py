@@ -9,6 +9,7 @@ from rollbook.grain import RESOURCE
 from rollbook.operators import access, audits, crosswalks
 from rollbook.operators.relational import union_all
 from rollbook.plans.models import open_models
+from rollbook.runtime import spread_small
 from rollbook.settings import DEFAULTS, Settings, Switches
 from rollbook.sources.dataset import Dataset
 
@@ -46,7 +47,7 @@ def required_coverage(
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that sources really send, to spot drift before staging does."""
-    return audits.payload_schema_drift(Dataset(spark, data_dir).raw.rows())
+    return audits.payload_schema_drift(spread_small(Dataset(spark, data_dir).raw.rows()))
 
 
 def gate_domains(
@@ -121,4 +122,5 @@ def orphan_references(
 
 def approx_distinct_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many students the attendance feed held each month, to spot incomplete loads."""
-    return audits.approx_distinct_students(Dataset(spark, data_dir).raw.group("raw_attendance"))
+    rows = Dataset(spark, data_dir).raw.group("raw_attendance")
+    return audits.approx_distinct_students(spread_small(rows))

@@ -14,6 +14,7 @@ from rollbook.operators.enrollment import ENROLLMENT
 from rollbook.operators.relational import lookup
 from rollbook.plans import build, load, stage
 from rollbook.plans.models import open_models
+from rollbook.runtime import spread_small
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.dataset import Dataset, Warehouse
 
@@ -35,7 +36,7 @@ def stage_all_resources(
     """Write every resource's staging table, and account for the rows dropped on the way."""
     required = load.required_resources(Dataset(spark, data_dir).endpoints, settings)
     models, warehouse = open_models(spark, data_dir, settings), Warehouse.at(spark, root)
-    return stage.stage_resources(warehouse, models, [*settings.resources, *required]).summary()
+    return stage.stage_resources(warehouse, models, [*settings.resources, *required])
 
 
 def build_warehouse(
@@ -50,7 +51,7 @@ def build_warehouse(
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest copy of every record, and whether a tombstone has removed it."""
     raw = Dataset(spark, data_dir).raw
-    return records.latest_version(raw.rows(), raw.tombstones())
+    return records.latest_version(spread_small(raw.rows()), raw.tombstones())
 
 
 def record_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

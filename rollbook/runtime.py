@@ -13,6 +13,9 @@ from rollbook.sources.location import Location
 
 _CONCURRENT_JOBS = 8
 
+# Sizes in bytes at which a scan gets only a task or two, yet holds seconds' worth of JSON.
+_WORTH_SPREADING = range(768 * 1024, 16 * 1024 * 1024)
+
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -58,6 +61,14 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
 
 
+def spread_small(raw: DataFrame) -> DataFrame:
+    """Deal the rows of a small raw table to all cores before parsing. Large ones are left alone."""
+    if int(str(raw._jdf.queryExecution().analyzed().stats().sizeInBytes())) not in _WORTH_SPREADING:
+        return raw
+    tasks = min(raw.sparkSession.sparkContext.defaultParallelism, 64)
+    return raw.repartition(tasks, "filename", "file_row_number")
+
+
 def run_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -7,12 +7,12 @@ the old version or the new one. Nothing is ever deleted, and each table has one
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +56,19 @@ class Table:
         draft = self.write_draft(rows, **notes)
         self.publish(replace(draft, folders=self._live_folders() + draft.folders))
 
+    def overwrite_with_part(self, rows: DataFrame, part: Column, columns: Sequence[str]) -> Location:
+        """Publish some ``columns`` of the ``part`` of the rows, and keep the rest beside them.
+
+        This gets a table and its by-products out of one job. Gives the folder with all the rows.
+        """
+        draft = uuid.uuid4().hex
+        written = self.location / draft
+        rows.withColumn("published", part).write.partitionBy("published").parquet(written.uri)
+        folders = [f"{draft}/{name}" for name in written.names() if name == "published=true"]
+        schema = StructType([rows.schema[column] for column in columns])
+        self.publish(Version(schema.jsonValue(), folders))
+        return written
+
     def write_draft(self, rows: DataFrame, **notes: Any) -> Version:
         """Write rows where readers do not see them until the draft is published."""
         return Version(rows.schema.jsonValue(), self._write(rows, uuid.uuid4().hex), notes)
