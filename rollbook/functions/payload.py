@@ -82,8 +82,9 @@ def field_sql(field: Field, variant: str = "parsed", root: str = _DOCUMENT_PATH)
 def _value_sql(variant: str, path: str, value_type: str) -> str:
     if value_type not in ("string", "boolean"):
         return read_as(f"try_variant_get({variant}, '{path}', 'string')", value_type)
-    is_that_kind = f"schema_of_variant(try_variant_get({variant}, '{path}')) = '{value_type.upper()}'"
-    return f"IF({is_that_kind}, try_variant_get({variant}, '{path}', '{value_type}'), NULL)"
+    kind = f"schema_of_variant(try_variant_get({variant}, '{path}'))"
+    value = f"try_variant_get({variant}, '{path}', '{value_type}')"
+    return f"IF({kind} = '{value_type.upper()}', {value}, NULL)"
 
 
 def _list_sql(variant: str, path: str, fields: Sequence[Field]) -> str:

@@ -91,6 +91,7 @@ def _spells_and_marks(spells: DataFrame, events: DataFrame, keys: Sequence[str])
     event_days = events.groupBy(*selective_first(keys), "event_date").agg(
         F.max("hundredths").alias("hundredths"), deciding.alias("event")
     )
+    is_event = F.isnull("spell")
     # Staged spells are unique in their begin date, so each side has at most one row per date.
     # Collecting before the shuffle would not shrink such rows, hence the explicit repartition.
     return (
@@ -99,8 +100,8 @@ def _spells_and_marks(spells: DataFrame, events: DataFrame, keys: Sequence[str])
         .groupBy(*selective_first(keys))
         .agg(
             F.collect_list("spell").alias("spells"),
-            F.expr("collect_list(IF(spell IS NULL, struct(event_date, hundredths), NULL)) AS marks"),
-            F.expr("collect_list(IF(spell IS NULL, struct(event_date, event), NULL)) AS events"),
+            F.collect_list(F.when(is_event, F.struct("event_date", "hundredths"))).alias("marks"),
+            F.collect_list(F.when(is_event, F.struct("event_date", "event"))).alias("events"),
         )
     )
 
@@ -185,7 +186,9 @@ def cumulative_attendance(cards: DataFrame, rules: AttendanceRules) -> DataFrame
             array_repeat(0L, size(days)),
             (totals, mark) -> concat(
                 slice(totals, 1, mark.position - 1),
-                array_repeat(element_at(totals, -1) + mark.hundredths, size(days) - mark.position + 1)
+                array_repeat(
+                    element_at(totals, -1) + mark.hundredths, size(days) - mark.position + 1
+                )
             )
         )"""
     )
@@ -253,6 +256,44 @@ def school_attendance_trend(cards: DataFrame, rolling_days: int) -> DataFrame:
     )
 
 
+def attendance_by_period(cards: DataFrame, periods: DataFrame) -> DataFrame:
+    """Per student, school and grading period with an enrolled day: days enrolled and absent."""
+
+    def within(day: str) -> str:
+        return f"{day} BETWEEN begin_date AND coalesce(end_date, {day})"
+
+    ranges = periods.select(*SCHOOL, "period_sequence", "begin_date", "end_date")
+    enrolled = F.expr(f"BIGINT(size(filter(days, day -> {within('day')})))")
+    return (
+        lookup(cards, ranges, SCHOOL, "inner")
+        .withColumn("days_enrolled", computed_once(enrolled))
+        .where("days_enrolled > 0")
+        .withColumn("hundredths", hundredths_absent(within("mark.event_date")))
+        .select(
+            *STUDENT_SCHOOL,
+            "period_sequence",
+            "days_enrolled",
+            (F.col("hundredths") / 100).alias("days_absent"),
+            attendance_rate(F.col("days_enrolled"), F.col("hundredths")).alias("attendance_rate"),
+        )
+    )
+
+
+def absence_by_excusal(cards: DataFrame) -> DataFrame:
+    """Split each student's days absent by the excusal status of the day's deciding event."""
+    absences = F.expr(
+        "transform(filter(marks, mark -> mark.hundredths > 0), mark -> events[mark.event_date])"
+    )
+    share = F.col("hundredths") / F.sum("hundredths").over(per_group(STUDENT_SCHOOL))
+    return (
+        cards.select(*STUDENT_SCHOOL, F.inline(absences))
+        .groupBy(*STUDENT_SCHOOL, "excusal_status")
+        .agg(F.sum("hundredths").alias("hundredths"))
+        .withColumns({"days_absent": F.col("hundredths") / 100, "share_of_absence": share})
+        .drop("hundredths")
+    )
+
+
 def absence_streaks(cards: DataFrame, min_days: int) -> DataFrame:
     """Runs of at least ``min_days`` whole days missed in a row, among the days enrolled."""
     missed = F.expr("sort_array(filter(marks, mark -> mark.hundredths >= 100).position)")

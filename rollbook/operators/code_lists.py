@@ -22,16 +22,23 @@ def read_codes(raw_descriptors: DataFrame) -> DataFrame:
     return project_payload(raw_descriptors, _CODE_FIELDS)
 
 
-def current_codes(pulls: DataFrame) -> DataFrame:
-    """The codes in the last pull of each list. Lists are pulled whole, so older pulls are void."""
-    last_pulls = pulls.groupBy(*RESOURCE).agg(F.max("pull_timestamp").alias("pull_timestamp"))
-    pulled = lookup(pulls, last_pulls, [*RESOURCE, "pull_timestamp"], "left_semi")
-    codes = pulled.dropna(subset=["namespace", "code_value"])
-    return keep_greatest(codes, _CODE_KEY, COPY_ORDER).select(
+def last_pulls(pulls: DataFrame) -> DataFrame:
+    """The distinct codes in the last pull of each list. Lists are pulled whole, so others are void.
+
+    Unusable rows stay, with a null namespace or code: a pull of nothing else still replaces a list.
+    """
+    newest = pulls.groupBy(*RESOURCE).agg(F.max("pull_timestamp").alias("pull_timestamp"))
+    pulled = lookup(pulls, newest, [*RESOURCE, "pull_timestamp"], "left_semi")
+    return keep_greatest(pulled, _CODE_KEY, COPY_ORDER).select(
         *_CODE_KEY, "short_description", *COPY_ORDER
     )
 
 
+def usable_codes(pulled: DataFrame) -> DataFrame:
+    """The rows of ``last_pulls`` that have both a namespace and a code."""
+    return pulled.dropna(subset=_CODE_KEY).select(*_CODE_KEY, "short_description", "pull_timestamp")
+
+
 def resolve_descriptor(
     rows: DataFrame, prefix: str, codes: DataFrame, code_list: str, default_namespace: str
 ) -> DataFrame:

@@ -50,7 +50,9 @@ def classify_actions(actions: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def most_severe(actions: DataFrame, participants: DataFrame, behavior_rules: DataFrame) -> DataFrame:
+def most_severe(
+    actions: DataFrame, participants: DataFrame, behavior_rules: DataFrame
+) -> DataFrame:
     """Per student and incident, the most severe classified action and the most severe behavior.
 
     Codes without a severity rank last, and ties go to the least code.

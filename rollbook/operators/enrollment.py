@@ -93,6 +93,34 @@ def enrollment_overlaps(enrollments: DataFrame) -> DataFrame:
     )
 
 
+def school_mobility(enrollments: DataFrame, school_days: DataFrame) -> DataFrame:
+    """Per school: who came after its first school day, left before its last, or did neither.
+
+    Enrollments that lie wholly outside the school's calendar do not count.
+    """
+    terms = (
+        school_days.where("is_school_day")
+        .groupBy(*SCHOOL)
+        .agg(F.min("calendar_date").alias("first_day"), F.max("calendar_date").alias("last_day"))
+    )
+    return (
+        lookup(enrollments, terms, SCHOOL, "inner")
+        .where("greatest(entry_date, first_day) <= least(exit_date, last_day)")
+        .groupBy(*STUDENT_SCHOOL)
+        .agg(
+            F.expr("bool_and(entry_date > first_day) AS came_late"),
+            F.expr("bool_and(least(exit_date, last_day) < last_day) AS left_early"),
+        )
+        .groupBy(*SCHOOL)
+        .agg(
+            F.count("*").alias("students"),
+            F.count_if("came_late").alias("late_arrivals"),
+            F.count_if("left_early").alias("early_leavers"),
+            F.expr("count_if(NOT came_late AND NOT left_early) / count(*) AS stability_rate"),
+        )
+    )
+
+
 def year_to_year_progression(enrollments: DataFrame, grade_levels: DataFrame) -> DataFrame:
     """Compare each student's last grade level of a year with their first of the next.
 

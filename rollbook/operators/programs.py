@@ -66,7 +66,9 @@ def add_active_programs(
     )
 
 
-def _add_any_spell(students: DataFrame, spells: DataFrame, flags: Mapping[str, Column]) -> DataFrame:
+def _add_any_spell(
+    students: DataFrame, spells: DataFrame, flags: Mapping[str, Column]
+) -> DataFrame:
     members = spells.groupBy(*STUDENT).agg(
         *(F.bool_or(condition).alias(name) for name, condition in flags.items())
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import utc_date, utc_midnight
 from rollbook.grain import FEED
-from rollbook.operators.relational import number_rows
+from rollbook.operators.relational import lookup, number_rows
 
 SUCCESS = "success"
 FAILED = "failed"
@@ -17,6 +17,21 @@ def version_marks(log: DataFrame) -> DataFrame:
     return successes.groupBy(*FEED).agg(F.max("max_version").alias("previous_version"))
 
 
+def changes_since(changes: DataFrame, marks: DataFrame) -> DataFrame:
+    """The changes above their feed's ``previous_version``; all of them for a feed without one."""
+    marked = lookup(changes, marks, FEED)
+    return marked.where("previous_version IS NULL OR change_version > previous_version")
+
+
+def pull_backlog(changes: DataFrame, log: DataFrame) -> DataFrame:
+    """Per feed that is behind: how many changes no pull has reached, and the oldest one's time."""
+    return (
+        changes_since(changes, version_marks(log))
+        .groupBy(*FEED, "previous_version")
+        .agg(F.count("*").alias("waiting_changes"), F.min("changed_at").alias("waiting_since"))
+    )
+
+
 def change_version_ledger(log: DataFrame) -> DataFrame:
     """Number each feed's successful pulls and give the range of change versions each covered."""
     pulls = log.where(F.col("status") == SUCCESS).dropna(subset=["started_at", "max_version"])

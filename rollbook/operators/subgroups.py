@@ -62,10 +62,10 @@ def suspension_disparity(students: DataFrame, actions: DataFrame) -> DataFrame:
         F.count("is_oss").alias("suspended_students"),
     )
 
-    def outside_the_group(count: str) -> Column:
+    def among_others(count: str) -> Column:
         return F.sum(count).over(per_group([*SCOPE, "subgroup_category"])) - F.col(count)
 
-    others_rate = F.try_divide(outside_the_group("suspended_students"), outside_the_group("students"))
+    others_rate = F.try_divide(among_others("suspended_students"), among_others("students"))
     return groups.withColumns(
         {"suspension_rate": F.expr("suspended_students / students"), "others_rate": others_rate}
     ).withColumn("risk_ratio", F.try_divide("suspension_rate", "others_rate"))

@@ -17,7 +17,7 @@ from rollbook.operators.relational import literal_table, union_all
 from rollbook.plans.load import load_rules
 from rollbook.plans.models import Models
 from rollbook.plans.publish import publish_checked
-from rollbook.plans.stage import stage_resources, staging_table
+from rollbook.plans.stage import stage_resources
 from rollbook.runtime import run_concurrently
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.resources import PROGRAM_FAMILIES
@@ -167,8 +167,8 @@ def build(warehouse: Warehouse, source: Models) -> list[ModelRun]:
             partial(stage_resources, warehouse, source, resources),
         ],
     )
-    staged = {name: staging_table(warehouse, name).read() for name in resources}
-    models = Models(spark, source.raw, rules, settings, staging_tables=staged)
+    staged = {name: warehouse.staging_table(name).read() for name in resources}
+    models = Models(spark, source.raw, rules, settings, staging_table=staged.get)
     runs: list[ModelRun] = []
     for layer in _LAYERS:
         built = {run.model for run in runs if run.status == "success"}

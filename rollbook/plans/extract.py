@@ -23,6 +23,7 @@ from rollbook.sources import api, landing
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.location import Location
 from rollbook.sources.schemas import LOAD_LOG
+from rollbook.sources.table import Table
 
 _LINES_PER_FILE = 20_000
 
@@ -70,9 +71,13 @@ def extract(
 
 
 def advance_ledger(warehouse: Warehouse) -> None:
-    """Log a successful pull for each feed of every completed load that the ledger lacks."""
-    load_ids, ledger = warehouse.raw.load_ids(), warehouse.load_log
-    pending = load_ids[ledger.notes().get("loads_logged", 0) :]
+    """Raise each feed's mark to what completed loads hold, and log those pulls as successful.
+
+    The marks have a table of their own, because a quiet feed's last pull may be purged from the
+    log. They are written first, and writing them twice does no harm.
+    """
+    load_ids, log = warehouse.raw.load_ids(), warehouse.load_log
+    pending = load_ids[log.notes().get("loads_logged", 0) :]
     if not pending:
         return
     pulls = (
@@ -90,14 +95,22 @@ def advance_ledger(warehouse: Warehouse) -> None:
             }
         )
     )
-    ledger.append(pulls.select(*LOAD_LOG.names), loads_logged=len(load_ids))
+    _marks_table(warehouse).overwrite(_marks(warehouse, pulls))
+    log.append(pulls.select(*LOAD_LOG.names), loads_logged=len(load_ids))
+
+
+def _marks_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("audit", "version_marks")
 
 
-def _marks(warehouse: Warehouse, earlier_log: DataFrame | None) -> DataFrame:
-    log = empty_table(warehouse.spark, LOAD_LOG) if earlier_log is None else earlier_log
-    if warehouse.load_log.exists():
-        log = log.unionByName(warehouse.load_log.read())
-    return run_log.version_marks(log.where(~is_descriptor_list()))
+def _marks(warehouse: Warehouse, log: DataFrame | None) -> DataFrame:
+    """The stored marks, raised to those of a log. Code lists have none."""
+    log = empty_table(warehouse.spark, LOAD_LOG) if log is None else log
+    marks = run_log.version_marks(log.where(~is_descriptor_list()))
+    if not _marks_table(warehouse).exists():
+        return marks
+    both = marks.unionByName(_marks_table(warehouse).read())
+    return both.groupBy(*FEED).agg(F.max("previous_version").alias("previous_version"))
 
 
 def _chosen_feeds(

@@ -71,7 +71,7 @@ def load_code_lists(table: Table, raw_descriptors: DataFrame) -> None:
     pulls = code_lists.read_codes(raw_descriptors)
     if table.exists():
         pulls = pulls.unionByName(table.read(), allowMissingColumns=True)
-    table.overwrite(code_lists.current_codes(pulls))
+    table.overwrite(code_lists.last_pulls(pulls))
 
 
 def load_rules(warehouse: Warehouse, rules: RuleBook) -> RuleBook:

@@ -23,7 +23,7 @@ def merge_records(table: ScopedTable, batch: DataFrame, order: Sequence[str]) ->
     batch = batch.persist()
     try:
         scopes = scopes_of(batch)
-        if scopes:
+        if scopes or not table.exists():
             rows = table.read_scopes(scopes).unionByName(batch) if table.exists() else batch
             table.replace_scopes(scopes, keep_greatest(rows, RECORD, order))
         return scopes

@@ -1,8 +1,8 @@
 """How the shared tables derive from raw rows, rules and settings."""
 
 import hashlib
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,23 +24,36 @@ from rollbook.operators import (
 )
 from rollbook.runtime import spread_small
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources.dataset import Dataset
+from rollbook.sources.dataset import Dataset, Warehouse
 from rollbook.sources.raw import RawSource
 from rollbook.sources.resources import PROGRAM_FAMILIES, Resource
 from rollbook.sources.rules import RuleBook
 
 
 def open_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Models":
-    """The models over the raw rows and rule tables in a folder."""
+    """The models over the raw rows and rule tables in a folder.
+
+    Where the folder also holds staging tables that are up to date, the models read those.
+    """
     dataset = Dataset(spark, data_dir)
-    return Models(spark, dataset.raw, dataset.rules, settings)
+
+    def staged_if_current(name: str) -> DataFrame | None:
+        table, mark = Warehouse(dataset.folder).staging_table(name), models.staging_mark(name)
+        return table.read() if mark and table.notes().get("mark") == mark else None
+
+    models = Models(spark, dataset.raw, dataset.rules, settings, staging_table=staged_if_current)
+    return models
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()
 
 
 class Models:
     """Lazy DataFrames for the staged resources and for the tables that several jobs build on.
 
-    By default each reaches back to the raw JSON. Given ``staging_tables`` by resource name, they
-    start from those instead, and no JSON is parsed.
+    By default each reaches back to the raw JSON. Where ``staging_table`` gives a stored table for
+    a resource's name, they start from that instead, and no JSON is parsed.
     """
 
     def __init__(
@@ -50,14 +63,14 @@ class Models:
         rules: RuleBook,
         settings: Settings = DEFAULTS,
         row_filter: Column | None = None,
-        staging_tables: Mapping[str, DataFrame] | None = None,
+        staging_table: Callable[[str], DataFrame | None] = lambda name: None,
     ) -> None:
         self.spark = spark
         self.raw = raw
         self.rules = rules
         self.settings = settings
         self._row_filter = row_filter
-        self._staging_tables = staging_tables or {}
+        self._staging_table = cache(staging_table)
 
     def where(self, row_filter: Column) -> "Models":
         """The same models over only the raw rows and tombstones that pass a filter."""
@@ -71,7 +84,14 @@ class Models:
 
     def fingerprint(self) -> str:
         """Changes with the rules or the settings, after which stored models are out of date."""
-        return hashlib.sha256(f"{self.settings} {self.rules.checksum()}".encode()).hexdigest()
+        return _digest(self.settings, self.rules.checksum())
+
+    def staging_mark(self, name: str) -> str | None:
+        """Changes with the raw rows or the resource's definition; None if that cannot be told."""
+        version = self.raw.version()
+        if version is None or self._row_filter is not None:
+            return None
+        return _digest(version, self.settings.resource(name))
 
     def raw_rows(self, resources: Sequence[Resource]) -> tuple[DataFrame, DataFrame]:
         """The copies and the tombstones of some resources."""
@@ -82,14 +102,14 @@ class Models:
 
     def staged(self, name: str) -> DataFrame:
         """A resource's current, typed rows, unique in its natural key."""
-        if name in self._staging_tables:
-            return self._staging_tables[name]
+        if (stored := self._staging_table(name)) is not None:
+            return stored
         return staging.newest_per_key(self.keyed(name), self.settings.resource(name))
 
     def keyed(self, name: str) -> DataFrame:
         """Like ``staged``, but a key may repeat. Saves a shuffle where that cannot matter."""
-        if name in self._staging_tables:
-            return self._staging_tables[name]
+        if (stored := self._staging_table(name)) is not None:
+            return stored
         resource = self.settings.resource(name)
         copies, tombstones = self.raw_rows([resource])
         return staging.keyed_records(spread_small(copies), tombstones, resource)

@@ -6,18 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.naming import table_name
-from rollbook.functions.payload import Field
 from rollbook.grain import RECORD
 from rollbook.operators import staging
 from rollbook.operators.records import COPY_ORDER
 from rollbook.plans.models import Models
 from rollbook.runtime import run_concurrently
-from rollbook.settings import Settings
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.location import Location
-from rollbook.sources.resources import Resource
-from rollbook.sources.table import Table
 
 # The columns of ``staging.stage_with_account`` that all resources have in common.
 _ACCOUNT = (
@@ -27,10 +22,6 @@ _ACCOUNT = (
 )
 
 
-def staging_table(warehouse: Warehouse, resource: str) -> Table:
-    return warehouse.table("stage", table_name(resource))
-
-
 def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]) -> DataFrame:
     """Replace the staging tables of the named resources; one without rows gets an empty table.
 
@@ -51,17 +42,11 @@ def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]
 
 
 def _stage(warehouse: Warehouse, models: Models, name: str) -> Location:
-    resource, keys = _definition(name, models.settings), models.settings.surrogate_keys
+    resource, keys = models.settings.resource(name), models.settings.surrogate_keys
+    mark = models.staging_mark(name)
     rows = staging.add_surrogate_keys(
         staging.stage_with_account(*models.raw_rows([resource]), resource), keys
     )
     columns = [*staging.staged_columns(resource), *(key for key in keys if key in rows.columns)]
     is_staged = F.expr("fate = 'staged'")
-    return staging_table(warehouse, name).overwrite_with_part(rows, is_staged, columns)
-
-
-def _definition(name: str, settings: Settings) -> Resource:
-    """A resource that nobody has described yet is staged with its id alone."""
-    if name in settings.resources:
-        return settings.resource(name)
-    return Resource(name, (Field("id", "id"),))
+    return warehouse.staging_table(name).overwrite_with_part(rows, is_staged, columns, mark=mark)

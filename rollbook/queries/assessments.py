@@ -17,7 +17,9 @@ def assessment_scores(
     return open_models(spark, data_dir, settings).assessment_scores
 
 
-def objective_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def objective_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every sub-test of a result with a column per score."""
     models = open_models(spark, data_dir, settings)
     return assessments.objective_scores(

@@ -41,7 +41,9 @@ def classify_attendance(
     )
 
 
-def daily_attendance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_attendance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One attendance row for every student, school and enrolled school day."""
     return open_models(spark, data_dir, settings).daily_attendance
 
@@ -94,6 +96,21 @@ def school_attendance_trend(
     return attendance.school_attendance_trend(cards, rolling_days)
 
 
+def attendance_by_grading_period(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each student's attendance per grading period, as it goes on a report card."""
+    models = open_models(spark, data_dir, settings)
+    return attendance.attendance_by_period(models.school_cards, models.staged("gradingPeriods"))
+
+
+def absence_by_excusal(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How much of each student's absence was excused, to tell truancy from illness."""
+    return attendance.absence_by_excusal(open_models(spark, data_dir, settings).school_cards)
+
+
 def absence_streaks(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_days: int = 3
 ) -> DataFrame:

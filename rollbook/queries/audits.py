@@ -53,7 +53,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_domains(
     spark: SparkSession, data_dir: str, presets: Mapping[str, Switches] = SWITCH_PRESETS
 ) -> DataFrame:
-    """The raw rows that each setting of the domain switches keeps, per tenant, year and resource."""
+    """The raw rows that each preset of domain switches keeps, per tenant, year and resource."""
     dataset = Dataset(spark, data_dir)
     counts = dataset.raw.rows().groupBy(*RESOURCE).agg(F.count("*").alias("kept_rows"))
     keeping = [F.when(access.is_switched_on(switches), name) for name, switches in presets.items()]

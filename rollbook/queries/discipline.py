@@ -19,7 +19,9 @@ def classify_participants(
     )
 
 
-def classify_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def classify_actions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each discipline action with its severity and flags for suspension, expulsion or minor."""
     return open_models(spark, data_dir, settings).classify_actions
 

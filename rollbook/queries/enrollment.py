@@ -33,6 +33,12 @@ def enrollment_overlaps(
     return enrollment.enrollment_overlaps(enrollments)
 
 
+def school_mobility(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many of each school's students arrived late or left early, and how many stayed."""
+    models = open_models(spark, data_dir, settings)
+    return enrollment.school_mobility(models.valid_enrollments, models.school_days)
+
+
 def year_to_year_progression(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.operators import records, run_log
+from rollbook.operators import code_lists, records, run_log
 from rollbook.plans import extract, load
 from rollbook.runtime import materialize
 from rollbook.sources import api, landing
@@ -59,7 +59,7 @@ def load_descriptors(spark: SparkSession, data_dir: str, root: str | None = None
     """Store every tenant's code lists in one table, each as of its latest full pull."""
     table = Warehouse.at(spark, root).table("stage", "descriptors")
     load.load_code_lists(table, Dataset(spark, data_dir).raw.descriptors())
-    return table.read().drop("filename", "file_row_number")
+    return code_lists.usable_codes(table.read())
 
 
 def load_rule_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -72,3 +72,9 @@ def load_rule_tables(spark: SparkSession, data_dir: str, root: str | None = None
 def change_version_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change versions that each successful pull covered, and which pull is a feed's latest."""
     return run_log.change_version_ledger(Dataset(spark, data_dir).load_log)
+
+
+def pull_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes that wait at the sources, per feed, to find pulls that stalled or never ran."""
+    dataset = Dataset(spark, data_dir)
+    return run_log.pull_backlog(dataset.api_changes, dataset.load_log)

@@ -10,7 +10,7 @@ from pathlib import Path
 
 
 def statements(*more_folders: str) -> dict[str, str]:
-    """A self-contained statement for each ``.sql`` file here or in ``more_folders``, by its name."""
+    """A self-contained statement for each ``.sql`` file here or in ``more_folders``, by name."""
     folders = [Path(__file__).parent, *map(Path, more_folders)]
     texts = {path.stem: path.read_text("utf-8") for f in folders for path in f.rglob("*.sql")}
     return {name: _with_inputs(name, texts) for name in texts}

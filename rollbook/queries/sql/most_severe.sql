@@ -9,7 +9,9 @@ candidates(tenant_code, api_year, student_id, incident_id, kind, code, severity_
     FROM classify_actions
     WHERE incident_id IS NOT NULL
     UNION
-    SELECT tenant_code, api_year, student_id, incident_id, 'behavior', code, TRY_CAST(cells[2] AS INTEGER)
+    SELECT
+        tenant_code, api_year, student_id, incident_id, 'behavior', code,
+        TRY_CAST(cells[2] AS INTEGER)
     FROM behaviors LEFT JOIN rules ON rule_table = 'discipline_behaviors' AND cells[1] = code
 )
 SELECT *, count(*) OVER contest AS candidate_count

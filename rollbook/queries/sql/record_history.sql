@@ -14,7 +14,8 @@ states AS (
         TRY_CAST(doc ->> '$.schoolReference.schoolId' AS BIGINT) AS school_id,
         TRY_CAST(doc ->> '$.entryDate' AS DATE) AS entry_date,
         TRY_CAST(doc ->> '$.exitWithdrawDate' AS DATE) AS exit_date,
-        regexp_replace(doc ->> '$.exitWithdrawTypeDescriptor', '^uri://[^#]*#', '') AS withdraw_code,
+        regexp_replace(doc ->> '$.exitWithdrawTypeDescriptor', '^uri://[^#]*#', '')
+            AS withdraw_code,
         json_array(deleted, student_id, school_id, entry_date, exit_date, withdraw_code) AS state
     FROM changes
 ),

@@ -2,11 +2,13 @@
 WITH split AS (
     SELECT
         *,
-        coalesce(nullif(regexp_extract(grade, '^(uri://[^/]+/).*#', 1), ''), 'uri://core.example/')
-            AS grade_namespace,
+        coalesce(
+            nullif(regexp_extract(grade, '^(uri://[^/]+/).*#', 1), ''), 'uri://core.example/'
+        ) AS grade_namespace,
         regexp_replace(grade, '^uri://[^#]*#', '') AS grade_code,
-        coalesce(nullif(regexp_extract(exit_type, '^(uri://[^/]+/).*#', 1), ''), 'uri://core.example/')
-            AS exit_host,
+        coalesce(
+            nullif(regexp_extract(exit_type, '^(uri://[^/]+/).*#', 1), ''), 'uri://core.example/'
+        ) AS exit_host,
         regexp_replace(exit_type, '^uri://[^#]*#', '') AS exit_code
     FROM staged_enrollments
 )

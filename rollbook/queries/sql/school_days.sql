@@ -5,8 +5,9 @@ WITH teaching AS (
     JOIN rules
         ON rule_table = 'calendar_events' AND lower(cells[3]) = 'true'
         AND cells[2] = regexp_replace(d, '^uri://[^#]*#', '')
-        AND cells[1]
-            = coalesce(nullif(regexp_extract(d, '^(uri://[^/]+/).*#', 1), ''), 'uri://core.example/')
+        AND cells[1] = coalesce(
+            nullif(regexp_extract(d, '^(uri://[^/]+/).*#', 1), ''), 'uri://core.example/'
+        )
 )
 SELECT
     tenant_code, api_year, school_id, calendar_date,

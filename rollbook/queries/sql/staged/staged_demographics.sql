@@ -2,7 +2,8 @@
 SELECT
     tenant_code, api_year, pulled,
     doc ->> '$.studentReference.studentUniqueId' AS student_id,
-    TRY_CAST(doc ->> '$.educationOrganizationReference.educationOrganizationId' AS BIGINT) AS org_id,
+    TRY_CAST(doc ->> '$.educationOrganizationReference.educationOrganizationId' AS BIGINT)
+        AS org_id,
     doc ->> '$.sexDescriptor' AS sex,
     TRY_CAST(doc ->> '$.hispanicLatinoEthnicity' AS BOOLEAN) AS is_hispanic,
     doc ->> '$.limitedEnglishProficiencyDescriptor' AS lep,

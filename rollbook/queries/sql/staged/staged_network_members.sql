@@ -2,7 +2,8 @@
 SELECT
     tenant_code, api_year, pulled,
     TRY_CAST(doc ->> '$.networkId' AS BIGINT) AS network_id,
-    TRY_CAST(doc ->> '$.educationOrganizationReference.educationOrganizationId' AS BIGINT) AS org_id,
+    TRY_CAST(doc ->> '$.educationOrganizationReference.educationOrganizationId' AS BIGINT)
+        AS org_id,
     TRY_CAST(doc ->> '$.beginDate' AS DATE) AS begin_date,
     TRY_CAST(doc ->> '$.endDate' AS DATE) AS end_date
 FROM current_organizations

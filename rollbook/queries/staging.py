@@ -77,7 +77,9 @@ def snapshot_diff(
     return records.diff_snapshots(old, models.staged("grades"), key, "letter")
 
 
-def project_students(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def project_students(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Students as typed columns, whichever version of the data model their source is on."""
     students = open_models(spark, data_dir, settings).staged("students")
     return students.select(
@@ -144,7 +146,7 @@ def resolve_descriptors(
 ) -> DataFrame:
     """Each enrollment's grade level and exit reason, in the words of the tenant's code lists."""
     models = open_models(spark, data_dir, settings)
-    codes = code_lists.current_codes(code_lists.read_codes(models.raw.descriptors()))
+    codes = code_lists.last_pulls(code_lists.read_codes(models.raw.descriptors()))
     lists = {"grade": "gradeLevelDescriptors", "exit": "exitWithdrawTypeDescriptors"}
     rows = models.staged("studentSchoolAssociations")
     for prefix, name in lists.items():

@@ -21,6 +21,9 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A build runs hundreds of generated classes, far more than Spark's default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -30,7 +33,8 @@ _scratch_roots: dict[tuple[str, str], str] = {}
 
 def start_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the settings that suit these jobs; ``config`` overrides them."""
-    builder = SparkSession.builder.appName("rollbook").config(map=_SESSION_DEFAULTS | (config or {}))
+    settings = _SESSION_DEFAULTS | (config or {})
+    builder = SparkSession.builder.appName("rollbook").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

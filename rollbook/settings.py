@@ -185,8 +185,8 @@ class Settings:
     pivot_columns: Mapping[str, Mapping[str, str]] = field(default_factory=PIVOT_COLUMNS.copy)
 
     def resource(self, name: str) -> Resource:
-        """A resource's definition, with the deployment's extension fields added."""
-        resource = self.resources[name]
+        """A resource's definition with its extension fields. An undefined one has only its id."""
+        resource = self.resources.get(name) or Resource(name, (Field("id", "id"),))
         return replace(resource, fields=(*resource.fields, *self.extension(name)))
 
     def extension(self, name: str) -> tuple[Field, ...]:

@@ -136,7 +136,7 @@ class ChangeLogTransport:
             ["change_version"],
             F.shiftright("change_version", _VERSION_BLOCK_BITS),
         )
-        paged = numbered.withColumn("page_offset", F.expr("(position - 1) DIV page_size * page_size"))
+        paged = numbered.selectExpr("*", "(position - 1) DIV page_size * page_size AS page_offset")
         return paged.select(*PAGE, "change_version", "v").join(pages, PAGE, "left_semi")
 
     def _in_range(self, feeds: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rollbook.functions.naming import table_name
 from rollbook.runtime import scratch_folder
 from rollbook.sources import schemas
 from rollbook.sources.location import Location
@@ -28,7 +29,9 @@ class Warehouse:
         self.environment = environment
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None, environment: str = PRODUCTION) -> "Warehouse":
+    def at(
+        cls, spark: SparkSession, root: str | None, environment: str = PRODUCTION
+    ) -> "Warehouse":
         """The warehouse in ``root``, or a new one in scratch space if that is None."""
         return cls(Location(spark, root) if root else scratch_folder(spark), environment)
 
@@ -42,7 +45,7 @@ class Warehouse:
 
     @property
     def load_log(self) -> Table:
-        """The log of pulls, which is also the ledger of change versions."""
+        """The log of the pulls that loaded something."""
         return self.table("audit", "load_log")
 
     def layer(self, name: str) -> Location:
@@ -54,6 +57,9 @@ class Warehouse:
     def scoped_table(self, layer: str, name: str) -> ScopedTable:
         return ScopedTable(self.layer(layer) / name)
 
+    def staging_table(self, resource: str) -> Table:
+        return self.table("stage", table_name(resource))
+
 
 class Dataset:
     """A folder of inputs. Each is opened when a job first asks for it."""
@@ -81,8 +87,7 @@ class Dataset:
         """The endpoint catalog, from ``endpoints.csv`` or else ``endpoints.parquet``."""
         edited = self.folder / "endpoints.csv"
         if edited.exists():
-            options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False}
-            return self.spark.read.csv(edited.literal, schemas.ENDPOINTS, mode="FAILFAST", **options)
+            return _read_catalog(edited)
         return self._parquet("endpoints", schemas.ENDPOINTS)
 
     @cached_property
@@ -102,3 +107,19 @@ class Dataset:
 
     def _parquet(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet((self.folder / f"{name}.parquet").literal)
+
+
+def _read_catalog(file: Location) -> DataFrame:
+    catalog = file.spark.read.csv(
+        file.literal,
+        schemas.ENDPOINTS,
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        mode="FAILFAST",
+    )
+    # Files and tables are named without the namespace, so a repeated name would load rows twice.
+    if repeated := catalog.groupBy("name").count().where("count > 1").first():
+        raise ValueError(f"{file.uri} lists the endpoint {repeated.name!r} more than once")
+    return catalog

@@ -42,6 +42,9 @@ class RawSource(Protocol):
     def descriptors(self) -> DataFrame:
         """The rows of all code lists."""
 
+    def version(self) -> str | None:
+        """A mark that changes whenever the rows do, or None if the source cannot tell."""
+
 
 def _named(resources: Iterable[Resource] | None) -> Column:
     if resources is None:
@@ -79,6 +82,9 @@ class GroupedExport:
     def descriptors(self) -> DataFrame:
         return self.group("raw_descriptors")
 
+    def version(self) -> None:
+        return None
+
 
 class RawStore:
     """Append-only raw tables: one per resource, and shared ones for deletes, codes and rejects.
@@ -173,6 +179,9 @@ class RawStore:
     def descriptors(self) -> DataFrame:
         return self.read([DESCRIPTORS_TABLE]).select(*ENVELOPE.names)
 
+    def version(self) -> str | None:
+        return next(reversed(self.load_ids()), None)
+
     def _table_folders(self) -> dict[str, Location]:
         return {
             unquote(name.removeprefix(_TABLE_PREFIX)): self.location / name

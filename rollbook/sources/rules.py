@@ -205,9 +205,8 @@ def _fault(layouts: Mapping[str, RuleLayout]) -> Column:
     unreadable = " ".join(
         f"WHEN '{kind}' THEN {read_as('cell', kind)} IS NULL" for kind in value_types
     )
-    bad_cells = (
-        f"zip_with(cells, shape.types, (cell, kind) -> cell IS NOT NULL AND CASE kind {unreadable} END)"
-    )
+    is_bad = f"cell IS NOT NULL AND CASE kind {unreadable} END"
+    bad_cells = f"zip_with(cells, shape.types, (cell, kind) -> {is_bad})"
     return F.expr(
         rf"""CASE
             WHEN trim(line) = '' THEN 'blank'

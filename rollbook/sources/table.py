@@ -56,7 +56,9 @@ class Table:
         draft = self.write_draft(rows, **notes)
         self.publish(replace(draft, folders=self._live_folders() + draft.folders))
 
-    def overwrite_with_part(self, rows: DataFrame, part: Column, columns: Sequence[str]) -> Location:
+    def overwrite_with_part(
+        self, rows: DataFrame, part: Column, columns: Sequence[str], **notes: Any
+    ) -> Location:
         """Publish some ``columns`` of the ``part`` of the rows, and keep the rest beside them.
 
         This gets a table and its by-products out of one job. Gives the folder with all the rows.
@@ -66,7 +68,7 @@ class Table:
         rows.withColumn("published", part).write.partitionBy("published").parquet(written.uri)
         folders = [f"{draft}/{name}" for name in written.names() if name == "published=true"]
         schema = StructType([rows.schema[column] for column in columns])
-        self.publish(Version(schema.jsonValue(), folders))
+        self.publish(Version(schema.jsonValue(), folders, notes))
         return written
 
     def write_draft(self, rows: DataFrame, **notes: Any) -> Version:
@@ -132,7 +134,7 @@ class ScopedTable(Table):
         # The encoded label keeps any tenant code safe in a path. Rebalancing gives small tenants
         # one file each and splits large ones over as many tasks as their size calls for.
         target = self.location / folder
-        labelled = rows.withColumn("scope", F.expr("concat(api_year, '_', url_encode(tenant_code))"))
+        labelled = rows.selectExpr("*", "concat(api_year, '_', url_encode(tenant_code)) AS scope")
         labelled.hint("rebalance", "scope").write.partitionBy("scope").parquet(target.uri)
         return [f"{folder}/{name}" for name in target.names() if name.startswith("scope=")]
 

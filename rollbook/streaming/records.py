@@ -60,13 +60,14 @@ def stream_absence_totals(
     """
     resource = settings.resource("studentSchoolAttendanceEvents")
     events = warehouse.scoped_table("build", "current_attendance_events")
+    totals = absence_totals_table(warehouse)
 
     def update(batch: DataFrame) -> None:
-        if scopes := merge_records(events, batch, CHANGE_ORDER):
+        scopes = merge_records(events, batch, CHANGE_ORDER)
+        if scopes or not totals.exists():
             current = events.read_scopes(scopes).dropna(subset=resource.key_columns)
             weighed = attendance.classify_attendance(current, rules, settings.default_namespace)
-            totals = attendance.absence_totals(weighed, alert_days)
-            absence_totals_table(warehouse).replace_scopes(scopes, totals)
+            totals.replace_scopes(scopes, attendance.absence_totals(weighed, alert_days))
 
     is_event = F.col("name") == resource.name
     changes = copies_and_tombstones(raw.where(is_event), tombstones.where(is_event), resource.key)
