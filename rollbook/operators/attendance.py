@@ -324,7 +324,7 @@ def skipped_classes(sections: DataFrame, schools: DataFrame) -> DataFrame:
     )
     missed = F.expr("filter(marks, mark -> mark.hundredths > 0).event_date")
     return (
-        lookup(sections, at_school, STUDENT_SCHOOL, "inner")
+        lookup(sections.where(F.size(missed) > 0), at_school, STUDENT_SCHOOL, "inner")
         .withColumn("skipped", computed_once(F.array_intersect("at_school", missed)))
         .where("size(skipped) > 0")
         .selectExpr(

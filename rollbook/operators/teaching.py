@@ -7,6 +7,7 @@ from rollbook.functions.dates import range_contains
 from rollbook.functions.descriptors import code_of
 from rollbook.grain import SCHOOL, SCOPE, SECTION, STAFF, STUDENT_SECTION
 from rollbook.operators.relational import keep_greatest, lookup, union_all
+from rollbook.runtime import materialize
 
 COURSE = [*SCOPE, "course_code"]
 _SESSION = [*SCHOOL, "session_name"]
@@ -80,16 +81,18 @@ def staff_assignments(
 def teacher_load(staff_sections: DataFrame, student_sections: DataFrame) -> DataFrame:
     """Per teacher: sections, co-taught sections, seats, the largest section and distinct students.
 
-    Both inputs are read more than once.
+    A teacher's students are those of their largest section, whose size is known, plus those of
+    their other sections who are not in it. So one huge section with many teachers is never paired
+    out teacher by student.
     """
-    teaching = staff_sections.select(*SECTION, "staff_id")
-    seats = student_sections.select(*STUDENT_SECTION).distinct()
+    teaching = materialize(staff_sections.select(*SECTION, "staff_id").distinct())
+    seats = materialize(student_sections.select(*STUDENT_SECTION).distinct())
     sizes = (
         union_all([teaching, seats])
         .groupBy(*SECTION)
         .agg(F.count("staff_id").alias("teachers"), F.count("student_id").alias("size"))
     )
-    loads = (
+    loads = materialize(
         lookup(teaching, sizes, SECTION)
         .groupBy(*STAFF)
         .agg(
@@ -97,11 +100,19 @@ def teacher_load(staff_sections: DataFrame, student_sections: DataFrame) -> Data
             F.count_if(F.col("teachers") > 1).alias("cotaught_sections"),
             F.sum("size").alias("seats"),
             F.max("size").alias("largest_section"),
+            F.max_by("section_id", "size").alias("largest_id"),
         )
     )
-    students = (
-        lookup(seats, teaching, SECTION, "inner")
+    other_sections = lookup(teaching, loads, STAFF).where("section_id != largest_id")
+    further = (
+        lookup(seats, other_sections, SECTION, "inner")
+        .selectExpr(*STAFF, "student_id", "largest_id AS section_id")
+        .join(seats, STUDENT_SECTION, "left_anti")
         .groupBy(*STAFF)
-        .agg(F.count_distinct("student_id").alias("students"))
+        .agg(F.count_distinct("student_id").alias("further_students"))
+    )
+    return (
+        loads.join(further, STAFF, "left")
+        .withColumn("students", F.expr("largest_section + coalesce(further_students, 0)"))
+        .drop("largest_id", "further_students")
     )
-    return loads.join(students, STAFF, "left").fillna({"students": 0})

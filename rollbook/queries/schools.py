@@ -64,5 +64,5 @@ def teacher_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Each teacher's sections, co-taught sections and students."""
     models = open_models(spark, data_dir, settings)
     return teaching.teacher_load(
-        models.staged("staffSectionAssociations"), models.keyed("studentSectionAssociations")
+        models.keyed("staffSectionAssociations"), models.keyed("studentSectionAssociations")
     )

@@ -13,7 +13,6 @@ from typing import Any
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.grain import Scope

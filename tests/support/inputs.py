@@ -110,8 +110,8 @@ class Inputs:
             self.tables["rule_lines"].append(row)
 
     def endpoint(self, name, **settings):
-        defaults = {"namespace": "core", "enabled": True, "fetch_deletes": True}
-        self.tables["endpoints"].append({"name": name, "is_required": False, **defaults, **settings})
+        switches = {"enabled": True, "fetch_deletes": True, "is_required": False}
+        self.tables["endpoints"].append({"name": name, "namespace": "core", **switches, **settings})
 
     def change(self, version, name, text, is_delete=False, tenant="north"):
         feed = {"tenant_code": tenant, "api_year": 2024, "name": name, "is_delete": is_delete}
