@@ -46,12 +46,18 @@ RECORD_ID = Field("record_id", "id")
 
 def project_payload(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add one typed column per field to rows that hold a JSON document in ``v``."""
-    columns = [f"{field_sql(field)} AS `{field.name}`" for field in fields]
-    return with_parsed(raw).selectExpr("* EXCEPT (parsed)", *columns)
+    return with_parsed(raw).selectExpr("* EXCEPT (parsed)", *map(_column_sql, fields))
+
+
+def project_records(raw: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+    """Like ``project_payload``, with ``record_id``. Rows without one belong to no record and go."""
+    record_id = f"explode(array({_field_sql(RECORD_ID)})) AS record_id"
+    typed = with_parsed(raw).selectExpr("* EXCEPT (parsed)", record_id, *map(_column_sql, fields))
+    return typed.where("record_id IS NOT NULL")
 
 
 def with_parsed(raw: DataFrame) -> DataFrame:
-    """Add the column ``parsed`` that ``field_sql`` and ``document`` read."""
+    """Add the column ``parsed`` that ``document`` and ``is_json_object`` read."""
     # Filters cannot be pushed below the one-element explode, where they would each parse again.
     return raw.selectExpr("*", f"explode(array({_FRAMED})) AS framed").selectExpr(
         "* EXCEPT (framed)",
@@ -69,7 +75,11 @@ def is_json_object() -> Column:
     return F.expr(r"parsed IS NOT NULL AND v RLIKE r'^\s*\{'")
 
 
-def field_sql(field: Field, variant: str = "parsed", root: str = _DOCUMENT_PATH) -> str:
+def _column_sql(field: Field) -> str:
+    return f"{_field_sql(field)} AS `{field.name}`"
+
+
+def _field_sql(field: Field, variant: str = "parsed", root: str = _DOCUMENT_PATH) -> str:
     """SQL that reads ``field`` from the object at the path ``root`` of ``variant``."""
     paths = [f"{root}.{path}" for path in (field.path, *field.fallbacks)]
     if field.type == "list":
@@ -90,7 +100,7 @@ def _value_sql(variant: str, path: str, value_type: str) -> str:
 def _list_sql(variant: str, path: str, fields: Sequence[Field]) -> str:
     item, index = f"{variant}_item", f"{variant}_index"
     if fields:
-        members = ", ".join(f"'{field.name}', {field_sql(field, item, '$')}" for field in fields)
+        members = ", ".join(f"'{field.name}', {_field_sql(field, item, '$')}" for field in fields)
         struct = f"named_struct('list_position', {index} + 1, {members})"
         element = f"IF(is_variant_null({item}), NULL, {struct})"
     else:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.payload import RECORD_ID, Field, project_payload
+from rollbook.functions.payload import Field, project_records
 from rollbook.grain import RECORD
 from rollbook.operators.relational import keep_greatest, per_group, union_all
 
@@ -26,9 +26,9 @@ def copies_and_tombstones(
 
     Rows without an id belong to no record and are left out. Works on streams too.
     """
-    copies = project_payload(raw, [RECORD_ID, *fields]).withColumn("is_tombstone", F.lit(False))
-    deletes = project_payload(tombstones, [RECORD_ID]).withColumn("is_tombstone", F.lit(True))
-    return union_all([copies, deletes]).where("record_id IS NOT NULL")
+    copies = project_records(raw, fields).withColumn("is_tombstone", F.lit(False))
+    deletes = project_records(tombstones).withColumn("is_tombstone", F.lit(True))
+    return union_all([copies, deletes])
 
 
 def current_records(
@@ -69,8 +69,7 @@ def latest_version(raw: DataFrame, tombstones: DataFrame) -> DataFrame:
 def tombstone_summary(tombstones: DataFrame) -> DataFrame:
     """Per deleted record: how many tombstones arrived, and the first and last pull with one."""
     return (
-        project_payload(tombstones, [RECORD_ID])
-        .where("record_id IS NOT NULL")
+        project_records(tombstones)
         .groupBy(*RECORD)
         .agg(
             F.count("*").alias("tombstones"),

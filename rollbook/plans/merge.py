@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rollbook.functions.payload import RECORD_ID, project_payload
+from rollbook.functions.payload import project_records
 from rollbook.grain import RECORD, Scope, scopes_of
 from rollbook.operators.relational import keep_greatest
 from rollbook.sources.table import ScopedTable
@@ -33,8 +33,7 @@ def merge_records(table: ScopedTable, batch: DataFrame, order: Sequence[str]) ->
 
 def merge_changes(table: ScopedTable, changes: DataFrame) -> list[Scope]:
     """Merge a batch of API changes, in which the change version decides."""
-    identified = project_payload(changes, [RECORD_ID]).where("record_id IS NOT NULL")
-    batch = identified.select(*RECORD, "change_version", "is_delete", "v")
+    batch = project_records(changes).select(*RECORD, "change_version", "is_delete", "v")
     return merge_records(table, batch, ["change_version"])
 
 

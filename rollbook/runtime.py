@@ -14,7 +14,7 @@ from rollbook.sources.location import Location
 _CONCURRENT_JOBS = 8
 
 # Sizes in bytes at which a scan gets only a task or two, yet holds seconds' worth of JSON.
-_WORTH_SPREADING = range(768 * 1024, 16 * 1024 * 1024)
+_WORTH_SPREADING = range(768 * 1024, 8 * 1024 * 1024)
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

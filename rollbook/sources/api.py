@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.naming import is_descriptor_list
-from rollbook.functions.payload import RECORD_ID, project_payload
+from rollbook.functions.payload import project_records
 from rollbook.grain import FEED, RECORD, SCOPE
 from rollbook.operators.relational import keep_greatest, lookup, number_rows
 from rollbook.runtime import materialize
@@ -108,8 +108,8 @@ def page_summary(documents: DataFrame) -> DataFrame:
 
 def live_documents(changes: DataFrame) -> DataFrame:
     """What a change log amounts to: each record's last change, unless that is a delete."""
-    identified = project_payload(changes, [RECORD_ID]).where("record_id IS NOT NULL")
-    return keep_greatest(identified, RECORD, ["change_version"]).where("NOT is_delete")
+    last_changes = keep_greatest(project_records(changes), RECORD, ["change_version"])
+    return last_changes.where("NOT is_delete")
 
 
 class ChangeLogTransport:

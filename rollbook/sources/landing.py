@@ -41,7 +41,7 @@ def read_files(
 ) -> DataFrame:
     """The ``filename`` and ``body`` of each scanned file. One that ``is_large`` is left unread."""
     filename = relative_filename(folder).alias("filename")
-    is_large = F.col("length") > whole_file_bytes
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
     small = scan.where(~is_large).select(
         filename, F.lit(False).alias("is_large"), F.col("content").cast("string").alias("body")
     )
@@ -91,7 +91,7 @@ def numbered_lines(files: DataFrame, folder: Location | None = None) -> DataFram
     )
     if folder is not None:
         large = files.where("is_large AND reason IS NULL").drop("body")
-        paths = [(folder / row.filename).literal for row in large.toLocalIterator()]
+        paths = [(folder / row.filename).literal for row in large.select("filename").collect()]
         if paths:
             lines = lines.unionByName(lookup(_split_read(folder, paths), large, ["filename"]))
     return lines.where(r"v IS NULL OR v RLIKE r'[^ \t]'")
