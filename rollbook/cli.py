@@ -18,9 +18,10 @@ from rollbook.plans.models import Models
 from rollbook.runtime import start_session
 from rollbook.settings import DEFAULTS, load_settings
 from rollbook.sources import api
-from rollbook.sources.dataset import PRODUCTION, Dataset, Warehouse
+from rollbook.sources.dataset import PRODUCTION, TABLE_LAYERS, Dataset, Warehouse
 from rollbook.sources.http import Connection, HttpTransport
 from rollbook.sources.location import Location
+from rollbook.sources.sql_models import read_sql_models, run_sql
 from rollbook.streaming.base import StreamOptions
 from rollbook.streaming.landing import stream_inbox
 
@@ -53,11 +54,11 @@ class Commands:
         given = {"settings": self.args.settings and self.settings, "root": self.args.warehouse}
         accepted = inspect.signature(function).parameters
         options = {name: value for name, value in given.items() if value and name in accepted}
-        result = function(self.spark, self.args.data, **options)
-        if self.args.output:
-            result.write.parquet(self.args.output)
-        else:
-            result.show(self.args.rows, truncate=False)
+        self._deliver(function(self.spark, self.args.data, **options))
+
+    def sql(self) -> None:
+        """Run Spark SQL over stored tables, which are named like {wh.chronic_absence}."""
+        self._deliver(run_sql(self.warehouse, self.args.statement))
 
     def extract(self) -> None:
         """Pull new changes from the source APIs into the raw tables."""
@@ -81,7 +82,7 @@ class Commands:
             stream_inbox(store, self._inbox, endpoints, options, self.settings).awaitTermination()
         else:
             load_id = load.load_inbox(store, self._inbox, endpoints, self.settings)
-            print(f"loaded as {load_id}" if load_id else "nothing new to load")
+            print(f"completed load {load_id}" if load_id else "nothing new to load")
 
     def stage(self) -> None:
         """Write the staging tables of the named resources, or of all."""
@@ -92,9 +93,10 @@ class Commands:
         totals.show(len(names), truncate=False)
 
     def build(self) -> None:
-        """Rebuild the warehouse models in full."""
+        """Rebuild the warehouse models in full, and then the SQL models in models/."""
+        sql_models = read_sql_models(self.dataset.folder / "models")
         try:
-            runs = build.build(self.warehouse, self._models)
+            runs = build.build(self.warehouse, self._models, sql_models)
         except build.BuildError as error:
             raise SystemExit(f"build incomplete: {error}") from error
         for run in runs:
@@ -124,13 +126,18 @@ class Commands:
                 )
                 print(f"{name}: {counts.first().expired_rows} expired rows")
 
-    def table(self) -> None:
-        """Show a stored table's first rows, or list the folders that it no longer uses."""
-        table = self.warehouse.table(self.args.layer, self.args.name)
-        if self.args.unused:
-            print(*table.unused_folders(), sep="\n")
+    def unused(self) -> None:
+        """List the folders of superseded table versions, which can go once no job reads them."""
+        for layer in TABLE_LAYERS:
+            for name in self.warehouse.layer(layer).names():
+                for folder in self.warehouse.table(layer, name).unused_folders():
+                    print(folder)
+
+    def _deliver(self, result: DataFrame) -> None:
+        if self.args.output:
+            result.write.parquet(self.args.output)
         else:
-            table.read().show(self.args.rows, truncate=False)
+            result.show(self.args.rows, truncate=False)
 
     @property
     def _inbox(self) -> Location:
@@ -138,7 +145,7 @@ class Commands:
 
     @property
     def _models(self) -> Models:
-        raw = self.warehouse.raw if self.warehouse.raw.load_ids() else self.dataset.raw
+        raw = self.warehouse.raw if self.warehouse.raw.last_load() else self.dataset.raw
         return Models(self.spark, raw, self.dataset.rules, self.settings)
 
 
@@ -180,10 +187,12 @@ def _parser() -> argparse.ArgumentParser:
         add("--master", help="Spark master, unless spark-submit sets it")
         return add
 
-    add = command("query")
-    add("name", choices=query_catalog(), metavar="NAME")
-    add("--output", help="new folder to write the result to")
-    add("--rows", type=int, default=20)
+    query, sql = command("query"), command("sql")
+    query("name", choices=query_catalog(), metavar="NAME")
+    sql("statement")
+    for add in (query, sql):
+        add("--output", help="new folder to write the result to")
+        add("--rows", type=int, default=20)
 
     add = command("extract")
     add("--connections", help="TOML file of APIs; without it, api_changes.parquet is the source")
@@ -210,9 +219,5 @@ def _parser() -> argparse.ArgumentParser:
     add("--days", type=int, default=retention.RETENTION_DAYS)
     add("--dry-run", action="store_true")
 
-    add = command("table")
-    add("layer")
-    add("name")
-    add("--rows", type=int, default=20)
-    add("--unused", action="store_true")
+    command("unused")
     return parser

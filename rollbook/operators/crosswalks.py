@@ -103,8 +103,8 @@ class ListPivot:
         known = {"flag", *VALUE_TYPES}
         return {name: kind if kind in known else "string" for name, kind in sorted(targets)}
 
-    def only(self, names: Sequence[str]) -> "ListPivot":
-        """The same pivot with just some columns; one that it does not know holds text."""
+    def with_columns(self, names: Sequence[str]) -> "ListPivot":
+        """The same pivot with exactly these columns; one that it does not know holds text."""
         return replace(self, columns={n: self.output_columns.get(n, "string") for n in names})
 
 

@@ -1,7 +1,8 @@
 """Rebuilding the warehouse: rule tables, then staging tables, then the models layer by layer."""
 
 import logging
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -12,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.naming import table_name
 from rollbook.grain import SCHOOL, SCOPE, STUDENT, STUDENT_SCHOOL, STUDENT_SECTION
 from rollbook.operators.relational import literal_table, union_all
 from rollbook.plans.load import load_rules
@@ -21,6 +23,7 @@ from rollbook.plans.stage import stage_resources
 from rollbook.runtime import run_concurrently
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.resources import PROGRAM_FAMILIES
+from rollbook.sources.sql_models import SqlModel, run_sql, tables_in
 
 _log = logging.getLogger(__name__)
 
@@ -147,37 +150,30 @@ class BuildError(RuntimeError):
         self.runs = runs
 
 
-def build(warehouse: Warehouse, source: Models) -> list[ModelRun]:
-    """Replace the table of every model whose domain is switched on.
+def build(
+    warehouse: Warehouse, source: Models, sql_models: Sequence[SqlModel] = ()
+) -> list[ModelRun]:
+    """Replace the table of every model whose domain is switched on, then of the ``sql_models``.
 
     A model is published only if its key is unique and filled. If one fails, its old table stays
-    live, those that build on it are skipped, the rest are built, and ``BuildError`` is raised. In
-    production each outcome is appended to ``audit/model_runs``.
+    live, those that build on it are skipped, the rest are built, and ``BuildError`` is raised. An
+    SQL model is taken to build on all before it. In production each outcome is appended to
+    ``audit/model_runs``.
     """
-    started_at, spark, settings = datetime.now(UTC), warehouse.spark, source.settings
-    chosen = [m for m in MODELS.values() if m.domain not in settings.switches.disabled_domains]
-    switched_off = set(PROGRAM_FAMILIES.values()) - set(source.program_families.values())
-    resources = [name for model in chosen for name in model.resources if name not in switched_off]
-
-    rules, _ = run_concurrently(
-        spark,
-        lambda step: step(),
-        [
-            partial(load_rules, warehouse, source.rules),
-            partial(stage_resources, warehouse, source, resources),
-        ],
-    )
-    staged = {name: warehouse.staging_table(name).read() for name in resources}
-    models = Models(spark, source.raw, rules, settings, staging_table=staged.get)
+    started_at, disabled = datetime.now(UTC), source.settings.switches.disabled_domains
+    chosen = [model for model in MODELS.values() if model.domain not in disabled]
+    models = _store_inputs(warehouse, source, _needed_resources(source, chosen, sql_models))
     runs: list[ModelRun] = []
     for layer in _LAYERS:
-        built = {run.model for run in runs if run.status == "success"}
+        build_one = partial(_build_model, warehouse, models, _unbuilt(runs))
         in_layer = [model for model in chosen if model.layer == layer]
-        runs += run_concurrently(spark, partial(_build_model, warehouse, models, built), in_layer)
+        runs += run_concurrently(warehouse.spark, build_one, in_layer)
+    for sql_model in sql_models:
+        runs.append(_build_sql_model(warehouse, _unbuilt(runs), sql_model))
 
     if warehouse.is_production:
         _record(warehouse, runs, started_at)
-    if any(run.status != "success" for run in runs):
+    if _unbuilt(runs):
         raise BuildError(runs)
     return runs
 
@@ -193,22 +189,64 @@ def rows_per_scope(warehouse: Warehouse, runs: Sequence[ModelRun]) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
 
+def _needed_resources(
+    source: Models, chosen: Sequence[WarehouseModel], sql_models: Sequence[SqlModel]
+) -> list[str]:
+    switched_off = set(PROGRAM_FAMILIES.values()) - set(source.program_families.values())
+    in_sql = {table for model in sql_models for table in tables_in(model.statement)}
+    return [
+        *(name for model in chosen for name in model.resources if name not in switched_off),
+        *(name for name in source.settings.resources if ("stage", table_name(name)) in in_sql),
+    ]
+
+
+def _store_inputs(warehouse: Warehouse, source: Models, resources: Sequence[str]) -> Models:
+    """Write the rule tables and the staging tables, and give models that read those."""
+    steps = [
+        partial(load_rules, warehouse, source.rules),
+        partial(stage_resources, warehouse, source, resources),
+    ]
+    rules, _ = run_concurrently(warehouse.spark, operator.call, steps)
+    staged = {name: warehouse.staging_table(name).read() for name in resources}
+    return Models(warehouse.spark, source.raw, rules, source.settings, staging_table=staged.get)
+
+
+def _unbuilt(runs: Sequence[ModelRun]) -> set[str]:
+    return {run.model for run in runs if run.status != "success"}
+
+
 def _build_model(
-    warehouse: Warehouse, models: Models, built: set[str], model: WarehouseModel
+    warehouse: Warehouse, models: Models, unbuilt: set[str], model: WarehouseModel
+) -> ModelRun:
+    rows = partial(getattr, models, model.name)
+    run = _publish(warehouse, model, rows, missing=unbuilt & set(model.builds_on))
+    if run.status == "success":
+        models.use_stored(model.name, warehouse.table(model.layer, model.name).read())
+    return run
+
+
+def _build_sql_model(warehouse: Warehouse, unbuilt: set[str], model: SqlModel) -> ModelRun:
+    rows = partial(run_sql, warehouse, model.statement)
+    return _publish(warehouse, model, rows, missing=unbuilt)
+
+
+def _publish(
+    warehouse: Warehouse,
+    model: WarehouseModel | SqlModel,
+    rows: Callable[[], DataFrame],
+    missing: set[str],
 ) -> ModelRun:
     outcome = partial(ModelRun, model.name, model.layer)
-    if missing := sorted(set(model.builds_on) - built):
-        return outcome("skipped", message=f"needs {', '.join(missing)}")
-    table = warehouse.table(model.layer, model.name)
+    if missing:
+        return outcome("skipped", message=f"needs {', '.join(sorted(missing))}")
     try:
-        check = publish_checked(table, getattr(models, model.name), model.key)
-    except (PySparkException, Py4JJavaError) as error:
+        check = publish_checked(warehouse.table(model.layer, model.name), rows(), model.key)
+    except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
         _log.exception("could not build %s", model.name)
         return outcome("failed", message=str(error))
     if not check.passed:
         faults = f"{check.null_keys} null and {check.repeated_keys} repeated keys"
         return outcome("failed", check.rows, faults)
-    models.use_stored(model.name, table.read())
     return outcome("success", check.rows)
 
 

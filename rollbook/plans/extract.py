@@ -76,13 +76,13 @@ def advance_ledger(warehouse: Warehouse) -> None:
     The marks have a table of their own, because a quiet feed's last pull may be purged from the
     log. They are written first, and writing them twice does no harm.
     """
-    load_ids, log = warehouse.raw.load_ids(), warehouse.load_log
-    pending = load_ids[log.notes().get("loads_logged", 0) :]
-    if not pending:
+    log = warehouse.load_log
+    last_logged, last_load = log.notes().get("last_load", 0), warehouse.raw.last_load()
+    if last_logged == last_load:
         return
     pulls = (
-        warehouse.raw.registry.read()
-        .where(F.col("load_id").isin(pending) & F.isnotnull("max_version"))
+        warehouse.raw.files_loaded_after(last_logged)
+        .where("max_version IS NOT NULL")
         .withColumn("is_delete", F.col("target_table") == DELETES_TABLE)
         .groupBy("load_id", *FEED)
         .agg(F.max("pull_timestamp").alias("started_at"), F.max("max_version").alias("max_version"))
@@ -96,7 +96,7 @@ def advance_ledger(warehouse: Warehouse) -> None:
         )
     )
     _marks_table(warehouse).overwrite(_marks(warehouse, pulls))
-    log.append(pulls.select(*LOAD_LOG.names), loads_logged=len(load_ids))
+    log.append(pulls.select(*LOAD_LOG.names), last_load=last_load)
 
 
 def _marks_table(warehouse: Warehouse) -> Table:

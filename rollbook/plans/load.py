@@ -32,11 +32,11 @@ def create_raw_tables(store: RawStore, endpoints: DataFrame, settings: Settings
 
 def load_files(
     store: RawStore, files: DataFrame, endpoints: DataFrame, inbox: Location | None = None
-) -> str | None:
+) -> int | None:
     """Load files that the store has not seen, and quarantine what cannot be loaded.
 
     ``files`` is an archive with ``filename`` and ``body``, or ``landing.read_files`` of ``inbox``.
-    Gives the id of the load, or None if there was nothing new.
+    Gives the number of the load, or None if there was nothing new.
     """
     new_files = store.unseen(landing.route_files(files, endpoints))
     return store.append(landing.check_lines(landing.numbered_lines(new_files, inbox)))
@@ -48,11 +48,11 @@ def load_inbox(
     endpoints: DataFrame,
     settings: Settings = DEFAULTS,
     whole_file_bytes: int = landing.WHOLE_FILE_BYTES,
-) -> str | None:
+) -> int | None:
     """Create missing raw tables and load the new files below ``inbox``. Safe to repeat."""
     create_raw_tables(store, endpoints, settings)
     scan = landing.scan_folder(inbox)
-    if store.load_ids():
+    if store.last_load():
         filename = landing.relative_filename(inbox)
         listed = landing.route_files(scan.select(filename.alias("filename")), endpoints)
         new_files = store.unseen(listed).select("filename").take(_MAX_NAMED_FILES + 1)

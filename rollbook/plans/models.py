@@ -195,8 +195,8 @@ class Models:
         indicators = students.indicator_pivot(*self.pivot_rules("student_indicators"))
         rows = self.described_students(
             crosswalks.characteristic_pivot(*self.pivot_rules("student_characteristics")),
-            identifiers.only(chosen.identifiers),
-            indicators.only(chosen.indicators),
+            identifiers.with_columns(chosen.identifiers),
+            indicators.with_columns(chosen.indicators),
         )
         if special_ed := self.program_families.get("special_ed"):
             rules = {"is_special_ed": self.settings.special_ed}

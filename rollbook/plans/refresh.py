@@ -52,17 +52,13 @@ def refresh_after_loads(
     The changed scopes come from the raw store's registry of loaded files, not from a scan.
     """
     refresh = _Refresh(warehouse, models, MODELS[name], full)
-    load_ids = warehouse.raw.load_ids()
+    last_built, last_load = refresh.notes.get("last_load", 0), warehouse.raw.last_load()
     changed = []
-    if awaiting := load_ids[refresh.notes.get("loads_built", 0) :]:
-        changed = scopes_of(
-            warehouse.raw.registry.read().where(
-                F.col("load_id").isin(awaiting)
-                & F.col("name").isin(refresh.model.all_resources())
-                & (F.col("target_table") != REJECTS_TABLE)
-            )
-        )
-    return refresh.recompute(changed, loads_built=len(load_ids))
+    if last_built < last_load:
+        files = warehouse.raw.files_loaded_after(last_built)
+        is_input = F.col("name").isin(refresh.model.all_resources())
+        changed = scopes_of(files.where(is_input & (F.col("target_table") != REJECTS_TABLE)))
+    return refresh.recompute(changed, last_load=last_load)
 
 
 def run_nightly(

@@ -42,22 +42,22 @@ def pivot_identifiers(
 ) -> DataFrame:
     """Students, staff, schools and courses with one column per identifier system."""
     models = open_models(spark, data_dir, settings)
-
-    def identifiers(entity: str, rows: DataFrame, id_column: str, rule_table: str) -> DataFrame:
-        named = rows.withColumns(
-            {"entity": F.lit(entity), "entity_id": F.col(id_column).cast("string")}
-        )
-        pivot = crosswalks.identifier_pivot(*models.pivot_rules(rule_table))
-        kept = [*SCOPE, id_column, "entity", "entity_id"]
-        return crosswalks.pivot_lists(named, kept, pivot).drop(id_column)
-
+    entities = {
+        "student": (models.profiles, "student_id", "id_types_student"),
+        "staff": (models.staged("staffs"), "staff_id", "id_types_staff"),
+        "school": (models.staged("schools"), "school_id", "id_types_ed_org"),
+        "course": (models.staged("courses"), "course_code", "id_types_course"),
+    }
+    pivots = {
+        entity: crosswalks.identifier_pivot(*models.pivot_rules(rule_table))
+        for entity, (_, _, rule_table) in entities.items()
+    }
+    columns = list({name: None for pivot in pivots.values() for name in pivot.output_columns})
     return union_all(
-        [
-            identifiers("student", models.profiles, "student_id", "id_types_student"),
-            identifiers("staff", models.staged("staffs"), "staff_id", "id_types_staff"),
-            identifiers("school", models.staged("schools"), "school_id", "id_types_ed_org"),
-            identifiers("course", models.staged("courses"), "course_code", "id_types_course"),
-        ]
+        crosswalks.pivot_lists(rows, [*SCOPE, id_column], pivots[entity].with_columns(columns))
+        .withColumns({"entity": F.lit(entity), "entity_id": F.col(id_column).cast("string")})
+        .select(*SCOPE, "entity", "entity_id", *columns)
+        for entity, (rows, id_column, _) in entities.items()
     )
 
 

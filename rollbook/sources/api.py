@@ -38,7 +38,7 @@ class Transport(Protocol):
     def fetch(self, pages: DataFrame) -> DataFrame:
         """The ``PAGE`` columns, ``change_version`` and ``v`` of each document on the pages.
 
-        A page is a ``FEED_REQUEST`` with a ``page_offset``.
+        A page is a row from ``measure`` with a ``page_offset``.
         """
 
 
@@ -81,6 +81,7 @@ def pull(
         .selectExpr("*", f"explode(sequence(0L, total_rows - 1, {run_size})) AS run")
         .selectExpr(
             *FEED_REQUEST,
+            "total_rows",
             f"explode(sequence(run, least(run + {run_size}, total_rows) - 1, page_size)) "
             "AS page_offset",
         )

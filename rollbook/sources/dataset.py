@@ -14,10 +14,11 @@ from rollbook.sources.rules import RuleBook, read_rule_files
 from rollbook.sources.table import ScopedTable, Table
 
 PRODUCTION = "prod"
+TABLE_LAYERS = ("seed", "stage", "build", "wh", "audit")
 
 
 class Warehouse:
-    """The layers that jobs write: ``raw``, ``seed``, ``stage``, ``build``, ``wh`` and ``audit``.
+    """The layers that jobs write: the ``raw`` store and the ``TABLE_LAYERS``.
 
     Outside production each layer's folder is prefixed with the environment, as in ``dev_raw``, so
     a trial run cannot touch production tables.

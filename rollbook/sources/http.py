@@ -118,19 +118,38 @@ class _Client:
                 versions = json.loads(self._get(self.connection.versions_url).body)
                 self.newest_version = versions["newestChangeVersion"]
             feed = feed | {"up_to_version": self.newest_version}
-        response = self._get(self._url(feed, limit=0, totalCount="true"))
-        return [feed | {"total_rows": int(response.headers["Total-Count"])}]
+        _, total_rows = self._read(feed, offset=0, limit=0)
+        return [feed | {"total_rows": total_rows}]
 
     def fetch(self, page: Row) -> list[Row]:
         """A document that does not tell its change version counts as of the end of the range."""
-        response = self._get(self._url(page, offset=page["page_offset"], limit=page["page_size"]))
         rows = []
-        for document in json.loads(response.body):
+        for document in self._documents(page):
             version = document.get("changeVersion") if isinstance(document, dict) else None
             text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
             rows.append(page | {"change_version": version or page["up_to_version"], "v": text})
         return rows
 
+    def _documents(self, page: Row) -> list[Any]:
+        """All documents that were on the page when the feed was measured and are still in range.
+
+        A record that is edited during the pull leaves the range, and those behind it move up. So
+        for each one gone, one more row before the page is read. That may repeat a row, which
+        staging absorbs, but cannot miss one.
+        """
+        start = page["page_offset"]
+        documents, rows_left = self._read(page, start, page["page_size"])
+        while start > (needed := max(page["page_offset"] - page["total_rows"] + rows_left, 0)):
+            step = min(start - needed, page["page_size"])
+            start -= step
+            earlier, rows_left = self._read(page, start, step)
+            documents = earlier + documents
+        return documents
+
+    def _read(self, feed: Row, offset: int, limit: int) -> tuple[list[Any], int]:
+        response = self._get(self._url(feed, offset=offset, limit=limit, totalCount="true"))
+        return json.loads(response.body), int(response.headers["Total-Count"])
+
     def _url(self, feed: Row, **parameters: int | str) -> str:
         parts = [self.connection.data_url.rstrip("/"), feed["namespace"], feed["name"]]
         if feed["is_delete"]:

@@ -1,10 +1,8 @@
 """Raw rows, whether exported as grouped Parquet tables or loaded into a raw store."""
 
 import io
-import uuid
 from collections.abc import Collection, Iterable, Sequence
-from datetime import UTC, datetime
-from typing import Protocol
+from typing import Any, Protocol
 from urllib.parse import unquote
 
 import pyarrow.parquet as pq
@@ -24,7 +22,7 @@ from rollbook.sources.table import Table
 
 _TABLE_PREFIX = "target_table="
 _SHARED_TABLES = {DELETES_TABLE, DESCRIPTORS_TABLE, REJECTS_TABLE}
-_STORED_ROW = StructType([*STORED_ENVELOPE]).add("target_table", "string").add("load_id", "string")
+_STORED_ROW = StructType([*STORED_ENVELOPE]).add("target_table", "string").add("load_id", "integer")
 
 
 class RawSource(Protocol):
@@ -89,18 +87,22 @@ class GroupedExport:
 class RawStore:
     """Append-only raw tables: one per resource, and shared ones for deletes, codes and rejects.
 
-    A load writes to all its tables in one job, under ``target_table=<table>/load_id=<id>``, and
-    then enters its files in the registry. Readers see only registered loads, so a load that was
-    stopped leaves no trace and can simply be run again.
+    A load takes the next number, writes to all its tables in one job, under
+    ``target_table=<table>/load_id=<number>``, and then enters its files in the registry. Readers
+    see only registered loads, so one that was stopped leaves no trace and can simply be run again.
     """
 
     def __init__(self, location: Location) -> None:
         self.location = location
-        self.registry = Table(location / "_loads")
+        self._registry = Table(location / "_loads")
 
-    def load_ids(self) -> list[str]:
-        """The completed loads, oldest first."""
-        return self.registry.notes().get("load_ids", [])
+    def last_load(self) -> int:
+        """The number of the last completed load; 0 before the first."""
+        return self._loads()["last_load"]
+
+    def files_loaded_after(self, load_id: int) -> DataFrame:
+        """A row for each file of the later loads and each feed and table that it added rows to."""
+        return self._registry.read().where(F.col("load_id") > load_id)
 
     def table_names(self) -> list[str]:
         return list(self._table_folders())
@@ -111,16 +113,15 @@ class RawStore:
         pq.ParquetWriter(template, to_arrow_schema(STORED_ENVELOPE)).close()
 
         def create(name: str) -> None:
-            folder = self.location / f"{_TABLE_PREFIX}{name}" / "load_id=none"
+            folder = self.location / f"{_TABLE_PREFIX}{name}" / "load_id=0"
             (folder / "empty.parquet").create(template.getvalue())
 
         absent = {*names, *_SHARED_TABLES} - set(self.table_names())
         run_concurrently(self.location.spark, create, absent)
 
-    def append(self, rows: DataFrame) -> str | None:
-        """Load rows into their ``target_table``. Gives the load's id, or None if it was empty."""
-        spark = self.location.spark
-        load_id = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    def append(self, rows: DataFrame) -> int | None:
+        """Load rows into their ``target_table``. Gives the load's number; None if it was empty."""
+        spark, load_id = self.location.spark, self._claim_load_id()
         (
             union_all([empty_table(spark, _STORED_ROW), rows.withColumn("load_id", F.lit(load_id))])
             .select(*_STORED_ROW.names)
@@ -132,30 +133,36 @@ class RawStore:
         folders = self._folders_of(load_id)
         if not folders:
             return None
-        entries = _registry_entries(self._read(folders))
-        self.registry.append(entries, load_ids=[*self.load_ids(), load_id])
+        loads = self._loads()
+        self._registry.append(
+            _registry_entries(self._read(folders)),
+            last_load=load_id,
+            abandoned=[*loads["abandoned"], *range(loads["last_load"] + 1, load_id)],
+        )
         return load_id
 
     def unseen(self, files: DataFrame) -> DataFrame:
         """Leave out files that were read before, or were refused before for the same ``reason``."""
-        if not self.registry.exists():
+        if not self._registry.exists():
             return files
-        seen = self.registry.read().selectExpr("filename AS seen_filename", "refusal")
+        seen = self._registry.read().selectExpr("filename AS seen_filename", "refusal")
         settled = "filename = seen_filename AND (refusal IS NULL OR refusal = reason)"
         return files.join(seen, F.expr(settled), "left_anti")
 
     def read(self, tables: Collection[str]) -> DataFrame:
         """The loaded rows of some tables, with their ``target_table`` and ``load_id``."""
+        loads, load_id = self._loads(), F.col("load_id")
+        completed = (load_id <= loads["last_load"]) & ~load_id.isin(loads["abandoned"])
         folders = [folder for name, folder in self._table_folders().items() if name in tables]
-        return self._read(folders).where(F.col("load_id").isin(self.load_ids()))
+        return self._read(folders).where(completed)
 
     def loaded(self) -> DataFrame:
         """Every row that was accepted: documents, tombstones and codes."""
         return self.read(set(self.table_names()) - {REJECTS_TABLE})
 
-    def read_load(self, load_id: str | None) -> DataFrame:
+    def read_load(self, load_id: int | None) -> DataFrame:
         """The rows that one load added to any table; none for an empty load."""
-        return self._read(self._folders_of(load_id) if load_id in self.load_ids() else [])
+        return self._read(self._folders_of(load_id) if load_id else [])
 
     def rejects(self) -> DataFrame:
         """The quarantined files and lines, with the reason for each."""
@@ -179,8 +186,18 @@ class RawStore:
     def descriptors(self) -> DataFrame:
         return self.read([DESCRIPTORS_TABLE]).select(*ENVELOPE.names)
 
-    def version(self) -> str | None:
-        return next(reversed(self.load_ids()), None)
+    def version(self) -> str:
+        return f"{self.location.absolute_path} after load {self.last_load()}"
+
+    def _loads(self) -> dict[str, Any]:
+        return {"last_load": 0, "abandoned": []} | self._registry.notes()
+
+    def _claim_load_id(self) -> int:
+        """Never the number of an earlier attempt, whose rows may still lie around."""
+        attempts = self.location / "_attempts"
+        load_id = int(attempts.last_name("[0-9]*") or 0) + 1
+        (attempts / f"{load_id:08d}").create(b"")
+        return load_id
 
     def _table_folders(self) -> dict[str, Location]:
         return {
@@ -189,7 +206,7 @@ class RawStore:
             if name.startswith(_TABLE_PREFIX)
         }
 
-    def _folders_of(self, load_id: str) -> list[Location]:
+    def _folders_of(self, load_id: int) -> list[Location]:
         folders = (table / f"load_id={load_id}" for table in self._table_folders().values())
         return [folder for folder in folders if folder.exists()]
 

@@ -20,6 +20,8 @@ from rollbook.operators.relational import empty_table
 from rollbook.sources.location import Location
 
 _VERSIONS = "_versions"
+_DRAFT_PREFIX = "rows-"
+_MAX_APPENDED_FOLDERS = 100
 
 
 @dataclass(frozen=True)
@@ -52,8 +54,12 @@ class Table:
         self.publish(self.write_draft(rows, **notes))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows. Once the table has many folders, they are folded into one."""
+        folders = self._live_folders()
+        if len(folders) >= _MAX_APPENDED_FOLDERS:
+            rows, folders = self.read().unionByName(rows), []
         draft = self.write_draft(rows, **notes)
-        self.publish(replace(draft, folders=self._live_folders() + draft.folders))
+        self.publish(replace(draft, folders=folders + draft.folders))
 
     def overwrite_with_part(
         self, rows: DataFrame, part: Column, columns: Sequence[str], **notes: Any
@@ -62,7 +68,7 @@ class Table:
 
         This gets a table and its by-products out of one job. Gives the folder with all the rows.
         """
-        draft = uuid.uuid4().hex
+        draft = _new_folder_name()
         written = self.location / draft
         rows.withColumn("published", part).write.partitionBy("published").parquet(written.uri)
         folders = [f"{draft}/{name}" for name in written.names() if name == "published=true"]
@@ -72,7 +78,7 @@ class Table:
 
     def write_draft(self, rows: DataFrame, **notes: Any) -> Version:
         """Write rows where readers do not see them until the draft is published."""
-        return Version(rows.schema.jsonValue(), self._write(rows, uuid.uuid4().hex), notes)
+        return Version(rows.schema.jsonValue(), self._write(rows, _new_folder_name()), notes)
 
     def read_version(self, version: Version) -> DataFrame:
         spark, schema = self.location.spark, StructType.fromJson(version.schema)
@@ -84,8 +90,9 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and refused drafts, which can go once no job is using them."""
-        used = {_VERSIONS, *(folder.partition("/")[0] for folder in self._live_folders())}
-        return [(self.location / name).uri for name in self.location.names() if name not in used]
+        drafts = {name for name in self.location.names() if name.startswith(_DRAFT_PREFIX)}
+        used = {folder.partition("/")[0] for folder in self._live_folders()}
+        return [(self.location / name).uri for name in sorted(drafts - used)]
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         rows.write.parquet((self.location / folder).uri)
@@ -138,6 +145,10 @@ class ScopedTable(Table):
         return [f"{folder}/{name}" for name in target.names() if name.startswith("scope=")]
 
 
+def _new_folder_name() -> str:
+    return f"{_DRAFT_PREFIX}{uuid.uuid4().hex}"
+
+
 def _scope_of(folder: str) -> Scope:
     api_year, _, tenant = unquote(folder.partition("/scope=")[2]).partition("_")
     return Scope(unquote_plus(tenant), int(api_year))

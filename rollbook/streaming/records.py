@@ -65,7 +65,8 @@ def stream_absence_totals(
     def update(batch: DataFrame) -> None:
         scopes = merge_records(events, batch, CHANGE_ORDER)
         if scopes or not totals.exists():
-            current = events.read_scopes(scopes).dropna(subset=resource.key_columns)
+            live = events.read_scopes(scopes).where("NOT is_tombstone")
+            current = live.dropna(subset=resource.key_columns)
             weighed = attendance.classify_attendance(current, rules, settings.default_namespace)
             totals.replace_scopes(scopes, attendance.absence_totals(weighed, alert_days))
 

@@ -163,11 +163,31 @@ def test_http_pulls_page_retry_and_stop_at_the_pinned_version(spark, inputs, war
     assert extract.extract(warehouse, transport, endpoints).isEmpty()
 
 
+def test_edits_at_the_source_during_a_pull_lose_no_other_record(spark, inputs):
+    offsets_read = []
+
+    def send(request):
+        """Records 0 to 2 are edited, and so leave the range, once the first page is read."""
+        url = urlsplit(request.full_url)
+        if not url.query:
+            return Response(200, {}, b'{"access_token": "made-up", "newestChangeVersion": 9}')
+        offset, limit = (int(dict(parse_qsl(url.query))[key]) for key in ("offset", "limit"))
+        offsets_read.append(offset)
+        served = list(range(3 if any(offsets_read) else 0, 8))
+        page = json.dumps(served[offset : offset + limit]).encode()
+        return Response(200, {"Total-Count": str(len(served))}, page)
+
+    inputs.endpoint("grades", page_size=2, fetch_deletes=False)
+    transport = http_transport(spark, send)
+    pulled = api.pull(transport, api.list_feeds(transport.scopes(), inputs.dataset().endpoints))
+    assert set(rows(pulled, "v")) >= {(str(record),) for record in range(3, 8)}
+
+
 def test_a_failing_source_fails_the_run_and_loads_nothing(spark, inputs, warehouse):
     inputs.endpoint("grades")
     with pytest.raises(PythonException, match="status 403"):
         extract.extract(warehouse, http_transport(spark, fake_api(403)), inputs.dataset().endpoints)
-    assert warehouse.raw.load_ids() == []
+    assert warehouse.raw.last_load() == 0
 
 
 def test_the_ledger_carries_the_greatest_version_across_days(inputs):

@@ -47,6 +47,15 @@ def test_readers_keep_their_version_through_a_stop_and_a_swap(spark, warehouse,
     assert (rows(reader, "n"), rows(table.read(), "n")) == (bag(1), bag(11, 12))
 
 
+def test_many_appends_are_folded_without_losing_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("rollbook.sources.table._MAX_APPENDED_FOLDERS", 2)
+    table = warehouse.table("audit", "numbers")
+    for number in range(4):
+        table.append(numbers(spark, number))
+    assert rows(table.read(), "n") == bag(0, 1, 2, 3)
+    assert len(table.unused_folders()) == 2
+
+
 def test_replacing_scopes_leaves_the_files_of_others_untouched(spark, tmp_path):
     table = ScopedTable(Location(spark, tmp_path / "odd [name] here"))
     tenants = ["007", "", "a/b=c %", "école_2", "kept"]

@@ -1,6 +1,7 @@
 """Building and refreshing the warehouse, also from the command line."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +12,8 @@ from rollbook.plans.models import Models, open_models
 from rollbook.queries import enrollment
 from rollbook.settings import DEFAULTS, Switches
 from rollbook.sources.dataset import Warehouse
+from rollbook.sources.location import Location
+from rollbook.sources.sql_models import SqlModel, read_sql_models
 from rollbook.sources.table import ScopedTable
 from tests.support.inputs import Stop, bag, rows, stop
 from tests.support.school import enroll, mark, open_school
@@ -36,15 +39,17 @@ def test_a_failed_model_skips_its_dependents_and_is_audited(inputs, warehouse, m
     settings = replace(DEFAULTS, switches=Switches(disabled_domains=("discipline",)))
 
     with pytest.raises(build.BuildError, match="1 repeated keys"):
-        build.build(warehouse, open_models(inputs.spark, inputs.write(), settings))
+        models = open_models(inputs.spark, inputs.write(), settings)
+        build.build(warehouse, models, [SqlModel("own", ("n",), "SELECT 1 AS n")])
 
     audit = {row.model: row for row in warehouse.table("audit", "model_runs").read().collect()}
-    assert set(audit) == set(build.MODELS) - {"classify_actions"}
+    assert set(audit) == {*build.MODELS, "own"} - {"classify_actions"}
     assert {name: row.status for name, row in audit.items() if row.status != "success"} == {
         "school_days": "failed",
         "org_hierarchy": "failed",
         "daily_attendance": "skipped",
         "chronic_absence": "skipped",
+        "own": "skipped",
     }
     assert audit["valid_enrollments"].row_count == 1
     assert not warehouse.table("build", "school_days").exists()
@@ -62,6 +67,17 @@ def test_a_rebuild_replaces_tables_and_development_keeps_no_audit(inputs, wareho
     assert not development.table("audit", "model_runs").exists()
 
 
+def test_a_deployments_sql_models_are_built_on_top_of_the_others(spark, inputs, warehouse):
+    open_school(inputs, [1])
+    for student in "abc":
+        enroll(inputs, student)
+    for staff in "xy":
+        inputs.add("staffSchoolAssociations", staff=staff, school=1)
+    examples = read_sql_models(Location(spark, Path(__file__).parent.parent / "examples/models"))
+    build.build(warehouse, open_models(spark, inputs.write()), examples)
+    assert rows(warehouse.table("wh", "school_staffing").read(), "students_per_staff") == bag(1.5)
+
+
 @pytest.mark.parametrize("name", build.MODELS)
 def test_a_model_declares_exactly_the_resources_it_reads(inputs, name):
     dataset, read = inputs.dataset(), set()
@@ -146,7 +162,7 @@ def test_the_command_line_takes_landed_files_to_a_report(spark, inputs, inbox, t
 
     enroll(inputs, "first student")
     land_all(inputs, inbox, pull=1)
-    assert "loaded as" in command("load", "--inbox", str(inbox.root))
+    assert "completed load 1" in command("load", "--inbox", str(inbox.root))
     assert layers_read() == {"raw"}
     assert "studentSchoolAssociations" in command("stage", "studentSchoolAssociations")
     assert layers_read() == {"stage"}
@@ -157,4 +173,5 @@ def test_the_command_line_takes_landed_files_to_a_report(spark, inputs, inbox, t
     nightly = command("nightly", "--inbox", str(inbox.root), "--models", "valid_enrollments")
     assert "1 tenant-years recomputed" in nightly
     assert layers_read() == {"raw"}
-    assert "second student" in command("table", "build", "valid_enrollments")
+    assert "second student" in command("sql", "SELECT * FROM {build.valid_enrollments}")
+    assert command("unused") == ""
