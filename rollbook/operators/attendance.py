@@ -31,6 +31,7 @@ from rollbook.operators.relational import (
     selective_first,
     union_all,
 )
+from rollbook.runtime import shuffle_partitions
 from rollbook.settings import AttendanceRules
 
 
@@ -83,7 +84,7 @@ def section_cards(
     """A card per student and section, on the calendar of the section's school."""
     blank_cards = _spells_and_marks(section_spells, events, STUDENT_SECTION)
     schools = sections.select(*SECTION, "school_id")
-    return _fill_cards(lookup(blank_cards, schools, SECTION, "inner"), days)
+    return _fill_cards(lookup(blank_cards, schools, SECTION), days)
 
 
 def _spells_and_marks(spells: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,11 +93,11 @@ def _spells_and_marks(spells: DataFrame, events: DataFrame, keys: Sequence[str])
         F.max("hundredths").alias("hundredths"), deciding.alias("event")
     )
     is_event = F.isnull("spell")
-    # Staged spells are unique in their begin date, so each side has at most one row per date.
-    # Collecting before the shuffle would not shrink such rows, hence the explicit repartition.
+    # Staged spells are unique in their begin date, so a card gets at most two rows per date.
+    # The partition count is fixed because Spark would size it by the cards and not by their days.
     return (
         union_all([spells.selectExpr(*keys, "struct(begin_date, end_date) AS spell"), event_days])
-        .repartition(*keys)
+        .repartition(shuffle_partitions(spells.sparkSession), *keys)
         .groupBy(*selective_first(keys))
         .agg(
             F.collect_list("spell").alias("spells"),
@@ -122,8 +123,9 @@ def _fill_cards(blank_cards: DataFrame, days: DataFrame) -> DataFrame:
     placed = """transform(marks, mark -> struct(
         mark.event_date, mark.hundredths, INT(array_position(days, mark.event_date)) AS position
     ))"""
+    # An outer join keeps Spark from broadcasting the cards to the few tasks that hold calendars.
     return (
-        lookup(blank_cards, calendars, SCHOOL, "inner")
+        lookup(blank_cards, calendars, SCHOOL)
         .withColumn("days", computed_once(F.expr(own_days)))
         .where("size(days) > 0")
         .withColumn("marks", computed_once(F.expr(f"filter({placed}, mark -> mark.position > 0)")))
@@ -265,7 +267,7 @@ def attendance_by_period(cards: DataFrame, periods: DataFrame) -> DataFrame:
     ranges = periods.select(*SCHOOL, "period_sequence", "begin_date", "end_date")
     enrolled = F.expr(f"BIGINT(size(filter(days, day -> {within('day')})))")
     return (
-        lookup(cards, ranges, SCHOOL, "inner")
+        lookup(cards, ranges, SCHOOL)
         .withColumn("days_enrolled", computed_once(enrolled))
         .where("days_enrolled > 0")
         .withColumn("hundredths", hundredths_absent(within("mark.event_date")))
@@ -324,7 +326,7 @@ def skipped_classes(sections: DataFrame, schools: DataFrame) -> DataFrame:
     )
     missed = F.expr("filter(marks, mark -> mark.hundredths > 0).event_date")
     return (
-        lookup(sections.where(F.size(missed) > 0), at_school, STUDENT_SCHOOL, "inner")
+        lookup(sections.where(F.size(missed) > 0), at_school, STUDENT_SCHOOL)
         .withColumn("skipped", computed_once(F.array_intersect("at_school", missed)))
         .where("size(skipped) > 0")
         .selectExpr(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.grain import RESOURCE
+from rollbook.runtime import materialize
 
 
 def per_group(keys: Sequence[str]) -> WindowSpec:
@@ -61,42 +62,39 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def number_rows(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    track_max: str | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], track_max: str | None = None
 ) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``.
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``. No key may be null.
 
     With ``track_max``, also add ``earlier_max``, that column's greatest value on earlier rows.
 
-    A plain window would sort a whole group in one task. Here ``block``, which must never fall as
-    ``order`` rises, cuts each group into pieces. They are numbered apart, and only their totals
-    are accumulated.
+    A plain window would sort a whole group in one task. Here range partitioning cuts the sorted
+    rows into even blocks, whatever the groups' sizes, and only the blocks' totals are accumulated.
+    The blocks are written once, so that their rows and their totals cannot disagree.
     """
-    rows = rows.withColumns({"_block": block, "_value": F.col(track_max or order[0])})
-    block_keys = [*keys, "_block"]
-    blocks = per_group(keys).orderBy("_block")
-    earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = materialize(
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _row")
+    )
+    block_keys, tracked = [*keys, "_block"], F.max(track_max or "_row")
+    earlier_blocks = per_group(keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(*block_keys)
-        .agg(F.count("*").alias("_rows"), F.max("_value").alias("_max"))
+        blocks.groupBy(*block_keys)
+        .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"), tracked.alias("_max"))
         .select(
             *block_keys,
-            F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)).alias("_rows_before"),
+            (F.zeroifnull(F.sum("_rows").over(earlier_blocks)) - F.col("_first")).alias("_shift"),
             F.max("_max").over(earlier_blocks).alias("_max_before"),
-            F.sum("_rows").over(all_blocks).alias("group_size"),
+            F.sum("_rows").over(per_group(keys)).alias("group_size"),
         )
     )
-    in_block = per_group(block_keys).orderBy(*order)
-    added = {"position": F.col("_rows_before") + F.row_number().over(in_block)}
+    added = {"position": F.expr("_row + _shift + 1")}
     if track_max:
-        earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
-        added["earlier_max"] = F.greatest("_max_before", F.max("_value").over(earlier_rows))
-    numbered = rows.join(carried, block_keys).withColumns(added)
-    return numbered.drop("_block", "_value", "_rows_before", "_max_before")
+        earlier = per_group(block_keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+        added["earlier_max"] = F.greatest("_max_before", tracked.over(earlier))
+    numbered = blocks.join(carried, block_keys).withColumns(added)
+    return numbered.drop("_block", "_row", "_shift", "_max_before")
 
 
 def computed_once(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import utc_date, utc_midnight
+from rollbook.functions.dates import utc_midnight
 from rollbook.grain import FEED
 from rollbook.operators.relational import lookup, number_rows
 
@@ -34,10 +34,9 @@ def pull_backlog(changes: DataFrame, log: DataFrame) -> DataFrame:
 
 def change_version_ledger(log: DataFrame) -> DataFrame:
     """Number each feed's successful pulls and give the range of change versions each covered."""
-    pulls = log.where(F.col("status") == SUCCESS).dropna(subset=["started_at", "max_version"])
-    numbered = number_rows(
-        pulls, FEED, ["started_at", "run_id"], utc_date("started_at"), track_max="max_version"
-    )
+    successes = log.where(F.col("status") == SUCCESS)
+    pulls = successes.select("run_id", *FEED, "started_at", "max_version").dropna()
+    numbered = number_rows(pulls, FEED, ["started_at", "run_id"], track_max="max_version")
     return numbered.selectExpr(
         "run_id",
         *FEED,

@@ -15,6 +15,7 @@ _CONCURRENT_JOBS = 8
 
 # Sizes in bytes at which a scan gets only a task or two, yet holds seconds' worth of JSON.
 _WORTH_SPREADING = range(768 * 1024, 8 * 1024 * 1024)
+_MAX_SPREAD = 64
 
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,12 +66,17 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.literal)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_small(raw: DataFrame) -> DataFrame:
     """Deal the rows of a small raw table to all cores before parsing. Large ones are left alone."""
     if int(str(raw._jdf.queryExecution().analyzed().stats().sizeInBytes())) not in _WORTH_SPREADING:
         return raw
-    tasks = min(raw.sparkSession.sparkContext.defaultParallelism, 64)
-    return raw.repartition(tasks, "filename", "file_row_number")
+    return raw.repartition(min(raw.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD))
 
 
 def run_concurrently[Item, Result](

@@ -23,7 +23,6 @@ FEED_REQUEST = [*FEED, "namespace", "page_size", "after_version", "up_to_version
 PAGE = [*FEED, "page_size", "page_offset"]
 
 _PAGES_PER_RUN = 10_000
-_VERSION_BLOCK_BITS = 16
 
 
 class Transport(Protocol):
@@ -130,13 +129,8 @@ class ChangeLogTransport:
         )
 
     def fetch(self, pages: DataFrame) -> DataFrame:
-        # A scope uses each version once, which bounds the rows in a block of versions.
-        numbered = number_rows(
-            self._in_range(pages.select(*FEED_REQUEST).distinct()),
-            FEED,
-            ["change_version"],
-            F.shiftright("change_version", _VERSION_BLOCK_BITS),
-        )
+        served = self._in_range(pages.select(*FEED_REQUEST).distinct())
+        numbered = number_rows(served, FEED, ["change_version"])
         paged = numbered.selectExpr("*", "(position - 1) DIV page_size * page_size AS page_offset")
         return paged.select(*PAGE, "change_version", "v").join(pages, PAGE, "left_semi")
 

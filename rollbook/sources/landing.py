@@ -12,7 +12,6 @@ from rollbook.functions.dates import utc_date
 from rollbook.functions.naming import REJECTS_TABLE, is_descriptor_list, target_table
 from rollbook.functions.payload import is_json_object, with_parsed
 from rollbook.operators.relational import lookup, number_rows
-from rollbook.runtime import materialize
 from rollbook.sources.location import Location
 
 # A file up to this size is read whole by one task, which numbers its lines without a shuffle.
@@ -99,16 +98,13 @@ def numbered_lines(files: DataFrame, folder: Location | None = None) -> DataFram
 
 def _split_read(folder: Location, paths: list[str]) -> DataFrame:
     """Read large files in parallel splits, and number the lines without gathering any file."""
-    # Written once, because line counts and lines must come from the very same splits.
-    lines = materialize(
-        folder.spark.read.text(paths, lineSep="\n").select(
-            relative_filename(folder).alias("filename"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.regexp_replace("value", r"\r\z", "").alias("v"),
-        )
+    lines = folder.spark.read.text(paths, lineSep="\n").select(
+        relative_filename(folder).alias("filename"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.regexp_replace("value", r"\r\z", "").alias("v"),
     )
-    numbered = number_rows(lines, ["filename"], ["read_order"], F.col("split"))
+    numbered = number_rows(lines, ["filename"], ["split", "read_order"])
     return numbered.selectExpr("filename", "position AS file_row_number", "v")
 
 

@@ -76,7 +76,9 @@ def test_numbering_in_blocks_equals_one_window(spark):
         F.max("value").over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.count("*").over(Window.partitionBy("key")),
     )
-    numbered = number_rows(table, ["key"], ["id"], F.expr("id DIV 100"), track_max="value")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        numbered = number_rows(table, ["key"], ["id"], track_max="value")
+    assert len(numbered.inputFiles()) > 4, "each group spans several blocks"
     found = numbered.select("id", "position", "earlier_max", "group_size")
     assert sorted(found.collect()) == sorted(expected.collect())
 
