@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.grain import STUDENT, STUDENT_ACROSS_YEARS
 from rollbook.operators.graphs import add_components
 from rollbook.operators.relational import lookup
-from rollbook.runtime import materialize
+from rollbook.runtime import materialize, shuffle_partitions
 
 _IDENTITY = ["first_name", "last_name", "birth_date", "state_student_id"]
 
@@ -117,15 +117,17 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
     character is dropped from each. Only as many distinct texts can share such a remainder as
     there are ways to insert one character, so no join key grows with the number of students.
     """
-    remainders = spellings.selectExpr(
+    remainders = spellings.repartition(shuffle_partitions(spellings.sparkSession)).selectExpr(
         "spelling",
         """explode(array_distinct(transform(
             sequence(1, length(spelling) + 1),
             place -> xxhash64(overlay(spelling PLACING '' FROM place FOR 1))
         ))) AS remainder""",
     )
+    # Spark's size estimate misses the explode, and would have it broadcast the remainders.
     others = (
-        remainders.join(remainders.withColumnRenamed("spelling", "near"), "remainder")
+        remainders.hint("merge")
+        .join(remainders.withColumnRenamed("spelling", "near"), "remainder")
         .where("spelling != near")
         .select("spelling", "near")
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.payload import RECORD_ID, project_payload
+from rollbook.functions.payload import RECORD_ID, project_payload, project_records
 from rollbook.grain import RECORD, RESOURCE, SCOPE
 from rollbook.operators.records import COPY_ORDER, current_records
 from rollbook.operators.relational import keep_greatest, union_all
@@ -35,10 +35,26 @@ def stage_with_account(raw: DataFrame, tombstones: DataFrame, resource: Resource
 
     Each output row has a ``fate``, and stands for some ``raw_rows`` of some ``records``. Rows that
     are ``staged`` equal those of ``newest_per_key``. Those with ``no_id`` or ``no_key`` keep their
-    document in ``v``. One row per scope stands for all its ``deleted`` records.
+    document in ``v``, and the rest stand for ``deleted`` records.
     """
+    fields = (field.name for field in resource.fields)
+    values = [*COPY_ORDER, "record_id", "data_model_version", *fields, "v"]
+    stands_alone = F.expr("IF(fate = 'no_key', record_id, stray_row) AS stands_alone")
+    return (
+        _judge_records(raw, tombstones, resource)
+        .groupBy(*resource.key_columns, stands_alone, "fate", *RESOURCE)
+        .agg(
+            F.max(F.struct(*values)).alias("newest"),
+            F.sum("raw_rows").alias("raw_rows"),
+            F.count("record_id").alias("records"),
+        )
+        .select(*RESOURCE, "fate", "raw_rows", "records", *resource.key_columns, "newest.*")
+    )
+
+
+def _judge_records(raw: DataFrame, tombstones: DataFrame, resource: Resource) -> DataFrame:
+    """The newest copy of each record, and each ``stray_row`` without an id, with its ``fate``."""
     typed = [*resource.key, *resource.fields]
-    key = ", ".join(f"`{column}`" for column in resource.key_columns)
     has_key = " AND ".join(f"`{column}` IS NOT NULL" for column in resource.key_columns)
     copy = F.struct(
         *COPY_ORDER,
@@ -47,11 +63,15 @@ def stage_with_account(raw: DataFrame, tombstones: DataFrame, resource: Resource
         F.expr(f"IF(record_id IS NOT NULL AND {has_key}, NULL, v) AS v"),
     )
     copies = project_payload(raw, [RECORD_ID, *typed]).select(*RECORD, copy.alias("copy"))
-    deletes = project_payload(tombstones, [RECORD_ID]).selectExpr(
-        *RECORD, "pull_timestamp AS deleted_at"
-    )
+    deletes = project_records(tombstones).selectExpr(*RECORD, "pull_timestamp AS deleted_at")
     stray_row = "IF(record_id IS NULL, concat(copy.file_row_number, ' ', copy.filename), NULL)"
-    records = (
+    fate = (
+        F.when(F.isnull("record_id"), "no_id")
+        .when(F.expr("deleted_at >= pull_timestamp"), "deleted")
+        .when(F.expr(has_key), "staged")
+        .otherwise("no_key")
+    )
+    return (
         union_all([copies, deletes])
         .groupBy("record_id", *RESOURCE, F.expr(f"{stray_row} AS stray_row"))
         .agg(
@@ -60,31 +80,8 @@ def stage_with_account(raw: DataFrame, tombstones: DataFrame, resource: Resource
             F.max("deleted_at").alias("deleted_at"),
         )
         .where("raw_rows > 0")
-        .selectExpr(
-            "*",
-            "newest.*",
-            """CASE
-                WHEN record_id IS NULL THEN 'no_id'
-                WHEN deleted_at >= newest.pull_timestamp THEN 'deleted'
-                WHEN newest.v IS NOT NULL THEN 'no_key'
-                ELSE 'staged'
-            END AS fate""",
-        )
-    )
-    rivals = f"""CASE fate
-        WHEN 'staged' THEN to_json(struct({key}))
-        WHEN 'no_key' THEN record_id
-        ELSE stray_row
-    END"""
-    return (
-        records.withColumn("rivals", F.expr(rivals))
-        .groupBy(F.xxhash64("rivals"), "rivals", "fate", *RESOURCE)
-        .agg(
-            F.max(F.struct("newest", "record_id")).alias("winner"),
-            F.sum("raw_rows").alias("raw_rows"),
-            F.count("record_id").alias("records"),
-        )
-        .selectExpr(*RESOURCE, "fate", "raw_rows", "records", "winner.record_id", "winner.newest.*")
+        .select("*", "newest.*")
+        .withColumn("fate", fate)
     )
 
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.runtime import materialize
 from rollbook.sources.table import Table
 
 
@@ -22,17 +23,20 @@ class KeyCheck(NamedTuple):
 
 
 def check_keys(rows: DataFrame, key: Sequence[str]) -> KeyCheck:
-    incomplete = " OR ".join(f"`{column}` IS NULL" for column in key)
-    counts = (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("_rows"))
-        .selectExpr(
-            "coalesce(sum(_rows), 0)",
-            f"coalesce(sum(_rows) FILTER (WHERE {incomplete}), 0)",
-            f"count_if(_rows > 1 AND NOT ({incomplete}))",
-        )
-    )
-    return KeyCheck(*counts.first())
+    """Only hashes are shuffled. Whole keys are compared just where a hash occurs more than once."""
+    incomplete = F.expr(" OR ".join(f"`{column}` IS NULL" for column in key))
+    hashed = rows.withColumn("_hash", F.when(~incomplete, F.xxhash64(*key)))
+    hashes = hashed.groupBy("_hash").count()
+    is_repeated = "count > 1 AND _hash IS NOT NULL"
+    total, null_keys, repeated = hashes.selectExpr(
+        "coalesce(sum(count), 0)",
+        "coalesce(sum(count) FILTER (WHERE _hash IS NULL), 0)",
+        f"count_if({is_repeated})",
+    ).first()
+    if repeated:
+        suspects = hashed.join(materialize(hashes.where(is_repeated)), "_hash", "left_semi")
+        repeated = suspects.groupBy(*key).agg(F.count("*").alias("_n")).where("_n > 1").count()
+    return KeyCheck(total, null_keys, repeated)
 
 
 def publish_checked(table: Table, candidate: DataFrame, key: Sequence[str]) -> KeyCheck:

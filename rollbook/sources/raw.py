@@ -24,6 +24,9 @@ _TABLE_PREFIX = "target_table="
 _SHARED_TABLES = {DELETES_TABLE, DESCRIPTORS_TABLE, REJECTS_TABLE}
 _STORED_ROW = StructType([*STORED_ENVELOPE]).add("target_table", "string").add("load_id", "integer")
 
+# JSON compresses so well that a row group of the usual size gives one task millions of documents.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 class RawSource(Protocol):
     """Anything that serves rows in the raw envelope."""
@@ -128,6 +131,7 @@ class RawStore:
             .hint("rebalance", "target_table")
             .sortWithinPartitions("target_table", "load_id", *SCOPE)
             .write.partitionBy("target_table", "load_id")
+            .option("parquet.block.size", _ROW_GROUP_BYTES)
             .parquet(self.location.uri, mode="append")
         )
         folders = self._folders_of(load_id)
