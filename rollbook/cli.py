@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import queries
-from rollbook.grain import Scope
+from rollbook.grain import RESOURCE, Scope
 from rollbook.plans import build, extract, load, refresh, retention, stage
 from rollbook.plans.models import Models
 from rollbook.runtime import start_session
@@ -50,6 +50,8 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query, and show its first rows or write all as Parquet."""
+        if not self.warehouse.is_production:
+            raise SystemExit("queries use the production layers; try them with another --warehouse")
         function = query_catalog()[self.args.name]
         given = {"settings": self.args.settings and self.settings, "root": self.args.warehouse}
         accepted = inspect.signature(function).parameters
@@ -89,8 +91,9 @@ class Commands:
         required = load.required_resources(self.dataset.endpoints, self.settings)
         names = self.args.resources or [*self.settings.resources, *required]
         funnel = stage.stage_resources(self.warehouse, self._models, names)
-        totals = funnel.drop("api_year").groupBy("name").sum().orderBy("name")
-        totals.show(len(names), truncate=False)
+        counts = funnel.drop(*RESOURCE).columns
+        totals = funnel.groupBy("name").sum(*counts).toDF("name", *counts)
+        totals.orderBy("name").show(len(names), truncate=False)
 
     def build(self) -> None:
         """Rebuild the warehouse models in full, and then the SQL models in models/."""

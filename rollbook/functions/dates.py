@@ -43,10 +43,9 @@ class SchoolYear:
         return int(1 < self.start_month <= month)
 
 
-def range_contains(begin: Column | str, end: Column | str, day: Column) -> Column:
+def range_contains(begin: str, end: str, day: Column) -> Column:
     """Whether ``day`` lies in the range; null if the range has no beginning."""
-    begin = F.col(begin) if isinstance(begin, str) else begin
-    return (day >= begin) & (day <= F.coalesce(end, day))
+    return (day >= F.col(begin)) & (day <= F.coalesce(end, day))
 
 
 def utc_date(timestamp: Column | str) -> Column:

@@ -16,6 +16,7 @@ from rollbook.functions.payload import (
 from rollbook.grain import RESOURCE, SCOPE
 from rollbook.operators.relational import lookup, per_group, union_all
 
+# Shown for a resource that the catalog does not describe.
 NO_DESCRIPTION = "[NO DESCRIPTION FOUND]"
 
 # A theta sketch of 2^14 hashes is exact up to that many, with a standard error of 0.8 % beyond.

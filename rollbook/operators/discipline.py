@@ -57,18 +57,16 @@ def most_severe(
 
     Codes without a severity rank last, and ties go to the least code.
     """
-    behaviors = lookup(
-        participants.withColumn("behavior_type", F.explode(distinct_codes("behaviors"))),
-        behavior_rules,
-        ["behavior_type"],
-    )
-    candidates = actions.where("incident_id IS NOT NULL").selectExpr(
+    measures = actions.where("incident_id IS NOT NULL").selectExpr(
         *_STUDENT_INCIDENT, "'action' AS kind", "discipline_action AS code", "severity_order"
-    ).unionByName(
-        behaviors.selectExpr(
-            *_STUDENT_INCIDENT, "'behavior' AS kind", "behavior_type AS code", "severity_order"
-        )
     )
+    behaviors = participants.select(
+        *_STUDENT_INCIDENT,
+        F.lit("behavior").alias("kind"),
+        F.explode(distinct_codes("behaviors")).alias("code"),
+    )
+    severities = behavior_rules.withColumnRenamed("behavior_type", "code")
+    candidates = measures.unionByName(lookup(behaviors, severities, ["code"]))
     rank = F.expr("struct(severity_order IS NULL, -CAST(severity_order AS BIGINT), code)")
     return (
         candidates.distinct()

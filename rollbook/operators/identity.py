@@ -51,10 +51,13 @@ def fuzzy_matches(students: DataFrame, min_score: float) -> DataFrame:
     """Pairs of students in different tenants who may be one child, scored from 0 to 1.
 
     A student has a few *spellings*: first name, surname (whole, and each part of a double name)
-    and birth date; and state id and birth date. All spellings that are equal or one typing error
-    apart are found, and each student is paired with a student of another tenant who has that
-    spelling. Where several have it, one stands for all and ``alike_students`` counts them. So a
+    and birth date; and their state id. Each student is paired with a student of another tenant
+    for every spelling that equals one of theirs or, for names, is one typing error away. Where
+    several have that spelling, one stands for all and ``alike_students`` counts them. So a
     placeholder name gives one row per student and not one per pair.
+
+    State ids are issued in sequence, so that each has hundreds of near neighbours. A nearly equal
+    id therefore raises a pair's score, but does not make a pair.
     """
     people = students.groupBy(*STUDENT_ACROSS_YEARS).agg(
         *(
@@ -62,9 +65,9 @@ def fuzzy_matches(students: DataFrame, min_score: float) -> DataFrame:
             for column in _IDENTITY
         )
     )
+    parts = {"first": _name_parts("first_name"), "last": _name_parts("last_name")}
     spelled = materialize(
-        people.withColumns({"first": _name_parts("first_name"), "last": _name_parts("last_name")})
-        .select(
+        people.withColumns(parts).select(
             F.struct(*STUDENT_ACROSS_YEARS, *_IDENTITY, "first", "last").alias("student"),
             F.explode(_spellings()).alias("spelling"),
         )
@@ -74,9 +77,9 @@ def fuzzy_matches(students: DataFrame, min_score: float) -> DataFrame:
         F.max("student").alias("greatest"),
         F.count("*").alias("alike_students"),
     )
-    near = _near_spellings(holders.select("spelling")).join(
-        holders.withColumnRenamed("spelling", "near"), "near"
-    )
+    names = holders.select("spelling").where("startswith(spelling, 'name ')")
+    misspelt = _near_spellings(names).join(holders.withColumnRenamed("spelling", "near"), "near")
+    near = holders.unionByName(misspelt.drop("near"))
     # If both the least and the greatest holder are in the student's tenant, all holders are.
     other = F.expr("IF(least.tenant_code != student.tenant_code, least, greatest)")
     pairs = (
@@ -104,14 +107,14 @@ def _name_parts(name: str) -> Column:
 def _spellings() -> Column:
     surnames = "array_distinct(array_append(coalesce(last, array()), array_join(last, '')))"
     by_name = "concat('name ', array_join(first, ''), ' ', surname, ' ', birth_date)"
-    by_id = "concat('id ', nullif(state_student_id, ''), ' ', birth_date)"
+    by_id = "concat('id ', nullif(state_student_id, ''))"
     return F.array_compact(
         F.expr(f"array_append(transform({surnames}, surname -> {by_name}), {by_id})")
     )
 
 
 def _near_spellings(spellings: DataFrame) -> DataFrame:
-    """Each distinct ``spelling`` with itself and all that are ``near`` it.
+    """Each distinct ``spelling`` with all others that are ``near`` it.
 
     Two texts that differ by a wrong, missing or swapped character become equal when at most one
     character is dropped from each. Only as many distinct texts can share such a remainder as
@@ -125,13 +128,13 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
         ))) AS remainder""",
     )
     # Spark's size estimate misses the explode, and would have it broadcast the remainders.
-    others = (
+    return (
         remainders.hint("merge")
         .join(remainders.withColumnRenamed("spelling", "near"), "remainder")
         .where("spelling != near")
         .select("spelling", "near")
+        .distinct()
     )
-    return others.distinct().unionByName(spellings.withColumn("near", F.col("spelling")))
 
 
 def _score(a: Column, b: Column) -> Column:

@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import SchoolYear, range_contains
 from rollbook.grain import STUDENT, STUDENT_ACROSS_YEARS
-from rollbook.operators.relational import lookup, union_all
+from rollbook.operators.relational import lookup
 from rollbook.settings import MembershipRule
 
 
-def union_programs(families: Mapping[str, DataFrame], year: SchoolYear) -> DataFrame:
-    """Stack the spells of several program families, flagged as active and as annual."""
-    spells = union_all(
-        spells.select(
-            *STUDENT, F.lit(name).alias("program_family"), "program_name", "begin_date", "end_date"
-        )
-        for name, spells in families.items()
-    )
-    return spells.withColumns(
-        {
-            "is_active": range_contains("begin_date", "end_date", year.check_date()),
-            "is_annual": year.overlaps("begin_date", "end_date"),
-        }
+def union_programs(spells: DataFrame, families: Mapping[str, str], year: SchoolYear) -> DataFrame:
+    """The spells whose resource ``name`` belongs to one of ``families``, as active and annual."""
+    family = F.lit(None).cast("string")
+    for label, resource in families.items():
+        family = F.when(F.col("name") == resource, label).otherwise(family)
+    return spells.where(F.col("name").isin(list(families.values()))).select(
+        *STUDENT,
+        family.alias("program_family"),
+        "program_name",
+        "begin_date",
+        "end_date",
+        range_contains("begin_date", "end_date", year.check_date()).alias("is_active"),
+        year.overlaps("begin_date", "end_date").alias("is_annual"),
     )
 
 

@@ -1,13 +1,14 @@
 """How the shared tables derive from raw rows, rules and settings."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.grain import STUDENT, STUDENT_SCHOOL, STUDENT_SECTION
+from rollbook.grain import RESOURCE, STUDENT, STUDENT_SCHOOL, STUDENT_SECTION
 from rollbook.operators import (
     assessments,
     attendance,
@@ -22,6 +23,8 @@ from rollbook.operators import (
     students,
     teaching,
 )
+from rollbook.operators.records import COPY_ORDER
+from rollbook.operators.relational import keep_greatest, union_all
 from rollbook.runtime import spread_small
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.dataset import Dataset, Warehouse
@@ -110,9 +113,24 @@ class Models:
         """Like ``staged``, but a key may repeat. Saves a shuffle where that cannot matter."""
         if (stored := self._staging_table(name)) is not None:
             return stored
-        resource = self.settings.resource(name)
-        copies, tombstones = self.raw_rows([resource])
-        return staging.keyed_records(spread_small(copies), tombstones, resource)
+        return self._keyed_alike([self.settings.resource(name)])
+
+    def staged_together(self, names: Iterable[str]) -> DataFrame:
+        """Several staged resources with their ``name``. Those defined alike share one pass."""
+        parts, alike = [], defaultdict(list)
+        for resource in map(self.settings.resource, names):
+            if (stored := self._staging_table(resource.name)) is not None:
+                parts.append(stored.withColumn("name", F.lit(resource.name)))
+            else:
+                alike[resource.key, resource.fields].append(resource)
+        for resources in alike.values():
+            key = [*RESOURCE, *resources[0].key_columns]
+            parts.append(keep_greatest(self._keyed_alike(resources), key, COPY_ORDER))
+        return union_all(parts)
+
+    def _keyed_alike(self, resources: Sequence[Resource]) -> DataFrame:
+        copies, tombstones = self.raw_rows(resources)
+        return staging.keyed_records(spread_small(copies), tombstones, resources[0])
 
     def pivot_rules(self, name: str) -> tuple[DataFrame, crosswalks.PivotColumns]:
         """A rule table and the columns that it may feed."""
@@ -219,10 +237,9 @@ class Models:
 
     @cached_property
     def union_programs(self) -> DataFrame:
-        spells = {family: self.staged(name) for family, name in self.program_families.items()}
-        if not spells:
-            spells = {"none": self.staged("studentProgramAssociations").where("false")}
-        return programs.union_programs(spells, self.settings.school_year)
+        # With every family switched off, the spells only lend the empty result its columns.
+        spells = self.staged_together((self.program_families or PROGRAM_FAMILIES).values())
+        return programs.union_programs(spells, self.program_families, self.settings.school_year)
 
     @cached_property
     def adults(self) -> DataFrame:

@@ -103,7 +103,10 @@ class Dataset:
 
     @cached_property
     def load_log(self) -> DataFrame:
-        """The log of earlier pulls."""
+        """The log of pulls: ``load_log.parquet``, or else that of a warehouse in this folder."""
+        own_log = Warehouse(self.folder).load_log
+        if own_log.exists() and not (self.folder / "load_log.parquet").exists():
+            return own_log.read()
         return self._parquet("load_log", schemas.LOAD_LOG)
 
     def _parquet(self, name: str, schema: StructType) -> DataFrame:
