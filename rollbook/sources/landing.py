@@ -12,7 +12,7 @@ from rollbook.functions.dates import utc_date
 from rollbook.functions.naming import REJECTS_TABLE, is_descriptor_list, target_table
 from rollbook.functions.payload import is_json_object, with_parsed
 from rollbook.operators.relational import lookup, number_rows
-from rollbook.sources.location import Location
+from rollbook.sources.location import Location, escape_glob
 
 # A file up to this size is read whole by one task, which numbers its lines without a shuffle.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -23,9 +23,16 @@ BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _PATH = r"^landing/[^/]+/[0-9]{4}/(?!0000)[0-9]{8}T[0-9]{6}/[^/]+/[0-9]+\.jsonl\z"
 
 
+def folder_glob(folder: Location) -> str:
+    """A folder, and by name those tenants in it whose code makes Spark take them for hidden."""
+    hidden = [name for name in (folder / "landing").names() if name.startswith(("_", "."))]
+    suffixes = "".join(f",/landing/{escape_glob(name)}" for name in hidden)
+    return f"{folder.literal}{{{suffixes}}}" if hidden else folder.literal
+
+
 def scan_folder(folder: Location) -> DataFrame:
     """Every file in or below a folder, as Spark's binaryFile source lists them."""
-    return folder.spark.read.load(folder.literal, "binaryFile", recursiveFileLookup=True)
+    return folder.spark.read.load(folder_glob(folder), "binaryFile", recursiveFileLookup=True)
 
 
 def relative_filename(folder: Location) -> Column:

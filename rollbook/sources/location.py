@@ -7,6 +7,10 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 
+def escape_glob(text: str) -> str:
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
+
+
 class Location:
     """A file or folder, accessed with the session's Hadoop configuration and credentials."""
 
@@ -23,7 +27,7 @@ class Location:
     @property
     def literal(self) -> str:
         """The URI with glob characters escaped, since Spark's readers expand them."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        return escape_glob(self.uri)
 
     @property
     def absolute_path(self) -> str:

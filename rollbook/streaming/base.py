@@ -7,7 +7,7 @@ of pulls decides between them, so no row may be dropped for arriving late.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -27,11 +27,15 @@ class StreamOptions:
 
 
 def watch(
-    folder: Location, file_format: str, schema: StructType | str, options: StreamOptions
+    spark: SparkSession,
+    path: str,
+    file_format: str,
+    schema: StructType | str,
+    options: StreamOptions,
 ) -> DataFrame:
-    """The files that appear in or below a folder, as a stream."""
-    return folder.spark.readStream.load(
-        folder.literal,
+    """The files that appear in or below a path or glob, as a stream."""
+    return spark.readStream.load(
+        path,
         file_format,
         schema,
         recursiveFileLookup=True,

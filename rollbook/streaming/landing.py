@@ -32,5 +32,6 @@ def stream_inbox(
         finally:
             files.unpersist()
 
-    scan = watch(inbox, "binaryFile", landing.BINARY_FILES, options)
+    path = landing.folder_glob(inbox)
+    scan = watch(inbox.spark, path, "binaryFile", landing.BINARY_FILES, options)
     return for_each_batch(landing.read_files(scan, inbox), load, options)

@@ -19,5 +19,6 @@ def stream_daily_health(
     Spark's state store holds the counts, one row per tenant and day however long the log is, and
     rolls them back with the checkpoint, so a restart counts no run twice.
     """
-    counts = daily_health(watch(log_folder, "parquet", LOAD_LOG, options), overlong_hours)
+    log = watch(log_folder.spark, log_folder.literal, "parquet", LOAD_LOG, options)
+    counts = daily_health(log, overlong_hours)
     return for_each_batch(counts, table.overwrite, options, output_mode="complete")

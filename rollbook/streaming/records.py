@@ -24,7 +24,7 @@ ALERT_DAYS = 10
 
 def watch_raw(folder: Location, options: StreamOptions) -> DataFrame:
     """The rows of the Parquet files in the raw envelope that appear in a folder."""
-    return watch(folder, "parquet", ENVELOPE, options).select(*ENVELOPE.names)
+    return watch(folder.spark, folder.literal, "parquet", ENVELOPE, options).select(*ENVELOPE.names)
 
 
 def stream_current_records(

@@ -23,9 +23,9 @@ def endpoints(inputs):
 
 def test_lines_are_numbered_routed_and_stamped_from_the_path(warehouse, inbox, endpoints):
     body = '{"id":"a"}\r\n\n \t\n{"id":\n {"id":"a"} \n{}'
-    name = inbox.land("students", body, tenant="no+rth %")
+    name = inbox.land("students", body, tenant="_no+rth %")
     inbox.land("students_deletes", '{"id":"a"}\n')
-    inbox.land("sexDescriptors", "{}\n")
+    inbox.land("sexDescriptors", "{}\n", tenant="with:colon")
     inbox.land("students", "")
 
     load.load_inbox(warehouse.raw, inbox.location, endpoints)
@@ -35,7 +35,7 @@ def test_lines_are_numbered_routed_and_stamped_from_the_path(warehouse, inbox, e
         (1, '{"id":"a"}'), (5, ' {"id":"a"} '), (6, "{}")
     )
     assert set(rows(students, "filename tenant_code api_year pull_date pull_timestamp")) == {
-        (name, "no+rth %", 2024, date(2024, 1, 2), pull_time(1))
+        (name, "_no+rth %", 2024, date(2024, 1, 2), pull_time(1))
     }
     assert rows(warehouse.raw.tombstones(), "name") == bag("students")
     assert rows(warehouse.raw.descriptors(), "name") == bag("sexDescriptors")

@@ -61,7 +61,7 @@ def test_landed_files_load_once_across_a_replay_and_however_late(
     first = inbox.land("students", "{}\n\n{}\n[]\n")
     with stopped_after_first_write(monkeypatch):
         run()
-    late = inbox.land("students", "{}")
+    late = inbox.land("students", "{}", tenant=".dotted")
     os.utime(inbox.root / late, (10**9, 10**9))
     stray = inbox.put("stray.txt", "{}")
     run()
