@@ -129,7 +129,7 @@ class RawStore:
             union_all([empty_table(spark, _STORED_ROW), rows.withColumn("load_id", F.lit(load_id))])
             .select(*_STORED_ROW.names)
             .hint("rebalance", "target_table")
-            .sortWithinPartitions("target_table", "load_id", *SCOPE)
+            .sortWithinPartitions("target_table", "load_id", "name", *SCOPE)
             .write.partitionBy("target_table", "load_id")
             .option("parquet.block.size", _ROW_GROUP_BYTES)
             .parquet(self.location.uri, mode="append")
