@@ -98,11 +98,7 @@ class Commands:
     def build(self) -> None:
         """Rebuild the warehouse models in full, and then the SQL models in models/."""
         sql_models = read_sql_models(self.dataset.folder / "models")
-        try:
-            runs = build.build(self.warehouse, self._models, sql_models)
-        except build.BuildError as error:
-            raise SystemExit(f"build incomplete: {error}") from error
-        for run in runs:
+        for run in build.build(self.warehouse, self._models, sql_models):
             print(f"{run.layer}/{run.model}: {run.row_count} rows")
 
     def nightly(self) -> None:
@@ -159,7 +155,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
         return
     spark = SparkSession.getActiveSession() or start_session(args.master)
-    getattr(Commands(spark, args), args.command)()
+    try:
+        getattr(Commands(spark, args), args.command)()
+    except (build.BuildError, extract.SourceError) as error:
+        raise SystemExit(f"{args.command} incomplete: {error}") from error
 
 
 def _read_connections(path: str) -> dict[Scope, Connection]:

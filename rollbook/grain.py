@@ -27,6 +27,8 @@ STUDENT_ACROSS_YEARS = ["tenant_code", "student_id"]
 
 
 class Scope(NamedTuple):
+    """One tenant in one school year, which is named by the year it ends in."""
+
     tenant_code: str
     api_year: int
 

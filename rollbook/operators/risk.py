@@ -168,6 +168,8 @@ def quarterly_absence(cards: DataFrame, min_days: int = 60) -> DataFrame:
 
 @dataclass(frozen=True)
 class Clustering:
+    """Each profile with its ``cluster``, and each cluster's mean and number of students."""
+
     members: DataFrame
     centers: DataFrame
 

@@ -21,6 +21,7 @@ def keyed_records(raw: DataFrame, tombstones: DataFrame, resource: Resource) ->
 
 
 def staged_columns(resource: Resource) -> list[str]:
+    """Scope, natural key, fields, and where the row came from."""
     return [*SCOPE, *resource.key_columns, *(field.name for field in resource.fields), *LINEAGE]
 
 

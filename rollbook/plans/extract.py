@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.naming import DELETES_TABLE, is_descriptor_list, target_table
 from rollbook.grain import FEED, RESOURCE, SCOPE, Scope, in_scopes
 from rollbook.operators import run_log
-from rollbook.operators.relational import empty_table
+from rollbook.operators.relational import empty_table, lookup, union_all
 from rollbook.plans.load import create_raw_tables
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources import api, landing
@@ -44,6 +44,10 @@ class ExtractOptions:
     max_requests: int = api.DEFAULT_MAX_REQUESTS
 
 
+class SourceError(RuntimeError):
+    """Some feeds could not be reached. The others were loaded, and the run log tells which."""
+
+
 def extract(
     warehouse: Warehouse,
     transport: api.Transport,
@@ -55,18 +59,24 @@ def extract(
     """Pull, land and load the changes above each feed's mark. Gives what each feed loaded.
 
     ``earlier_log`` holds runs from before this warehouse kept the log, whose marks also count.
+    Feeds that cannot be reached do not hold up the others: they are logged as failed, and
+    ``SourceError`` is raised once the rest is loaded.
     """
     create_raw_tables(warehouse.raw, endpoints, settings)
     advance_ledger(warehouse)
+    pulled_at, pulls, sources = datetime.now(UTC), warehouse.layer("pulls"), transport.scopes()
     marks = _marks(warehouse, earlier_log).where(F.lit(options.use_change_versions))
-    feeds = _chosen_feeds(transport, endpoints, options).join(marks, FEED, "left")
-    pulled_at, pulls = datetime.now(UTC), warehouse.layer("pulls")
-    documents = api.pull(
+    feeds = _chosen_feeds(sources, endpoints, options).join(marks, FEED, "left")
+    sizes = api.measure_feeds(
         transport, feeds, F.col("previous_version"), max_requests=options.max_requests
     )
-    folder = _land(documents, pulls, pulled_at)
-    load_id = warehouse.raw.append(_read_landed(folder, pulls, pulled_at))
+    folder = _land(api.pull(transport, sizes, options.max_requests), pulls, pulled_at)
+    rows = _read_landed(folder, pulls, pulled_at)
+    if sources.columns != SCOPE:
+        rows = lookup(rows, sources, SCOPE)
+    load_id = warehouse.raw.append(rows)
     advance_ledger(warehouse)
+    _report_failures(warehouse, sizes, pulled_at)
     return _summary(warehouse.raw.read_load(load_id), marks)
 
 
@@ -86,17 +96,27 @@ def advance_ledger(warehouse: Warehouse) -> None:
         .withColumn("is_delete", F.col("target_table") == DELETES_TABLE)
         .groupBy("load_id", *FEED)
         .agg(F.max("pull_timestamp").alias("started_at"), F.max("max_version").alias("max_version"))
-        .withColumns(
-            {
-                "run_id": F.shiftrightunsigned(F.xxhash64("load_id", *FEED), 1),
-                "finished_at": F.current_timestamp(),
-                "status": F.lit(run_log.SUCCESS),
-                "message": F.lit(None).cast("string"),
-            }
-        )
+        .withColumn("status", F.lit(run_log.SUCCESS))
     )
     _marks_table(warehouse).overwrite(_marks(warehouse, pulls))
-    log.append(pulls.select(*LOAD_LOG.names), last_load=last_load)
+    log.append(_log_rows(pulls), last_load=last_load)
+
+
+def _report_failures(warehouse: Warehouse, sizes: DataFrame, pulled_at: datetime) -> None:
+    if "error" not in sizes.columns:
+        return
+    failures = sizes.where("error IS NOT NULL").withColumns(
+        {"started_at": F.lit(pulled_at), "status": F.lit(run_log.FAILED), "message": F.col("error")}
+    )
+    if example := failures.first():
+        warehouse.load_log.append(_log_rows(failures), **warehouse.load_log.notes())
+        raise SourceError(f"{failures.count()} feeds could not be pulled, as in {example.error}")
+
+
+def _log_rows(pulls: DataFrame) -> DataFrame:
+    run_id = F.shiftrightunsigned(F.xxhash64("started_at", *FEED), 1)
+    finished = pulls.withColumns({"run_id": run_id, "finished_at": F.current_timestamp()})
+    return union_all([empty_table(pulls.sparkSession, LOAD_LOG), finished]).select(*LOAD_LOG.names)
 
 
 def _marks_table(warehouse: Warehouse) -> Table:
@@ -113,10 +133,7 @@ def _marks(warehouse: Warehouse, log: DataFrame | None) -> DataFrame:
     return both.groupBy(*FEED).agg(F.max("previous_version").alias("previous_version"))
 
 
-def _chosen_feeds(
-    transport: api.Transport, endpoints: DataFrame, options: ExtractOptions
-) -> DataFrame:
-    scopes = transport.scopes()
+def _chosen_feeds(scopes: DataFrame, endpoints: DataFrame, options: ExtractOptions) -> DataFrame:
     if options.scopes is not None:
         scopes = scopes.where(in_scopes(options.scopes))
     if not options.include_code_lists:

@@ -32,6 +32,7 @@ def predict_latest_year(warehouse: Warehouse, models: Models) -> DataFrame:
 
 
 def quality_table(warehouse: Warehouse) -> Table:
+    """One row per saved model, with its quality on the year that it scored."""
     return warehouse.table("audit", "absence_model_quality")
 
 

@@ -33,8 +33,8 @@ def read_api_pages(
     dataset = Dataset(spark, data_dir)
     transport = api.ChangeLogTransport(materialize(api.live_documents(dataset.api_changes)))
     feeds = api.list_feeds(transport.scopes(), dataset.endpoints).where("NOT is_delete")
-    documents = api.pull(transport, feeds, after_version, up_to_version, max_requests)
-    return api.page_summary(documents).drop("is_delete")
+    sizes = api.measure_feeds(transport, feeds, after_version, up_to_version, max_requests)
+    return api.page_summary(api.pull(transport, sizes, max_requests)).drop("is_delete")
 
 
 def landed_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

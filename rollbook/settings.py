@@ -22,6 +22,8 @@ class Band(NamedTuple):
 
 
 class LetterGrade(NamedTuple):
+    """A lower-case letter, its points, and whether it is left out of GPA or counts as a D or F."""
+
     letter_grade: str
     gpa_points: float | None
     exclude_from_gpa: bool
@@ -135,6 +137,8 @@ class AttendanceRules:
 
 @dataclass(frozen=True)
 class RaceLabels:
+    """The names of the reporting groups that are not a source's own race code."""
+
     hispanic: str = "Latinx"
     multiple: str = "Multiple"
     unknown: str = "Unknown"
@@ -168,6 +172,8 @@ class DimensionColumns:
 
 @dataclass(frozen=True)
 class Settings:
+    """All that a deployment can tune, apart from its rule tables and endpoint catalog."""
+
     attendance: AttendanceRules = AttendanceRules()
     race_labels: RaceLabels = RaceLabels()
     special_ed: MembershipRule = MembershipRule()

@@ -29,10 +29,13 @@ class Transport(Protocol):
     """A way to reach the sources. It serves the requests in a partition one after another."""
 
     def scopes(self) -> DataFrame:
-        """The ``tenant_code`` and ``api_year`` of every source."""
+        """The ``tenant_code`` and ``api_year`` of every source, and its versions if known."""
 
     def measure(self, feeds: DataFrame) -> DataFrame:
-        """Add ``total_rows`` to each ``FEED_REQUEST``, and close an open ``up_to_version``."""
+        """Add ``total_rows`` to each ``FEED_REQUEST``, and close an open ``up_to_version``.
+
+        A transport that can fail adds an ``error`` to the feeds that it could not reach.
+        """
 
     def fetch(self, pages: DataFrame) -> DataFrame:
         """The ``PAGE`` columns, ``change_version`` and ``v`` of each document on the pages.
@@ -54,17 +57,16 @@ def list_feeds(scopes: DataFrame, endpoints: DataFrame) -> DataFrame:
     return scopes.select(*SCOPE, catalog.scalar().alias("feeds")).select(*SCOPE, F.inline("feeds"))
 
 
-def pull(
+def measure_feeds(
     transport: Transport,
     feeds: DataFrame,
     after_version: Column | int | None = None,
     up_to_version: Column | int | None = None,
     max_requests: int = DEFAULT_MAX_REQUESTS,
 ) -> DataFrame:
-    """The documents of ``feeds`` in a range of change versions, fetched page by page.
+    """Ask how many documents each feed has in a range of change versions.
 
-    No source gets more than ``max_requests`` at a time. Sizes and version ranges are stored before
-    the first page is fetched, so a task that is retried asks for the same pages again.
+    The answers are stored, so a task of ``pull`` that is retried asks for the same pages again.
     """
     requests = feeds.withColumns(
         {
@@ -72,7 +74,13 @@ def pull(
             "up_to_version": F.lit(up_to_version).cast("bigint"),
         }
     ).select(*FEED_REQUEST)
-    sizes = materialize(transport.measure(_in_lanes(requests, max_requests)))
+    return materialize(transport.measure(_in_lanes(requests, max_requests)))
+
+
+def pull(
+    transport: Transport, sizes: DataFrame, max_requests: int = DEFAULT_MAX_REQUESTS
+) -> DataFrame:
+    """Fetch the measured feeds page by page, with ``max_requests`` at a time per source."""
     # Offsets are listed in two steps, so that no array grows with the size of a feed.
     run_size = f"{_PAGES_PER_RUN}L * page_size"
     pages = (

@@ -5,7 +5,7 @@ import json
 import os
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from http import HTTPStatus
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
@@ -31,14 +31,19 @@ type Row = dict[str, Any]
 
 @dataclass(frozen=True)
 class Connection:
-    """One source. The credentials are read on the executors, from the environment variables named
-    here, so they never appear in a plan or a log."""
+    """One source.
+
+    The credentials are read on the executors, from the environment variables named here, so they
+    never appear in a plan or a log.
+    """
 
     data_url: str
     token_url: str
     versions_url: str
     client_id_variable: str
     client_secret_variable: str
+    ods_version: str | None = None
+    data_model_version: str | None = None
     attempts: int = 5
     first_wait_seconds: float = 1.0
 
@@ -50,6 +55,7 @@ class Response(NamedTuple):
 
 
 def send_request(request: Request) -> Response:
+    """Perform one request. An error status is an answer like any other, not an exception."""
     try:
         with urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
             return Response(response.status, response.headers, response.read())
@@ -71,11 +77,14 @@ class HttpTransport:
         self.send = send
 
     def scopes(self) -> DataFrame:
-        scopes = (scope._asdict() for scope in self.connections)
-        return literal_table(self.spark, scopes, "tenant_code string, api_year int")
+        return literal_table(
+            self.spark,
+            (scope._asdict() | asdict(source) for scope, source in self.connections.items()),
+            "tenant_code string, api_year int, ods_version string, data_model_version string",
+        )
 
     def measure(self, feeds: DataFrame) -> DataFrame:
-        schema = StructType([*feeds.schema]).add("total_rows", "long")
+        schema = StructType([*feeds.schema]).add("total_rows", "long").add("error", "string")
         return self._call_each(feeds, _Client.measure, schema)
 
     def fetch(self, pages: DataFrame) -> DataFrame:
@@ -111,14 +120,23 @@ class _Client:
         self.send = send
         self.token: str | None = None
         self.newest_version: int | None = None
+        self.outage: str | None = None
 
     def measure(self, feed: Row) -> list[Row]:
-        if feed["up_to_version"] is None:
+        """A source that cannot even tell its newest version is not asked again by this task."""
+        if self.outage:
+            return [feed | {"error": self.outage}]
+        try:
             if self.newest_version is None:
                 versions = json.loads(self._get(self.connection.versions_url).body)
                 self.newest_version = versions["newestChangeVersion"]
-            feed = feed | {"up_to_version": self.newest_version}
-        _, total_rows = self._read(feed, offset=0, limit=0)
+            if feed["up_to_version"] is None:
+                feed = feed | {"up_to_version": self.newest_version}
+            _, total_rows = self._read(feed, offset=0, limit=0)
+        except (OSError, KeyError, ValueError) as error:
+            if self.newest_version is None:
+                self.outage = repr(error)
+            return [feed | {"error": repr(error)}]
         return [feed | {"total_rows": total_rows}]
 
     def fetch(self, page: Row) -> list[Row]:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def escape_glob(text: str) -> str:
+    """Make text match only itself in a Hadoop glob."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
 
 

@@ -14,6 +14,8 @@ _KEY_LINE = re.compile(r"^-- key:(.+)$", re.MULTILINE)
 
 @dataclass(frozen=True)
 class SqlModel:
+    """A statement whose result a build stores as a table, if its ``key`` is unique and filled."""
+
     name: str
     key: tuple[str, ...]
     statement: str

@@ -41,6 +41,7 @@ def current_documents(table: ScopedTable) -> DataFrame:
 
 
 def absence_totals_table(warehouse: Warehouse) -> ScopedTable:
+    """The table that ``stream_absence_totals`` maintains."""
     return warehouse.scoped_table("wh", "absence_totals")
 
 

@@ -115,17 +115,21 @@ def test_no_source_is_called_from_more_tasks_than_allowed(inputs):
     dataset = inputs.dataset()
     transport = TaskCounter(dataset.api_changes)
     feeds = api.list_feeds(transport.scopes(), dataset.endpoints)
-    tasks = rows(api.pull(transport, feeds, max_requests=2), "task")
+    tasks = rows(api.pull(transport, api.measure_feeds(transport, feeds), max_requests=2), "task")
     assert tasks.total() == 200 and len(tasks) <= 2
 
 
-def fake_api(broken_status=None):
+def fake_api(breaks_at=None):
     """Answers in place of a server, with tokens made up for the test. The first one expires at
     once, and every request for data is turned away once before it is served."""
     tokens, refused = [], set()
 
     def send(request):
         url = urlsplit(request.full_url)
+        if url.hostname == "down.invalid":
+            raise TimeoutError("no answer")
+        if breaks_at and breaks_at in url.query:
+            return Response(403, {}, b"")
         if url.path == "/token":
             tokens.append(f"token-{len(tokens)}")
             return Response(200, {}, json.dumps({"access_token": tokens[-1]}).encode())
@@ -133,9 +137,9 @@ def fake_api(broken_status=None):
             return Response(401, {}, b"")
         if url.path == "/versions":
             return Response(200, {}, b'{"newestChangeVersion": 7}')
-        if broken_status or url not in refused:
+        if url not in refused:
             refused.add(url)
-            return Response(broken_status or 503, {}, b"")
+            return Response(503, {}, b"")
         ask = {key: int(value) for key, value in parse_qsl(url.query) if value.isdigit()}
         versions = {"/data/core/grades": [1, 2, 3, 4, 5, 9], "/data/core/grades/deletes": [6]}
         low, high = ask.get("minChangeVersion", 0), ask["maxChangeVersion"]
@@ -146,11 +150,13 @@ def fake_api(broken_status=None):
     return send
 
 
-def http_transport(spark, send):
-    # The fake API checks no credentials, so any variable that is set will do.
-    urls = (f"https://api.invalid/{path}" for path in ("data", "token", "versions"))
-    connection = Connection(*urls, "PATH", "PATH", first_wait_seconds=0)
-    return HttpTransport(spark, {Scope("north", 2024): connection}, send)
+def http_transport(spark, send, tenants=("north",)):
+    def connection(tenant):
+        # The fake API checks no credentials, so any variable that is set will do.
+        urls = (f"https://{tenant}.invalid/{path}" for path in ("data", "token", "versions"))
+        return Connection(*urls, "PATH", "PATH", data_model_version="5.0", first_wait_seconds=0)
+
+    return HttpTransport(spark, {Scope(t, 2024): connection(t) for t in tenants}, send)
 
 
 def test_http_pulls_page_retry_and_stop_at_the_pinned_version(spark, inputs, warehouse):
@@ -179,14 +185,27 @@ def test_edits_at_the_source_during_a_pull_lose_no_other_record(spark, inputs):
 
     inputs.endpoint("grades", page_size=2, fetch_deletes=False)
     transport = http_transport(spark, send)
-    pulled = api.pull(transport, api.list_feeds(transport.scopes(), inputs.dataset().endpoints))
+    feeds = api.list_feeds(transport.scopes(), inputs.dataset().endpoints)
+    pulled = api.pull(transport, api.measure_feeds(transport, feeds))
     assert set(rows(pulled, "v")) >= {(str(record),) for record in range(3, 8)}
 
 
-def test_a_failing_source_fails_the_run_and_loads_nothing(spark, inputs, warehouse):
-    inputs.endpoint("grades")
+def test_an_unreachable_source_is_logged_and_does_not_hold_up_others(spark, inputs, warehouse):
+    inputs.endpoint("grades", fetch_deletes=False)
+    transport = http_transport(spark, fake_api(), tenants=("north", "down"))
+    with pytest.raises(extract.SourceError, match="no answer"):
+        extract.extract(warehouse, transport, inputs.dataset().endpoints)
+    assert rows(warehouse.raw.loaded(), "tenant_code data_model_version") == {("north", "5.0"): 5}
+    assert rows(warehouse.load_log.read(), "tenant_code status max_version") == bag(
+        ("north", "success", 7), ("down", "failed", None)
+    )
+
+
+def test_a_source_that_fails_midway_fails_the_run_and_nothing_loads(spark, inputs, warehouse):
+    inputs.endpoint("grades", page_size=2)
+    transport = http_transport(spark, fake_api(breaks_at="offset=2"))
     with pytest.raises(PythonException, match="status 403"):
-        extract.extract(warehouse, http_transport(spark, fake_api(403)), inputs.dataset().endpoints)
+        extract.extract(warehouse, transport, inputs.dataset().endpoints)
     assert warehouse.raw.last_load() == 0
 
 
