@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import queries
 from rollbook.grain import RESOURCE, Scope
-from rollbook.plans import build, extract, load, refresh, retention, stage
+from rollbook.plans import build, extract, load, refresh, retention, scaffold, stage
 from rollbook.plans.models import Models
 from rollbook.runtime import start_session
 from rollbook.settings import DEFAULTS, load_settings
@@ -22,8 +22,10 @@ from rollbook.sources.dataset import PRODUCTION, TABLE_LAYERS, Dataset, Warehous
 from rollbook.sources.http import Connection, HttpTransport
 from rollbook.sources.location import Location
 from rollbook.sources.sql_models import read_sql_models, run_sql
+from rollbook.streaming import records
 from rollbook.streaming.base import StreamOptions
 from rollbook.streaming.landing import stream_inbox
+from rollbook.streaming.load_health import stream_daily_health
 
 
 def query_catalog() -> dict[str, Callable[..., DataFrame]]:
@@ -48,6 +50,11 @@ class Commands:
         self.dataset = Dataset(spark, args.data)
         self.warehouse = Warehouse.at(spark, args.warehouse or args.data, args.environment)
 
+    def init(self) -> None:
+        """Start a deployment: write an endpoint catalog and empty rule files to fill in."""
+        for name in scaffold.scaffold(self.dataset.folder, self.settings):
+            print(f"wrote {name}")
+
     def query(self) -> None:
         """Run a ready-made query, and show its first rows or write all as Parquet."""
         if not self.warehouse.is_production:
@@ -87,7 +94,9 @@ class Commands:
             print(f"completed load {load_id}" if load_id else "nothing new to load")
 
     def stage(self) -> None:
-        """Write the staging tables of the named resources, or of all."""
+        """Write the staging tables of the named resources, or of all and of the code lists."""
+        if not self.args.resources:
+            load.load_code_lists(self.warehouse.code_lists, self._models.raw.descriptors())
         required = load.required_resources(self.dataset.endpoints, self.settings)
         names = self.args.resources or [*self.settings.resources, *required]
         funnel = stage.stage_resources(self.warehouse, self._models, names)
@@ -115,6 +124,24 @@ class Commands:
         for name, scopes in refreshed.items():
             print(f"{name}: {len(scopes)} tenant-years recomputed")
 
+    def stream(self) -> None:
+        """Keep a table up to date from the Parquet files that arrive in a folder."""
+        job, arrivals = self.args.job, Location(self.spark, self.args.arrivals)
+        options = StreamOptions(self.warehouse.layer("checkpoints") / job, self.args.watch)
+        if job == "load_health":
+            query = stream_daily_health(self.warehouse.table("audit", job), arrivals, options)
+        else:
+            raw = [records.watch_raw(arrivals / kind, options) for kind in ("copies", "tombstones")]
+            if job == "current_records":
+                table = self.warehouse.scoped_table("build", job)
+                query = records.stream_current_records(table, *raw, options)
+            else:
+                rules = self.dataset.rules["attendance_events"]
+                query = records.stream_absence_totals(
+                    self.warehouse, *raw, rules, options, self.settings
+                )
+        query.awaitTermination()
+
     def purge(self) -> None:
         """Remove old rows from the run log and the build audit."""
         for name in ("load_log", "model_runs"):
@@ -189,6 +216,8 @@ def _parser() -> argparse.ArgumentParser:
         add("--master", help="Spark master, unless spark-submit sets it")
         return add
 
+    command("init")
+
     query, sql = command("query"), command("sql")
     query("name", choices=query_catalog(), metavar="NAME")
     sql("statement")
@@ -217,6 +246,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--models", nargs="+", choices=build.MODELS, default=["chronic_absence"])
     add("--full", action="store_true", help="recompute every tenant-year")
 
+    add = command("stream")
+    add("job", choices=["current_records", "absence_totals", "load_health"])
+    add("--arrivals", required=True, help="folder with copies/ and tombstones/, or with the log")
+    add("--watch", metavar="INTERVAL", help="keep running; without it, catch up and stop")
+
     add = command("purge")
     add("--days", type=int, default=retention.RETENTION_DAYS)
     add("--dry-run", action="store_true")

@@ -57,7 +57,7 @@ def load_deletes(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 def load_descriptors(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every tenant's code lists in one table, each as of its latest full pull."""
-    table = Warehouse.at(spark, root).table("stage", "descriptors")
+    table = Warehouse.at(spark, root).code_lists
     load.load_code_lists(table, Dataset(spark, data_dir).raw.descriptors())
     return code_lists.usable_codes(table.read())
 

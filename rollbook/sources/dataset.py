@@ -49,6 +49,11 @@ class Warehouse:
         """The log of the pulls that loaded something."""
         return self.table("audit", "load_log")
 
+    @property
+    def code_lists(self) -> Table:
+        """The one table that all descriptor endpoints share."""
+        return self.table("stage", "descriptors")
+
     def layer(self, name: str) -> Location:
         return self.root / (name if self.is_production else f"{self.environment}_{name}")
 

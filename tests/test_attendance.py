@@ -135,3 +135,29 @@ def test_a_class_is_skipped_only_on_a_day_spent_wholly_at_school(inputs):
     assert rows(inputs.run(attendance.skipped_classes), columns) == bag(
         ("math", 4, 2, day(1), day(3))
     )
+
+
+def test_absence_splits_by_grading_period_and_by_excusal(inputs):
+    open_school(inputs, range(1, 7))
+    enroll(inputs, "1", first=3)
+    for period, (begin, end) in enumerate([(day(1), day(2)), (day(3), day(4)), (day(5), None)]):
+        inputs.add("gradingPeriods", school=1, periodSequence=period, beginDate=begin, endDate=end)
+    for number, code in [(1, "Absent"), (4, "Absent"), (4, "Ill"), (5, "Absent"), (6, "Late")]:
+        mark(inputs, "1", number, code)
+    periods = inputs.run(attendance.attendance_by_grading_period)
+    assert rows(periods, "period_sequence days_enrolled days_absent") == bag((1, 2, 1), (2, 2, 1))
+    assert rows(inputs.run(attendance.absence_by_excusal), "excusal_status days_absent") == bag(
+        ("With excuse", 1), ("No excuse", 1)
+    )
+
+
+def test_the_rolling_rate_pools_students_over_the_last_days(inputs):
+    open_school(inputs, range(1, 5))
+    enroll(inputs, "early", first=2)
+    for student in "ab":
+        enroll(inputs, student, first=3)
+    mark(inputs, "early", 2)
+    trend = inputs.run(attendance.school_attendance_trend, rolling_days=2)
+    assert rows(trend, "calendar_date rolling_rate average_daily_attendance") == bag(
+        (day(2), 0, 0), (day(3), 75, 1.5), (day(4), 100, 2)
+    )

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook import cli
 from rollbook.sources.location import Location
 from rollbook.sources.schemas import ENVELOPE, LOAD_LOG
 from rollbook.sources.table import Table
@@ -136,3 +137,21 @@ def test_no_run_is_counted_twice_and_days_are_utc(inputs, deliver, warehouse, op
     assert rows(table.read(), "window_start runs failed_runs overlong_runs unfinished_runs") == bag(
         (started.replace(hour=0), 2, 1, 1, 0), (pull_time(400).replace(hour=0), 1, 0, 0, 1)
     )
+
+
+@pytest.mark.parametrize(
+    ("job", "layer"),
+    [("current_records", "build"), ("absence_totals", "wh"), ("load_health", "audit")],
+)
+def test_each_stream_starts_from_the_command_line(inputs, warehouse, tmp_path, job, layer):
+    arrivals = tmp_path / "arrivals"
+    open_school(inputs, [])
+    if job == "load_health":
+        run = inputs.logged_run("grades", started_at=pull_time(1))
+        write_parquet(arrivals / "1.parquet", LOAD_LOG, [run])
+    else:
+        write_parquet(arrivals / "copies/1.parquet", ENVELOPE, [mark(inputs, "1", 1)])
+        (arrivals / "tombstones").mkdir()
+    folders = ["--data", inputs.write(), "--warehouse", warehouse.root.uri]
+    cli.main(["stream", job, "--arrivals", str(arrivals), *folders])
+    assert warehouse.table(layer, job).read().count() == 1

@@ -8,7 +8,7 @@ from rollbook.queries import enrollment, families, students
 from rollbook.settings import DEFAULTS, Switches
 from rollbook.sources.resources import PROGRAM_FAMILIES
 from tests.support.inputs import bag, day, records, rows, uri
-from tests.support.school import enroll
+from tests.support.school import enroll, open_school
 
 
 def profile(inputs, student, org=1, **fields):
@@ -48,6 +48,15 @@ def test_overlaps_equal_a_comparison_of_all_pairs(inputs):
     assert rows(result, f"student_id {columns}") == bag(*expected)
 
 
+def test_mobility_counts_a_student_once_and_ignores_the_summer(inputs):
+    open_school(inputs, [10, 20])
+    stays = [("back", 5, 12), ("back", 15, 20), ("both", 11, 19), ("summer", 1, 9)]
+    for student, first, last in stays:
+        enroll(inputs, student, first, last)
+    columns = "students late_arrivals early_leavers stability_rate"
+    assert rows(inputs.run(enrollment.school_mobility), columns) == bag((2, 1, 1, 0.5))
+
+
 def test_progression_needs_the_very_next_year(inputs):
     inputs.rules("grade_levels", "1,1", "2,2", "3,3")
     for student, grade in {"up": "3", "same": "2", "down": "1", "odd": "Mixed"}.items():

@@ -146,11 +146,6 @@ def test_a_night_that_stops_between_load_and_build_is_finished_by_the_next(
 
 def test_the_command_line_takes_landed_files_to_a_report(spark, inputs, inbox, tmp_path, capsys):
     data = tmp_path / "deployment"
-    (data / "rules").mkdir(parents=True)
-    (data / "endpoints.csv").write_text(
-        "name,namespace,enabled,page_size,fetch_deletes,is_required,domain,program_family,"
-        "description\nstudentSchoolAssociations,core,true,,true,true,,,\n"
-    )
 
     def command(*words):
         cli.main([*words, "--data", str(data)])
@@ -160,6 +155,8 @@ def test_the_command_line_takes_landed_files_to_a_report(spark, inputs, inbox, t
         files = enrollment.valid_enrollments(spark, str(data)).inputFiles()
         return {file.partition("/deployment/")[2].partition("/")[0] for file in files}
 
+    assert "rules/grade_levels.csv" in command("init")
+    assert command("init") == ""
     enroll(inputs, "first student")
     land_all(inputs, inbox, pull=1)
     assert "completed load 1" in command("load", "--inbox", str(inbox.root))
