@@ -4,6 +4,7 @@ Each pass is written to shared storage, so plans stay short and a lost executor
 pass in progress.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -17,6 +18,8 @@ from rollbook.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_EDGES_PER_TASK = 250_000
+
 
 def add_components(rows: DataFrame, node: Sequence[str], links: Sequence[Column]) -> DataFrame:
     """Add a ``component`` that is equal for all nodes joined by a chain of shared link values.
@@ -37,20 +40,24 @@ def add_components(rows: DataFrame, node: Sequence[str], links: Sequence[Column]
     return placed.withColumn("component", F.coalesce("component", "node")).drop("node")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
     """The ``component`` of each ``node`` that an edge from ``a`` to another node ``b`` touches.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every node
     takes the name of the nearby node with the lowest random rank, and nodes of one name merge. That
     removes a constant share of the nodes whatever the graph's shape, and finished components drop
-    out. "Nearby" reaches as far as one Arrow batch of edges shows, so few passes are the rule.
+    out. "Nearby" reaches as far as the edges of one task show, so few passes are the rule, and the
+    pass that needs only one task is the last.
     """
     edges = materialize(edges.where("a != b"))
     components = edges.selectExpr("a AS node", "b AS component").where("false")
     passes = []
-    while not edges.isEmpty():
-        labels = materialize(_lowest_ranked_nearby(edges, seed=len(passes)))
+    while tasks := math.ceil(edges.count() / edges_per_task):
+        dealt = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.coalesce(1)
+        labels = materialize(_lowest_ranked_nearby(dealt, seed=len(passes)))
         passes.append(labels)
+        if tasks == 1:
+            break
         for end in ("a", "b"):
             renamed = lookup(edges, labels.withColumnRenamed("node", end), [end], "inner")
             edges = renamed.drop(end).withColumnRenamed("label", end)
@@ -67,33 +74,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_ranked_nearby(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (
-        edges.repartitionByRange("a", "b")
-        .sortWithinPartitions("a")
-        .selectExpr("a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b")
+    kind = edges.schema["a"].dataType.simpleString()
+    ranked = edges.selectExpr(
+        "a", "b", f"xxhash64({seed}, a) AS rank_a", f"xxhash64({seed}, b) AS rank_b"
     )
-    proposals = ranked.mapInArrow(_label_batches, "node string, rank bigint, label string")
+    proposals = ranked.mapInArrow(_label_nodes, f"node {kind}, rank bigint, label {kind}")
     return proposals.groupBy("node").agg(F.min_by("label", "rank").alias("label"))
 
 
-def _label_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Label each node with the lowest-ranked node that its batch of edges connects it to."""
-    for batch in batches:
-        ends = pa.concat_arrays([batch["a"], batch["b"]])
-        ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])
-        # Numbering the nodes in rank order makes the least number the lowest rank.
-        by_rank = np.argsort(ranks)
-        nodes = ends.take(by_rank).dictionary_encode()
-        numbers = np.empty_like(by_rank)
-        numbers[by_rank] = nodes.indices
-        node_ranks = np.empty(len(nodes.dictionary), dtype=np.int64)
-        node_ranks[numbers] = ranks
-        roots = _least_connected(*np.split(numbers, 2), len(nodes.dictionary))
-        columns = [nodes.dictionary, node_ranks[roots], nodes.dictionary.take(roots)]
-        yield pa.record_batch(columns, names=["node", "rank", "label"])
-
-
-def _least_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def _label_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label each node with the lowest-ranked node that this task's edges connect it to."""
+    if not (received := list(batches)):
+        return
+    edges = pa.concat_batches(received)
+    ends = pa.concat_arrays([edges["a"], edges["b"]])
+    ranks = np.concatenate([edges["rank_a"], edges["rank_b"]])
+    # Numbering the nodes in rank order makes the least number the lowest rank.
+    by_rank = np.argsort(ranks)
+    nodes = ends.take(by_rank).dictionary_encode()
+    numbers = np.empty_like(by_rank)
+    numbers[by_rank] = nodes.indices
+    node_ranks = np.empty(len(nodes.dictionary), dtype=np.int64)
+    node_ranks[numbers] = ranks
+    roots = least_connected(*np.split(numbers, 2), len(nodes.dictionary))
+    columns = [nodes.dictionary, node_ranks[roots], nodes.dictionary.take(roots)]
+    yield pa.record_batch(columns, names=["node", "rank", "label"])
+
+
+def least_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For each node from 0 up, the least node that the edges from ``a`` to ``b`` lead it to."""
     roots = np.arange(node_count)
     while (roots[a] != roots[b]).any():
         np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))

@@ -97,6 +97,32 @@ def number_rows(
     return numbered.drop("_block", "_row", "_shift", "_max_before")
 
 
+def running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, total: str
+) -> DataFrame:
+    """Add as ``total`` the sum of ``value`` over the earlier rows of each group.
+
+    No key may be null, and ``order`` must leave no ties. As in ``number_rows``, a task sums one
+    even block of the sorted rows, and only the blocks' sums are accumulated.
+    """
+    blocks = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+    )
+    block_keys = [*keys, "_block"]
+
+    def before(column: str, window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)))
+
+    carried = (
+        blocks.groupBy(*block_keys)
+        .agg(F.sum(value).alias("_sum"))
+        .select(*block_keys, before("_sum", per_group(keys).orderBy("_block")).alias("_carried"))
+    )
+    in_block = before(value, per_group(block_keys).orderBy(*order))
+    summed = blocks.join(carried, block_keys).withColumn(total, F.col("_carried") + in_block)
+    return summed.drop("_block", "_carried")
+
+
 def computed_once(value: Column) -> Column:
     """A costly value, shielded from later filters, each of which would otherwise recompute it."""
     return F.explode(F.array(value))

@@ -16,15 +16,8 @@ IDENTITIES = (
 )
 
 
-@pytest.fixture
-def tiny_batches(spark):
-    """Leaves little for a task to solve alone, so that several passes are needed."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_components_equal_those_of_a_plain_merge(spark, tiny_batches):
+@pytest.mark.parametrize("edges_per_task", [5, 1000], ids=["several passes", "one pass"])
+def test_components_equal_those_of_a_plain_merge(spark, edges_per_task):
     generator = random.Random(11)
     edges = [
         *itertools.pairwise(f"chain {n}" for n in generator.sample(range(120), 120)),
@@ -36,8 +29,8 @@ def test_components_equal_those_of_a_plain_merge(spark, tiny_batches):
         merged = groups[a] | groups[b]
         groups.update(dict.fromkeys(merged, merged))
 
-    found = {}
-    for row in graphs.connected_components(frame(spark, "a string, b string", edges * 2)).collect():
+    found, table = {}, frame(spark, "a string, b string", edges * 2)
+    for row in graphs.connected_components(table, edges_per_task).collect():
         found.setdefault(row.component, []).append(row.node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(groups.values())))
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.relational import keep_greatest, lookup, number_rows
+from rollbook.operators.relational import keep_greatest, lookup, number_rows, running_total
 from rollbook.queries import attendance, audits, students
 from rollbook.runtime import materialize, scratch_folder
 
@@ -83,6 +83,17 @@ def test_numbering_in_blocks_equals_one_window(spark):
     assert sorted(found.collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_summing_in_blocks_equals_one_window(spark, keys):
+    table = spark.range(3000).selectExpr("id", "id % 3 = 0 AS key", "id % 7 AS value")
+    earlier = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = table.select("id", F.zeroifnull(F.sum("value").over(earlier)))
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        summed = running_total(table, keys, ["id"], "value", "total")
+    assert len(summed.inputFiles()) > 4, "each group spans several blocks"
+    assert sorted(summed.select("id", "total").collect()) == sorted(expected.collect())
+
+
 def test_intermediate_tables_go_to_the_clusters_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
