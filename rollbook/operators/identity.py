@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rollbook.grain import STUDENT, STUDENT_ACROSS_YEARS
 from rollbook.operators.graphs import add_components
-from rollbook.operators.relational import lookup
+from rollbook.operators.relational import computed_once, lookup
 from rollbook.runtime import materialize, shuffle_partitions
 
 _IDENTITY = ["first_name", "last_name", "birth_date", "state_student_id"]
+_IDENTITIES_PER_SLICE = 100
 
 # Accented Latin letter -> its base letter.
 _BASE_LETTERS = {
@@ -50,14 +51,14 @@ def link_students(students: DataFrame) -> DataFrame:
 def fuzzy_matches(students: DataFrame, min_score: float) -> DataFrame:
     """Pairs of students in different tenants who may be one child, scored from 0 to 1.
 
-    A student has a few *spellings*: first name, surname (whole, and each part of a double name)
-    and birth date; and their state id. Each student is paired with a student of another tenant
-    for every spelling that equals one of theirs or, for names, is one typing error away. Where
-    several have that spelling, one stands for all and ``alike_students`` counts them. So a
-    placeholder name gives one row per student and not one per pair.
+    An *identity* is a first name, surname, birth date and state id. It has a few *spellings*: the
+    name (with the whole surname, and with each part of a double one) plus the birth date, the name
+    plus the state id, and the state id alone. All identities are scored against each other that
+    share a spelling or, where it holds a name, are one typing error apart.
 
-    State ids are issued in sequence, so that each has hundreds of near neighbours. A nearly equal
-    id therefore raises a pair's score, but does not make a pair.
+    Students with wholly equal identities score alike against anyone. Each of them is listed for
+    every matching identity, beside one of its students, and ``alike_students`` counts the larger
+    side. So a placeholder identity gives one row per student and not one per pair.
     """
     people = students.groupBy(*STUDENT_ACROSS_YEARS).agg(
         *(
@@ -65,37 +66,68 @@ def fuzzy_matches(students: DataFrame, min_score: float) -> DataFrame:
             for column in _IDENTITY
         )
     )
-    parts = {"first": _name_parts("first_name"), "last": _name_parts("last_name")}
-    spelled = materialize(
-        people.withColumns(parts).select(
-            F.struct(*STUDENT_ACROSS_YEARS, *_IDENTITY, "first", "last").alias("student"),
-            F.explode(_spellings()).alias("spelling"),
+    names = (_name_parts("first_name").alias("first"), _name_parts("last_name").alias("last"))
+    members = materialize(
+        people.select(
+            F.struct(*names, "birth_date", "state_student_id").alias("identity"),
+            F.struct(*STUDENT_ACROSS_YEARS, *_IDENTITY).alias("student"),
         )
     )
-    holders = spelled.groupBy("spelling").agg(
+    identities = members.groupBy("identity").agg(
         F.min("student").alias("least"),
         F.max("student").alias("greatest"),
         F.count("*").alias("alike_students"),
     )
-    names = holders.select("spelling").where("startswith(spelling, 'name ')")
-    misspelt = _near_spellings(names).join(holders.withColumnRenamed("spelling", "near"), "near")
-    near = holders.unionByName(misspelt.drop("near"))
-    # If both the least and the greatest holder are in the student's tenant, all holders are.
+    scored = (
+        _candidates(identities)
+        .withColumn("score", computed_once(_score(F.col("identity"), F.col("match"))))
+        .where(F.col("score") >= min_score)
+    )
+    # If both the least and the greatest student of the match are in one's tenant, all are.
     other = F.expr("IF(least.tenant_code != student.tenant_code, least, greatest)")
     pairs = (
-        lookup(spelled, near, ["spelling"], "inner")
+        lookup(members, scored, ["identity"], "inner")
         .withColumn("other", other)
         .where("other.tenant_code != student.tenant_code")
         .groupBy(F.least("student", "other").alias("a"), F.greatest("student", "other").alias("b"))
-        .agg(F.max("alike_students").alias("alike_students"))
+        .agg(F.max("alike_students").alias("alike_students"), F.max("score").alias("score"))
     )
     shown = [*STUDENT_ACROSS_YEARS, *_IDENTITY]
     return pairs.select(
         *(F.col(f"a.{column}") for column in shown),
         *(F.col(f"b.{column}").alias(f"match_{column}") for column in shown),
         "alike_students",
-        _score(F.col("a"), F.col("b")).alias("score"),
-    ).where(F.col("score") >= min_score)
+        "score",
+    )
+
+
+def _candidates(identities: DataFrame) -> DataFrame:
+    """Each ``identity`` with every ``match`` that is spelled alike, itself included.
+
+    The identities of one spelling are dealt into slices, so that many tasks share a common name.
+    """
+    spelled = identities.select("*", "identity.*").withColumn("spelling", F.explode(_spellings()))
+    spelled = materialize(spelled.select(*identities.columns, "spelling"))
+    spellings = spelled.groupBy("spelling").agg(
+        F.ceil(F.count("*") / _IDENTITIES_PER_SLICE).alias("slices")
+    )
+    misspelt = _near_spellings(spellings.select("spelling").where("startswith(spelling, 'name ')"))
+    wanted = (
+        misspelt.union(spellings.select("spelling", "spelling"))
+        .join(spellings.withColumnRenamed("spelling", "near"), "near")
+        .selectExpr("spelling", "near", "explode(sequence(0, slices - 1)) AS slice")
+    )
+    sliced = (
+        lookup(spelled, spellings, ["spelling"], "inner")
+        .withColumn("slice", F.pmod(F.xxhash64("identity"), "slices"))
+        .withColumnsRenamed({"identity": "match", "spelling": "near"})
+    )
+    seeking = lookup(spelled.select("identity", "spelling"), wanted, ["spelling"], "inner")
+    return (
+        seeking.join(sliced, ["near", "slice"])
+        .select("identity", "match", "least", "greatest", "alike_students")
+        .distinct()
+    )
 
 
 def _name_parts(name: str) -> Column:
@@ -106,11 +138,14 @@ def _name_parts(name: str) -> Column:
 
 def _spellings() -> Column:
     surnames = "array_distinct(array_append(coalesce(last, array()), array_join(last, '')))"
-    by_name = "concat('name ', array_join(first, ''), ' ', surname, ' ', birth_date)"
-    by_id = "concat('id ', nullif(state_student_id, ''))"
-    return F.array_compact(
-        F.expr(f"array_append(transform({surnames}, surname -> {by_name}), {by_id})")
-    )
+    state_id = "nullif(state_student_id, '')"
+
+    def name_with(detail: str) -> str:
+        spelling = f"concat('name ', array_join(first, ''), ' ', surname, ' ', {detail})"
+        return f"transform({surnames}, surname -> {spelling})"
+
+    by_name = f"concat({name_with('birth_date')}, {name_with(state_id)})"
+    return F.array_compact(F.expr(f"array_append({by_name}, concat('id ', {state_id}))"))
 
 
 def _near_spellings(spellings: DataFrame) -> DataFrame:

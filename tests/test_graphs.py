@@ -122,6 +122,20 @@ def test_fuzzy_matching_finds_planted_slips_and_nothing_else(spark):
     assert rows(matches, "student_id match_student_id") == bag(*planted)
 
 
+def test_every_identity_of_a_common_name_is_scored(spark, monkeypatch):
+    monkeypatch.setattr(identity, "_IDENTITIES_PER_SLICE", 1)
+    state_ids = {"a": "111111", "b": "505050", "c": "505051", "d": "999999"}
+    people = [(t, 2024, "1", "Ida", "Elm", day(1), state_id) for t, state_id in state_ids.items()]
+    people.append(("e", 2024, "1", "Rare", "Name", day(2), "707070"))
+    people.append(("f", 2024, "1", "Rare", "Name", None, "707071"))
+    matches = identity.fuzzy_matches(frame(spark, IDENTITIES, people), min_score=0.7)
+    expected = dict.fromkeys(itertools.combinations("abcd", 2), 0.75)
+    expected |= {("b", "c"): 0.875, ("e", "f"): 0.75}
+    assert rows(matches, "tenant_code match_tenant_code score") == bag(
+        *((*pair, score) for pair, score in expected.items())
+    )
+
+
 def test_a_placeholder_name_gives_a_row_per_student_and_not_per_pair(spark):
     people = [(f"t{n % 3}", 2024, str(n), "No", "Name", day(1), None) for n in range(300)]
     matches = identity.fuzzy_matches(frame(spark, IDENTITIES, people), min_score=0.7).collect()
