@@ -24,9 +24,10 @@ def tenant_scope(
 ) -> DataFrame:
     """Keep the rows of the tenants granted to ``principal``; ``bypass`` is for audit tables.
 
-    This shapes a result. It does not stop anyone who can read the underlying files.
+    One reader's grants are lines of a hand-edited file, so they become a filter that reaches the
+    scan. This shapes a result. It does not stop anyone who can read the underlying files.
     """
     if bypass:
         return rows
     granted = grants.where(F.col("principal") == principal).select("tenant_code")
-    return lookup(rows, granted, ["tenant_code"], "left_semi").select(*rows.columns)
+    return rows.where(F.col("tenant_code").isin([tenant for (tenant,) in granted.collect()]))

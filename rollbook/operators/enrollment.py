@@ -94,29 +94,33 @@ def enrollment_overlaps(enrollments: DataFrame) -> DataFrame:
 
 
 def school_mobility(enrollments: DataFrame, school_days: DataFrame) -> DataFrame:
-    """Per school: who came after its first school day, left before its last, or did neither.
+    """Per school: who came after its first school day, who left before its last, and who stayed.
 
-    Enrollments that lie wholly outside the school's calendar do not count.
+    A student stayed if their enrollments together cover every school day. Enrollments that lie
+    wholly outside the school's calendar do not count.
     """
-    terms = (
+    calendars = (
         school_days.where("is_school_day")
         .groupBy(*SCHOOL)
-        .agg(F.min("calendar_date").alias("first_day"), F.max("calendar_date").alias("last_day"))
+        .agg(F.sort_array(F.collect_list("calendar_date")).alias("days"))
+        .selectExpr("*", "array_min(days) AS first_day", "array_max(days) AS last_day")
     )
+    spells = enrollments.groupBy(*STUDENT_SCHOOL).agg(
+        F.collect_list(F.struct("entry_date", "exit_date")).alias("spells")
+    )
+    in_term = "greatest(s.entry_date, first_day) <= least(s.exit_date, last_day)"
+    covered = "exists(spells, s -> day BETWEEN s.entry_date AND coalesce(s.exit_date, day))"
     return (
-        lookup(enrollments, terms, SCHOOL, "inner")
-        .where("greatest(entry_date, first_day) <= least(exit_date, last_day)")
-        .groupBy(*STUDENT_SCHOOL)
-        .agg(
-            F.expr("bool_and(entry_date > first_day) AS came_late"),
-            F.expr("bool_and(least(exit_date, last_day) < last_day) AS left_early"),
-        )
+        lookup(spells, calendars, SCHOOL, "inner")
+        .withColumn("spells", F.expr(f"filter(spells, s -> {in_term})"))
+        .where("size(spells) > 0")
+        .withColumn("enrolled", F.expr(f"transform(days, day -> {covered})"))
         .groupBy(*SCHOOL)
         .agg(
             F.count("*").alias("students"),
-            F.count_if("came_late").alias("late_arrivals"),
-            F.count_if("left_early").alias("early_leavers"),
-            F.expr("count_if(NOT came_late AND NOT left_early) / count(*) AS stability_rate"),
+            F.expr("count_if(NOT element_at(enrolled, 1)) AS late_arrivals"),
+            F.expr("count_if(NOT element_at(enrolled, -1)) AS early_leavers"),
+            F.expr("count_if(array_min(enrolled)) / count(*) AS stability_rate"),
         )
     )
 

@@ -43,6 +43,11 @@ def test_counting_raw_rows_does_not_read_the_documents(spark, sample_dir):
     assert "filename:string" in plan and "v:string" not in plan
 
 
+def test_a_readers_tenants_are_pushed_down_to_the_scan(spark, sample_dir):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        assert "PushedFilters: [In(tenant_code" in plan_of(audits.tenant_scope(spark, sample_dir))
+
+
 @pytest.mark.parametrize(
     "query",
     [attendance.daily_attendance, attendance.section_attendance, attendance.cumulative_attendance],
