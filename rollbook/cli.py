@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook import queries
 from rollbook.grain import RESOURCE, Scope
-from rollbook.plans import build, extract, load, refresh, retention, scaffold, stage
+from rollbook.operators.relational import empty_table
+from rollbook.plans import build, compare, extract, load, merge, refresh, retention, scaffold, stage
 from rollbook.plans.models import Models
+from rollbook.plans.reconcile import reconcile
 from rollbook.runtime import start_session
 from rollbook.settings import DEFAULTS, load_settings
 from rollbook.sources import api
 from rollbook.sources.dataset import PRODUCTION, TABLE_LAYERS, Dataset, Warehouse
 from rollbook.sources.http import Connection, HttpTransport
 from rollbook.sources.location import Location
-from rollbook.sources.sql_models import read_sql_models, run_sql
+from rollbook.sources.schemas import API_CHANGES
+from rollbook.sources.sql_models import SqlModel, read_sql_models, run_sql
+from rollbook.sources.table import WriteConflict
 from rollbook.streaming import records
 from rollbook.streaming.base import StreamOptions
 from rollbook.streaming.landing import stream_inbox
@@ -47,7 +51,7 @@ class Commands:
         self.spark = spark
         self.args = args
         self.settings = load_settings(args.settings) if args.settings else DEFAULTS
-        self.dataset = Dataset(spark, args.data)
+        self.dataset = Dataset(spark, args.data, args.environment)
         self.warehouse = Warehouse.at(spark, args.warehouse or args.data, args.environment)
 
     def init(self) -> None:
@@ -60,7 +64,7 @@ class Commands:
         if not self.warehouse.is_production:
             raise SystemExit("queries use the production layers; try them with another --warehouse")
         function = query_catalog()[self.args.name]
-        given = {"settings": self.args.settings and self.settings, "root": self.args.warehouse}
+        given = {"settings": self.args.settings and self.settings, "root": self.warehouse.root.uri}
         accepted = inspect.signature(function).parameters
         options = {name: value for name, value in given.items() if value and name in accepted}
         self._deliver(function(self.spark, self.args.data, **options))
@@ -71,10 +75,7 @@ class Commands:
 
     def extract(self) -> None:
         """Pull new changes from the source APIs into the raw tables."""
-        if self.args.connections:
-            transport = HttpTransport(self.spark, _read_connections(self.args.connections))
-        else:
-            transport = api.ChangeLogTransport(self.dataset.api_changes)
+        transport = self._transport()
         options = extract.ExtractOptions(
             self.args.scope, not self.args.full, self.args.code_lists, self.args.max_requests
         )
@@ -105,24 +106,43 @@ class Commands:
         totals.orderBy("name").show(len(names), truncate=False)
 
     def build(self) -> None:
-        """Rebuild the warehouse models in full, and then the SQL models in models/."""
-        sql_models = read_sql_models(self.dataset.folder / "models")
-        for run in build.build(self.warehouse, self._models, sql_models):
-            print(f"{run.layer}/{run.model}: {run.row_count} rows")
+        """Rebuild the warehouse models and the SQL models in models/, in full."""
+        options = build.BuildOptions(self.args.models, as_release=self.args.release)
+        _print_runs(build.build(self.warehouse, self._models, self._sql_models, options))
 
     def nightly(self) -> None:
-        """Load the inbox, then refresh models for the tenant-years that received rows."""
-        refreshed = refresh.run_nightly(
+        """Load the inbox, then refresh all models for the tenant-years that received rows."""
+        runs = refresh.run_nightly(
             self.warehouse,
             self._inbox,
             self.dataset.endpoints,
             self.dataset.rules,
             self.settings,
-            self.args.models,
-            self.args.full,
+            self._sql_models,
+            build.BuildOptions(self.args.models, self.args.full, self.args.release),
         )
-        for name, scopes in refreshed.items():
-            print(f"{name}: {len(scopes)} tenant-years recomputed")
+        _print_runs(runs)
+
+    def compare(self) -> None:
+        """List the students whose results in this environment differ from production."""
+        self._deliver(compare.rule_impact(Warehouse(self.warehouse.root), self.warehouse))
+
+    def reconcile(self) -> None:
+        """Repair build/api_documents from a full pull, and show what differed."""
+        table = self.warehouse.scoped_table("build", "api_documents")
+        findings = self.warehouse.table("audit", "reconciliation")
+        if not table.exists():
+            merge.merge_changes(table, empty_table(self.spark, API_CHANGES))
+        snapshot = self._transport(live_only=True)
+        reconcile(table, findings, snapshot, self.dataset.endpoints, self.args.scope)
+        findings.read().groupBy("finding").count().show()
+
+    def compact(self) -> None:
+        """Drop the superseded changes from the tables that merges and streams append to."""
+        for name in self.warehouse.layer("build").names():
+            table = self.warehouse.scoped_table("build", name)
+            if table.exists() and table.required_version().newest_by:
+                print(f"{name}: {len(merge.compact(table, self.args.batches))} tenant-years")
 
     def stream(self) -> None:
         """Keep a table up to date from the Parquet files that arrive in a folder."""
@@ -165,13 +185,23 @@ class Commands:
         else:
             result.show(self.args.rows, truncate=False)
 
+    def _transport(self, live_only: bool = False) -> api.Transport:
+        if self.args.connections:
+            return HttpTransport(self.spark, _read_connections(self.args.connections))
+        return api.ChangeLogTransport(self.dataset.api_changes, live_only)
+
+    @property
+    def _sql_models(self) -> list[SqlModel]:
+        return read_sql_models(self.dataset.folder / "models")
+
     @property
     def _inbox(self) -> Location:
         return Location(self.spark, self.args.inbox or f"{self.args.data}/inbox")
 
     @property
     def _models(self) -> Models:
-        raw = self.warehouse.raw if self.warehouse.raw.last_load() else self.dataset.raw
+        store = self.warehouse.raw.pinned()
+        raw = store if store.last_load() else self.dataset.raw
         return Models(self.spark, raw, self.dataset.rules, self.settings)
 
 
@@ -184,10 +214,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or start_session(args.master)
     try:
         getattr(Commands(spark, args), args.command)()
-    except (build.BuildError, extract.SourceError) as error:
+    except (build.BuildError, extract.SourceError, WriteConflict) as error:
         raise SystemExit(f"{args.command} incomplete: {error}") from error
 
 
+def _print_runs(runs: Sequence[build.ModelRun]) -> None:
+    for run in runs:
+        scopes = f"{len(run.scopes)} tenant-years recomputed, " if run.scopes else ""
+        outcome = run.status if run.row_count is None else f"{scopes}{run.row_count} rows"
+        print(f"{run.layer}/{run.model}: {outcome}")
+
+
 def _read_connections(path: str) -> dict[Scope, Connection]:
     tenants = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     return {
@@ -221,13 +258,14 @@ def _parser() -> argparse.ArgumentParser:
     query, sql = command("query"), command("sql")
     query("name", choices=query_catalog(), metavar="NAME")
     sql("statement")
-    for add in (query, sql):
+    for add in (query, sql, command("compare")):
         add("--output", help="new folder to write the result to")
         add("--rows", type=int, default=20)
 
     add = command("extract")
-    add("--connections", help="TOML file of APIs; without it, api_changes.parquet is the source")
-    add("--scope", type=_scope, action="append", metavar="TENANT:YEAR")
+    for pull in (add, command("reconcile")):
+        pull("--connections", help="TOML file of APIs; else api_changes.parquet is the source")
+        pull("--scope", type=_scope, action="append", metavar="TENANT:YEAR")
     add("--full", action="store_true", help="ignore change versions and pull everything")
     add("--code-lists", action="store_true", help="also pull the descriptor endpoints")
     add("--max-requests", type=int, default=api.DEFAULT_MAX_REQUESTS, help="at a time, per source")
@@ -239,11 +277,11 @@ def _parser() -> argparse.ArgumentParser:
     add = command("stage")
     add("resources", nargs="*", metavar="RESOURCE")
 
-    command("build")
-
     add = command("nightly")
+    for run in (command("build"), add):
+        run("--models", nargs="+", metavar="MODEL", help="only these and the models they need")
+        run("--release", action="store_true", help="switch all tables at once, or none")
     add("--inbox", help="folder that holds landing/; by default inbox/ in --data")
-    add("--models", nargs="+", choices=build.MODELS, default=["chronic_absence"])
     add("--full", action="store_true", help="recompute every tenant-year")
 
     add = command("stream")
@@ -255,5 +293,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--days", type=int, default=retention.RETENTION_DAYS)
     add("--dry-run", action="store_true")
 
+    add = command("compact")
+    add("--batches", type=int, default=2, help="how many a tenant-year must have gathered")
+
     command("unused")
     return parser

@@ -4,7 +4,9 @@ Each document is parsed once into a variant. A field that is missing, null or of
 reads as null, and such a list as empty; no document can make a job fail.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +16,11 @@ from rollbook.functions.values import VALUE_TYPES, read_as
 
 # Spark's parser stops after the first JSON value and ignores what follows. Parsing the document
 # as the first element of an array shows whether it was all there is: only then does the marker
-# come second. The parser itself refuses objects that repeat a key.
-_FRAMED = """try_parse_json(concat('[', v, ',{"end_of_v":0}]'))"""
-_MARKER_PATH = "$[1].end_of_v"
+# come second. The marker is new in every run, so no document can bring its own. The parser itself
+# refuses objects that repeat a key.
+_MARKER = f"end_{uuid.uuid4().hex[:12]}"
+_FRAMED = f"""try_parse_json(concat('[', v, ',{{"{_MARKER}":0}}]'))"""
+_MARKER_PATH = f"$[1].{_MARKER}"
 _DOCUMENT_PATH = "$[0]"
 
 
@@ -40,6 +44,11 @@ class Field:
         if self.type != "list" and self.type not in VALUE_TYPES:
             raise ValueError(f"field {self.name!r} has the unknown type {self.type!r}")
 
+    @property
+    def shape(self) -> tuple:
+        """What decides the column's type."""
+        return self.type, [(field.name, field.shape) for field in self.fields]
+
 
 RECORD_ID = Field("record_id", "id")
 
@@ -49,6 +58,27 @@ def project_payload(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return with_parsed(raw).selectExpr("* EXCEPT (parsed)", *map(_column_sql, fields))
 
 
+def project_by_name(raw: DataFrame, fields: Mapping[str, Sequence[Field]]) -> DataFrame:
+    """Like ``project_payload``, with the fields of each row's ``name``. Other columns are null."""
+    readers = defaultdict(lambda: defaultdict(list))
+    for name, own in fields.items():
+        for field in own:
+            readers[field.name][_field_sql(field)].append(name)
+
+    def column(choices: Mapping[str, list[str]]) -> str:
+        cases = (f"WHEN {is_named(names)} THEN {sql}" for sql, names in choices.items())
+        return f"CASE {' '.join(cases)} END"
+
+    columns = (f"{column(choices)} AS `{name}`" for name, choices in readers.items())
+    return with_parsed(raw).selectExpr("* EXCEPT (parsed)", *columns)
+
+
+def is_named(names: Iterable[str]) -> str:
+    """SQL that tells whether a row's ``name`` is one of these."""
+    escaped = (name.replace("\\", "\\\\").replace("'", "\\'") for name in names)
+    return "name IN ('" + "', '".join(escaped) + "')"
+
+
 def project_records(raw: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """Like ``project_payload``, with ``record_id``. Rows without one belong to no record and go."""
     record_id = f"explode(array({_field_sql(RECORD_ID)})) AS record_id"

@@ -26,12 +26,16 @@ _PLAN = [*SCOPE, "plan_name"]
 
 
 def scale_table(spark: SparkSession, scale: Sequence[LetterGrade]) -> DataFrame:
-    """A letter scale as a rule table, with each letter's place as its ``grade_sort_index``."""
+    """A letter scale as a rule table."""
     if len({grade.letter_grade for grade in scale}) < len(scale):
         raise ValueError("the letter scale lists a letter twice")
+    placed = (
+        grade._replace(grade_sort_index=place) if grade.grade_sort_index is None else grade
+        for place, grade in enumerate(scale, 1)
+    )
     return literal_table(
         spark,
-        ({**grade._asdict(), "grade_sort_index": place} for place, grade in enumerate(scale, 1)),
+        (grade._asdict() for grade in placed),
         "letter_grade string, gpa_points decimal(5, 3), exclude_from_gpa boolean, "
         "is_dorf boolean, grade_sort_index int",
     )

@@ -1,7 +1,9 @@
 """Records, their copies and their tombstones.
 
 Every pull brings new copies of changed records, and tombstones of deleted ones. The order in which
-they were pulled decides what is current, never the order in which they were loaded.
+they were pulled decides what is current, never the order in which they were loaded. Where the source
+tells change versions, those come first: one pull may hold a delete and the copy that follows it,
+and a feed that was held back brings old changes late.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,21 +41,50 @@ def current_records(
     Tombstones compete with the copies, so applying them costs no join of its own.
     """
     changes = copies_and_tombstones(raw, tombstones, fields)
-    return keep_greatest(changes, RECORD, CHANGE_ORDER).where("NOT is_tombstone")
+    return deciding_rows(changes, RECORD).where("NOT is_tombstone")
+
+
+def deciding_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's last change by pull, among its greatest version and those without a version."""
+    if "change_version" in changes.columns:
+        versioned = changes.where("change_version IS NOT NULL")
+        greatest = keep_greatest(versioned, keys, ["change_version", *CHANGE_ORDER])
+        changes = greatest.union(changes.where("change_version IS NULL"))
+    return keep_greatest(changes, keys, CHANGE_ORDER)
+
+
+def deciding(changes: DataFrame, change: Column) -> Column:
+    """The aggregate that picks as ``deciding_rows`` does, from structs that sort in pull order."""
+    if "change_version" not in changes.columns:
+        return F.max(change)
+    is_versioned = F.isnotnull("change_version") & change.isNotNull()
+    greatest = F.max(F.when(is_versioned, F.struct("change_version", change.alias("change"))))
+    return F.greatest(greatest["change"], F.max(F.when(~is_versioned, change)))
+
+
+def live_versions(raw: DataFrame, tombstones: DataFrame) -> DataFrame:
+    """Per current record of a raw store: its ``change_version``, and its ``changes_loaded``."""
+    changes = copies_and_tombstones(raw, tombstones)
+    records = changes.groupBy(*reversed(RECORD)).agg(
+        deciding(changes, F.struct(*CHANGE_ORDER, "change_version")).alias("last"),
+        F.count("*").alias("changes_loaded"),
+    )
+    live = records.where("NOT last.is_tombstone")
+    return live.select(*RECORD, "last.change_version", "changes_loaded")
 
 
 def latest_version(raw: DataFrame, tombstones: DataFrame) -> DataFrame:
     """Per record: where its newest copy lies, how many copies it has, and whether it is deleted."""
-    is_tombstone = F.col("is_tombstone")
+    changes, is_copy = copies_and_tombstones(raw, tombstones), ~F.col("is_tombstone")
+    order = [name for name in (*CHANGE_ORDER, "change_version") if name in changes.columns]
     records = (
-        copies_and_tombstones(raw, tombstones)
-        .select(*reversed(RECORD), *CHANGE_ORDER)
+        changes.select(*reversed(RECORD), *order)
         .distinct()
         .groupBy(*reversed(RECORD))
         .agg(
-            F.max(F.when(~is_tombstone, F.struct(*COPY_ORDER))).alias("newest"),
-            F.count_if(~is_tombstone).alias("copies"),
-            F.max(F.when(is_tombstone, F.col("pull_timestamp"))).alias("deleted_at"),
+            deciding(changes, F.when(is_copy, F.struct(*COPY_ORDER))).alias("newest"),
+            F.count_if(is_copy).alias("copies"),
+            deciding(changes, F.struct("pull_timestamp", "is_tombstone")).alias("last"),
         )
     )
     return records.where("copies > 0").selectExpr(
@@ -62,7 +93,7 @@ def latest_version(raw: DataFrame, tombstones: DataFrame) -> DataFrame:
         "newest.file_row_number",
         "newest.pull_timestamp",
         "copies",
-        "coalesce(deleted_at >= newest.pull_timestamp, false) AS is_deleted",
+        "last.is_tombstone AS is_deleted",
     )
 
 
@@ -88,7 +119,7 @@ def record_history(changes: DataFrame, tracked: Mapping[str, Column]) -> DataFra
     values = F.struct(*(column.alias(name) for name, column in tracked.items()))
     timeline = per_group(RECORD).orderBy("pull_timestamp")
     turning_points = (
-        keep_greatest(changes, [*RECORD, "pull_timestamp"], CHANGE_ORDER[1:])
+        deciding_rows(changes, [*RECORD, "pull_timestamp"])
         .withColumn("state", F.when(~F.col("is_tombstone"), values))
         .withColumn("state_before", F.lag("state").over(timeline))
         .where("state IS DISTINCT FROM state_before")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import utc_midnight
+from rollbook.functions.naming import is_descriptor_list
 from rollbook.grain import FEED
 from rollbook.operators.relational import lookup, number_rows
 
@@ -23,13 +24,20 @@ def changes_since(changes: DataFrame, marks: DataFrame) -> DataFrame:
     return marked.where("previous_version IS NULL OR change_version > previous_version")
 
 
-def pull_backlog(changes: DataFrame, log: DataFrame) -> DataFrame:
-    """Per feed that is behind: how many changes no pull has reached, and the oldest one's time."""
-    return (
+def pull_backlog(changes: DataFrame, log: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per feed that is behind: how many changes no pull has reached, and the oldest one's time.
+
+    ``is_pulled`` tells the feeds that have stalled from those that a routine pull leaves out.
+    """
+    backlog = (
         changes_since(changes, version_marks(log))
         .groupBy(*FEED, "previous_version")
         .agg(F.count("*").alias("waiting_changes"), F.min("changed_at").alias("waiting_since"))
     )
+    is_pulled = F.expr("enabled AND (fetch_deletes OR NOT is_delete)") & ~is_descriptor_list()
+    return backlog.join(endpoints, "name", "left").select(
+        *backlog.columns, F.coalesce(is_pulled, F.lit(False)).alias("is_pulled")
+    )
 
 
 def change_version_ledger(log: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.payload import RECORD_ID, project_payload, project_records
-from rollbook.grain import RECORD, RESOURCE, SCOPE
-from rollbook.operators.records import COPY_ORDER, current_records
+from rollbook.functions.payload import RECORD_ID, is_named, project_by_name
+from rollbook.grain import RESOURCE, SCOPE
+from rollbook.operators.records import CHANGE_ORDER, COPY_ORDER, current_records, deciding
 from rollbook.operators.relational import keep_greatest, union_all
 from rollbook.sources.resources import Resource
 
@@ -16,7 +16,7 @@ LINEAGE = ["record_id", "data_model_version", *COPY_ORDER]
 
 def keyed_records(raw: DataFrame, tombstones: DataFrame, resource: Resource) -> DataFrame:
     """A resource's current records whose natural key is complete. Several may share a key."""
-    current = current_records(raw, tombstones, [*resource.key, *resource.fields])
+    current = current_records(raw, tombstones, resource.all_fields)
     return current.dropna(subset=resource.key_columns)
 
 
@@ -31,57 +31,61 @@ def newest_per_key(records: DataFrame, resource: Resource) -> DataFrame:
     return newest.selectExpr(*(f"`{column}`" for column in staged_columns(resource)))
 
 
-def stage_with_account(raw: DataFrame, tombstones: DataFrame, resource: Resource) -> DataFrame:
-    """Stage a resource and, in the same two shuffles, account for every raw row.
+def stage_with_account(
+    raw: DataFrame, deletes: DataFrame, resources: Sequence[Resource]
+) -> DataFrame:
+    """Stage several resources and, in the same two shuffles, account for every raw row.
 
-    Each output row has a ``fate``, and stands for some ``raw_rows`` of some ``records``. Rows that
-    are ``staged`` equal those of ``newest_per_key``. Those with ``no_id`` or ``no_key`` keep their
-    document in ``v``, and the rest stand for ``deleted`` records.
+    ``deletes`` are their tombstones with ``record_id``. The result has the columns of all the
+    resources. Each row has a ``fate``, and stands for some ``raw_rows`` of some ``records``. Rows
+    that are ``staged`` equal those of ``newest_per_key``. Those with ``no_id`` or ``no_key`` keep
+    their document in ``v``, and the rest stand for ``deleted`` records.
     """
-    fields = (field.name for field in resource.fields)
-    values = [*COPY_ORDER, "record_id", "data_model_version", *fields, "v"]
-    stands_alone = F.expr("IF(fate = 'no_key', record_id, stray_row) AS stands_alone")
+    fields = list(dict.fromkeys(f.name for resource in resources for f in resource.all_fields))
+    keyed_by = {name: [r.name for r in resources if name in r.key_columns] for name in fields}
+    key = [F.expr(f"IF({is_named(by)}, `{name}`, NULL)") for name, by in keyed_by.items() if by]
+    stands_alone = F.expr("IF(fate = 'no_key', record_id, stray_row)")
+    row = F.struct(*COPY_ORDER, "record_id", "data_model_version", *fields, "v")
     return (
-        _judge_records(raw, tombstones, resource)
-        .groupBy(*resource.key_columns, stands_alone, "fate", *RESOURCE)
+        _judge_records(raw, deletes, resources, fields)
+        .groupBy(F.xxhash64(*key), *key, stands_alone, "fate", *RESOURCE)
         .agg(
-            F.max(F.struct(*values)).alias("newest"),
+            F.max(row).alias("newest"),
             F.sum("raw_rows").alias("raw_rows"),
             F.count("record_id").alias("records"),
         )
-        .select(*RESOURCE, "fate", "raw_rows", "records", *resource.key_columns, "newest.*")
+        .select(*RESOURCE, "fate", "raw_rows", "records", "newest.*")
     )
 
 
-def _judge_records(raw: DataFrame, tombstones: DataFrame, resource: Resource) -> DataFrame:
-    """The newest copy of each record, and each ``stray_row`` without an id, with its ``fate``."""
-    typed = [*resource.key, *resource.fields]
-    has_key = " AND ".join(f"`{column}` IS NOT NULL" for column in resource.key_columns)
-    copy = F.struct(
-        *COPY_ORDER,
-        "data_model_version",
-        *(field.name for field in typed),
-        F.expr(f"IF(record_id IS NOT NULL AND {has_key}, NULL, v) AS v"),
+def _judge_records(
+    raw: DataFrame, deletes: DataFrame, resources: Sequence[Resource], fields: Sequence[str]
+) -> DataFrame:
+    """The deciding row of each record, and each ``stray_row`` without an id, with its ``fate``."""
+    has_key = " OR ".join(
+        " AND ".join([is_named([r.name]), *(f"`{name}` IS NOT NULL" for name in r.key_columns)])
+        for r in resources
     )
-    copies = project_payload(raw, [RECORD_ID, *typed]).select(*RECORD, copy.alias("copy"))
-    deletes = project_records(tombstones).selectExpr(*RECORD, "pull_timestamp AS deleted_at")
-    stray_row = "IF(record_id IS NULL, concat(copy.file_row_number, ' ', copy.filename), NULL)"
+    copies = project_by_name(raw, {r.name: [RECORD_ID, *r.all_fields] for r in resources})
+    if_unusable = F.expr(f"IF(record_id IS NOT NULL AND ({has_key}), NULL, v)")
+    copies = copies.withColumns({"v": if_unusable, "is_tombstone": F.lit(False)})
+    changes = union_all([copies, deletes.withColumn("is_tombstone", F.lit(True))])
+    change = F.struct(*CHANGE_ORDER, "data_model_version", *fields, "v")
+    stray_row = "IF(record_id IS NULL, concat(file_row_number, ' ', filename), NULL) AS stray_row"
     fate = (
         F.when(F.isnull("record_id"), "no_id")
-        .when(F.expr("deleted_at >= pull_timestamp"), "deleted")
+        .when(F.col("is_tombstone"), "deleted")
         .when(F.expr(has_key), "staged")
         .otherwise("no_key")
     )
     return (
-        union_all([copies, deletes])
-        .groupBy("record_id", *RESOURCE, F.expr(f"{stray_row} AS stray_row"))
+        changes.groupBy("record_id", *RESOURCE, F.expr(stray_row))
         .agg(
-            F.max("copy").alias("newest"),
-            F.count("copy").alias("raw_rows"),
-            F.max("deleted_at").alias("deleted_at"),
+            deciding(changes, change).alias("last"),
+            F.count_if(~F.col("is_tombstone")).alias("raw_rows"),
         )
         .where("raw_rows > 0")
-        .select("*", "newest.*")
+        .select("*", "last.*")
         .withColumn("fate", fate)
     )
 

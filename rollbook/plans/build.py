@@ -1,12 +1,19 @@
-"""Rebuilding the warehouse: rule tables, then staging tables, then the models layer by layer."""
+"""Building the warehouse, in full or for the tenant-years that changed.
+
+Both are one job. Each model's table has a folder per scope, and notes, in the step that publishes
+its rows, what it has seen of every scope. So a later run recomputes just the scopes that differ,
+a stop at any point leaves notes and rows in agreement, and the result equals a full rebuild.
+Edited rules or settings touch every scope.
+"""
 
 import logging
 import operator
-from collections.abc import Callable, Sequence
+import threading
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,135 +21,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.naming import table_name
-from rollbook.grain import SCHOOL, SCOPE, STUDENT, STUDENT_SCHOOL, STUDENT_SECTION
+from rollbook.grain import SCOPE, Scope, in_scopes
 from rollbook.operators.relational import literal_table, union_all
-from rollbook.plans.load import load_rules
-from rollbook.plans.models import Models
-from rollbook.plans.publish import publish_checked
+from rollbook.plans import release
+from rollbook.plans.catalog import MODELS, Model, WarehouseModel, build_order
+from rollbook.plans.load import load_rules, rule_report
+from rollbook.plans.models import Models, digest
+from rollbook.plans.publish import check_keys, count_bad_keys
 from rollbook.plans.stage import stage_resources
-from rollbook.runtime import run_concurrently
+from rollbook.runtime import materialize, run_concurrently
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.resources import PROGRAM_FAMILIES
-from rollbook.sources.sql_models import SqlModel, run_sql, tables_in
+from rollbook.sources.rules import RuleBook
+from rollbook.sources.sql_models import SqlModel, run_sql
+from rollbook.sources.table import Version
 
 _log = logging.getLogger(__name__)
 
-# A model builds only on models of earlier layers.
-_LAYERS = ("build", "wh")
-
 
 @dataclass(frozen=True)
-class WarehouseModel:
-    """A property of ``Models`` that is stored as a table, and what it is made from."""
+class BuildOptions:
+    """``models`` limits a run to some models and those they need.
 
-    name: str
-    layer: str
-    key: Sequence[str]
-    resources: Sequence[str]
-    builds_on: Sequence[str] = ()
-    domain: str | None = None
-
-    def all_resources(self) -> set[str]:
-        """The resources that it reads itself or through other models."""
-        return set(self.resources).union(*(MODELS[name].all_resources() for name in self.builds_on))
-
-
-MODELS = {
-    model.name: model
-    for model in (
-        WarehouseModel(
-            "valid_enrollments",
-            "build",
-            key=[*STUDENT_SCHOOL, "entry_date"],
-            resources=["studentSchoolAssociations"],
-        ),
-        WarehouseModel(
-            "school_days", "build", key=[*SCHOOL, "calendar_date"], resources=["calendarDates"]
-        ),
-        WarehouseModel(
-            "daily_attendance",
-            "wh",
-            key=[*STUDENT_SCHOOL, "calendar_date"],
-            resources=["studentSchoolAttendanceEvents"],
-            builds_on=["valid_enrollments", "school_days"],
-        ),
-        WarehouseModel(
-            "chronic_absence",
-            "wh",
-            key=STUDENT_SCHOOL,
-            resources=["studentSchoolAttendanceEvents"],
-            builds_on=["valid_enrollments", "school_days"],
-        ),
-        WarehouseModel(
-            "student_dimension",
-            "wh",
-            key=STUDENT,
-            resources=[
-                "students",
-                "studentEducationOrganizationAssociations",
-                "studentProgramAssociations",
-                PROGRAM_FAMILIES["special_ed"],
-            ],
-            builds_on=["valid_enrollments"],
-        ),
-        WarehouseModel(
-            "section_roster",
-            "wh",
-            key=[*STUDENT_SECTION, "begin_date"],
-            resources=[
-                "studentSectionAssociations",
-                "staffSectionAssociations",
-                "sections",
-                "courseOfferings",
-                "courses",
-                "sessions",
-            ],
-        ),
-        WarehouseModel(
-            "org_hierarchy",
-            "wh",
-            key=SCHOOL,
-            resources=["schools", "localEducationAgencies", "stateEducationAgencies"],
-        ),
-        WarehouseModel(
-            "grade_points", "wh", key=[*STUDENT_SECTION, "period_sequence"], resources=["grades"]
-        ),
-        WarehouseModel(
-            "union_programs",
-            "wh",
-            key=[*STUDENT, "program_family", "program_name", "begin_date"],
-            resources=list(PROGRAM_FAMILIES.values()),
-        ),
-        WarehouseModel(
-            "classify_actions",
-            "wh",
-            key=[*STUDENT, "action_id", "discipline_action"],
-            resources=["disciplineActions"],
-            domain="discipline",
-        ),
-        WarehouseModel(
-            "assessment_scores",
-            "wh",
-            key=[*SCOPE, "result_id"],
-            resources=["studentAssessments"],
-            domain="assessment",
-        ),
-    )
-}
+    A ``full`` run also rewrites the rule and staging tables. With ``as_release``, all models go
+    live in one step, and none does unless all have passed.
+    """
+
+    models: Collection[str] | None = None
+    full: bool = True
+    as_release: bool = False
 
 
 class ModelRun(NamedTuple):
-    """How one model fared: ``success``, ``failed`` or ``skipped``."""
+    """How one model fared: ``success``, ``unchanged``, ``failed`` or ``skipped``.
+
+    ``row_count`` and ``bad_keys`` are of the rows written, which are those of the ``scopes``.
+    """
 
     model: str
     layer: str
     status: str
     row_count: int | None = None
+    bad_keys: int | None = None
     message: str | None = None
+    scopes: Sequence[Scope] = ()
 
 
 class BuildError(RuntimeError):
-    """Some models were not built. The others were, and ``runs`` tells which."""
+    """Some models were not built. ``runs`` tells how each of them fared."""
 
     def __init__(self, runs: Sequence[ModelRun]) -> None:
         faults = [f"{run.model} {run.status}: {run.message}" for run in runs if run.message]
@@ -151,29 +77,27 @@ class BuildError(RuntimeError):
 
 
 def build(
-    warehouse: Warehouse, source: Models, sql_models: Sequence[SqlModel] = ()
+    warehouse: Warehouse,
+    source: Models,
+    sql_models: Sequence[SqlModel] = (),
+    options: BuildOptions = BuildOptions(),
 ) -> list[ModelRun]:
-    """Replace the table of every model whose domain is switched on, then of the ``sql_models``.
+    """Bring the models whose domain is switched on, and the ``sql_models``, up to date.
 
     A model is published only if its key is unique and filled. If one fails, its old table stays
-    live, those that build on it are skipped, the rest are built, and ``BuildError`` is raised. An
-    SQL model is taken to build on all before it. In production each outcome is appended to
-    ``audit/model_runs``.
+    live, those that build on it are skipped, the rest are built, and ``BuildError`` is raised. In
+    production each outcome but ``unchanged`` is appended to ``audit/model_runs``.
     """
-    started_at, disabled = datetime.now(UTC), source.settings.switches.disabled_domains
-    chosen = [model for model in MODELS.values() if model.domain not in disabled]
-    models = _store_inputs(warehouse, source, _needed_resources(source, chosen, sql_models))
-    runs: list[ModelRun] = []
-    for layer in _LAYERS:
-        build_one = partial(_build_model, warehouse, models, _unbuilt(runs))
-        in_layer = [model for model in chosen if model.layer == layer]
-        runs += run_concurrently(warehouse.spark, build_one, in_layer)
-    for sql_model in sql_models:
-        runs.append(_build_sql_model(warehouse, _unbuilt(runs), sql_model))
-
-    if warehouse.is_production:
-        _record(warehouse, runs, started_at)
-    if _unbuilt(runs):
+    started_at, waves = datetime.now(UTC), _waves(warehouse, source, sql_models, options)
+    number = release.claim_release(warehouse) if options.as_release else None
+    job = _Build(warehouse, source, [model for wave in waves for model in wave], options)
+    runs = [run for wave in waves for run in run_concurrently(warehouse.spark, job.update, wave)]
+    is_whole, eventful = len(job.built) == len(runs), [r for r in runs if r.status != "unchanged"]
+    if number and is_whole and eventful:
+        release.publish_release(warehouse, number, job.built)
+    if warehouse.is_production and eventful:
+        _record(warehouse, eventful, started_at)
+    if not is_whole:
         raise BuildError(runs)
     return runs
 
@@ -189,72 +113,163 @@ def rows_per_scope(warehouse: Warehouse, runs: Sequence[ModelRun]) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
 
-def _needed_resources(
-    source: Models, chosen: Sequence[WarehouseModel], sql_models: Sequence[SqlModel]
-) -> list[str]:
-    switched_off = set(PROGRAM_FAMILIES.values()) - set(source.program_families.values())
-    in_sql = {table for model in sql_models for table in tables_in(model.statement)}
-    return [
-        *(name for model in chosen for name in model.resources if name not in switched_off),
-        *(name for name in source.settings.resources if ("stage", table_name(name)) in in_sql),
-    ]
-
-
-def _store_inputs(warehouse: Warehouse, source: Models, resources: Sequence[str]) -> Models:
-    """Write the rule tables and the staging tables, and give models that read those."""
-    steps = [
-        partial(load_rules, warehouse, source.rules),
-        partial(stage_resources, warehouse, source, resources),
-    ]
-    rules, _ = run_concurrently(warehouse.spark, operator.call, steps)
-    staged = {name: warehouse.staging_table(name).read() for name in resources}
-    return Models(warehouse.spark, source.raw, rules, source.settings, staging_table=staged.get)
-
-
-def _unbuilt(runs: Sequence[ModelRun]) -> set[str]:
-    return {run.model for run in runs if run.status != "success"}
-
-
-def _build_model(
-    warehouse: Warehouse, models: Models, unbuilt: set[str], model: WarehouseModel
-) -> ModelRun:
-    rows = partial(getattr, models, model.name)
-    run = _publish(warehouse, model, rows, missing=unbuilt & set(model.builds_on))
-    if run.status == "success":
-        models.use_stored(model.name, warehouse.table(model.layer, model.name).read())
-    return run
-
-
-def _build_sql_model(warehouse: Warehouse, unbuilt: set[str], model: SqlModel) -> ModelRun:
-    rows = partial(run_sql, warehouse, model.statement)
-    return _publish(warehouse, model, rows, missing=unbuilt)
-
-
-def _publish(
-    warehouse: Warehouse,
-    model: WarehouseModel | SqlModel,
-    rows: Callable[[], DataFrame],
-    missing: set[str],
-) -> ModelRun:
-    outcome = partial(ModelRun, model.name, model.layer)
-    if missing:
-        return outcome("skipped", message=f"needs {', '.join(sorted(missing))}")
-    try:
-        check = publish_checked(warehouse.table(model.layer, model.name), rows(), model.key)
-    except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
-        _log.exception("could not build %s", model.name)
-        return outcome("failed", message=str(error))
-    if not check.passed:
-        faults = f"{check.null_keys} null and {check.repeated_keys} repeated keys"
-        return outcome("failed", check.rows, faults)
-    return outcome("success", check.rows)
+def _waves(
+    warehouse: Warehouse, source: Models, sql_models: Sequence[SqlModel], options: BuildOptions
+) -> list[list[Model]]:
+    if unknown := set(options.models or ()) - {*MODELS, *(model.name for model in sql_models)}:
+        raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
+    disabled = source.settings.switches.disabled_domains
+    models = [*(model for model in MODELS.values() if model.domain not in disabled), *sql_models]
+    inputs = {("stage", table_name(name)) for name in source.settings.resources}
+    inputs |= {("seed", name) for name in source.rules.layouts}
+
+    def is_stored(layer: str, name: str) -> bool:
+        return (layer, name) in inputs or warehouse.table(layer, name).exists()
+
+    return build_order(models, options.models, is_stored)
+
+
+class _Work(NamedTuple):
+    """The rows to write for some ``scopes``. Unless they are ``whole``, the other scopes stay."""
+
+    rows: DataFrame
+    notes: dict[str, Any]
+    scopes: Sequence[Scope] = ()
+    whole: bool = True
+
+
+class _Build:
+    """One run. ``built`` holds the sound version of each model so far, live or not."""
+
+    def __init__(
+        self, warehouse: Warehouse, source: Models, chosen: Sequence[Model], options: BuildOptions
+    ) -> None:
+        self.warehouse = warehouse
+        self.options = options
+        self.built: dict[tuple[str, str], Version] = {}
+        self._planned = {(model.layer, model.name) for model in chosen}
+        self._cards, self._cards_lock = {}, threading.Lock()
+
+        own = [model for model in chosen if isinstance(model, WarehouseModel)]
+        self._resources = {name for model in own for name in model.resources}
+        volumes = source.volumes(self._resources, any(model.reads_code_lists() for model in own))
+        in_sql = {table for model in chosen for table in model.inputs}
+        steps = [
+            lambda: self._rules(source, in_sql),
+            lambda: self._staged(source, in_sql),
+            lambda: sorted(map(tuple, volumes.collect())),
+            source.fingerprint,
+        ]
+        rules, staged, self._volumes, self._fingerprint = run_concurrently(
+            warehouse.spark, operator.call, steps
+        )
+        self._models = source.from_stored(rules, staged)
+
+    def update(self, model: Model) -> ModelRun:
+        """Write what is out of date of one model, check it, and publish it unless in a release."""
+        run = ModelRun(model.name, model.layer, "failed")
+        if missing := [t[1] for t in model.inputs if t in self._planned and t not in self.built]:
+            return run._replace(status="skipped", message=f"needs {', '.join(missing)}")
+        try:
+            return self._update(model, run)
+        except (PySparkException, Py4JJavaError) as error:
+            _log.exception("could not build %s", model.name)
+            return run._replace(message=str(error))
+
+    def _update(self, model: Model, run: ModelRun) -> ModelRun:
+        name = (model.layer, model.name)
+        is_sql = isinstance(model, SqlModel)
+        table = (self.warehouse.table if is_sql else self.warehouse.scoped_table)(*name).pinned()
+        seen = {} if self.options.full else table.notes()
+        work = self._sql_work(model, seen) if is_sql else self._scope_work(model, seen)
+        if work is None:
+            self.built[name] = table.required_version()
+            return run._replace(status="unchanged")
+
+        draft = table.write_draft(work.rows, **work.notes)
+        written = table.read_version(draft)
+        check = check_keys(written, model.key)
+        bad_keys = count_bad_keys(written, model.key, check)
+        run = run._replace(row_count=check.rows, bad_keys=bad_keys, scopes=work.scopes)
+        if not check.passed:
+            faults = f"{check.null_keys} null and {check.repeated_keys} repeated keys"
+            return run._replace(message=faults)
+        version = draft if work.whole else table.with_other_scopes(draft, work.scopes)
+        if not self.options.as_release:
+            table.publish(version)
+        self.built[name] = version
+        return run._replace(status="success")
+
+    def _scope_work(self, model: WarehouseModel, seen: dict[str, Any]) -> _Work | None:
+        marks = self._marks(model)
+        notes = {"fingerprint": self._fingerprint, "marks": sorted(marks)}
+        whole = seen.get("fingerprint") != self._fingerprint
+        earlier = set() if whole else set(map(tuple, seen["marks"]))
+        scopes = sorted({Scope(*mark[:2]) for mark in marks ^ earlier})
+        if not whole and not scopes:
+            return None
+        return _Work(self._rows(model, None if whole else tuple(scopes)), notes, scopes, whole)
+
+    def _sql_work(self, model: SqlModel, seen: dict[str, Any]) -> _Work | None:
+        """A statement may mix scopes, so it is run whole whenever a table that it reads changed."""
+        mark = digest(model, [self._version(*table).folders for table in model.inputs])
+        if seen.get("mark") == mark:
+            return None
+        return _Work(run_sql(self.warehouse, model.statement, self._read), {"mark": mark})
+
+    def _marks(self, model: WarehouseModel) -> set[tuple[str, int, str]]:
+        """Each scope that has input for the model, with a digest of how much."""
+        resources, volumes = model.all_resources(), defaultdict(list)
+        for tenant_code, api_year, name, *volume in self._volumes:
+            if name in resources or (name not in self._resources and model.reads_code_lists()):
+                volumes[tenant_code, api_year].append((name, volume))
+        return {(*scope, digest(own)) for scope, own in volumes.items()}
+
+    def _rows(self, model: WarehouseModel, scopes: tuple[Scope, ...] | None) -> DataFrame:
+        models = self._models if scopes is None else self._models.where(in_scopes(scopes))
+        stored = {name: self._read(layer, name, scopes) for layer, name in model.inputs}
+        if model.reads_cards:
+            with self._cards_lock:
+                if scopes not in self._cards:
+                    self._cards[scopes] = materialize(models.reading(**stored).school_cards)
+            stored["school_cards"] = self._cards[scopes]
+        return getattr(models.reading(**stored), model.name)
+
+    def _version(self, layer: str, name: str) -> Version:
+        return self.built.get((layer, name)) or self.warehouse.table(layer, name).required_version()
+
+    def _read(self, layer: str, name: str, scopes: Collection[Scope] | None = None) -> DataFrame:
+        table, version = self.warehouse.scoped_table(layer, name), self._version(layer, name)
+        return table.read_version(version) if scopes is None else table.read_scopes(scopes, version)
+
+    def _rules(self, source: Models, read: Collection[tuple[str, str]]) -> RuleBook:
+        """Outside a full run, rule tables are written only if they are in use and were edited."""
+        report = rule_report(self.warehouse)
+        is_kept = report.exists() or any(layer == "seed" for layer, _ in read)
+        if self.options.full or (is_kept and report.notes() != {"checksum": source.rules.checksum}):
+            return load_rules(self.warehouse, source.rules)
+        return source.rules
+
+    def _staged(self, source: Models, read: Collection[tuple[str, str]]) -> dict[str, DataFrame]:
+        """Outside a full run, only the stale staging tables that an SQL model reads are written."""
+        table_of = self.warehouse.staging_table
+        names = {name for name in source.settings.resources if ("stage", table_name(name)) in read}
+        if self.options.full:
+            switched_off = set(PROGRAM_FAMILIES.values()) - set(source.program_families.values())
+            names |= self._resources - switched_off
+        else:
+            names = {name for name in names if not source.is_staged_in(table_of(name), name)}
+        if names:
+            stage_resources(self.warehouse, source, sorted(names))
+        return {name: table_of(name).read() for name in names}
 
 
 def _record(warehouse: Warehouse, runs: Sequence[ModelRun], started_at: datetime) -> None:
     warehouse.table("audit", "model_runs").append(
         literal_table(
             warehouse.spark,
-            (run._asdict() for run in runs),
-            "model string, layer string, status string, row_count bigint, message string",
+            (run._asdict() | {"scopes": len(run.scopes)} for run in runs),
+            "model string, layer string, status string, row_count bigint, bad_keys bigint, "
+            "message string, scopes int",
         ).withColumn("started_at", F.lit(started_at))
     )

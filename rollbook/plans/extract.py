@@ -12,14 +12,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions.naming import DELETES_TABLE, is_descriptor_list, target_table
 from rollbook.grain import FEED, RESOURCE, SCOPE, Scope, in_scopes
 from rollbook.operators import run_log
 from rollbook.operators.relational import empty_table, lookup, union_all
 from rollbook.plans.load import create_raw_tables
+from rollbook.runtime import materialize
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources import api, landing
+from rollbook.sources import api, folders, landing
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.location import Location
 from rollbook.sources.schemas import LOAD_LOG
@@ -30,7 +32,7 @@ _LINES_PER_FILE = 20_000
 # A landed line wraps the document as text, so that even a malformed one is kept as it was served.
 _LANDED_LINE = (
     "tenant_code string, api_year int, name string, is_delete boolean, "
-    "change_version bigint, v string"
+    "change_version bigint, v string, error string"
 )
 
 
@@ -45,7 +47,7 @@ class ExtractOptions:
 
 
 class SourceError(RuntimeError):
-    """Some feeds could not be reached. The others were loaded, and the run log tells which."""
+    """Some feeds could not be pulled. The others were loaded, and the run log tells which."""
 
 
 def extract(
@@ -59,10 +61,11 @@ def extract(
     """Pull, land and load the changes above each feed's mark. Gives what each feed loaded.
 
     ``earlier_log`` holds runs from before this warehouse kept the log, whose marks also count.
-    Feeds that cannot be reached do not hold up the others: they are logged as failed, and
-    ``SourceError`` is raised once the rest is loaded.
+    A feed that fails, on whichever page, loads nothing and keeps its mark. It does not hold up the
+    others: it is logged as failed, and ``SourceError`` is raised once the rest is loaded.
     """
     create_raw_tables(warehouse.raw, endpoints, settings)
+    store = warehouse.raw.pinned()
     advance_ledger(warehouse)
     pulled_at, pulls, sources = datetime.now(UTC), warehouse.layer("pulls"), transport.scopes()
     marks = _marks(warehouse, earlier_log).where(F.lit(options.use_change_versions))
@@ -71,12 +74,13 @@ def extract(
         transport, feeds, F.col("previous_version"), max_requests=options.max_requests
     )
     folder = _land(api.pull(transport, sizes, options.max_requests), pulls, pulled_at)
-    rows = _read_landed(folder, pulls, pulled_at)
+    failures = _read_failures(folder)
+    rows = lookup(_read_landed(folder, pulled_at), failures, FEED, "left_anti")
     if sources.columns != SCOPE:
         rows = lookup(rows, sources, SCOPE)
-    load_id = warehouse.raw.append(rows)
+    load_id = store.append(rows)
     advance_ledger(warehouse)
-    _report_failures(warehouse, sizes, pulled_at)
+    _report_failures(warehouse, failures, pulled_at)
     return _summary(warehouse.raw.read_load(load_id), marks)
 
 
@@ -102,10 +106,8 @@ def advance_ledger(warehouse: Warehouse) -> None:
     log.append(_log_rows(pulls), last_load=last_load)
 
 
-def _report_failures(warehouse: Warehouse, sizes: DataFrame, pulled_at: datetime) -> None:
-    if "error" not in sizes.columns:
-        return
-    failures = sizes.where("error IS NOT NULL").withColumns(
+def _report_failures(warehouse: Warehouse, feeds: DataFrame, pulled_at: datetime) -> None:
+    failures = feeds.withColumns(
         {"started_at": F.lit(pulled_at), "status": F.lit(run_log.FAILED), "message": F.col("error")}
     )
     if example := failures.first():
@@ -141,23 +143,39 @@ def _chosen_feeds(scopes: DataFrame, endpoints: DataFrame, options: ExtractOptio
     return api.list_feeds(scopes, endpoints)
 
 
-def _land(documents: DataFrame, pulls: Location, pulled_at: datetime) -> Location:
+def _land(pulled: DataFrame, pulls: Location, pulled_at: datetime) -> Location:
+    """Write documents and errors apart. Lines are in version order, which then breaks ties."""
     folder = pulls / f"{pulled_at:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    levels = {
+        "kind": F.expr("IF(error IS NULL, 'documents', 'errors')"),
+        "tenant": F.url_encode("tenant_code"),
+        "year": F.col("api_year"),
+    }
     (
-        documents.selectExpr(
-            *FEED, "change_version", "v", "url_encode(tenant_code) AS tenant", "api_year AS year"
-        )
+        pulled.select(*FEED, "change_version", "v", "error")
+        .withColumns(levels)
         .hint("rebalance", *SCOPE)
-        .write.partitionBy("tenant", "year")
+        .sortWithinPartitions(*levels, "change_version")
+        .write.partitionBy(*levels)
         .option("maxRecordsPerFile", _LINES_PER_FILE)
         .json(folder.uri, compression="none")
     )
     return folder
 
 
-def _read_landed(folder: Location, pulls: Location, pulled_at: datetime) -> DataFrame:
-    files = landing.read_files(landing.scan_folder(folder), pulls)
-    lines = landing.numbered_lines(files.withColumn("reason", F.lit(None).cast("string")), pulls)
+def _read_failures(folder: Location) -> DataFrame:
+    errors, schema = folder / "kind=errors", StructType.fromDDL(_LANDED_LINE)
+    if not errors.exists():
+        return empty_table(folder.spark, schema).select(*FEED, "error")
+    landed = folder.spark.read.json(errors.literal, schema)
+    return landed.groupBy(*FEED).agg(F.min("error").alias("error"))
+
+
+def _read_landed(folder: Location, pulled_at: datetime) -> DataFrame:
+    files = folders.list_files(folder).where("filename LIKE 'kind=documents/%.json'")
+    files = files.withColumn("filename", F.concat(F.lit(f"{folder.name}/"), "filename"))
+    pieces = folders.read_pieces(materialize(files), folder.parent)
+    lines = landing.numbered_lines(pieces.withColumn("reason", F.lit(None).cast("string")))
     line = F.from_json("v", _LANDED_LINE, {"mode": "FAILFAST"})
     return lines.select("filename", "file_row_number", F.inline(F.array(line))).withColumns(
         {

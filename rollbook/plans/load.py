@@ -1,22 +1,19 @@
 """Loading landed files, code lists and rule files into stored tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.functions.naming import is_descriptor_list, table_name
 from rollbook.operators import code_lists
 from rollbook.operators.audits import required_endpoints
-from rollbook.runtime import materialize, run_concurrently
+from rollbook.runtime import materialize
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources import landing
+from rollbook.sources import folders, landing
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.location import Location
 from rollbook.sources.raw import RawStore
 from rollbook.sources.rules import RuleBook, line_report, typed_rules
-from rollbook.sources.table import Table
-
-# Up to this many new files are picked out by name, so that the loaded ones are never opened.
-# With more, all files are opened and a join leaves out the loaded ones.
-_MAX_NAMED_FILES = 10_000
+from rollbook.sources.table import Part, Table, overwrite_together
 
 
 def required_resources(endpoints: DataFrame, settings: Settings = DEFAULTS) -> list[str]:
@@ -30,16 +27,34 @@ def create_raw_tables(store: RawStore, endpoints: DataFrame, settings: Settings
     store.create_tables([table_name(name) for name in required_resources(endpoints, settings)])
 
 
-def load_files(
-    store: RawStore, files: DataFrame, endpoints: DataFrame, inbox: Location | None = None
-) -> int | None:
-    """Load files that the store has not seen, and quarantine what cannot be loaded.
+def load_files(store: RawStore, files: DataFrame, endpoints: DataFrame) -> int | None:
+    """Load an archive of ``filename`` and ``body``, and quarantine what cannot be loaded.
 
-    ``files`` is an archive with ``filename`` and ``body``, or ``landing.read_files`` of ``inbox``.
-    Gives the number of the load, or None if there was nothing new.
+    Files that the store has seen are left out. Gives the number of the load, or None if there was
+    nothing new. Raises ``WriteConflict`` if another load completes meanwhile.
     """
+    store = store.pinned()
     new_files = store.unseen(landing.route_files(files, endpoints))
-    return store.append(landing.check_lines(landing.numbered_lines(new_files, inbox)))
+    return store.append(landing.check_lines(landing.numbered_lines(new_files)))
+
+
+def load_listed(
+    store: RawStore,
+    inbox: Location,
+    listing: DataFrame,
+    endpoints: DataFrame,
+    split_bytes: int = folders.SPLIT_BYTES,
+) -> int | None:
+    """Like ``load_files``, for a listing of ``inbox``. Only new files that may load are opened."""
+    store = store.pinned()
+    routed = landing.route_files(listing, endpoints).where("size > 0 OR reason IS NOT NULL")
+    # Files keep landing, so a task that is run again must not list them again.
+    new_files = materialize(store.unseen(routed))
+    if new_files.isEmpty():
+        return None
+    wanted = new_files.withColumn("size", F.expr("IF(reason IS NULL, size, 0)"))
+    pieces = folders.read_pieces(wanted, inbox, split_bytes)
+    return store.append(landing.check_lines(landing.numbered_lines(pieces)))
 
 
 def load_inbox(
@@ -47,20 +62,11 @@ def load_inbox(
     inbox: Location,
     endpoints: DataFrame,
     settings: Settings = DEFAULTS,
-    whole_file_bytes: int = landing.WHOLE_FILE_BYTES,
+    split_bytes: int = folders.SPLIT_BYTES,
 ) -> int | None:
     """Create missing raw tables and load the new files below ``inbox``. Safe to repeat."""
     create_raw_tables(store, endpoints, settings)
-    scan = landing.scan_folder(inbox)
-    if store.last_load():
-        filename = landing.relative_filename(inbox)
-        listed = landing.route_files(scan.select(filename.alias("filename")), endpoints)
-        new_files = store.unseen(listed).select("filename").take(_MAX_NAMED_FILES + 1)
-        if not new_files:
-            return None
-        if len(new_files) <= _MAX_NAMED_FILES:
-            scan = scan.where(filename.isin([row.filename for row in new_files]))
-    return load_files(store, landing.read_files(scan, inbox, whole_file_bytes), endpoints, inbox)
+    return load_listed(store, inbox, folders.list_files(inbox), endpoints, split_bytes)
 
 
 def load_code_lists(table: Table, raw_descriptors: DataFrame) -> None:
@@ -79,16 +85,16 @@ def load_rules(warehouse: Warehouse, rules: RuleBook) -> RuleBook:
 
     Gives a rule book that serves the written tables.
     """
-    checked = materialize(rules.checked_lines)
-    rule_report(warehouse).overwrite(line_report(checked))
-
-    def write(name: str) -> tuple[str, DataFrame]:
-        table = warehouse.table("seed", name)
-        table.overwrite(typed_rules(checked, name, rules.layouts[name]))
-        return name, table.read()
-
-    stored = dict(run_concurrently(warehouse.spark, write, rules.layouts))
-    return RuleBook(rules.read_lines, rules.layouts, stored)
+    checked, names = materialize(rules.checked_lines), list(rules.layouts)
+    tables = {name: warehouse.table("seed", name) for name in names}
+    overwrite_together(
+        [Part(tables[name], list(rules.layouts[name].columns), {}) for name in names],
+        typed_rules(checked, rules.layouts),
+        part_number=F.array_position(F.lit(names), F.col("rule_table")) - 1,
+        published=F.lit(True),
+    )
+    rule_report(warehouse).overwrite(line_report(checked), checksum=rules.checksum)
+    return RuleBook(rules.read_lines, rules.layouts, lambda name: tables[name].read())
 
 
 def rule_report(warehouse: Warehouse) -> Table:

@@ -1,42 +1,52 @@
 """Merging batches of upserts and deletes into a stored table.
 
-The table keeps the winning change of every record, deletes included: forgetting a delete would let
-an older upsert that arrives late bring the record back. Since the greatest change wins however
-often and in whatever order it is offered, replaying a batch changes nothing.
+A merge appends the batch's winning change of each record, so it costs what the batch costs. Readers
+get the greatest change of every record, and ``compact`` drops the others when convenient. Deletes
+stay for good: forgetting one would let an older upsert that arrives late bring the record back.
+Since the greatest change wins however often it is offered, replaying a batch changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from rollbook.functions.payload import project_records
-from rollbook.grain import RECORD, Scope, scopes_of
+from rollbook.grain import RECORD, Scope
 from rollbook.operators.relational import keep_greatest
 from rollbook.sources.table import ScopedTable
 
+CHANGE = [*RECORD, "change_version", "is_delete", "v"]
 
-def merge_records(table: ScopedTable, batch: DataFrame, order: Sequence[str]) -> list[Scope]:
-    """Keep each record's greatest row by ``order``. Gives the scopes that the batch touched.
 
-    Only those are read and rewritten, and readers see all of the batch or none of it.
-    """
-    batch = batch.persist()
-    try:
-        scopes = scopes_of(batch)
-        if scopes or not table.exists():
-            rows = table.read_scopes(scopes).unionByName(batch) if table.exists() else batch
-            table.replace_scopes(scopes, keep_greatest(rows, RECORD, order))
-        return scopes
-    finally:
-        batch.unpersist()
+def merge_records(table: ScopedTable, batch: DataFrame, order: Sequence[str]) -> None:
+    """Let each record's greatest row by ``order`` stand. Readers see all of the batch or none."""
+    table = table.pinned()
+    live, draft = table.live_version(), table.write_draft(keep_greatest(batch, RECORD, order))
+    if draft.folders or not live:
+        folders = [*(live.folders if live else []), *draft.folders]
+        table.publish(replace(draft, folders=folders, newest_by=order))
 
 
-def merge_changes(table: ScopedTable, changes: DataFrame) -> list[Scope]:
+def merge_changes(table: ScopedTable, changes: DataFrame) -> None:
     """Merge a batch of API changes, in which the change version decides."""
-    batch = project_records(changes).select(*RECORD, "change_version", "is_delete", "v")
-    return merge_records(table, batch, ["change_version"])
+    merge_records(table, project_records(changes).select(*CHANGE), ["change_version", "is_delete"])
 
 
 def merged_documents(table: ScopedTable) -> DataFrame:
     """The live documents of a table that ``merge_changes`` maintains."""
     return table.read().where("NOT is_delete").drop("is_delete")
+
+
+def stored_changes(table: ScopedTable, scopes: Collection[Scope]) -> DataFrame:
+    """All changes that a merged table still holds for some scopes, the superseded ones too."""
+    return table.read_scopes(scopes, replace(table.required_version(), newest_by=()))
+
+
+def compact(table: ScopedTable, min_batches: int = 2) -> list[Scope]:
+    """Rewrite the scopes that have gathered ``min_batches``, with their winners only. Gives them."""
+    table = table.pinned()
+    scopes = sorted(scope for scope, n in table.folders_per_scope().items() if n >= min_batches)
+    if scopes:
+        table.replace_scopes(scopes, table.read_scopes(scopes))
+    return scopes

@@ -2,16 +2,20 @@
 
 import hashlib
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import cache, cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.naming import REJECTS_TABLE, is_descriptor_list
 from rollbook.grain import RESOURCE, STUDENT, STUDENT_SCHOOL, STUDENT_SECTION
 from rollbook.operators import (
     assessments,
     attendance,
+    code_lists,
     crosswalks,
     discipline,
     enrollment,
@@ -25,12 +29,16 @@ from rollbook.operators import (
 )
 from rollbook.operators.records import COPY_ORDER
 from rollbook.operators.relational import keep_greatest, union_all
-from rollbook.runtime import spread_small
-from rollbook.settings import DEFAULTS, Settings
+from rollbook.settings import DEFAULTS, Band, LetterGrade, Settings
 from rollbook.sources.dataset import Dataset, Warehouse
-from rollbook.sources.raw import RawSource
+from rollbook.sources.raw import RawSource, RawStore
 from rollbook.sources.resources import PROGRAM_FAMILIES, Resource
 from rollbook.sources.rules import RuleBook
+from rollbook.sources.table import Table
+
+# Column prefix in enrollments -> the code list that describes it.
+_ENROLLMENT_CODE_LISTS = {"grade": "gradeLevelDescriptors", "exit": "exitWithdrawTypeDescriptors"}
+_ATTENDANCE_METRIC = "absentee_category"
 
 
 def open_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "Models":
@@ -41,15 +49,16 @@ def open_models(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     dataset = Dataset(spark, data_dir)
 
     def staged_if_current(name: str) -> DataFrame | None:
-        table, mark = Warehouse(dataset.folder).staging_table(name), models.staging_mark(name)
-        return table.read() if mark and table.notes().get("mark") == mark else None
+        table = Warehouse(dataset.folder).staging_table(name)
+        return table.read() if models.is_staged_in(table, name) else None
 
     models = Models(spark, dataset.raw, dataset.rules, settings, staging_table=staged_if_current)
     return models
 
 
-def _digest(*parts: object) -> str:
-    return hashlib.sha256(repr(parts).encode()).hexdigest()
+def digest(*parts: object) -> str:
+    """A short text that changes whenever one of the values does."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
 
 
 class Models:
@@ -75,26 +84,54 @@ class Models:
         self._row_filter = row_filter
         self._staging_table = cache(staging_table)
 
-    def where(self, row_filter: Column) -> "Models":
+    def where(self, row_filter: Column) -> Self:
         """The same models over only the raw rows and tombstones that pass a filter."""
         if self._row_filter is not None:
             row_filter &= self._row_filter
-        return Models(self.spark, self.raw, self.rules, self.settings, row_filter)
+        return type(self)(self.spark, self.raw, self.rules, self.settings, row_filter)
+
+    def from_stored(self, rules: RuleBook, staged: Mapping[str, DataFrame]) -> Self:
+        """The same models over stored rule tables, and the staging tables of some resources."""
+        return type(self)(self.spark, self.raw, rules, self.settings, self._row_filter, staged.get)
 
-    def use_stored(self, model: str, table: DataFrame) -> None:
-        """Have the models that are asked for from now on read a stored table of ``model``."""
-        setattr(self, model, table)
+    def reading(self, **stored: DataFrame) -> Self:
+        """The same models, which read the given tables in place of the models of those names."""
+        models = type(self)(
+            self.spark, self.raw, self.rules, self.settings, self._row_filter, self._staging_table
+        )
+        vars(models).update(stored)
+        return models
 
     def fingerprint(self) -> str:
         """Changes with the rules or the settings, after which stored models are out of date."""
-        return _digest(self.settings, self.rules.checksum())
+        return digest(self.settings, self.rules.checksum)
+
+    def volumes(self, names: Collection[str], code_lists: bool) -> DataFrame:
+        """Per scope and ``name``: the raw rows and tombstones, and the time of the latest pull.
+
+        Raw rows are only ever added, so these change with every load, also with one that brings an
+        old pull late. A raw store knows them from its registry, without a scan.
+        """
+        if isinstance(self.raw, RawStore) and self._row_filter is None:
+            is_input = F.col("name").isin(*names) | (is_descriptor_list() & F.lit(code_lists))
+            rows = self.raw.files_loaded_after(0).where(F.col("target_table") != REJECTS_TABLE)
+            rows, count = rows.where(is_input), F.sum("row_count")
+        else:
+            inputs = list(self.raw_rows([self.settings.resource(name) for name in sorted(names)]))
+            rows, count = union_all(inputs + ([self.raw_codes] if code_lists else [])), F.count("*")
+        return rows.groupBy(*RESOURCE).agg(count, F.max(F.unix_micros("pull_timestamp")))
 
     def staging_mark(self, name: str) -> str | None:
         """Changes with the raw rows or the resource's definition; None if that cannot be told."""
         version = self.raw.version()
         if version is None or self._row_filter is not None:
             return None
-        return _digest(version, self.settings.resource(name))
+        return digest(version, self.settings.resource(name))
+
+    def is_staged_in(self, table: Table, name: str) -> bool:
+        """Whether a stored staging table of the resource is known to be up to date."""
+        mark = self.staging_mark(name)
+        return mark is not None and table.notes().get("mark") == mark
 
     def raw_rows(self, resources: Sequence[Resource]) -> tuple[DataFrame, DataFrame]:
         """The copies and the tombstones of some resources."""
@@ -129,8 +166,7 @@ class Models:
         return union_all(parts)
 
     def _keyed_alike(self, resources: Sequence[Resource]) -> DataFrame:
-        copies, tombstones = self.raw_rows(resources)
-        return staging.keyed_records(spread_small(copies), tombstones, resources[0])
+        return staging.keyed_records(*self.raw_rows(resources), resources[0])
 
     def pivot_rules(self, name: str) -> tuple[DataFrame, crosswalks.PivotColumns]:
         """A rule table and the columns that it may feed."""
@@ -146,6 +182,24 @@ class Models:
     def valid_enrollments(self) -> DataFrame:
         return self.enrollments_with_plan.drop("plan_name")
 
+    @cached_property
+    def raw_codes(self) -> DataFrame:
+        rows = self.raw.descriptors()
+        return rows if self._row_filter is None else rows.where(self._row_filter)
+
+    @cached_property
+    def code_lists(self) -> DataFrame:
+        return code_lists.usable_codes(code_lists.last_pulls(code_lists.read_codes(self.raw_codes)))
+
+    @cached_property
+    def resolve_descriptors(self) -> DataFrame:
+        rows, namespace = self.staged("studentSchoolAssociations"), self.settings.default_namespace
+        for prefix, name in _ENROLLMENT_CODE_LISTS.items():
+            rows = code_lists.resolve_descriptor(rows, prefix, self.code_lists, name, namespace)
+        parts = ("namespace", "code", "description")
+        resolved = (f"{prefix}_{part}" for prefix in _ENROLLMENT_CODE_LISTS for part in parts)
+        return rows.select(*enrollment.ENROLLMENT, *resolved)
+
     @cached_property
     def school_days(self) -> DataFrame:
         return attendance.school_days(
@@ -180,7 +234,11 @@ class Models:
 
     @cached_property
     def chronic_absence(self) -> DataFrame:
-        return attendance.chronic_absence(self.school_cards, self.settings.attendance)
+        rules, listed = self.settings.attendance, self.rules.listed("absentee_categories")
+        bands = sorted(Band(*row[1:]) for row in listed if row.metric_name == _ATTENDANCE_METRIC)
+        return attendance.chronic_absence(
+            self.school_cards, replace(rules, bands=tuple(bands) or rules.bands)
+        )
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -275,7 +333,10 @@ class Models:
 
     @cached_property
     def letter_scale(self) -> DataFrame:
-        return grades.scale_table(self.spark, self.settings.letter_scale)
+        listed = sorted(self.rules.listed("letter_grades"), key=lambda row: row.letter_grade)
+        by_letter = {letter.strip().lower(): values for letter, *values in listed}
+        scale = [LetterGrade(letter, *values) for letter, values in by_letter.items()]
+        return grades.scale_table(self.spark, scale or self.settings.letter_scale)
 
     @cached_property
     def graded(self) -> DataFrame:
@@ -295,6 +356,10 @@ class Models:
             "grade_sort_index",
         )
 
+    @cached_property
+    def gpa_summary(self) -> DataFrame:
+        return grades.gpa_summary(self.graded)
+
     @cached_property
     def assessment_scores(self) -> DataFrame:
         return assessments.assessment_scores(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.runtime import materialize
@@ -23,11 +23,22 @@ class KeyCheck(NamedTuple):
 
 
 def check_keys(rows: DataFrame, key: Sequence[str]) -> KeyCheck:
-    """Only hashes are shuffled. Whole keys are compared just where a hash occurs more than once."""
-    incomplete = F.expr(" OR ".join(f"`{column}` IS NULL" for column in key))
-    hashed = rows.withColumn("_hash", F.when(~incomplete, F.xxhash64(*key)))
-    hashes = hashed.groupBy("_hash").count()
-    is_repeated = "count > 1 AND _hash IS NOT NULL"
+    """Only hashes are shuffled. Whole keys are compared just where a hash occurs more than once.
+
+    Where the key ends in a date, 64 days share a hash and are told apart by a bit each, so a table
+    of daily rows shuffles only a few rows per student. A column that is named with a ``?`` after it
+    may be null.
+    """
+    incomplete, key = _holds_null(key), _columns(key)
+    day = F.unix_date(key[-1]) if dict(rows.dtypes).get(key[-1]) == "date" else None
+    digest = F.xxhash64(*key) if day is None else F.xxhash64(*key[:-1], F.shiftright(day, 6))
+    hashed = rows.withColumns(
+        {"_hash": F.when(~incomplete, digest), "_day": F.lit(0) if day is None else day}
+    )
+    hashes = hashed.groupBy("_hash").agg(
+        F.count("*").alias("count"), F.expr("bit_count(bit_or(shiftleft(1L, _day))) AS apart")
+    )
+    is_repeated = "count > apart AND _hash IS NOT NULL"
     total, null_keys, repeated = hashes.selectExpr(
         "coalesce(sum(count), 0)",
         "coalesce(sum(count) FILTER (WHERE _hash IS NULL), 0)",
@@ -39,6 +50,21 @@ def check_keys(rows: DataFrame, key: Sequence[str]) -> KeyCheck:
     return KeyCheck(total, null_keys, repeated)
 
 
+def count_bad_keys(rows: DataFrame, key: Sequence[str], check: KeyCheck) -> int:
+    """The distinct values of the key that hold a null or occur in several of the checked rows."""
+    incomplete = rows.where(_holds_null(key)).select(*_columns(key)).distinct()
+    return (incomplete.count() if check.null_keys else 0) + check.repeated_keys
+
+
+def _columns(key: Sequence[str]) -> list[str]:
+    return [column.removesuffix("?") for column in key]
+
+
+def _holds_null(key: Sequence[str]) -> Column:
+    required = (column for column in key if not column.endswith("?"))
+    return F.expr(" OR ".join(["false", *(f"`{column}` IS NULL" for column in required)]))
+
+
 def publish_checked(table: Table, candidate: DataFrame, key: Sequence[str]) -> KeyCheck:
     """Write a candidate beside the live table, and switch readers to it if its keys pass.
 

@@ -1,64 +1,25 @@
-"""Bringing a stored model up to date by recomputing only the tenant-years that changed.
-
-Every warehouse model's rows depend on their own scope alone, so the result equals a full rebuild.
-What a table has seen is noted in the same step that publishes its rows, so a stop at any point
-leaves the two in agreement. Edited rules or settings touch every scope and force a full rebuild.
-"""
+"""The night's work: loading new files, and updating the models for the tenant-years they touch."""
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from rollbook.functions.naming import REJECTS_TABLE
-from rollbook.grain import SCOPE, Scope, in_scopes, scopes_of
-from rollbook.operators.relational import union_all
-from rollbook.plans.build import MODELS, WarehouseModel
+from rollbook.grain import Scope
+from rollbook.plans.build import BuildOptions, ModelRun, build
 from rollbook.plans.load import load_inbox
 from rollbook.plans.models import Models
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.location import Location
 from rollbook.sources.rules import RuleBook
+from rollbook.sources.sql_models import SqlModel
 
 
 def refresh_changed(
     warehouse: Warehouse, models: Models, name: str, full: bool = False
-) -> list[Scope]:
-    """Refresh a model from any raw source. Gives the scopes that were recomputed.
-
-    A scope has changed if the number of its raw rows and tombstones, or its latest pull, differs
-    from the last refresh. That also catches files that arrive late with an old pull time.
-    """
-    refresh = _Refresh(warehouse, models, MODELS[name], full)
-    resources = [models.settings.resource(r) for r in sorted(refresh.model.all_resources())]
-    volumes = (
-        union_all(models.raw_rows(resources))
-        .groupBy(*SCOPE)
-        .agg(F.count("*"), F.max(F.unix_micros("pull_timestamp")))
-    )
-    now = {tuple(row) for row in volumes.collect()}
-    before = {tuple(row) for row in refresh.notes.get("volumes", [])}
-    changed = sorted({Scope(*row[:2]) for row in now ^ before})
-    return refresh.recompute(changed, volumes=sorted(now))
-
-
-def refresh_after_loads(
-    warehouse: Warehouse, models: Models, name: str, full: bool = False
-) -> list[Scope]:
-    """Refresh a model for the loads that still await it. Gives the scopes that were recomputed.
-
-    The changed scopes come from the raw store's registry of loaded files, not from a scan.
-    """
-    refresh = _Refresh(warehouse, models, MODELS[name], full)
-    last_built, last_load = refresh.notes.get("last_load", 0), warehouse.raw.last_load()
-    changed = []
-    if last_built < last_load:
-        files = warehouse.raw.files_loaded_after(last_built)
-        is_input = F.col("name").isin(refresh.model.all_resources())
-        changed = scopes_of(files.where(is_input & (F.col("target_table") != REJECTS_TABLE)))
-    return refresh.recompute(changed, last_load=last_load)
+) -> Sequence[Scope]:
+    """Refresh one model, and those it builds on. Gives the scopes that were recomputed."""
+    return build(warehouse, models, options=BuildOptions([name], full))[-1].scopes
 
 
 def run_nightly(
@@ -67,33 +28,14 @@ def run_nightly(
     endpoints: DataFrame,
     rules: RuleBook,
     settings: Settings = DEFAULTS,
-    names: Sequence[str] = ("chronic_absence",),
-    full: bool = False,
-) -> dict[str, list[Scope]]:
-    """Load newly landed files, then refresh the named models where a load touched them."""
-    load_inbox(warehouse.raw, inbox, endpoints, settings)
-    models = Models(warehouse.spark, warehouse.raw, rules, settings)
-    return {name: refresh_after_loads(warehouse, models, name, full) for name in names}
-
-
-class _Refresh:
-    """One refresh of one table. ``notes`` is empty when nothing stored can be kept."""
+    sql_models: Sequence[SqlModel] = (),
+    options: BuildOptions = BuildOptions(full=False),
+) -> list[ModelRun]:
+    """Load newly landed files, then bring the tables of ``build`` up to date.
 
-    def __init__(
-        self, warehouse: Warehouse, models: Models, model: WarehouseModel, full: bool
-    ) -> None:
-        self.models = models
-        self.model = model
-        self.table = warehouse.scoped_table(model.layer, model.name)
-        self.fingerprint = models.fingerprint()
-        notes = self.table.notes()
-        self.notes = notes if notes.get("fingerprint") == self.fingerprint and not full else {}
-
-    def recompute(self, changed: list[Scope], **seen: Any) -> list[Scope]:
-        if not self.notes:
-            rows = getattr(self.models, self.model.name)
-            self.table.overwrite(rows, fingerprint=self.fingerprint, **seen)
-        elif changed:
-            rows = getattr(self.models.where(in_scopes(changed)), self.model.name)
-            self.table.replace_scopes(changed, rows, fingerprint=self.fingerprint, **seen)
-        return changed
+    Each table notes the loads that it has seen, so a night that stops is finished by the next, and
+    one without new files writes nothing.
+    """
+    load_inbox(warehouse.raw, inbox, endpoints, settings)
+    models = Models(warehouse.spark, warehouse.raw.pinned(), rules, settings)
+    return build(warehouse, models, sql_models, options)

@@ -1,18 +1,23 @@
 """Writing a typed staging table for every resource."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from rollbook.functions.payload import project_records
 from rollbook.grain import RECORD
 from rollbook.operators import staging
 from rollbook.operators.records import COPY_ORDER
+from rollbook.operators.relational import empty_table
 from rollbook.plans.models import Models
-from rollbook.runtime import run_concurrently
+from rollbook.runtime import materialize, run_concurrently
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.location import Location
+from rollbook.sources.resources import Resource
+from rollbook.sources.table import Part, overwrite_together
 
 # The columns of ``staging.stage_with_account`` that all resources have in common.
 _ACCOUNT = (
@@ -25,28 +30,60 @@ _ACCOUNT = (
 def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]) -> DataFrame:
     """Replace the staging tables of the named resources; one without rows gets an empty table.
 
-    Each document is parsed once. Records without an id or a complete key are quarantined in
-    ``audit/unstaged_records``. Gives, per scope and resource, the rows left after each step.
+    The resources of one grouped table are staged in one pass, so each such table, and the
+    tombstones, are read and parsed once. Records without an id or a complete key take the place of
+    their resource's entries in ``audit/unstaged_records``. Gives, per scope and resource, the rows
+    left after each step.
     """
-    spark = warehouse.spark
-    folders = run_concurrently(spark, partial(_stage, warehouse, models), dict.fromkeys(names))
-    accounts = spark.read.schema(_ACCOUNT).parquet(
-        *(folder.literal for folder in folders), recursiveFileLookup=True
-    )
-    warehouse.table("audit", "unstaged_records").overwrite(
-        accounts.where("fate IN ('no_id', 'no_key')")
-        .selectExpr(*RECORD, *COPY_ORDER, "fate AS reason", "v")
-        .hint("rebalance")
-    )
+    spark, resources = warehouse.spark, [models.settings.resource(n) for n in dict.fromkeys(names)]
+    deletes = materialize(project_records(models.raw_rows(resources)[1]).drop("v"))
+    passes = run_concurrently(spark, partial(_stage, warehouse, models, deletes), _passes(resources))
+    if folders := [folder.literal for written in passes for folder in written]:
+        accounts = spark.read.schema(_ACCOUNT).parquet(*folders, recursiveFileLookup=True)
+    else:
+        accounts = empty_table(spark, StructType.fromDDL(_ACCOUNT))
+
+    quarantine = warehouse.table("audit", "unstaged_records").pinned()
+    unusable = accounts.where("fate IN ('no_id', 'no_key')")
+    entries = unusable.selectExpr(*RECORD, *COPY_ORDER, "fate AS reason", "v")
+    if quarantine.exists():
+        entries = entries.unionByName(quarantine.read().where(~F.col("name").isin(*names)))
+    quarantine.overwrite(entries.hint("rebalance"))
     return staging.staging_funnel(accounts)
 
 
-def _stage(warehouse: Warehouse, models: Models, name: str) -> Location:
-    resource, keys = models.settings.resource(name), models.settings.surrogate_keys
-    mark = models.staging_mark(name)
-    rows = staging.add_surrogate_keys(
-        staging.stage_with_account(*models.raw_rows([resource]), resource), keys
+def _passes(resources: Sequence[Resource]) -> list[list[Resource]]:
+    """Resources share a pass if they share a table and give no column two different types."""
+
+    def fit(one: Resource, other: Resource) -> bool:
+        pairs = ((a, b) for a in one.all_fields for b in other.all_fields if a.name == b.name)
+        return one.export == other.export and all(a.shape == b.shape for a, b in pairs)
+
+    passes: list[list[Resource]] = []
+    for resource in resources:
+        if fitting := next((p for p in passes if all(fit(resource, other) for other in p)), None):
+            fitting.append(resource)
+        else:
+            passes.append([resource])
+    return passes
+
+
+def _stage(
+    warehouse: Warehouse, models: Models, deletes: DataFrame, resources: Sequence[Resource]
+) -> list[Location]:
+    keys, names = models.settings.surrogate_keys, [resource.name for resource in resources]
+    copies, own_deletes = models.raw_rows(resources)[0], deletes.where(F.col("name").isin(names))
+    rows = staging.stage_with_account(copies, own_deletes, resources)
+
+    def part(resource: Resource) -> Part:
+        columns = staging.staged_columns(resource)
+        columns += [key for key, sources in keys.items() if set(sources) <= set(columns)]
+        notes = {"mark": models.staging_mark(resource.name)}
+        return Part(warehouse.staging_table(resource.name), columns, notes)
+
+    return overwrite_together(
+        [part(resource) for resource in resources],
+        staging.add_surrogate_keys(rows, keys),
+        part_number=F.array_position(F.lit(names), F.col("name")) - 1,
+        published=F.col("fate") == "staged",
     )
-    columns = [*staging.staged_columns(resource), *(key for key in keys if key in rows.columns)]
-    is_staged = F.expr("fate = 'staged'")
-    return warehouse.staging_table(name).overwrite_with_part(rows, is_staged, columns, mark=mark)

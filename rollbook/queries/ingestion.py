@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import code_lists, records, run_log
 from rollbook.plans import extract, load
-from rollbook.runtime import materialize
 from rollbook.sources import api, landing
 from rollbook.sources.dataset import Dataset, Warehouse
 
@@ -31,7 +30,7 @@ def read_api_pages(
 ) -> DataFrame:
     """Pull a snapshot of the live documents of every enabled endpoint, and list its pages."""
     dataset = Dataset(spark, data_dir)
-    transport = api.ChangeLogTransport(materialize(api.live_documents(dataset.api_changes)))
+    transport = api.ChangeLogTransport(dataset.api_changes, live_only=True)
     feeds = api.list_feeds(transport.scopes(), dataset.endpoints).where("NOT is_delete")
     sizes = api.measure_feeds(transport, feeds, after_version, up_to_version, max_requests)
     return api.page_summary(api.pull(transport, sizes, max_requests)).drop("is_delete")
@@ -77,4 +76,4 @@ def change_version_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes that wait at the sources, per feed, to find pulls that stalled or never ran."""
     dataset = Dataset(spark, data_dir)
-    return run_log.pull_backlog(dataset.api_changes, dataset.load_log)
+    return run_log.pull_backlog(dataset.api_changes, dataset.load_log, dataset.endpoints)

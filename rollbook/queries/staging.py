@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +10,21 @@ from pyspark.sql import functions as F
 from rollbook.functions.descriptors import code_of
 from rollbook.functions.payload import Field
 from rollbook.grain import STUDENT, STUDENT_SECTION
-from rollbook.operators import code_lists, records, staging
+from rollbook.operators import records, staging
 from rollbook.operators.enrollment import ENROLLMENT
 from rollbook.operators.relational import lookup
 from rollbook.plans import build, load, stage
+from rollbook.plans.catalog import CORE_MODELS
 from rollbook.plans.models import open_models
-from rollbook.runtime import spread_small
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.dataset import Dataset, Warehouse
+from rollbook.sources.location import Location
+from rollbook.sources.sql_models import read_sql_models
 
 # The fields that the state and the districts add to enrollments.
 ENROLLMENT_EXTENSIONS = (
     Field("resident_district_id", "_ext.state.residentDistrictId", "bigint"),
-    Field("fte", "_ext.state.fte", "double"),
+    Field("fte", "_ext.state.fte", "decimal"),
     Field("bus_route", "_ext.local.busRoute"),
     Field("is_open_enrollment", "_ext.local.openEnrollment", "boolean"),
 )
@@ -42,23 +45,34 @@ def stage_all_resources(
 def build_warehouse(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, root: str | None = None
 ) -> DataFrame:
-    """Rebuild the warehouse, and count the stored rows of each model per tenant and year."""
-    warehouse = Warehouse.at(spark, root)
-    runs = build.build(warehouse, open_models(spark, data_dir, settings))
+    """Rebuild the core models, and count the stored rows of each per tenant and year."""
+    warehouse, options = Warehouse.at(spark, root), build.BuildOptions(CORE_MODELS)
+    runs = build.build(warehouse, open_models(spark, data_dir, settings), options=options)
     return build.rows_per_scope(warehouse, runs)
 
 
+def build_custom_models(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, root: str | None = None
+) -> DataFrame:
+    """Build a scorecard of attendance and suspensions, which is written as two SQL models."""
+    warehouse, scorecard = Warehouse.at(spark, root), "attendance_scorecard"
+    sql_models = read_sql_models(Location(spark, f"file://{Path(__file__).parent}/scorecard"))
+    options = build.BuildOptions([scorecard])
+    build.build(warehouse, open_models(spark, data_dir, settings), sql_models, options)
+    return warehouse.table("wh", scorecard).read()
+
+
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest copy of every record, and whether a tombstone has removed it."""
     raw = Dataset(spark, data_dir).raw
-    return records.latest_version(spread_small(raw.rows()), raw.tombstones())
+    return records.latest_version(raw.rows(), raw.tombstones())
 
 
 def record_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The versions that each enrollment record went through, and when each of them held."""
     resource = settings.resource("studentSchoolAssociations")
     raw, tombstones = open_models(spark, data_dir, settings).raw_rows([resource])
-    changes = records.copies_and_tombstones(raw, tombstones, [*resource.key, *resource.fields])
+    changes = records.copies_and_tombstones(raw, tombstones, resource.all_fields)
     tracked = {name: F.col(name) for name in ("student_id", "school_id", "entry_date", "exit_date")}
     tracked["withdraw_code"] = code_of("exit_descriptor")
     return records.record_history(changes, tracked).drop("name")
@@ -99,7 +113,11 @@ def enrollment_extensions(
     """Each enrollment with the extension fields that the settings give it, if any."""
     resource = "studentSchoolAssociations"
     enrollments = open_models(spark, data_dir, settings).staged(resource)
-    return enrollments.select(*ENROLLMENT, *(field.name for field in settings.extension(resource)))
+    added = (
+        F.col(field.name).cast("double") if field.type == "decimal" else field.name
+        for field in settings.extension(resource)
+    )
+    return enrollments.select(*ENROLLMENT, *added)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -145,11 +163,4 @@ def resolve_descriptors(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each enrollment's grade level and exit reason, in the words of the tenant's code lists."""
-    models = open_models(spark, data_dir, settings)
-    codes = code_lists.last_pulls(code_lists.read_codes(models.raw.descriptors()))
-    lists = {"grade": "gradeLevelDescriptors", "exit": "exitWithdrawTypeDescriptors"}
-    rows = models.staged("studentSchoolAssociations")
-    for prefix, name in lists.items():
-        rows = code_lists.resolve_descriptor(rows, prefix, codes, name, settings.default_namespace)
-    parts = ("namespace", "code", "description")
-    return rows.select(*ENROLLMENT, *(f"{prefix}_{part}" for prefix in lists for part in parts))
+    return open_models(spark, data_dir, settings).resolve_descriptors

@@ -13,10 +13,6 @@ from rollbook.sources.location import Location
 
 _CONCURRENT_JOBS = 8
 
-# Sizes in bytes at which a scan gets only a task or two, yet holds seconds' worth of JSON.
-_WORTH_SPREADING = range(768 * 1024, 8 * 1024 * 1024)
-_MAX_SPREAD = 64
-
 _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -72,13 +68,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_small(raw: DataFrame) -> DataFrame:
-    """Deal the rows of a small raw table to all cores before parsing. Large ones are left alone."""
-    if int(str(raw._jdf.queryExecution().analyzed().stats().sizeInBytes())) not in _WORTH_SPREADING:
-        return raw
-    return raw.repartition(min(raw.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD))
-
-
 def run_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -22,12 +22,16 @@ class Band(NamedTuple):
 
 
 class LetterGrade(NamedTuple):
-    """A lower-case letter, its points, and whether it is left out of GPA or counts as a D or F."""
+    """A lower-case letter, its points, and whether it is left out of GPA or counts as a D or F.
+
+    Without a ``grade_sort_index``, it sorts by its place in the scale.
+    """
 
     letter_grade: str
     gpa_points: float | None
     exclude_from_gpa: bool
     is_dorf: bool
+    grade_sort_index: int | None = None
 
 
 # Attendance levels by attendance rate in percent.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.naming import is_descriptor_list
 from rollbook.functions.payload import project_records
 from rollbook.grain import FEED, RECORD, SCOPE
-from rollbook.operators.relational import keep_greatest, lookup, number_rows
+from rollbook.operators.relational import keep_greatest, lookup, number_rows, union_all
 from rollbook.runtime import materialize
 
 DEFAULT_PAGE_SIZE = 500
@@ -40,7 +40,8 @@ class Transport(Protocol):
     def fetch(self, pages: DataFrame) -> DataFrame:
         """The ``PAGE`` columns, ``change_version`` and ``v`` of each document on the pages.
 
-        A page is a row from ``measure`` with a ``page_offset``.
+        A page is a row from ``measure`` with a ``page_offset``. A transport that can fail gives one
+        row with an ``error`` for each page that it could not get.
         """
 
 
@@ -80,7 +81,10 @@ def measure_feeds(
 def pull(
     transport: Transport, sizes: DataFrame, max_requests: int = DEFAULT_MAX_REQUESTS
 ) -> DataFrame:
-    """Fetch the measured feeds page by page, with ``max_requests`` at a time per source."""
+    """Fetch the measured feeds page by page, with ``max_requests`` at a time per source.
+
+    A feed that has a row with an ``error`` was not measured, or not fetched whole.
+    """
     # Offsets are listed in two steps, so that no array grows with the size of a feed.
     run_size = f"{_PAGES_PER_RUN}L * page_size"
     pages = (
@@ -93,7 +97,12 @@ def pull(
             "AS page_offset",
         )
     )
-    return transport.fetch(_in_lanes(pages, max_requests))
+    unmeasured = _with_error(sizes).where("error IS NOT NULL").select(*FEED, "error")
+    return union_all([_with_error(transport.fetch(_in_lanes(pages, max_requests))), unmeasured])
+
+
+def _with_error(rows: DataFrame) -> DataFrame:
+    return rows if "error" in rows.columns else rows.selectExpr("*", "STRING(NULL) AS error")
 
 
 def _in_lanes(requests: DataFrame, max_requests: int) -> DataFrame:
@@ -121,13 +130,18 @@ def live_documents(changes: DataFrame) -> DataFrame:
 
 
 class ChangeLogTransport:
-    """Answers requests from a table of changes, for sources that hand over a replica or export."""
+    """Answers requests from a table of changes, for sources that hand over a replica or export.
+
+    With ``live_only`` it serves what the changes amount to, as an API does that keeps no history.
+    """
 
-    def __init__(self, changes: DataFrame) -> None:
-        self.changes = changes.select(*FEED, "change_version", "v")
+    def __init__(self, changes: DataFrame, live_only: bool = False) -> None:
+        self._scopes = changes.select(*SCOPE).distinct()
+        served = materialize(live_documents(changes)) if live_only else changes
+        self.changes = served.select(*FEED, "change_version", "v")
 
     def scopes(self) -> DataFrame:
-        return self.changes.select(*SCOPE).distinct()
+        return self._scopes
 
     def measure(self, feeds: DataFrame) -> DataFrame:
         return (

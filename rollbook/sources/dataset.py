@@ -1,11 +1,12 @@
 """The folders of a deployment: the inputs it reads and the warehouse it writes."""
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.functions.naming import table_name
+from rollbook.operators.relational import empty_table
 from rollbook.runtime import scratch_folder
 from rollbook.sources import schemas
 from rollbook.sources.location import Location
@@ -70,23 +71,30 @@ class Warehouse:
 class Dataset:
     """A folder of inputs. Each is opened when a job first asks for it."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, environment: str = PRODUCTION) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
+        self.environment = environment
 
     @cached_property
     def raw(self) -> RawSource:
         """The raw store in ``raw/`` if there is one, else the ``raw_<group>.parquet`` tables."""
         store = self.folder / "raw"
-        return RawStore(store) if store.exists() else GroupedExport(self.folder)
+        return RawStore(store).pinned() if store.exists() else GroupedExport(self.folder)
 
     @cached_property
     def rules(self) -> RuleBook:
-        """The CSV files in ``rules/`` if there is such a folder, else ``rule_lines.parquet``."""
-        files = self.folder / "rules"
-        if files.exists():
-            return RuleBook(lambda: read_rule_files(files))
-        return RuleBook(lambda: self._parquet("rule_lines", schemas.RULE_LINES))
+        """The rules of ``rule_lines.parquet``, ``rules/`` and ``<environment>_rules/``.
+
+        Each is optional, and a file in a later one replaces the table of its name.
+        """
+        folders = [self.folder / name for name in ("rules", f"{self.environment}_rules")]
+        folders = [folder for folder in folders if folder.exists()]
+        if folders and not (self.folder / "rule_lines.parquet").exists():
+            shared = RuleBook(lambda: empty_table(self.spark, schemas.RULE_LINES))
+        else:
+            shared = RuleBook(lambda: self._parquet("rule_lines", schemas.RULE_LINES))
+        return reduce(RuleBook.with_files, folders, shared)
 
     @cached_property
     def endpoints(self) -> DataFrame:

@@ -3,10 +3,12 @@
 import base64
 import json
 import os
+import re
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from http import HTTPStatus
+from http.client import HTTPException
 from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -25,6 +27,8 @@ from rollbook.sources.api import PAGE
 ship_with_tasks(__name__)
 
 _TIMEOUT_SECONDS = 300
+_SOURCE_FAULTS = (OSError, HTTPException, KeyError, ValueError)
+_PUNCTUATION = re.compile(r"\s*([\[,\]])\s*")
 
 type Row = dict[str, Any]
 
@@ -89,9 +93,8 @@ class HttpTransport:
 
     def fetch(self, pages: DataFrame) -> DataFrame:
         page = StructType([pages.schema[name] for name in PAGE])
-        return self._call_each(
-            pages, _Client.fetch, page.add("change_version", "long").add("v", "string")
-        )
+        schema = page.add("change_version", "long").add("v", "string").add("error", "string")
+        return self._call_each(pages, _Client.fetch, schema)
 
     def _call_each(
         self, requests: DataFrame, call: Callable[["_Client", Row], list[Row]], schema: StructType
@@ -133,7 +136,7 @@ class _Client:
             if feed["up_to_version"] is None:
                 feed = feed | {"up_to_version": self.newest_version}
             _, total_rows = self._read(feed, offset=0, limit=0)
-        except (OSError, KeyError, ValueError) as error:
+        except _SOURCE_FAULTS as error:
             if self.newest_version is None:
                 self.outage = repr(error)
             return [feed | {"error": repr(error)}]
@@ -141,14 +144,12 @@ class _Client:
 
     def fetch(self, page: Row) -> list[Row]:
         """A document that does not tell its change version counts as of the end of the range."""
-        rows = []
-        for document in self._documents(page):
-            version = document.get("changeVersion") if isinstance(document, dict) else None
-            text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
-            rows.append(page | {"change_version": version or page["up_to_version"], "v": text})
-        return rows
-
-    def _documents(self, page: Row) -> list[Any]:
+        try:
+            return [page | document for document in self._documents(page)]
+        except _SOURCE_FAULTS as error:
+            return [page | {"error": repr(error)}]
+
+    def _documents(self, page: Row) -> list[Row]:
         """All documents that were on the page when the feed was measured and are still in range.
 
         A record that is edited during the pull leaves the range, and those behind it move up. So
@@ -164,9 +165,13 @@ class _Client:
             documents = earlier + documents
         return documents
 
-    def _read(self, feed: Row, offset: int, limit: int) -> tuple[list[Any], int]:
+    def _read(self, feed: Row, offset: int, limit: int) -> tuple[list[Row], int]:
         response = self._get(self._url(feed, offset=offset, limit=limit, totalCount="true"))
-        return json.loads(response.body), int(response.headers["Total-Count"])
+        documents = []
+        for text, value in _array_elements(response.body.decode("utf-8-sig")):
+            version = value.get("changeVersion") if isinstance(value, dict) else None
+            documents.append({"change_version": version or feed["up_to_version"], "v": text})
+        return documents, int(response.headers["Total-Count"])
 
     def _url(self, feed: Row, **parameters: int | str) -> str:
         parts = [self.connection.data_url.rstrip("/"), feed["namespace"], feed["name"]]
@@ -209,6 +214,18 @@ class _Client:
         return self.send(request)
 
 
+def _array_elements(text: str) -> Iterator[tuple[str, Any]]:
+    """Each element of a JSON array, both exactly as it was served and parsed."""
+    decoder, position, expected = json.JSONDecoder(), 0, "["
+    while (mark := _PUNCTUATION.match(text, position)) and mark[1] in expected:
+        if mark[1] == "]" or (mark[1] == "[" and text.startswith("]", mark.end())):
+            return
+        value, position = decoder.raw_decode(text, mark.end())
+        yield text[mark.end() : position], value
+        expected = ",]"
+    raise ValueError(f"the page is not a JSON array, at character {position}")
+
+
 def _authorized(request: Request, authorization: str) -> Request:
     request.add_unredirected_header("Authorization", authorization)
     return request

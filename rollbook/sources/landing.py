@@ -1,60 +1,21 @@
-"""Landed JSON-lines files: finding them, reading their paths, and numbering their lines.
+"""Landed JSON-lines files: reading their paths, and numbering and checking their lines.
 
 Below an inbox folder, a file lies at
 ``landing/<tenant>/<year>/<yyyyMMddTHHmmss>/<endpoint>/<digits>.jsonl``. The time is that of the
 pull, in UTC, and ``<endpoint>_deletes`` holds tombstones.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import utc_date
 from rollbook.functions.naming import REJECTS_TABLE, is_descriptor_list, target_table
 from rollbook.functions.payload import is_json_object, with_parsed
-from rollbook.operators.relational import lookup, number_rows
-from rollbook.sources.location import Location, escape_glob
-
-# A file up to this size is read whole by one task, which numbers its lines without a shuffle.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
-# The fixed columns of Spark's binaryFile source.
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+from rollbook.operators.relational import lookup
 
 _PATH = r"^landing/[^/]+/[0-9]{4}/(?!0000)[0-9]{8}T[0-9]{6}/[^/]+/[0-9]+\.jsonl\z"
 
 
-def folder_glob(folder: Location) -> str:
-    """A folder, and by name those tenants in it whose code makes Spark take them for hidden."""
-    hidden = [name for name in (folder / "landing").names() if name.startswith(("_", "."))]
-    suffixes = "".join(f",/landing/{escape_glob(name)}" for name in hidden)
-    return f"{folder.literal}{{{suffixes}}}" if hidden else folder.literal
-
-
-def scan_folder(folder: Location) -> DataFrame:
-    """Every file in or below a folder, as Spark's binaryFile source lists them."""
-    return folder.spark.read.load(folder_glob(folder), "binaryFile", recursiveFileLookup=True)
-
-
-def relative_filename(folder: Location) -> Column:
-    """The path of a scanned row's file from ``folder``. Filters on it skip files unopened."""
-    encoded_path = F.regexp_replace("_metadata.file_path", r"^[^:]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.absolute_path.rstrip("/")) + 2))
-
-
-def read_files(
-    scan: DataFrame, folder: Location, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The ``filename`` and ``body`` of each scanned file. One that ``is_large`` is left unread."""
-    filename = relative_filename(folder).alias("filename")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    small = scan.where(~is_large).select(
-        filename, F.lit(False).alias("is_large"), F.col("content").cast("string").alias("body")
-    )
-    large = scan.where(is_large).select(filename, F.lit(True).alias("is_large"))
-    return small.unionByName(large, allowMissingColumns=True)
-
-
 def route_files(files: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Add what each ``filename`` says, its ``target_table``, and the ``reason`` to refuse it."""
     part = F.when(F.col("filename").rlike(_PATH), F.split("filename", "/"))
@@ -82,37 +43,20 @@ def route_files(files: DataFrame, endpoints: DataFrame) -> DataFrame:
     return routed.drop("enabled", "fetch_deletes", "is_known")
 
 
-def numbered_lines(files: DataFrame, folder: Location | None = None) -> DataFrame:
-    """One row per line of each file, with its text in ``v`` and its ``file_row_number``.
+def numbered_lines(files: DataFrame) -> DataFrame:
+    """One row per line of each ``body``, with its text in ``v`` and its ``file_row_number``.
 
-    Blank lines are counted but left out. A file with a ``reason`` is not split, and gives one row
-    numbered 0. ``folder`` is where large files are read from, for ``files`` from ``read_files``.
+    A body is a whole file, or a piece of one with its ``lines_before``. Blank lines are counted but
+    left out. A file with a ``reason`` is not split, and gives one row numbered 0.
     """
-    lines = (
-        files.selectExpr(
-            "*", r"posexplode(IF(reason IS NULL, split(body, r'\r?\n'), array(NULL))) AS (index, v)"
-        )
-        .withColumn("file_row_number", F.expr("IF(reason IS NULL, index + 1L, 0)"))
-        .drop("body", "index")
-    )
-    if folder is not None:
-        large = files.where("is_large AND reason IS NULL").drop("body")
-        paths = [(folder / row.filename).literal for row in large.select("filename").collect()]
-        if paths:
-            lines = lines.unionByName(lookup(_split_read(folder, paths), large, ["filename"]))
-    return lines.where(r"v IS NULL OR v RLIKE r'[^ \t]'")
-
-
-def _split_read(folder: Location, paths: list[str]) -> DataFrame:
-    """Read large files in parallel splits, and number the lines without gathering any file."""
-    lines = folder.spark.read.text(paths, lineSep="\n").select(
-        relative_filename(folder).alias("filename"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.regexp_replace("value", r"\r\z", "").alias("v"),
+    before = "lines_before" if "lines_before" in files.columns else "0L"
+    lines = r"posexplode(IF(reason IS NULL, split(body, r'\r?\n'), array(NULL))) AS (index, v)"
+    return (
+        files.selectExpr("*", lines)
+        .withColumn("file_row_number", F.expr(f"IF(reason IS NULL, {before} + index + 1, 0)"))
+        .drop("body", "index", "lines_before")
+        .where(r"v IS NULL OR v RLIKE r'[^ \t]'")
     )
-    numbered = number_rows(lines, ["filename"], ["split", "read_order"])
-    return numbered.selectExpr("filename", "position AS file_row_number", "v")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:

@@ -7,11 +7,6 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 
-def escape_glob(text: str) -> str:
-    """Make text match only itself in a Hadoop glob."""
-    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", text)
-
-
 class Location:
     """A file or folder, accessed with the session's Hadoop configuration and credentials."""
 
@@ -28,13 +23,26 @@ class Location:
     @property
     def literal(self) -> str:
         """The URI with glob characters escaped, since Spark's readers expand them."""
-        return escape_glob(self.uri)
+        return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", self.uri)
 
     @property
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()
 
+    @property
+    def file_system_uri(self) -> str:
+        """The scheme and host."""
+        return self._file_system.getUri().toString()
+
+    @property
+    def parent(self) -> "Location":
+        return Location(self.spark, self.uri.rpartition("/")[0])
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -70,15 +78,25 @@ class Location:
 
     def create(self, content: bytes) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
-        folder, _, name = self.uri.rpartition("/")
-        pending = Location(self.spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+        pending = self.parent / f".{self.name}.{uuid.uuid4().hex}"
         stream = self._file_system.create(pending._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(pending._path, self._path):
-            raise FileExistsError(self.uri)
+        pending.move_to(self)
+
+    def claim_number(self) -> int:
+        """A number, from 1, that no earlier call for this folder has been given."""
+        number = int(self.last_name("[0-9]*") or 0) + 1
+        (self / f"{number:08d}").create(b"")
+        return number
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another path, which must not exist yet."""
+        target.parent.make_folder()
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise FileExistsError(target.uri)
 
     @cached_property
     def _path(self):

@@ -23,13 +23,14 @@ from rollbook.sources.table import Table
 _TABLE_PREFIX = "target_table="
 _SHARED_TABLES = {DELETES_TABLE, DESCRIPTORS_TABLE, REJECTS_TABLE}
 _STORED_ROW = StructType([*STORED_ENVELOPE]).add("target_table", "string").add("load_id", "integer")
+_SERVED = [*ENVELOPE.names, "change_version"]
 
 # JSON compresses so well that a row group of the usual size gives one task millions of documents.
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 
 
 class RawSource(Protocol):
-    """Anything that serves rows in the raw envelope."""
+    """Anything that serves rows in the raw envelope, with their ``change_version`` if it can."""
 
     def rows(self, resources: Sequence[Resource] | None = None) -> DataFrame:
         """The rows of the given resources, or of every resource whether known or not."""
@@ -93,11 +94,16 @@ class RawStore:
     A load takes the next number, writes to all its tables in one job, under
     ``target_table=<table>/load_id=<number>``, and then enters its files in the registry. Readers
     see only registered loads, so one that was stopped leaves no trace and can simply be run again.
+    The same goes for the later of two loads that overlap, which raises ``WriteConflict``.
     """
 
-    def __init__(self, location: Location) -> None:
+    def __init__(self, location: Location, registry: Table | None = None) -> None:
         self.location = location
-        self._registry = Table(location / "_loads")
+        self._registry = registry or Table(location / "_loads")
+
+    def pinned(self) -> "RawStore":
+        """The store with the loads completed so far. It takes a load only if no other has come."""
+        return RawStore(self.location, self._registry.pinned())
 
     def last_load(self) -> int:
         """The number of the last completed load; 0 before the first."""
@@ -105,6 +111,8 @@ class RawStore:
 
     def files_loaded_after(self, load_id: int) -> DataFrame:
         """A row for each file of the later loads and each feed and table that it added rows to."""
+        if not self._registry.exists():
+            return _registry_entries(self._read([]))
         return self._registry.read().where(F.col("load_id") > load_id)
 
     def table_names(self) -> list[str]:
@@ -124,7 +132,9 @@ class RawStore:
 
     def append(self, rows: DataFrame) -> int | None:
         """Load rows into their ``target_table``. Gives the load's number; None if it was empty."""
-        spark, load_id = self.location.spark, self._claim_load_id()
+        spark, store = self.location.spark, self.pinned()
+        # Never the number of an earlier attempt, whose rows may still lie around.
+        load_id = (self.location / "_attempts").claim_number()
         (
             union_all([empty_table(spark, _STORED_ROW), rows.withColumn("load_id", F.lit(load_id))])
             .select(*_STORED_ROW.names)
@@ -137,8 +147,8 @@ class RawStore:
         folders = self._folders_of(load_id)
         if not folders:
             return None
-        loads = self._loads()
-        self._registry.append(
+        loads = store._loads()
+        store._registry.append(
             _registry_entries(self._read(folders)),
             last_load=load_id,
             abandoned=[*loads["abandoned"], *range(loads["last_load"] + 1, load_id)],
@@ -179,13 +189,13 @@ class RawStore:
             tables = set(self.table_names()) - _SHARED_TABLES
         else:
             tables = {table_name(resource.name) for resource in resources}
-        return self.read(tables).where(_named(resources)).select(*ENVELOPE.names)
+        return self.read(tables).where(_named(resources)).select(*_SERVED)
 
     def group(self, name: str) -> DataFrame:
         return self.rows([resource for resource in RESOURCES.values() if resource.export == name])
 
     def tombstones(self, resources: Sequence[Resource] | None = None) -> DataFrame:
-        return self.read([DELETES_TABLE]).where(_named(resources)).select(*ENVELOPE.names)
+        return self.read([DELETES_TABLE]).where(_named(resources)).select(*_SERVED)
 
     def descriptors(self) -> DataFrame:
         return self.read([DESCRIPTORS_TABLE]).select(*ENVELOPE.names)
@@ -196,13 +206,6 @@ class RawStore:
     def _loads(self) -> dict[str, Any]:
         return {"last_load": 0, "abandoned": []} | self._registry.notes()
 
-    def _claim_load_id(self) -> int:
-        """Never the number of an earlier attempt, whose rows may still lie around."""
-        attempts = self.location / "_attempts"
-        load_id = int(attempts.last_name("[0-9]*") or 0) + 1
-        (attempts / f"{load_id:08d}").create(b"")
-        return load_id
-
     def _table_folders(self) -> dict[str, Location]:
         return {
             unquote(name.removeprefix(_TABLE_PREFIX)): self.location / name

@@ -24,6 +24,10 @@ class Resource:
     def key_columns(self) -> list[str]:
         return [field.name for field in self.key]
 
+    @property
+    def all_fields(self) -> tuple[Field, ...]:
+        return (*self.key, *self.fields)
+
 
 # Program family -> the resource that records participation in it.
 PROGRAM_FAMILIES = {

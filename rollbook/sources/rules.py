@@ -5,20 +5,27 @@ against its table's declared layout, and only the first good line of each key be
 """
 
 import json
+import logging
+from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.values import read_as
 from rollbook.sources.location import Location
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RuleLayout:
-    """The cells of a rule file: its text ``keys`` first, then ``values`` with their types."""
+    """The cells of a rule file: ``keys`` first, then ``values`` with their types.
+
+    A key is text unless ``values`` gives it a type.
+    """
 
     keys: tuple[str, ...]
     values: Mapping[str, str] = field(default_factory=dict)
@@ -97,6 +104,26 @@ RULE_LAYOUTS = {
     "retired_codes": _layout("code"),
 }
 
+# Optional files that replace the letter scale and the attendance bands of the settings.
+SCALE_LAYOUTS = {
+    "letter_grades": _layout(
+        "letter_grade",
+        unweighted_gpa_points="double",
+        exclude_from_gpa="boolean",
+        is_dorf="boolean",
+        grade_sort_index="int",
+    ),
+    "absentee_categories": _layout(
+        "metric_name",
+        "threshold_lower",
+        threshold_lower="double",
+        threshold_upper="double",
+        level_numeric="int",
+        level_label="string",
+        level_color="string",
+    ),
+}
+
 # One cell with the comma after it: quoted, with "" for a quote, or plain.
 _CELL = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
 
@@ -117,33 +144,54 @@ class RuleBook:
     """Typed rule tables by name.
 
     ``read_lines`` gives rows of ``rule_table``, ``line_number`` and ``line``. It is called on first
-    use, so jobs that apply no rules need no rule files. ``stored`` tables are served as they are.
+    use, so jobs that apply no rules need no rule files. With ``read_stored``, the tables come from
+    that instead.
     """
 
     def __init__(
         self,
         read_lines: Callable[[], DataFrame],
         layouts: Mapping[str, RuleLayout] = RULE_LAYOUTS,
-        stored: Mapping[str, DataFrame] | None = None,
+        read_stored: Callable[[str], DataFrame] | None = None,
     ) -> None:
         self.read_lines = cache(read_lines)
         self.layouts = layouts
-        self._tables = dict(stored or {})
+        self._table = cache(read_stored or self._typed)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables[name] = typed_rules(self.checked_lines, name, self.layouts[name])
-        return self._tables[name]
+        return self._table(name)
+
+    def listed(self, name: str) -> list[Row]:
+        """The rules of an optional file, as plain values; none if this book cannot have it."""
+        return self[name].collect() if name in self.layouts else []
+
+    def with_files(self, folder: Location) -> "RuleBook":
+        """This book, with the CSV files of a folder in place of its tables of the same names."""
+        layouts = {**self.layouts, **SCALE_LAYOUTS}
+        for name in folder.names():
+            if name.endswith(".csv") and name.removesuffix(".csv") not in layouts:
+                _log.warning("%s is not a known rule file, and is ignored", (folder / name).uri)
+
+        def read_lines() -> DataFrame:
+            edited = read_rule_files(folder)
+            return edited.unionByName(self.read_lines().join(edited, "rule_table", "left_anti"))
+
+        return RuleBook(read_lines, layouts)
 
     @cached_property
     def checked_lines(self) -> DataFrame:
         return check_lines(self.read_lines(), self.layouts)
 
+    @cached_property
     def checksum(self) -> int | None:
         """A number that changes whenever a line is edited."""
         checksum = "bit_xor(xxhash64(rule_table, line_number, line))"
         return self.read_lines().selectExpr(checksum).first()[0]
 
+    def _typed(self, name: str) -> DataFrame:
+        typed = typed_rules(self.checked_lines, {name: self.layouts[name]})
+        return typed.drop("rule_table")
+
 
 def check_lines(lines: DataFrame, layouts: Mapping[str, RuleLayout]) -> DataFrame:
     """Split each line after the header into ``cells`` and ``key`` cells, and give it a ``status``.
@@ -170,15 +218,16 @@ def check_lines(lines: DataFrame, layouts: Mapping[str, RuleLayout]) -> DataFram
     )
 
 
-def typed_rules(checked_lines: DataFrame, name: str, layout: RuleLayout) -> DataFrame:
-    """The loaded lines of one rule file as a typed table, unique in its keys."""
-    loaded = checked_lines.where((F.col("rule_table") == name) & (F.col("status") == "loaded"))
-    return loaded.selectExpr(
-        *(
-            f"{read_as(f'get(cells, {index})', value_type)} AS `{column}`"
-            for index, (column, value_type) in enumerate(layout.columns.items())
-        )
-    )
+def typed_rules(checked_lines: DataFrame, layouts: Mapping[str, RuleLayout]) -> DataFrame:
+    """The loaded lines of some rule files, with ``rule_table`` and the columns of them all."""
+    readers = defaultdict(list)
+    for name, layout in layouts.items():
+        for index, (column, value_type) in enumerate(layout.columns.items()):
+            value = read_as(f"get(cells, {index})", value_type)
+            readers[column].append(f"WHEN '{name}' THEN {value}")
+    columns = (f"CASE rule_table {' '.join(cases)} END AS `{c}`" for c, cases in readers.items())
+    loaded = checked_lines.where(F.col("rule_table").isin(*layouts) & (F.col("status") == "loaded"))
+    return loaded.selectExpr("rule_table", *columns)
 
 
 def line_report(checked_lines: DataFrame) -> DataFrame:

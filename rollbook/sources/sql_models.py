@@ -1,6 +1,7 @@
 """A deployment's own Spark SQL over the stored tables, which it names as ``{layer.table}``."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,12 +22,17 @@ class SqlModel:
     statement: str
     layer: str = "wh"
 
+    @property
+    def inputs(self) -> list[tuple[str, str]]:
+        """The layer and name of each stored table that it reads."""
+        return _tables_in(self.statement)
+
 
 def read_sql_models(folder: Location) -> list[SqlModel]:
-    """The ``<name>.sql`` files of a folder in order of their names; none if it is missing.
+    """The ``<name>.sql`` files of a folder; none if it is missing.
 
-    Each declares its key in a line ``-- key: a, b``. A leading number, as in ``10_name.sql``, sets
-    the order and is not part of the table's name.
+    Each declares its key in a line ``-- key: a, b?``, where ``?`` marks a column that may be null. A
+    leading number, as in ``10_name.sql``, is not part of the table's name.
     """
     models = []
     for filename in folder.names():
@@ -38,13 +44,15 @@ def read_sql_models(folder: Location) -> list[SqlModel]:
     return models
 
 
-def tables_in(statement: str) -> set[tuple[str, str]]:
-    """The layer and name of each stored table that a statement reads."""
-    return set(_TABLE.findall(statement))
+def run_sql(
+    warehouse: Warehouse, statement: str, read: Callable[[str, str], DataFrame] | None = None
+) -> DataFrame:
+    """Run a statement over the tables that it names: as ``read`` gives them, or else as live."""
+    for layer, name in _tables_in(statement):
+        rows = read(layer, name) if read else warehouse.table(layer, name).read()
+        rows.createOrReplaceTempView(f"{layer}__{name}")
+    return warehouse.spark.sql(_TABLE.sub(r"\1__\2", statement))
 
 
-def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
-    """Run a statement over the live versions of the tables that it names."""
-    for layer, name in tables_in(statement):
-        warehouse.table(layer, name).read().createOrReplaceTempView(f"{layer}__{name}")
-    return warehouse.spark.sql(_TABLE.sub(r"\1__\2", statement))
+def _tables_in(statement: str) -> list[tuple[str, str]]:
+    return sorted(set(_TABLE.findall(statement)))

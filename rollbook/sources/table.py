@@ -2,21 +2,22 @@
 
 Plain Parquet cannot be overwritten while it is read, and a stop halfway loses data. So every write
 goes to a new folder, and a small numbered file then names the folders that are live. Readers see
-the old version or the new one. Nothing is ever deleted, and each table has one writer at a time.
+the old version or the new one, and nothing is ever deleted.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple, Self
 from urllib.parse import unquote, unquote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from rollbook.grain import Scope
-from rollbook.operators.relational import empty_table
+from rollbook.grain import RECORD, Scope
+from rollbook.operators.relational import empty_table, keep_greatest
 from rollbook.sources.location import Location
 
 _VERSIONS = "_versions"
@@ -24,30 +25,45 @@ _DRAFT_PREFIX = "rows-"
 _MAX_APPENDED_FOLDERS = 100
 
 
+class WriteConflict(RuntimeError):
+    """Another job changed the table first. Nothing of this write is visible; run the job again."""
+
+
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up a table, and what the job that wrote them wants to remember."""
+    """The folders that make up a table, and what the job that wrote them wants to remember.
+
+    With ``newest_by``, readers get only each record's greatest row in those columns. A version that
+    ``awaits`` a file, named from the table's folder, is not live until that file exists.
+    """
 
     schema: dict[str, Any]
     folders: list[str]
     notes: dict[str, Any] = field(default_factory=dict)
+    newest_by: Sequence[str] = ()
+    awaits: str | None = None
 
 
 class Table:
     """A stored table that is replaced or appended to as a whole."""
 
-    def __init__(self, location: Location) -> None:
+    def __init__(self, location: Location, number: int | None = None) -> None:
         self.location = location
+        self.number = number
+
+    def pinned(self) -> Self:
+        """The table as it is now. Writing through it fails if another job has written since."""
+        return type(self)(self.location, self._last_number())
 
     def exists(self) -> bool:
-        return self._live_number() > 0
+        return self.live_version() is not None
 
     def read(self) -> DataFrame:
         """The rows that are live now. Later writes do not change the returned DataFrame."""
-        return self.read_version(self._required_version())
+        return self.read_version(self.required_version())
 
     def notes(self) -> dict[str, Any]:
-        live = self._live_version()
+        live = self.live_version()
         return live.notes if live else {}
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
@@ -55,26 +71,12 @@ class Table:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows. Once the table has many folders, they are folded into one."""
-        folders = self._live_folders()
+        table = self.pinned()
+        folders = table._live_folders()
         if len(folders) >= _MAX_APPENDED_FOLDERS:
-            rows, folders = self.read().unionByName(rows), []
-        draft = self.write_draft(rows, **notes)
-        self.publish(replace(draft, folders=folders + draft.folders))
-
-    def overwrite_with_part(
-        self, rows: DataFrame, part: Column, columns: Sequence[str], **notes: Any
-    ) -> Location:
-        """Publish some ``columns`` of the ``part`` of the rows, and keep the rest beside them.
-
-        This gets a table and its by-products out of one job. Gives the folder with all the rows.
-        """
-        draft = _new_folder_name()
-        written = self.location / draft
-        rows.withColumn("published", part).write.partitionBy("published").parquet(written.uri)
-        folders = [f"{draft}/{name}" for name in written.names() if name == "published=true"]
-        schema = StructType([rows.schema[column] for column in columns])
-        self.publish(Version(schema.jsonValue(), folders, notes))
-        return written
+            rows, folders = table.read().unionByName(rows), []
+        draft = table.write_draft(rows, **notes)
+        table.publish(replace(draft, folders=folders + draft.folders))
 
     def write_draft(self, rows: DataFrame, **notes: Any) -> Version:
         """Write rows where readers do not see them until the draft is published."""
@@ -83,10 +85,27 @@ class Table:
     def read_version(self, version: Version) -> DataFrame:
         spark, schema = self.location.spark, StructType.fromJson(version.schema)
         paths = [(self.location / folder).literal for folder in version.folders]
-        return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+        rows = spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+        return keep_greatest(rows, RECORD, version.newest_by) if version.newest_by else rows
 
     def publish(self, version: Version) -> None:
-        self._version_file(self._live_number() + 1).create(json.dumps(asdict(version)).encode())
+        try:
+            self._version_file(self._last_number() + 1).create(json.dumps(asdict(version)).encode())
+        except FileExistsError as error:
+            raise WriteConflict(f"another job has written {self.location.uri} meanwhile") from error
+
+    def live_version(self) -> Version | None:
+        for number in range(self._last_number(), 0, -1):
+            version = Version(**json.loads(self._version_file(number).read_bytes()))
+            if not version.awaits or (self.location / version.awaits).exists():
+                return version
+        return None
+
+    def required_version(self) -> Version:
+        live = self.live_version()
+        if live is None:
+            raise FileNotFoundError(f"no table has been published at {self.location.uri}")
+        return live
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and refused drafts, which can go once no job is using them."""
@@ -99,20 +118,12 @@ class Table:
         return [folder]
 
     def _live_folders(self) -> list[str]:
-        live = self._live_version()
+        live = self.live_version()
         return live.folders if live else []
 
-    def _required_version(self) -> Version:
-        live = self._live_version()
-        if live is None:
-            raise FileNotFoundError(f"no table has been published at {self.location.uri}")
-        return live
-
-    def _live_version(self) -> Version | None:
-        number = self._live_number()
-        return Version(**json.loads(self._version_file(number).read_bytes())) if number else None
-
-    def _live_number(self) -> int:
+    def _last_number(self) -> int:
+        if self.number is not None:
+            return self.number
         name = (self.location / _VERSIONS).last_name("[0-9]*.json")
         return int(name.removesuffix(".json")) if name else 0
 
@@ -121,20 +132,31 @@ class Table:
 
 
 class ScopedTable(Table):
-    """A stored table with a folder per tenant and year, so that each can be replaced alone."""
+    """A stored table with folders per tenant and year, so that each can be replaced alone."""
 
-    def read_scopes(self, scopes: Collection[Scope]) -> DataFrame:
-        live, wanted = self._required_version(), set(scopes)
-        folders = [folder for folder in live.folders if _scope_of(folder) in wanted]
-        return self.read_version(replace(live, folders=folders))
+    def read_scopes(self, scopes: Collection[Scope], version: Version | None = None) -> DataFrame:
+        """The rows of some scopes, in the given version or else in the live one."""
+        version, wanted = version or self.required_version(), set(scopes)
+        folders = [folder for folder in version.folders if _scope_of(folder) in wanted]
+        return self.read_version(replace(version, folders=folders))
 
     def replace_scopes(self, scopes: Collection[Scope], rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the content of ``scopes``. One without rows is emptied; others stay."""
-        draft, replaced = self.write_draft(rows, **notes), set(scopes)
+        table = self.pinned()
+        table.publish(table.with_other_scopes(table.write_draft(rows, **notes), scopes))
+
+    def with_other_scopes(self, draft: Version, scopes: Collection[Scope]) -> Version:
+        """A whole version, from a draft of ``scopes`` and the live folders of all others."""
+        live, replaced = self.live_version(), set(scopes)
         if strays := {_scope_of(folder) for folder in draft.folders} - replaced:
             raise ValueError(f"rows outside the scopes to replace: {sorted(strays)}")
-        kept = [folder for folder in self._live_folders() if _scope_of(folder) not in replaced]
-        self.publish(replace(draft, folders=kept + draft.folders))
+        if live is None:
+            return draft
+        kept = [folder for folder in live.folders if _scope_of(folder) not in replaced]
+        return replace(draft, folders=kept + draft.folders, newest_by=live.newest_by)
+
+    def folders_per_scope(self) -> Counter[Scope]:
+        return Counter(map(_scope_of, self._live_folders()))
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         # The encoded label keeps any tenant code safe in a path. Rebalancing gives small tenants
@@ -145,6 +167,37 @@ class ScopedTable(Table):
         return [f"{folder}/{name}" for name in target.names() if name.startswith("scope=")]
 
 
+class Part(NamedTuple):
+    """One of several tables that are written together, with its columns and notes."""
+
+    table: Table
+    columns: Sequence[str]
+    notes: dict[str, Any]
+
+
+def overwrite_together(
+    parts: Sequence[Part], rows: DataFrame, part_number: Column, published: Column
+) -> list[Location]:
+    """Replace several tables of one layer in a single job, each with the rows of its number.
+
+    Rows that are not ``published`` are kept beside the table as by-products. Gives the folders that
+    hold both kinds.
+    """
+    written = parts[0].table.location.parent.make_temporary_folder("_writing") / "parts"
+    routed = rows.withColumns({"_part": part_number, "published": published})
+    routed.write.partitionBy("_part", "published").parquet(written.uri)
+    drafts = []
+    for number, (table, columns, notes) in enumerate(parts):
+        own, name = written / f"_part={number}", _new_folder_name()
+        if own.exists():
+            drafts.append(table.location / name)
+            own.move_to(drafts[-1])
+        live = f"{name}/published=true"
+        schema = StructType([rows.schema[column] for column in columns]).jsonValue()
+        table.publish(Version(schema, [live] if (table.location / live).exists() else [], notes))
+    return drafts
+
+
 def _new_folder_name() -> str:
     return f"{_DRAFT_PREFIX}{uuid.uuid4().hex}"
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.plans.load import create_raw_tables, load_files
+from rollbook.plans.load import create_raw_tables, load_listed
 from rollbook.settings import DEFAULTS, Settings
-from rollbook.sources import landing
+from rollbook.sources.folders import watch_files
 from rollbook.sources.location import Location
 from rollbook.sources.raw import RawStore
-from rollbook.streaming.base import StreamOptions, for_each_batch, watch
+from rollbook.streaming.base import StreamOptions, for_each_batch
 
 
 def stream_inbox(
@@ -20,18 +20,10 @@ def stream_inbox(
 ) -> StreamingQuery:
     """Load each file below ``inbox`` exactly once, by the same rules as a batch load.
 
-    The checkpoint remembers which files were handed out. If a batch comes again after a stop, the
-    store's registry leaves out what it has already taken.
+    Each batch offers the names in the inbox, and the store's registry leaves out those that it has
+    taken. So a batch that comes again after a stop adds nothing twice.
     """
     create_raw_tables(store, endpoints, settings)
-
-    def load(files: DataFrame) -> None:
-        files.persist()
-        try:
-            load_files(store, files, endpoints, inbox)
-        finally:
-            files.unpersist()
-
-    path = landing.folder_glob(inbox)
-    scan = watch(inbox.spark, path, "binaryFile", landing.BINARY_FILES, options)
-    return for_each_batch(landing.read_files(scan, inbox), load, options)
+    return for_each_batch(
+        watch_files(inbox), lambda listing: load_listed(store, inbox, listing, endpoints), options
+    )

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rollbook.grain import RECORD
+from rollbook.grain import RECORD, STUDENT_SCHOOL, scopes_of
 from rollbook.operators import attendance
 from rollbook.operators.records import CHANGE_ORDER, copies_and_tombstones
-from rollbook.plans.merge import merge_records
+from rollbook.operators.relational import keep_greatest
+from rollbook.plans.merge import merge_records, stored_changes
+from rollbook.runtime import materialize
 from rollbook.settings import DEFAULTS, Settings
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.location import Location
@@ -56,23 +58,39 @@ def stream_absence_totals(
 ) -> StreamingQuery:
     """Keep each student's days absent, and an alert flag, in ``wh/absence_totals``.
 
-    A correction or a delete must take an absence back, which a running sum cannot do. So each
-    batch is merged into the current events, and the totals of its scopes are derived from those.
+    A correction or a delete must take an absence back, which a running sum cannot do. So the events
+    are kept, and a batch has the totals derived anew for the students whom its events concern or
+    used to concern.
     """
     resource = settings.resource("studentSchoolAttendanceEvents")
     events = warehouse.scoped_table("build", "current_attendance_events")
-    totals = absence_totals_table(warehouse)
+    totals, key = absence_totals_table(warehouse), STUDENT_SCHOOL
 
     def update(batch: DataFrame) -> None:
-        scopes = merge_records(events, batch, CHANGE_ORDER)
-        if scopes or not totals.exists():
-            live = events.read_scopes(scopes).where("NOT is_tombstone")
-            current = live.dropna(subset=resource.key_columns)
-            weighed = attendance.classify_attendance(current, rules, settings.default_namespace)
-            totals.replace_scopes(scopes, attendance.absence_totals(weighed, alert_days))
+        batch = materialize(batch)
+        scopes = scopes_of(batch)
+        if totals.exists() and not scopes:
+            return
+        changes = batch.unionByName(stored_changes(events, scopes)) if events.exists() else batch
+        touched = materialize(changes.join(batch, RECORD, "left_semi").select(*key).distinct())
+        current = _current_events(changes, touched).dropna(subset=resource.key_columns)
+        weighed = attendance.classify_attendance(current, rules, settings.default_namespace)
+        rows = attendance.absence_totals(weighed, alert_days)
+        if totals.exists():
+            rows = rows.unionByName(totals.read_scopes(scopes).join(touched, key, "left_anti"))
+        # Totals come first: until the batch is merged, its events' former students are on record.
+        totals.replace_scopes(scopes, rows)
+        merge_records(events, batch, CHANGE_ORDER)
 
     is_event = F.col("name") == resource.name
     changes = copies_and_tombstones(raw.where(is_event), tombstones.where(is_event), resource.key)
     return for_each_batch(
         changes.select(*RECORD, *CHANGE_ORDER, *resource.key_columns), update, options
     )
+
+
+def _current_events(changes: DataFrame, students: DataFrame) -> DataFrame:
+    """The events that are now these students'. Only records that ever were theirs are resolved."""
+    ever_theirs = changes.join(students, STUDENT_SCHOOL, "left_semi")
+    newest = keep_greatest(changes.join(ever_theirs, RECORD, "left_semi"), RECORD, CHANGE_ORDER)
+    return newest.where("NOT is_tombstone").join(students, STUDENT_SCHOOL, "left_semi")

@@ -1,14 +1,17 @@
 import json
+import random
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from rollbook.grain import Scope
+from rollbook.operators import records
 from rollbook.plans import extract
 from rollbook.plans.extract import ExtractOptions
+from rollbook.plans.models import Models
 from rollbook.plans.retention import purge_expired
+from rollbook.plans.stage import stage_resources
 from rollbook.queries import ingestion
 from rollbook.sources import api
 from rollbook.sources.http import Connection, HttpTransport, Response
@@ -128,7 +131,7 @@ def fake_api(breaks_at=None):
         url = urlsplit(request.full_url)
         if url.hostname == "down.invalid":
             raise TimeoutError("no answer")
-        if breaks_at and breaks_at in url.query:
+        if breaks_at and breaks_at in request.full_url:
             return Response(403, {}, b"")
         if url.path == "/token":
             tokens.append(f"token-{len(tokens)}")
@@ -145,7 +148,8 @@ def fake_api(breaks_at=None):
         low, high = ask.get("minChangeVersion", 0), ask["maxChangeVersion"]
         served = [{"id": f"é{n}"} for n in versions[url.path] if low <= n <= high]
         page = served[ask.get("offset", 0) :][: ask["limit"]]
-        return Response(200, {"Total-Count": str(len(served))}, json.dumps(page).encode())
+        body = json.dumps(page, ensure_ascii=False).encode()
+        return Response(200, {"Total-Count": str(len(served))}, body)
 
     return send
 
@@ -164,7 +168,7 @@ def test_http_pulls_page_retry_and_stop_at_the_pinned_version(spark, inputs, war
     endpoints, transport = inputs.dataset().endpoints, http_transport(spark, fake_api())
     extract.extract(warehouse, transport, endpoints)
     assert rows(warehouse.raw.loaded(), "target_table v") == bag(
-        *(("grades", f'{{"id":"é{n}"}}') for n in range(1, 6)), ("_deletes", '{"id":"é6"}')
+        *(("grades", f'{{"id": "é{n}"}}') for n in range(1, 6)), ("_deletes", '{"id": "é6"}')
     )
     assert extract.extract(warehouse, transport, endpoints).isEmpty()
 
@@ -201,12 +205,57 @@ def test_an_unreachable_source_is_logged_and_does_not_hold_up_others(spark, inpu
     )
 
 
-def test_a_source_that_fails_midway_fails_the_run_and_nothing_loads(spark, inputs, warehouse):
+def test_a_feed_that_fails_midway_is_held_back_alone_and_catches_up(spark, inputs, warehouse):
     inputs.endpoint("grades", page_size=2)
-    transport = http_transport(spark, fake_api(breaks_at="offset=2"))
-    with pytest.raises(PythonException, match="status 403"):
-        extract.extract(warehouse, transport, inputs.dataset().endpoints)
-    assert warehouse.raw.last_load() == 0
+    endpoints, tenants = inputs.dataset().endpoints, ("north", "south")
+    second_page = "south.invalid/data/core/grades?offset=2"
+    failing = http_transport(spark, fake_api(breaks_at=second_page), tenants)
+    with pytest.raises(extract.SourceError, match="1 feeds .* status 403"):
+        extract.extract(warehouse, failing, endpoints)
+    loaded = {("north", "grades"): 5, ("north", "_deletes"): 1, ("south", "_deletes"): 1}
+    assert rows(warehouse.raw.loaded(), "tenant_code target_table") == loaded
+    failed = warehouse.load_log.read().where("status = 'failed'")
+    assert rows(failed, "tenant_code is_delete max_version") == bag(("south", False, None))
+
+    caught_up = extract.extract(warehouse, http_transport(spark, fake_api(), tenants), endpoints)
+    assert rows(caught_up, "tenant_code previous_version rows_loaded") == bag(("south", None, 5))
+
+
+def test_documents_are_kept_exactly_as_they_were_served(spark, inputs):
+    served = ['{"id":"a", "id": "b"}', '{"n": 1.10, "s": "],"}']
+
+    def send(request):
+        if "?" not in request.full_url:
+            return Response(200, {}, b'{"access_token": "made-up", "newestChangeVersion": 9}')
+        return Response(200, {"Total-Count": "2"}, f"[ {' ,\n'.join(served)}]".encode())
+
+    inputs.endpoint("grades", fetch_deletes=False)
+    transport = http_transport(spark, send)
+    feeds = api.list_feeds(transport.scopes(), inputs.dataset().endpoints)
+    assert rows(api.pull(transport, api.measure_feeds(transport, feeds)), "v") == bag(*served)
+
+
+def test_staging_after_extracts_gives_the_live_documents_of_the_source(inputs, warehouse):
+    generator, live = random.Random(3), {}
+    for version in range(200):
+        record_id, is_delete = str(generator.randrange(40)), generator.random() < 0.3
+        document = {"id": record_id, "studentUniqueId": record_id, "firstName": str(version)}
+        inputs.change(version, "students", json.dumps(document), is_delete)
+        live[record_id] = None if is_delete else (record_id, str(version))
+    expected = bag(*filter(None, live.values()))
+
+    # The deletes come a pull later than the copies, and then both come in one pull.
+    for fetch_deletes, use_change_versions in [(False, True), (True, True), (True, False)]:
+        inputs.tables.pop("endpoints", None)
+        inputs.endpoint("students", fetch_deletes=fetch_deletes)
+        run(inputs, warehouse, use_change_versions=use_change_versions)
+        if fetch_deletes:
+            models = Models(inputs.spark, warehouse.raw, inputs.dataset().rules)
+            stage_resources(warehouse, models, ["students"])
+            for staged in (models.staged("students"), warehouse.staging_table("students").read()):
+                assert rows(staged, "student_id first_name") == expected
+    versions = records.latest_version(warehouse.raw.rows(), warehouse.raw.tombstones())
+    assert versions.where("NOT is_deleted").count() == len(expected)
 
 
 def test_the_ledger_carries_the_greatest_version_across_days(inputs):

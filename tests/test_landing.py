@@ -6,10 +6,11 @@ import pytest
 
 from rollbook.plans import load
 from rollbook.queries import ingestion
+from rollbook.sources import folders
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.schemas import ENVELOPE
-from rollbook.sources.table import Table
-from tests.support.inputs import Stop, bag, pull_time, rows, stop
+from rollbook.sources.table import Table, WriteConflict
+from tests.support.inputs import Inbox, Stop, bag, frame, pull_time, rows, stop
 
 
 @pytest.fixture
@@ -51,6 +52,9 @@ def test_refused_files_are_quarantined_with_the_first_reason(warehouse, inbox, e
         inbox.put("landing/north/24/20240101T010000/students/1.jsonl", "{}"): "bad_path",
         inbox.put("landing/north/2024/20240101T010000/lockers/1.jsonl.gz", "{}"): "bad_path",
         inbox.put("readme.txt", "hello"): "bad_path",
+        inbox.put("landing/north/2024/20240101T010000/students/_1.jsonl", "{}"): "bad_path",
+        inbox.put("landing/north/.hidden/empty", ""): "bad_path",
+        inbox.land("lockers", ""): "unknown_endpoint",
         inbox.land("Students", "{}"): "unknown_endpoint",
         inbox.land("bellSchedules", "{}"): "disabled",
         inbox.land("busRoutes_deletes", "{}"): "disabled",
@@ -70,9 +74,7 @@ def test_required_resources_get_a_table_even_without_files(spark, warehouse, inb
     assert empty.isEmpty() and empty.select(*ENVELOPE.names).schema == ENVELOPE
 
 
-@pytest.mark.parametrize("named_files", [10_000, 1])
-def test_loading_again_adds_only_new_files(warehouse, inbox, endpoints, monkeypatch, named_files):
-    monkeypatch.setattr(load, "_MAX_NAMED_FILES", named_files)
+def test_loading_again_adds_only_new_files(warehouse, inbox, endpoints):
     names = [inbox.land("students", "{}\nbroken\n")]
     load.load_inbox(warehouse.raw, inbox.location, endpoints)
     assert load.load_inbox(warehouse.raw, inbox.location, endpoints) is None
@@ -100,21 +102,49 @@ def test_a_stopped_load_leaves_no_rows_behind(warehouse, inbox, endpoints, monke
     assert rows(warehouse.raw.loaded(), "file_row_number") == bag(1, 2)
 
 
-def test_a_large_file_is_numbered_across_its_splits(spark, warehouse, inbox, endpoints):
-    lines = ["" if n % 7 == 0 else f'{{"n":{n},\r"é":"{"x" * (n % 50)}"}}' for n in range(1, 3001)]
-    inbox.land("students", "\r\n".join(lines))
+@pytest.mark.parametrize("split_bytes", [1, 13, 1000, folders.SPLIT_BYTES])
+def test_a_file_gives_the_same_rows_however_it_is_split(warehouse, inbox, endpoints, split_bytes):
+    lines = ["" if n % 7 == 0 else f'{{"n":{n},\r"é":"{"x" * (n % 50)}"}}' for n in range(2, 80)]
+    inbox.land("students", "\r\n".join(["\ufeff{}", *lines, "\r"]))
     inbox.land("students_deletes", "{}")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    try:
-        load.load_inbox(warehouse.raw, inbox.location, endpoints, whole_file_bytes=1000)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    load.load_inbox(warehouse.raw, inbox.location, endpoints, split_bytes=split_bytes)
     assert rows(warehouse.raw.read(["students"]), "file_row_number v") == bag(
-        *((number, line) for number, line in enumerate(lines, 1) if line)
+        *((number, line) for number, line in enumerate(lines, 2) if line)
     )
+    assert rows(warehouse.raw.rejects(), "file_row_number line") == bag((1, "\ufeff{}"), (80, "\r"))
     assert warehouse.raw.tombstones().count() == 1
 
 
+def test_loaded_and_refused_files_are_never_opened(spark, warehouse, inbox, endpoints):
+    old = "landing/north/2024/20240102T020000/students/9.jsonl"
+    archive = frame(spark, "filename string, body string", [(old, "{}")])
+    load.load_files(warehouse.raw, archive, endpoints)
+    new = inbox.land("students", "{}")
+    listing = frame(spark, "filename string, size bigint", [(old, 2), (new, 2), ("not there", 2)])
+    load.load_listed(warehouse.raw, inbox.location, listing, endpoints)
+    assert rows(warehouse.raw.loaded(), "filename") == bag(old, new)
+
+
+def test_of_two_overlapping_loads_one_fails_and_loads_on_retry(
+    warehouse, inbox, endpoints, monkeypatch
+):
+    first, append = inbox.land("students", "{}"), Table.append
+    other_inbox = Inbox(warehouse.spark, inbox.root.with_name("other inbox"))
+    second = other_inbox.land("students", "{}", tenant="south")
+
+    def let_the_other_load_finish_first(table, entries, **notes):
+        monkeypatch.undo()
+        load.load_inbox(warehouse.raw, other_inbox.location, endpoints)
+        append(table, entries, **notes)
+
+    monkeypatch.setattr(Table, "append", let_the_other_load_finish_first)
+    with pytest.raises(WriteConflict):
+        load.load_inbox(warehouse.raw, inbox.location, endpoints)
+    assert rows(warehouse.raw.loaded(), "filename") == bag(second)
+    load.load_inbox(warehouse.raw, inbox.location, endpoints)
+    assert rows(warehouse.raw.loaded(), "filename") == bag(first, second)
+
+
 def test_a_development_load_does_not_touch_production(warehouse, inbox, endpoints):
     development = Warehouse(warehouse.root, "dev")
     inbox.land("students", "{}")

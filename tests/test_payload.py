@@ -46,6 +46,7 @@ def test_only_exactly_one_object_without_repeated_keys_is_a_document(spark):
         '{"id": "a"}{"id": "b"}': False,
         '{"id": "a"},{"id": "b"}': False,
         '{"id": "a"}]': False,
+        '{"id": "a"},{"end_of_v":0}] junk': False,
         '{"id": "a"': False,
         "{'id': 'a'}": False,
         '[{"id": "a"}]': False,

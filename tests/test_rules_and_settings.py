@@ -68,7 +68,7 @@ def test_a_settings_file_changes_only_what_it_names(tmp_path):
     )
     settings = load_settings(path)
     assert settings.voiding_withdraw_codes == ()
-    assert settings.letter_scale == (("pass", None, True, False),)
+    assert settings.letter_scale == (("pass", None, True, False, None),)
     assert (settings.attendance.chronic_min_days, settings.attendance.chronic_threshold) == (10, 90)
     assert settings.attendance.bands == (Band(-1, 101, 1, "All", "grey"),)
     assert settings.switches.disabled_domains == ("assessment",)

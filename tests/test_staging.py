@@ -8,7 +8,9 @@ from rollbook.plans.models import open_models
 from rollbook.plans.stage import stage_resources
 from rollbook.queries import staging
 from rollbook.settings import DEFAULTS
+from rollbook.sources.resources import RESOURCES
 from tests.support.inputs import bag, day, pull_time, rows, uri
+from tests.support.school import enroll
 
 
 def test_the_newest_copy_stands_and_is_not_filled_from_older_ones(inputs):
@@ -83,6 +85,8 @@ def test_staging_accounts_for_every_row_and_quarantines_the_unusable(inputs, war
 
     counts = "name raw_rows records current_records keyless_records staged_rows"
     assert rows(funnel, counts) == bag(("students", 7, 4, 3, 1, 1))
+    for names in (["students"], ["grades"]):
+        stage_resources(warehouse, models, names)
     quarantine = warehouse.table("audit", "unstaged_records").read()
     assert rows(quarantine, "reason v") == bag(("no_id", "[]"), ("no_key", '{"id": "keyless"}'))
     students = warehouse.staging_table("students").read()
@@ -93,6 +97,16 @@ def test_staging_accounts_for_every_row_and_quarantines_the_unusable(inputs, war
     assert warehouse.staging_table("lockers").read().isEmpty()
 
 
+def test_resources_staged_in_one_pass_equal_those_staged_alone(spark, sample_dir, warehouse):
+    models = open_models(spark, sample_dir)
+    names = [name for name, resource in RESOURCES.items() if resource.export == "raw_teaching"]
+    stage_resources(warehouse, models, names)
+    for name in names:
+        alone, columns = models.staged(name), models.staged(name).columns
+        together = warehouse.staging_table(name).read().select(columns)
+        assert sorted(map(str, together.collect())) == sorted(map(str, alone.collect()))
+
+
 def test_history_opens_a_version_on_change_and_after_a_delete(inputs):
     name = "studentSchoolAssociations"
     inputs.delete(name, "a", pull=0)
@@ -152,6 +166,12 @@ def test_a_null_extension_setting_adds_no_columns(inputs, extensions):
     assert inputs.run(staging.enrollment_extensions, settings=settings).columns[-1] == "entry_date"
 
 
+def test_an_extension_with_too_many_places_is_unreadable(inputs):
+    for fte in (0.25, 0.333):
+        enroll(inputs, str(fte), _ext={"state": {"fte": fte}})
+    assert rows(inputs.run(staging.enrollment_extensions), "fte") == bag(0.25, None)
+
+
 def test_descriptions_come_from_the_scopes_own_latest_list(inputs):
     def code(value, description, host="core.example", **where):
         inputs.add(

@@ -118,6 +118,10 @@ def test_corrections_and_deletes_take_absences_back(
     with stopped_after_first_write(monkeypatch):
         run()
     assert run() == bag(("north", 1, day(1), False))
+    mark(inputs, "mistaken", 4, id="moved")
+    assert run() == bag(("north", 1, day(1), False), ("north", 1, day(4), False))
+    mark(inputs, "1", 4, id="moved", pull=2)
+    assert run() == bag(("north", 2, day(4), True))
 
 
 def test_no_run_is_counted_twice_and_days_are_utc(inputs, deliver, warehouse, options, monkeypatch):

@@ -6,13 +6,16 @@ from datetime import timedelta
 import pytest
 
 from rollbook.grain import Scope
+from rollbook.operators.relational import union_all
 from rollbook.plans import merge
-from rollbook.plans.publish import publish_checked
+from rollbook.plans.publish import check_keys, count_bad_keys, publish_checked
+from rollbook.plans.reconcile import reconcile
 from rollbook.plans.retention import purge_expired
+from rollbook.sources.api import PAGE, ChangeLogTransport
 from rollbook.sources.location import Location
 from rollbook.sources.schemas import API_CHANGES
-from rollbook.sources.table import ScopedTable, Table
-from tests.support.inputs import Stop, bag, frame, pull_time, rows, stop
+from rollbook.sources.table import ScopedTable, Table, WriteConflict
+from tests.support.inputs import Stop, bag, day, frame, pull_time, rows, stop
 
 SCOPED = "tenant_code string, api_year int, n int"
 
@@ -92,6 +95,71 @@ def test_merged_changes_do_not_depend_on_batch_order_or_replays(inputs, warehous
         )
 
 
+def test_a_merge_writes_only_its_batch_and_compaction_drops_what_lost(inputs, warehouse):
+    table = warehouse.scoped_table("build", "documents")
+
+    def merge_batch(*changes):
+        for version, record_id, is_delete, tenant in changes:
+            inputs.change(version, "grades", f'{{"id": "{record_id}"}}', is_delete, tenant)
+        batch = frame(inputs.spark, API_CHANGES, inputs.tables.pop("api_changes"))
+        merge.merge_changes(table, batch)
+        return set(table.read().inputFiles())
+
+    def rows_in(files):
+        return inputs.spark.read.parquet(*files).count()
+
+    first = merge_batch(*((n, n, False, "north") for n in range(50)), (1, 1, False, "quiet"))
+    second = merge_batch((99, 7, True, "north"))
+    assert first < second and rows_in(second - first) == 1
+    assert merge.compact(table) == [Scope("north", 2024)] and merge.compact(table) == []
+    assert rows_in(table.read().inputFiles()) == 51
+    merge_batch((7, 7, False, "north"))
+    assert merge.merged_documents(table).count() == 50
+
+
+def test_a_snapshot_repairs_the_table_unless_it_is_incomplete(inputs, warehouse):
+    class PartlyDown(ChangeLogTransport):
+        def fetch(self, pages):
+            down = pages.where("tenant_code = 'down'").selectExpr(*PAGE, "'timed out' AS error")
+            return union_all([super().fetch(pages.where("tenant_code != 'down'")), down])
+
+    def changes(**versions):
+        for tenant, (record_id, version) in itertools.product(("north", "down"), versions.items()):
+            inputs.change(version, "grades", f'{{"id": "{record_id}"}}', tenant=tenant)
+        return frame(inputs.spark, API_CHANGES, inputs.tables.pop("api_changes"))
+
+    inputs.endpoint("grades")
+    table, findings = warehouse.scoped_table("build", "stored"), warehouse.table("audit", "found")
+    merge.merge_changes(table, changes(same=1, stale=2, gone=3, ahead=9))
+    source = PartlyDown(changes(same=1, stale=5, missing=6, ahead=4))
+    reconcile(table, findings, source, inputs.dataset().endpoints)
+    assert rows(findings.read(), "finding stored_version source_version") == bag(
+        ("stale", 2, 5), ("stale", 9, 4), ("gone", 3, None), ("missing", None, 6)
+    )
+    assert rows(merge.merged_documents(table), "tenant_code change_version") == bag(
+        *(("north", n) for n in (1, 4, 5, 6)), *(("down", n) for n in (1, 2, 3, 9))
+    )
+    reconcile(table, findings, source, inputs.dataset().endpoints)
+    assert findings.read().isEmpty()
+
+
+def test_a_write_from_an_outdated_version_is_refused(spark, warehouse):
+    table = warehouse.table("wh", "numbers")
+    outdated = table.pinned()
+    table.overwrite(numbers(spark, 1))
+    with pytest.raises(WriteConflict):
+        outdated.append(numbers(spark, 2))
+    assert rows(table.read(), "n") == bag(1)
+
+
+def test_daily_keys_are_checked_exactly_and_marked_columns_may_be_null(spark):
+    days = [(None, day(n)) for n in [*range(-70, 70), 5, 5, 69]] + [(1, None), (1, None)]
+    table, key = frame(spark, "n int, on date", days), ["n?", "on"]
+    check = check_keys(table, key)
+    assert check == (145, 2, 2) and count_bad_keys(table, key, check) == 3
+    assert check_keys(table.distinct().dropna(subset="on"), key).passed
+
+
 def test_merging_an_empty_batch_gives_an_empty_table(spark, warehouse):
     table = warehouse.scoped_table("build", "documents")
     merge.merge_changes(table, frame(spark, API_CHANGES, []))

@@ -7,11 +7,13 @@ import pytest
 
 from rollbook import cli
 from rollbook.grain import Scope
-from rollbook.plans import build, refresh
+from rollbook.plans import build, compare, refresh, release
+from rollbook.plans.catalog import MODELS
+from rollbook.plans.load import load_inbox, rule_report
 from rollbook.plans.models import Models, open_models
 from rollbook.queries import enrollment
 from rollbook.settings import DEFAULTS, Switches
-from rollbook.sources.dataset import Warehouse
+from rollbook.sources.dataset import Dataset, Warehouse
 from rollbook.sources.location import Location
 from rollbook.sources.sql_models import SqlModel, read_sql_models
 from rollbook.sources.table import ScopedTable
@@ -40,10 +42,11 @@ def test_a_failed_model_skips_its_dependents_and_is_audited(inputs, warehouse, m
 
     with pytest.raises(build.BuildError, match="1 repeated keys"):
         models = open_models(inputs.spark, inputs.write(), settings)
-        build.build(warehouse, models, [SqlModel("own", ("n",), "SELECT 1 AS n")])
+        own = SqlModel("own", ("n",), "SELECT count(*) AS n FROM {wh.org_hierarchy}")
+        build.build(warehouse, models, [own])
 
     audit = {row.model: row for row in warehouse.table("audit", "model_runs").read().collect()}
-    assert set(audit) == {*build.MODELS, "own"} - {"classify_actions"}
+    assert set(audit) == {*MODELS, "own"} - {"classify_actions"}
     assert {name: row.status for name, row in audit.items() if row.status != "success"} == {
         "school_days": "failed",
         "org_hierarchy": "failed",
@@ -74,15 +77,16 @@ def test_a_deployments_sql_models_are_built_on_top_of_the_others(spark, inputs,
     for staff in "xy":
         inputs.add("staffSchoolAssociations", staff=staff, school=1)
     examples = read_sql_models(Location(spark, Path(__file__).parent.parent / "examples/models"))
-    build.build(warehouse, open_models(spark, inputs.write()), examples)
+    options = build.BuildOptions(["school_staffing"])
+    build.build(warehouse, open_models(spark, inputs.write()), examples, options)
     assert rows(warehouse.table("wh", "school_staffing").read(), "students_per_staff") == bag(1.5)
 
 
-@pytest.mark.parametrize("name", build.MODELS)
+@pytest.mark.parametrize("name", MODELS)
 def test_a_model_declares_exactly_the_resources_it_reads(inputs, name):
     dataset, read = inputs.dataset(), set()
     getattr(Models(inputs.spark, dataset.raw, dataset.rules, staging_table=read.add), name)
-    assert read == build.MODELS[name].all_resources()
+    assert read == MODELS[name].all_resources()
 
 
 def test_a_refresh_recomputes_only_changed_scopes_and_equals_a_rebuild(inputs, warehouse):
@@ -126,7 +130,11 @@ def test_a_night_that_stops_between_load_and_build_is_finished_by_the_next(
     dataset, table = inputs.dataset(), warehouse.table("wh", "chronic_absence")
 
     def night():
-        return refresh.run_nightly(warehouse, inbox.location, dataset.endpoints, dataset.rules)
+        options = build.BuildOptions(["chronic_absence"], full=False)
+        runs = refresh.run_nightly(
+            warehouse, inbox.location, dataset.endpoints, dataset.rules, options=options
+        )
+        return runs[-1].scopes
 
     night()
     mark(inputs, "1", 1, "Late", id="event")
@@ -135,13 +143,112 @@ def test_a_night_that_stops_between_load_and_build_is_finished_by_the_next(
     inputs.delete("studentSchoolAssociations", "leaves")
     land_all(inputs, inbox, pull=6)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(ScopedTable, "replace_scopes", stop)
+        patch.setattr(ScopedTable, "with_other_scopes", stop)
         night()
     assert table.read().count() == 3
 
-    assert night() == {"chronic_absence": [Scope("north", 2024)]}
+    assert night() == [Scope("north", 2024)]
     assert rows(table.read(), "tenant_code days_absent") == bag(("north", 2), ("south", 0))
-    assert night() == {"chronic_absence": []}
+    assert not night()
+
+
+def test_build_and_nightly_are_one_pipeline(inputs, inbox, warehouse):
+    resources = ("calendarDates", "studentSchoolAssociations", "studentSchoolAttendanceEvents")
+    for name in (*resources, "gradeLevelDescriptors"):
+        inputs.endpoint(name)
+    for tenant in ("north", "south"):
+        open_school(inputs, [1, 2], tenant=tenant)
+        enroll(inputs, "1", tenant=tenant, entryGradeLevelDescriptor="1")
+    land_all(inputs, inbox, pull=1)
+    dataset = inputs.dataset()
+    own = [
+        SqlModel("doubled", ("n",), "SELECT 2 * n AS n FROM {wh.missed}"),
+        SqlModel("missed", ("n",), "SELECT sum(days_absent) AS n FROM {wh.chronic_absence}"),
+    ]
+
+    def night():
+        inputs = (inbox.location, dataset.endpoints, dataset.rules)
+        runs = refresh.run_nightly(warehouse, *inputs, sql_models=own)
+        return {r.model: [s.tenant_code for s in r.scopes] for r in runs if r.status != "unchanged"}
+
+    load_inbox(warehouse.raw, inbox.location, dataset.endpoints)
+    built = build.build(warehouse, Models(inputs.spark, warehouse.raw, dataset.rules), own)
+    files = set(Path(warehouse.root.uri).rglob("*"))
+    assert night() == {} and set(Path(warehouse.root.uri).rglob("*")) == files
+
+    mark(inputs, "1", 2)
+    code = {"namespace": "uri://core.example/Grade", "codeValue": "1", "shortDescription": "First"}
+    inputs.add("gradeLevelDescriptors", table="raw_descriptors", tenant="south", **code)
+    land_all(inputs, inbox, pull=2)
+    expected = dict.fromkeys(["daily_attendance", "chronic_absence"], ["north"])
+    expected |= dict.fromkeys(["code_lists", "resolve_descriptors"], ["south"])
+    assert night() == expected | {"missed": [], "doubled": []}
+    assert rows(warehouse.table("wh", "doubled").read(), "n") == bag(2)
+    resolved = warehouse.table("wh", "resolve_descriptors").read()
+    assert rows(resolved.dropna(subset="grade_description"), "tenant_code") == bag("south")
+    assert warehouse.table("audit", "model_runs").read().count() == len(built) + 6
+
+
+@pytest.mark.parametrize(
+    ("reads", "complaint"), [("wh.nowhere", "unknown table wh.nowhere"), ("wh.b", "cycle")]
+)
+def test_unknown_references_and_cycles_are_refused(inputs, warehouse, reads, complaint):
+    own = [SqlModel("a", ("n",), f"FROM {{{reads}}}"), SqlModel("b", ("n",), "FROM {wh.a}")]
+    with pytest.raises(ValueError, match=complaint):
+        build.build(warehouse, open_models(inputs.spark, inputs.write()), own)
+    assert not warehouse.root.exists()
+
+
+def test_a_release_goes_live_whole_or_not_at_all(inputs, warehouse, monkeypatch):
+    names = [("build", "valid_enrollments"), ("wh", "schools")]
+    options, create = build.BuildOptions(["schools"], full=False, as_release=True), Location.create
+
+    def offer(selected):
+        statement = f"SELECT {selected} FROM {{build.valid_enrollments}}"
+        own = SqlModel("schools", ("school_id",), statement)
+        build.build(warehouse, open_models(inputs.spark, inputs.write()), [own], options)
+
+    def live():
+        tables = [warehouse.table(*name) for name in names]
+        return [(table.notes()["release"], table.read().count()) for table in tables]
+
+    def stop_at_the_switch(file, content):
+        return stop() if file.parent.name == "releases" else create(file, content)
+
+    enroll(inputs, "1")
+    offer("school_id")
+    reader = release.live_release(warehouse)
+    enroll(inputs, "2")
+    with pytest.raises(build.BuildError):
+        offer("school_id")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Location, "create", stop_at_the_switch)
+        offer("DISTINCT school_id")
+    assert live() == [(1, 1), (1, 1)]
+    offer("DISTINCT school_id")
+    assert live() == [(4, 2), (4, 1)] and reader["valid_enrollments"].read().count() == 1
+
+
+def test_edited_scale_files_change_only_their_own_environment(inputs, warehouse):
+    open_school(inputs, range(1, 11))
+    enroll(inputs, "1")
+    mark(inputs, "1", 1)
+    inputs.add("grades", student="1", section="s", periodSequence=1, letterGradeEarned="A+")
+    data = Path(inputs.write())
+    (data / "rc_rules").mkdir()
+    (data / "rc_rules/letter_grades.csv").write_text("header\nA+,4.3,false,false,1\nb,x,,,\n")
+    (data / "rc_rules/absentee_categories.csv").write_text("header\nabsentee_category,0,99,7,,\n")
+    candidate = Warehouse(warehouse.root, "rc")
+    for target in (warehouse, candidate):
+        dataset = Dataset(inputs.spark, str(data), target.environment)
+        models = Models(inputs.spark, dataset.raw, dataset.rules)
+        build.build(target, models, options=build.BuildOptions(compare.RULED_MEASURES))
+    impact = compare.rule_impact(warehouse, candidate)
+    assert rows(impact, "school_id measure production_value candidate_value") == bag(
+        (None, "gpa", 4.0, 4.3), (1, "level_numeric", 3, 7)
+    )
+    refused = rule_report(candidate).read().where("status != 'loaded'")
+    assert rows(refused, "rule_table line_number status") == bag(("letter_grades", 3, "bad_value"))
 
 
 def test_the_command_line_takes_landed_files_to_a_report(spark, inputs, inbox, tmp_path, capsys):
@@ -172,3 +279,5 @@ def test_the_command_line_takes_landed_files_to_a_report(spark, inputs, inbox, t
     assert layers_read() == {"raw"}
     assert "second student" in command("sql", "SELECT * FROM {build.valid_enrollments}")
     assert command("unused") == ""
+    command("query", "chronic_absence_report")
+    assert (data / "wh" / "chronic_absence_report").exists()
