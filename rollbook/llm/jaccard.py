@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.llm.arrays import is_repeated, numbered, sliced
 from rollbook.llm.blocks import BlockPacker
@@ -39,6 +40,7 @@ _MARKS_PER_GROUP = 2_000_000
 _CELL = ["cell", "band"]
 _PROFILES = "doc_id long, n_shingles long, n_bands long, digest binary"
 _SIGNATURES = "doc_id long, size long, band int, spare int, signature long"
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 _MARKS = pa.schema(
     {
         "group": pa.int32(),
@@ -61,6 +63,36 @@ def near_duplicate_groups(
     threshold is similar. Repeated rows give one row, and rows without an id give none. A task
     compares about two blocks of ``block_docs`` at a time; the result does not depend on that.
     """
+    members, sets = _distinct_sets(docs, similarity)
+    placed = lookup(members, components(_links(sets, similarity, block_docs)), ["node"])
+    return placed.selectExpr("doc_id", "n_shingles", "coalesce(label, node) AS component_id")
+
+
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_docs: int = BLOCK_DOCS
+) -> DataFrame:
+    """Every link ``a`` < ``b`` between different sets, with its ``jaccard`` similarity.
+
+    Of documents with equal sets, only the least takes part in those, and it is paired with each of
+    the others at similarity 1. Odd rows are treated as in ``near_duplicate_groups``, which is the
+    better choice where groups suffice: here a group of near copies gives its square of rows.
+    """
+    members, sets = _distinct_sets(docs, similarity)
+    keys = _rarest_signatures(sets, similarity).selectExpr("*", "doc_id AS label", "1 AS nodes")
+    tiles = _paired_blocks(_open_cells(store(keys)), block_docs)
+    copies = members.where("node != doc_id").selectExpr("node AS a", "doc_id AS b", "1D AS jaccard")
+    return copies.union(_compare(tiles, sets, similarity, every_pair=True).distinct())
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each group, that with the least id, unchanged. Rows without an id all stay."""
+    surplus = near_duplicate_groups(docs, similarity).where("doc_id != component_id")
+    kept = docs.where("doc_id IS NOT NULL").join(surplus.select("doc_id"), "doc_id", "left_anti")
+    return docs.where("doc_id IS NULL").unionByName(kept.dropDuplicates(["doc_id"]))
+
+
+def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each document with the least ``node`` that has its set; and the sets that may be linked."""
     texts = identified_texts(docs)
     profiles = texts.mapInArrow(partial(_profile, similarity), _PROFILES)
     profiles = store(profiles.dropDuplicates(["doc_id"]))
@@ -74,18 +106,8 @@ def near_duplicate_groups(
     sets = store(
         candidate_texts.mapInArrow(partial(_sets, similarity), "doc_id long, shingles array<long>")
     )
-    groups = components(_links(sets, similarity, block_docs))
-
-    placed = lookup(profiles, originals.selectExpr("digest", "doc_id AS node"), ["digest"])
-    placed = lookup(placed.withColumn("node", F.coalesce("node", "doc_id")), groups, ["node"])
-    return placed.selectExpr("doc_id", "n_shingles", "coalesce(label, node) AS component_id")
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, that with the least id, unchanged. Rows without an id all stay."""
-    surplus = near_duplicate_groups(docs, similarity).where("doc_id != component_id")
-    kept = docs.where("doc_id IS NOT NULL").join(surplus.select("doc_id"), "doc_id", "left_anti")
-    return docs.where("doc_id IS NULL").unionByName(kept.dropDuplicates(["doc_id"]))
+    members = lookup(profiles, originals.selectExpr("digest", "doc_id AS node"), ["digest"])
+    return members.withColumn("node", F.coalesce("node", "doc_id")), sets
 
 
 def _profile(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,24 +174,17 @@ def _count_lone(marks: pa.RecordBatch) -> pa.Table:
 def _links(sets: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
     """Verified links ``a``, ``b`` that connect the same groups as all similar pairs would."""
     keys = store(_rarest_signatures(sets, similarity))
-
-    def link(tiles: DataFrame) -> DataFrame:
-        members = tiles.select(*_CELL, "tile", "doc_id", "label")
-        filled = lookup(members, sets, ["doc_id"], "inner").groupBy(*_CELL, "tile")
-        return store(filled.applyInArrow(lambda t: _link_tile(similarity, t), "a long, b long"))
-
     # Each document enters two cells, which are cut differently, so blocks link up with each other.
     ends = F.array_distinct(F.array(F.min("signature"), F.max("signature"))).alias("cells")
     seeds = keys.groupBy("doc_id", "size", "band").agg(ends)
     seeds = seeds.selectExpr("*", "explode(cells) AS cell", "doc_id AS label", "false AS in_core")
-    early = link(_in_blocks(seeds, block_docs).withColumnRenamed("block", "tile"))
+    blocks = _in_blocks(seeds, block_docs).withColumnRenamed("block", "tile")
+    early = _compare(blocks, sets, similarity, every_pair=False)
 
-    # The core's blocks come last, and are not paired with each other.
-    tiles = _in_blocks(store(_open_cells(keys, components(early))), block_docs).withColumn(
-        "other", F.expr("explode(sequence(0, outer_blocks + IF(in_core, 0, core_blocks) - 1))")
-    )
-    tile = F.array(F.least("block", "other"), F.greatest("block", "other"))
-    return early.union(link(tiles.where("block != other").withColumn("tile", tile)))
+    groups = components(early.select("a", "b")).withColumnRenamed("node", "doc_id")
+    holders = lookup(keys, groups, ["doc_id"]).withColumn("label", F.coalesce("label", "doc_id"))
+    tiles = _paired_blocks(_open_cells(store(holders)), block_docs)
+    return early.union(_compare(tiles, sets, similarity, every_pair=False)).select("a", "b")
 
 
 def _rarest_signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -197,14 +212,12 @@ def _rarest_signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _open_cells(keys: DataFrame, groups: DataFrame) -> DataFrame:
-    """Cells that hold every pair which shares a signature and is not yet connected.
+def _open_cells(holders: DataFrame) -> DataFrame:
+    """Cells that hold every pair which shares a signature but not yet a group's ``label``.
 
     The holders of a signature all go to the cell of the largest group among them, its *core*. Near
     copies share hundreds of signatures, and so still meet in only a cell or two.
     """
-    holders = lookup(keys, groups.withColumnRenamed("node", "doc_id"), ["doc_id"])
-    holders = store(holders.withColumn("label", F.coalesce("label", "doc_id")))
     cells = holders.groupBy("signature").agg(
         F.max(F.struct("nodes", "label"))["label"].alias("cell"),
         (F.min("label") != F.max("label")).alias("is_open"),
@@ -227,22 +240,39 @@ def _in_blocks(members: DataFrame, block_docs: int) -> DataFrame:
     return lookup(members, cells.where("members > 1"), _CELL, "inner").withColumn("block", block)
 
 
-def _link_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """A spanning forest of the similar pairs. Pairs that are already connected are skipped."""
-    shingles = tile["shingles"].combine_chunks()
+def _paired_blocks(members: DataFrame, block_docs: int) -> DataFrame:
+    """Each member once per ``tile``, a pair of its cell's blocks that are not both of the core."""
+    others = F.expr("explode(sequence(0, outer_blocks + IF(in_core, 0, core_blocks) - 1))")
+    paired = _in_blocks(store(members), block_docs).withColumn("other", others)
+    tile = F.array(F.least("block", "other"), F.greatest("block", "other"))
+    return paired.where("block != other").withColumn("tile", tile)
+
+
+def _compare(
+    tiles: DataFrame, sets: DataFrame, similarity: Similarity, every_pair: bool
+) -> DataFrame:
+    def link(tile: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(list(_links_in(tile, similarity, every_pair)), _LINKS)
+
+    members = lookup(tiles.select(*_CELL, "tile", "doc_id", "label"), sets, ["doc_id"], "inner")
+    return store(members.groupBy(*_CELL, "tile").applyInArrow(link, from_arrow_schema(_LINKS)))
+
+
+def _links_in(tile: pa.Table, similarity: Similarity, every_pair: bool) -> Iterator[dict]:
+    """The similar pairs of a tile: every one, or just those that connect something new."""
+    shingles, doc_ids = tile["shingles"].combine_chunks(), tile["doc_id"].to_numpy()
     sets, sizes = shingles.to_numpy(zero_copy_only=False), sizes_of(shingles)
     sketches, labels = folded_sketches(shingles), tile["label"].to_numpy().copy()
-    links = []
     for one in range(1, len(tile)):
         others = np.flatnonzero(labels[:one] != labels[one])
         at_least = hamming_distances(sketches[one], sketches[others])
         others = others[similarity.allows(at_least, sizes[one] + sizes[others])]
         while len(others):
             other, others = others[0], others[1:]
-            difference = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
-            if similarity.allows(difference, sizes[one] + sizes[other]):
-                links.append((one, other))
-                labels[labels == labels[one]] = labels[other]
-                others = others[labels[others] != labels[one]]
-    a, b = tile["doc_id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
-    return pa.table({"a": a, "b": b})
+            apart = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
+            if similarity.allows(apart, total := sizes[one] + sizes[other]):
+                a, b = sorted(doc_ids[[one, other]])
+                yield {"a": a, "b": b, "jaccard": (total - apart) / (total + apart)}
+                if not every_pair:
+                    labels[labels == labels[one]] = labels[other]
+                    others = others[labels[others] != labels[one]]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rollbook.llm.jaccard import drop_near_duplicates, near_duplicate_groups
+from rollbook.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from rollbook.llm.sketches import Similarity, folded_sketches, hamming_distances
 from tests.llm.corpus import (
     ascii_lower,
@@ -31,12 +31,29 @@ def brute_force(texts, similarity):
         return {tuple(words[at : at + width]) for at in starts}
 
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    links = [
-        (m, n)
-        for (m, a), (n, b) in itertools.combinations(sets.items(), 2)
+    links = {
+        (m, n): len(a & b) / len(a | b)
+        for (m, a), (n, b) in itertools.combinations(sorted(sets.items()), 2)
         if a and 100 * len(a & b) >= similarity.percent * len(a | b)
-    ]
-    return {n: (len(sets[n]), least) for n, least in least_reachable(sets, links).items()}
+    }
+    return links, {n: (len(sets[n]), least) for n, least in least_reachable(sets, links).items()}
+
+
+@pytest.fixture(scope="module")
+def texts():
+    """Copies at the edges of size bands, boilerplate, a crowd of near copies, and a chain."""
+    generator = random.Random(9)
+    boilerplate, corpus = prose(generator, 60), []
+    for length in (1, 4, 5, 7, 8, 12, 30, 66, 70, 130, 135, 400):
+        original = prose(generator, length)
+        corpus += [original, original[: length * 4 // 5], [word.upper() for word in original]]
+        corpus += [edited(generator, original, 1 + length // 40) for _ in range(6)]
+    corpus += [boilerplate + prose(generator, generator.randint(5, 40)) for _ in range(40)]
+    corpus += [edited(generator, corpus[81], generator.randint(1, 6)) for _ in range(60)]
+    for _ in range(25):
+        corpus.append(edited(generator, corpus[-1], 3))
+    texts = [*map(" ".join, corpus), None, None, "", " \n"]
+    return dict(zip(generator.sample(range(-50, 1000), len(texts)), texts))
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -59,24 +76,24 @@ def test_sketches_never_rule_out_a_similar_pair(shared, own, in_first, in_second
 @pytest.mark.parametrize(
     ("similarity", "block_docs"), [(Similarity(), 1024), (Similarity(), 4), (Similarity(2, 40), 16)]
 )
-def test_the_groups_are_those_of_comparing_all_pairs(spark, similarity, block_docs):
-    generator = random.Random(9)
-    boilerplate, corpus = prose(generator, 60), []
-    for length in (1, 4, 5, 7, 8, 12, 30, 66, 70, 130, 135, 400):
-        original = prose(generator, length)
-        corpus += [original, original[: length * 4 // 5], [word.upper() for word in original]]
-        corpus += [edited(generator, original, 1 + length // 40) for _ in range(6)]
-    corpus += [boilerplate + prose(generator, generator.randint(5, 40)) for _ in range(40)]
-    corpus += [edited(generator, corpus[81], generator.randint(1, 6)) for _ in range(60)]
-    for _ in range(25):
-        corpus.append(edited(generator, corpus[-1], 3))
-    texts = [*map(" ".join, corpus), None, None, "", " \n"]
-    texts = dict(zip(generator.sample(range(-50, 1000), len(texts)), texts))
+def test_the_groups_are_those_of_comparing_all_pairs(spark, texts, similarity, block_docs):
     table = documents(spark, [*texts.items(), *list(texts.items())[::5], (None, "no id")])
     with scattered(spark, batch_rows=30):
         groups = near_duplicate_groups(table, similarity, block_docs).collect()
     assert len(groups) == len(texts)
-    assert {row[0]: row[1:] for row in groups} == brute_force(texts, similarity)
+    assert {row[0]: row[1:] for row in groups} == brute_force(texts, similarity)[1]
+
+
+def test_no_link_between_different_sets_is_lost(spark, texts):
+    links, _ = brute_force(texts, Similarity())
+    copies = {b for (_, b), jaccard in links.items() if jaccard == 1}
+    expected = [
+        (a, b, jaccard)
+        for (a, b), jaccard in links.items()
+        if a not in copies and (b not in copies or jaccard == 1)
+    ]
+    pairs = similar_pairs(documents(spark, texts.items()), block_docs=16)
+    assert rows(pairs, "a b jaccard") == bag(*expected)
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
