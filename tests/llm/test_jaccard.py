@@ -10,7 +10,6 @@ from rollbook.llm.jaccard import drop_near_duplicates, near_duplicate_groups, si
 from rollbook.llm.sketches import Similarity, folded_sketches, hamming_distances
 from tests.llm.corpus import (
     ascii_lower,
-    by_id,
     documents,
     edited,
     least_reachable,

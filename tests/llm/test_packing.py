@@ -66,8 +66,8 @@ def test_every_id_lies_in_one_piece_of_gapless_sequences(spark, tokenizer_file):
     assert rebuilt == {(n, copy, len(ids)): ids for n, copy, ids in ended}
 
 
-@pytest.mark.parametrize(("n_docs", "last"), [(0, None), (11, [1, 1, 1, 9, 9, 9, 9, 9]), (10, [1, 1])])
-def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, tokenizer_file, n_docs, last):
+@pytest.mark.parametrize(("n_docs", "last"), [(0, None), (11, [1] * 3 + [9] * 5), (10, [1, 1])])
+def test_a_short_sequence_is_padded_except_at_a_power_of_two(spark, tokenizer_file, n_docs, last):
     rules = PackingRules(str(tokenizer_file), sequence_length=8, pad_id=9)
     pieces = pack_documents(documents(spark, enumerate([""] * n_docs)), rules)
     sequences = sorted(assemble_sequences(pieces, rules).collect())

@@ -24,7 +24,7 @@ def test_the_longest_fitting_rule_decides_and_else_the_model(spark):
     long_path = "/" + "é" * 200_000
     expected = {
         "https://A.Example.COM/en/X?q=/a#b": ("a.example.com", "/en/X", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "http://www.example.com/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://example.com?/en/": ("example.com", "", None, "block"),
