@@ -1,9 +1,9 @@
 """Records, their copies and their tombstones.
 
 Every pull brings new copies of changed records, and tombstones of deleted ones. The order in which
-they were pulled decides what is current, never the order in which they were loaded. Where the source
-tells change versions, those come first: one pull may hold a delete and the copy that follows it,
-and a feed that was held back brings old changes late.
+they were pulled decides what is current, never the order in which they were loaded. Where the
+source tells change versions, those come first: one pull may hold a delete and the copy that follows
+it, and a feed that was held back brings old changes late.
 """
 
 from collections.abc import Mapping, Sequence

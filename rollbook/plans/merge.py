@@ -44,7 +44,7 @@ def stored_changes(table: ScopedTable, scopes: Collection[Scope]) -> DataFrame:
 
 
 def compact(table: ScopedTable, min_batches: int = 2) -> list[Scope]:
-    """Rewrite the scopes that have gathered ``min_batches``, with their winners only. Gives them."""
+    """Keep only the winners in the scopes that have gathered ``min_batches``. Gives those."""
     table = table.pinned()
     scopes = sorted(scope for scope, n in table.folders_per_scope().items() if n >= min_batches)
     if scopes:

@@ -37,8 +37,8 @@ def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]
     """
     spark, resources = warehouse.spark, [models.settings.resource(n) for n in dict.fromkeys(names)]
     deletes = materialize(project_records(models.raw_rows(resources)[1]).drop("v"))
-    passes = run_concurrently(spark, partial(_stage, warehouse, models, deletes), _passes(resources))
-    if folders := [folder.literal for written in passes for folder in written]:
+    done = run_concurrently(spark, partial(_stage, warehouse, models, deletes), _passes(resources))
+    if folders := [folder.literal for written in done for folder in written]:
         accounts = spark.read.schema(_ACCOUNT).parquet(*folders, recursiveFileLookup=True)
     else:
         accounts = empty_table(spark, StructType.fromDDL(_ACCOUNT))

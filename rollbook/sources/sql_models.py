@@ -31,8 +31,8 @@ class SqlModel:
 def read_sql_models(folder: Location) -> list[SqlModel]:
     """The ``<name>.sql`` files of a folder; none if it is missing.
 
-    Each declares its key in a line ``-- key: a, b?``, where ``?`` marks a column that may be null. A
-    leading number, as in ``10_name.sql``, is not part of the table's name.
+    Each declares its key in a line ``-- key: a, b?``, where ``?`` marks a column that may be null.
+    A leading number, as in ``10_name.sql``, is not part of the table's name.
     """
     models = []
     for filename in folder.names():
