@@ -71,6 +71,13 @@ def is_repeated(numbers: np.ndarray) -> np.ndarray:
     return (np.bincount(numbers) > 1)[numbers]
 
 
+def one_of_each(numbers: np.ndarray) -> np.ndarray:
+    """A place where each of the ``numbered`` values occurs."""
+    places = np.empty(numbers.max(initial=-1) + 1, np.int64)
+    places[numbers] = np.arange(len(numbers))
+    return places
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values, in which each input bit reaches high and low bits."""
     mixed = (values ^ (values >> 32)) * np.uint64(0x9E3779B97F4A7C15)

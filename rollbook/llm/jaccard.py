@@ -25,7 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook.llm.arrays import is_repeated, numbered, sliced
+from rollbook.llm.arrays import (
+    is_repeated,
+    numbered,
+    numbered_pairs,
+    one_of_each,
+    scrambled,
+    sliced,
+)
 from rollbook.llm.blocks import BlockPacker
 from rollbook.llm.frames import components, identified_texts, store
 from rollbook.llm.sketches import Similarity, folded_sketches, hamming_distances, sizes_of
@@ -38,17 +45,17 @@ BLOCK_DOCS = 1024
 _USUAL_SHINGLES = 1024
 _MARKS_PER_GROUP = 2_000_000
 _CELL = ["cell", "band"]
-_PROFILES = "doc_id long, n_shingles long, n_bands long, digest binary"
+_PROFILES = "doc_id long, n_shingles long, digest binary"
 _SIGNATURES = "doc_id long, size long, band int, spare int, signature long"
 _LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 _MARKS = pa.schema(
     {
         "group": pa.int32(),
         "mark": pa.int32(),
-        "alone": pa.bool_(),
+        "asks": pa.bool_(),
         "doc_id": pa.int64(),
         "band": pa.int32(),
-        "slack": pa.int32(),
+        "spare": pa.int32(),
     }
 )
 
@@ -96,12 +103,12 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     texts = identified_texts(docs)
     profiles = texts.mapInArrow(partial(_profile, similarity), _PROFILES)
     profiles = store(profiles.dropDuplicates(["doc_id"]))
-    originals = profiles.where("n_shingles > 0").groupBy("digest", "n_bands")
-    originals = store(originals.agg(F.min("doc_id").alias("doc_id")))
+    copies = profiles.where("n_shingles > 0").groupBy("digest")
+    originals = store(copies.agg(F.min("doc_id").alias("doc_id")))
 
     shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
-    closed = _bands_without_partner(texts, similarity, shingles)
-    candidates = originals.join(closed, "doc_id", "left").where("zeroifnull(closed) < n_bands")
+    hopeful = _may_have_partner(texts, similarity, shingles)
+    candidates = originals.join(hopeful, "doc_id", "left_semi")
     candidate_texts = texts.join(store(candidates.select("doc_id")), "doc_id", "left_semi")
     sets = store(
         candidate_texts.mapInArrow(partial(_sets, similarity), "doc_id long, shingles array<long>")
@@ -117,7 +124,6 @@ def _profile(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Itera
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": sizes,
-                "n_bands": similarity.bands(sizes)[1],
                 "digest": pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()),
             }
         )
@@ -129,46 +135,51 @@ def _sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets})
 
 
-def _bands_without_partner(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFrame:
-    """Per document, the number of bands that are ``closed``: too many signatures are its alone."""
+def _may_have_partner(texts: DataFrame, similarity: Similarity, shingles: int) -> DataFrame:
+    """The documents that, in some band, share more than their ``spare`` signatures with others."""
     groups = max(math.ceil(shingles / _MARKS_PER_GROUP), shuffle_partitions(texts.sparkSession))
     packer = BlockPacker(_MARKS, groups)
-    lone = (
+    shared = (
         packer.blocks(texts, partial(_marks, similarity, groups))
         .groupBy("group")
-        .applyInArrow(
-            lambda blocks: _count_lone(packer.unpack(blocks)),
-            "doc_id long, band int, slack int, lone long",
-        )
+        .applyInArrow(lambda rows: _shared(packer.unpack(rows)), "doc_id long, band int, spare int")
     )
-    sketches = lone.groupBy("doc_id", "band", "slack").agg(F.sum("lone").alias("lone"))
-    return sketches.where("lone > slack").groupBy("doc_id").agg(F.count("*").alias("closed"))
+    return shared.groupBy("doc_id", "band", "spare").count().where("count > spare")
 
 
 def _marks(similarity: Similarity, groups: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each distinct signature of a slice, shortened. A clash can only keep a band open."""
+    """Each distinct signature of a slice, shortened. A clash can only let a document through.
+
+    What is shared within the slice is taken off ``spare`` at once, so a frequent signature is sent
+    once per slice. The holder of any other ``asks`` whether another slice has it. A sketch with
+    nothing left to spare need not ask, and reports itself with one mark of its own.
+    """
     signed = similarity.signatures(similarity.shingle_sets(batch["text"]))
-    distinct = signed["signature"].dictionary_encode()
-    signatures, numbers = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
-    places = np.empty(len(signatures), np.int64)
-    places[numbers] = np.arange(len(numbers))
-    holders = signed.take(places)
+    rows, bands, signatures = (signed[name].to_numpy() for name in ("row", "band", "signature"))
+    doc_ids, sketches = batch["doc_id"].to_numpy()[rows], numbered_pairs(rows, bands)
+    numbers = numbered(signatures)
+    shared = is_repeated(numbers)
+    spare = signed["spare"].to_numpy() - np.bincount(sketches, shared).astype(np.int32)[sketches]
+
+    distinct, settled = one_of_each(numbers), one_of_each(sketches)
+    settled = settled[spare[settled] < 0]
+    own_marks = scrambled(doc_ids[settled].view(np.uint64)).view(np.int64)
+    marks, holders = np.append(signatures[distinct], own_marks), np.append(distinct, settled)
     columns = {
-        "group": ((signatures >> 32) % groups).astype(np.int32),
-        "mark": signatures.astype(np.int32),
-        "alone": np.bincount(numbers) == 1,
-        "doc_id": batch["doc_id"].take(holders["row"]),
-        "band": holders["band"],
-        "slack": holders["slack"],
+        "group": ((marks >> 32) % groups).astype(np.int32),
+        "mark": marks.astype(np.int32),
+        "asks": np.append((~shared & (spare >= 0))[distinct], np.ones(len(settled), bool)),
+        "doc_id": doc_ids[holders],
+        "band": bands[holders],
+        "spare": spare[holders],
     }
     return pa.record_batch(columns, _MARKS)
 
 
-def _count_lone(marks: pa.RecordBatch) -> pa.Table:
-    alone_in_slice = marks["alone"].to_numpy(zero_copy_only=False)
-    lone = pa.table(marks.filter(alone_in_slice & ~is_repeated(numbered(marks["mark"]))))
-    sketches = lone.group_by(["doc_id", "band", "slack"], use_threads=False)
-    return sketches.aggregate([([], "count_all")]).rename_columns({"count_all": "lone"})
+def _shared(marks: pa.RecordBatch) -> pa.Table:
+    is_shared = is_repeated(numbered(marks["mark"].to_numpy())) | (marks["spare"].to_numpy() < 0)
+    answers = marks.filter(marks["asks"].to_numpy(zero_copy_only=False) & is_shared)
+    return pa.table(answers.select(["doc_id", "band", "spare"]))
 
 
 def _links(sets: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:

@@ -56,15 +56,6 @@ class Similarity:
         """Whether two sets with this symmetric difference and sum of sizes are similar."""
         return difference * (100 + self.percent) <= size_sum * (100 - self.percent)
 
-    def bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest size band that each set enters, and how many it enters.
-
-        Band b has the sizes up to 2^b. A pair meets in the band of its smaller set, so a set enters
-        all bands from that of its smallest possible partner to its own.
-        """
-        lowest = _band_of(-(-sizes * self.percent // 100))
-        return lowest, np.where(sizes > 0, _band_of(sizes) - lowest + 1, 0)
-
     def signatures(self, sets: pa.ListArray) -> pa.RecordBatch:
         """The words of each set's wide sketch in each of its bands, as join keys.
 
@@ -74,7 +65,7 @@ class Similarity:
         that stands for them all. ``spare`` is the number of signatures beyond ``slack`` + 1.
         """
         sizes = sizes_of(sets)
-        lowest, entered = self.bands(sizes)
+        lowest, entered = self._bands(sizes)
         rows, bands = np.repeat(np.arange(len(sets)), entered), ranges(lowest, entered)
         slack = self._slack(np.minimum(sizes[rows], 1 << bands))
         widths = 2 * self._slack(1 << bands) + _SPARE_PARTS
@@ -87,10 +78,19 @@ class Similarity:
         sparse = np.flatnonzero(filled <= slack)
         owners = np.concatenate([sketches[starts], sparse])
         parities = np.concatenate([parities.view(np.int64), np.zeros(len(sparse), np.int64)])
-        about = {"row": rows, "band": bands, "slack": slack, "spare": filled - slack - 1}
+        about = {"row": rows, "band": bands, "spare": filled - slack - 1}
         signed = pa.record_batch({name: v.astype(np.int32) for name, v in about.items()})
         return signed.take(owners).append_column("signature", pa.array(parities + bands[owners]))
 
+    def _bands(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest size band that each set enters, and how many it enters.
+
+        Band b has the sizes up to 2^b. A pair meets in the band of its smaller set, so a set enters
+        all bands from that of its smallest possible partner to its own.
+        """
+        lowest = _band_of(-(-sizes * self.percent // 100))
+        return lowest, np.where(sizes > 0, _band_of(sizes) - lowest + 1, 0)
+
     def _slack(self, smaller_size: np.ndarray) -> np.ndarray:
         return smaller_size * (100 - self.percent) // self.percent
 
