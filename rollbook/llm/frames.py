@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import slices
+from rollbook.llm.arrays import SLICE_BYTES, slices
 from rollbook.llm.words import text_or_empty
 from rollbook.operators.graphs import connected_components
 from rollbook.operators.relational import lookup
@@ -15,18 +15,30 @@ from rollbook.runtime import materialize
 from rollbook.sources.location import Location
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet((Location(spark, folder) / f"{name}.parquet").literal)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices of text at a time, unless the session says otherwise.
+
+    By default a batch of documents may have 64 MiB. Each task holds several copies of it outside
+    the heap, which is enough to push an executor over its memory limit.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, and let Spark release their shuffle files.
 
     No later step can need those files. Left alone they would stay until a garbage collection, and
     a job of many steps would hold all its shuffles on disk at once.
     """
+    limit_arrow_batches(rows.sparkSession)
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
@@ -44,6 +56,7 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 
 def of_each_text(measure: Callable[[pa.Array], pa.RecordBatch], schema: str) -> Column:
     """A struct column with what ``measure``, given a slice of the texts, finds for each."""
+    limit_arrow_batches(SparkSession.active())
 
     @F.arrow_udf(schema)
     def measured(texts: pa.Array) -> pa.Array:
