@@ -71,7 +71,8 @@ def with_findings(
     """Add ``columns`` computed from each document's row of ``findings``, or from null if none."""
     name = f"finding_{uuid.uuid4().hex}"
     finding = F.col(name)
-    packed = findings.select(F.struct("*").alias(name))
+    # Findings hold lists that Spark's size estimate misses, so they must not be broadcast.
+    packed = findings.select(F.struct("*").alias(name)).hint("merge")
     joined = docs.join(packed, F.col("doc_id") == finding["doc_id"], "left")
     return joined.withColumns(columns(finding)).drop(name)
 
