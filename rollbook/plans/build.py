@@ -104,12 +104,12 @@ def build(
 
 def rows_per_scope(warehouse: Warehouse, runs: Sequence[ModelRun]) -> DataFrame:
     """Count the stored rows of each built model per tenant and year."""
-    rows = union_all(
-        warehouse.table(run.layer, run.model)
-        .read()
-        .select(F.lit(run.model).alias("model"), *SCOPE, F.lit(run.layer).alias("layer"))
-        for run in runs
-    )
+
+    def labelled(run: ModelRun) -> DataFrame:
+        stored = warehouse.table(run.layer, run.model).read()
+        return stored.selectExpr(f"'{run.model}' AS model", *SCOPE, f"'{run.layer}' AS layer")
+
+    rows = union_all(run_concurrently(warehouse.spark, labelled, runs))
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.grain import RECORD, Scope
 from rollbook.operators.relational import empty_table, keep_greatest
+from rollbook.runtime import run_concurrently
 from rollbook.sources.location import Location
 
 _VERSIONS = "_versions"
@@ -186,16 +187,18 @@ def overwrite_together(
     written = parts[0].table.location.parent.make_temporary_folder("_writing") / "parts"
     routed = rows.withColumns({"_part": part_number, "published": published})
     routed.write.partitionBy("_part", "published").parquet(written.uri)
-    drafts = []
-    for number, (table, columns, notes) in enumerate(parts):
-        own, name = written / f"_part={number}", _new_folder_name()
-        if own.exists():
-            drafts.append(table.location / name)
-            own.move_to(drafts[-1])
+
+    def publish(number: int) -> Location:
+        (table, columns, notes), name = parts[number], _new_folder_name()
+        if (own := written / f"_part={number}").exists():
+            own.move_to(table.location / name)
         live = f"{name}/published=true"
         schema = StructType([rows.schema[column] for column in columns]).jsonValue()
         table.publish(Version(schema, [live] if (table.location / live).exists() else [], notes))
-    return drafts
+        return table.location / name
+
+    drafts = run_concurrently(rows.sparkSession, publish, range(len(parts)))
+    return [draft for draft in drafts if draft.exists()]
 
 
 def _new_folder_name() -> str:
