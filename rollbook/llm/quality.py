@@ -4,8 +4,13 @@ Prose of a given length compresses to a fairly narrow range of ratios. Text belo
 itself, and text above it is noise, such as encoded data. The band depends on the length, because a
 compressor needs some text before it gains anything. Fixed chunks are judged as well, since a
 document that is half filler and half noise has an ordinary ratio as a whole.
+
+A band that suits every language is too wide to notice menus and decorated text, whose filler of
+separators lowers the ratio by about a tenth. So each text is also held against its own bare words,
+without punctuation or layout. In prose, punctuation is no easier to predict than the words are.
 """
 
+import string
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,6 +26,7 @@ from rollbook.llm.frames import of_each_text
 from rollbook.llm.words import CONTINUATION_BYTES, WHITE_SPACE, Words
 
 SYMBOLS = b"#*$%&|<>"
+_PUNCTUATION = string.punctuation.encode()
 _REPEAT_WINDOW = 3
 _LEVEL = 3
 
@@ -33,17 +39,24 @@ _MEASURES = {
     "ratio": "double",
     "least_ratio": "double",
     "greatest_ratio": "double",
+    "bare_ratio": "double",
+    "least_of_bare": "double",
     "n_chunks": "long",
     "n_odd_chunks": "long",
 }
 
 
 class Band(NamedTuple):
-    """The compressed size over the raw size that prose of ``length`` UTF-8 bytes may have."""
+    """The compressed size over the raw size that prose of ``length`` UTF-8 bytes may have.
+
+    That ratio must also reach ``least_of_bare`` times the ratio of the text's bare words. Leave
+    this at 0 for source code and tables, which are rightly full of punctuation.
+    """
 
     length: int
     least: float
     greatest: float
+    least_of_bare: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -55,18 +68,18 @@ class QualityRules:
     chunk_bytes: int = 1024
     max_odd_chunk_percent: int = 50
     bands: tuple[Band, ...] = (
-        Band(128, 0.45, 1.10),
-        Band(256, 0.40, 0.92),
-        Band(1024, 0.30, 0.72),
-        Band(4096, 0.22, 0.66),
-        Band(16384, 0.16, 0.62),
-        Band(65536, 0.12, 0.60),
+        Band(128, 0.45, 1.10, 0.85),
+        Band(256, 0.40, 0.92, 0.93),
+        Band(1024, 0.30, 0.72, 0.96),
+        Band(4096, 0.22, 0.66, 0.96),
+        Band(16384, 0.16, 0.62, 0.96),
+        Band(65536, 0.12, 0.60, 0.96),
     )
 
-    def band_at(self, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-        known, least, greatest = zip(*sorted(self.bands))
-        at = partial(np.interp, np.log1p(lengths), np.log1p(known))
-        return at(least), at(greatest)
+    def band_at(self, lengths: np.ndarray | int) -> list[np.ndarray]:
+        """The limits ``least``, ``greatest`` and ``least_of_bare`` for texts of these lengths."""
+        known, *limits = zip(*sorted(self.bands))
+        return [np.interp(np.log1p(lengths), np.log1p(known), limit) for limit in limits]
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -76,6 +89,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in
     three-word windows that occur more than once). Too few words or too many repeated ones fail the
     base rules. After that, the ``ratio`` must lie in its band, and so must that of most chunks.
+    Last, a text is ``padded`` if its ratio falls too far below the ``bare_ratio`` of its words.
 
     Rows are judged one by one, without a shuffle, so ids and repeated rows play no part. A null or
     empty text has no words, and is too short.
@@ -100,6 +114,7 @@ def _verdict(rules: QualityRules) -> dict[str, Column]:
         .when(found["ratio"] < found["least_ratio"], "repetitive")
         .when(found["ratio"] > found["greatest_ratio"], "incompressible")
         .when(uneven, "odd_chunks")
+        .when(found["ratio"] < found["least_of_bare"] * found["bare_ratio"], "padded")
     )
     verdict = {"base_failed": too_short | repeats, "reject_reason": reason, "kept": reason.isNull()}
     return {name: found[name] for name in _MEASURES} | verdict
@@ -109,9 +124,9 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.RecordBatch:
     words, bodies = Words(texts), as_bytes(texts)
     compressor = zstandard.ZstdCompressor(level=_LEVEL)
     lengths = np.fromiter(map(len, bodies), np.int64)
-    least, greatest = rules.band_at(lengths)
+    least, greatest, least_of_bare = rules.band_at(lengths)
     chunks = [_chunk_ratios(body, rules.chunk_bytes, compressor) for body in bodies]
-    low, high = map(float, rules.band_at(rules.chunk_bytes))
+    low, high, _ = map(float, rules.band_at(rules.chunk_bytes))
     uncounted = WHITE_SPACE + CONTINUATION_BYTES
     return pa.record_batch(
         {
@@ -120,21 +135,31 @@ def _measure(rules: QualityRules, texts: pa.Array) -> pa.RecordBatch:
             "n_symbols": lengths - [len(body.translate(None, SYMBOLS)) for body in bodies],
             "n_dup_lines": [_duplicate_lines(body) for body in bodies],
             "n_repeat_words": _repeated_words(words),
-            "ratio": [len(compressor.compress(b)) / len(b) if b else 1.0 for b in bodies],
+            "ratio": [_ratio(body, compressor) for body in bodies],
             "least_ratio": least,
             "greatest_ratio": greatest,
+            "bare_ratio": [_ratio(_bare_words(body), compressor) for body in bodies],
+            "least_of_bare": least_of_bare,
             "n_chunks": [len(ratios) for ratios in chunks],
             "n_odd_chunks": [sum(not low <= r <= high for r in ratios) for ratios in chunks],
         }
     )
 
 
+def _ratio(body: bytes, compressor: zstandard.ZstdCompressor) -> float:
+    return len(compressor.compress(body)) / len(body) if body else 1.0
+
+
+def _bare_words(body: bytes) -> bytes:
+    return b" ".join(body.translate(None, _PUNCTUATION).split())
+
+
 def _chunk_ratios(body: bytes, size: int, compressor: zstandard.ZstdCompressor) -> list[float]:
     """The last chunk reaches back, so that all have the full size and every byte is in one."""
     if len(body) < size:
         return []
     starts = [*range(0, len(body) - size, size), len(body) - size]
-    return [len(compressor.compress(body[start : start + size])) / size for start in starts]
+    return [_ratio(body[start : start + size], compressor) for start in starts]
 
 
 def _duplicate_lines(body: bytes) -> int:

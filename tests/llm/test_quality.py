@@ -5,7 +5,7 @@ import random
 from collections import Counter
 
 from rollbook.llm.frames import read_table
-from rollbook.llm.quality import drop_low_quality, judge_quality
+from rollbook.llm.quality import Band, QualityRules, drop_low_quality, judge_quality
 from rollbook.llm.queries import document_quality
 from tests.llm.corpus import by_id, documents, prose, words_of
 
@@ -57,6 +57,33 @@ def test_each_band_rejects_its_kind_of_junk_and_prose_of_any_length_stays(spark)
     assert kept.columns == docs.columns and len(kept.collect()) == 8
 
 
+def test_filler_between_the_words_is_rejected_and_ordinary_punctuation_is_not(spark):
+    generator, expected = random.Random(5), {}
+    for n_words in (150, 2000, 60_000):
+        words = prose(generator, n_words)
+        stops = generator.choices(["", ",", ".", ".\n", "?"], [30, 3, 2, 1, 1], k=n_words)
+        ornaments = generator.choices(["###", "***", "~~~"], k=n_words)
+        expected[" ".join(map(str.__add__, words, stops))] = None
+        expected[" ".join(map(str.__add__, words, ornaments))] = "padded"
+        expected[" | ".join(words)] = "padded"
+    docs = documents(spark, enumerate(expected))
+
+    def reasons(least_of_bare):
+        rules = QualityRules(max_repeat_percent=100, bands=(Band(1024, 0.0, 1.0, least_of_bare),))
+        return by_id(judge_quality(docs, rules), "reject_reason", "kept")
+
+    assert reasons(0.96) == {n: (why, why is None) for n, why in enumerate(expected.values())}
+    assert set(reasons(0.0).values()) == {(None, True)}
+    assert sorted(row.doc_id for row in drop_low_quality(docs).collect()) == [0, 3, 6]
+
+
+def test_the_bands_reject_most_bad_sample_documents_that_the_base_rules_pass(spark, sample_dir):
+    bad = read_table(spark, sample_dir, "labels").where("quality = 0")
+    judged = document_quality(spark, sample_dir).join(bad, "doc_id").where("NOT base_failed")
+    kept = [row.kept for row in judged.collect()]
+    assert sum(kept) < 0.2 * len(kept)
+
+
 def test_the_bands_keep_the_good_sample_documents(spark, sample_dir):
     good = read_table(spark, sample_dir, "labels").where("quality = 1")
     judged = document_quality(spark, sample_dir).join(good, "doc_id").where("NOT base_failed")
