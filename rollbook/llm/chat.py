@@ -34,6 +34,7 @@ _ESCAPES = (
     ("&num;", "#", "#(?=##)"),
 )
 _NEWLINE_IN_ROLE = "&nl;"
+_PART = ["conv_id", "part", "n_parts"]
 _ORDER = ["unnumbered", "turn", "role", "text"]
 
 
@@ -44,7 +45,7 @@ def format_conversations(
 
     Gives ``conv_id``, ``part``, ``transcript`` and ``loss_spans``: the ``start`` (from 0) and
     ``length`` in code points of each text of the ``trained_role``. A conversation of more than
-    ``part_turns`` turns comes in several parts, numbered from 0, so no row grows without bound.
+    ``part_turns`` turns comes in ``n_parts`` rows, numbered from 0, so none grows without bound.
 
     Turns are ordered by number, those without one last, and ties by role and text. Every row is a
     turn, even if it repeats another. A null role or text is empty. Rows without a ``conv_id``
@@ -58,12 +59,11 @@ def format_conversations(
         text_or_empty().alias("text"),
     )
     in_order = F.sort_array(F.collect_list(F.struct(*_ORDER)))
-    parts = _in_parts(rows, part_turns).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts = _in_parts(rows, part_turns).groupBy(*_PART).agg(in_order.alias("turns"))
     pieces = F.flatten(F.transform(_blocks(F.col("turns")), _pieces))
     written = F.transform("pieces", lambda p: F.concat(p["lead"], p["text"], p["tail"]))
-    return parts.select("conv_id", "part", pieces.alias("pieces")).select(
-        "conv_id",
-        "part",
+    return parts.select(*_PART, pieces.alias("pieces")).select(
+        *_PART,
         F.array_join(written, "").alias("transcript"),
         _loss_spans(F.col("pieces"), trained_role).alias("loss_spans"),
     )
@@ -95,13 +95,18 @@ def read_transcripts(formatted: DataFrame) -> DataFrame:
 
 
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations need numbering for that."""
+    """Add ``part`` and ``n_parts``. Only long conversations need their turns numbered for that."""
     lengthy = store(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
-    short = rows.join(lengthy, "conv_id", "left_anti").selectExpr("*", "0L AS part")
+    undivided = rows.selectExpr("*", "0L AS part", "1L AS n_parts")
     if lengthy.isEmpty():
-        return short
+        return undivided
     numbered = number_rows(rows.join(lengthy, "conv_id", "left_semi"), ["conv_id"], _ORDER)
-    return short.union(numbered.selectExpr(*rows.columns, f"(position - 1) DIV {part_turns:d}"))
+    divided = numbered.selectExpr(
+        *rows.columns,
+        f"(position - 1) DIV {part_turns:d} AS part",
+        f"(group_size - 1) DIV {part_turns:d} + 1 AS n_parts",
+    )
+    return undivided.join(lengthy, "conv_id", "left_anti").unionByName(divided)
 
 
 def _blocks(turns: Column) -> Column:

@@ -112,8 +112,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcript_digests(formatted: DataFrame) -> DataFrame:
     """Per conversation, counts and digests of the turns and loss texts read from its transcript.
 
-    Spark can digest only a value that it holds whole. The parts of a conversation are therefore
-    streamed through the digests in order, so that its length does not matter.
+    A conversation of one part is digested where it was formatted. Spark can digest only a value
+    that it holds whole, so the parts of a longer one are streamed through the digests in order.
     """
 
     def lines(turn: Column) -> Column:
@@ -122,6 +122,7 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
     parts = read_transcripts(formatted).select(
         F.col("conv_id").cast("long"),
         "part",
+        "n_parts",
         F.size("turns").alias("n_turns"),
         F.array_join(F.transform("turns", lines), "").alias("turns"),
         F.array_join("loss_texts", "").alias("loss"),
@@ -129,8 +130,17 @@ def transcript_digests(formatted: DataFrame) -> DataFrame:
     )
     parts = parts.withColumn("loss_chars", F.length("loss"))
     parts = parts.withColumns({name: F.col(name).cast("binary") for name in ("turns", "loss")})
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(_digest_conversations, _CHAT_DIGESTS)
+    undivided = parts.where("n_parts = 1").select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+    divided = parts.where("n_parts > 1").repartition("conv_id")
+    in_order = divided.sortWithinPartitions("conv_id", "part")
+    return undivided.unionByName(in_order.mapInArrow(_digest_conversations, _CHAT_DIGESTS))
 
 
 def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

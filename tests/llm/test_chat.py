@@ -54,7 +54,8 @@ def test_odd_rows_and_long_conversations_keep_a_defined_order(spark):
     }
     turns = [(conv_id, *turn) for conv_id in said for turn in reversed(said[conv_id])]
     table = documents(spark, [*turns, (None, 0, "user", "whose?")], TURNS)
-    table = table.withColumns(dict.fromkeys(["part", "turns", "unnumbered"], F.lit("clash")))
+    clashing = ["part", "n_parts", "turns", "unnumbered"]
+    table = table.withColumns(dict.fromkeys(clashing, F.lit("clash")))
 
     def expected(own):
         lines = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)
@@ -65,7 +66,8 @@ def test_odd_rows_and_long_conversations_keep_a_defined_order(spark):
         formatted = chat.format_conversations(table, part_turns=10)
         columns = ("n_turns", "loss_chars", "turns_sha256", "loss_sha256")
         found = by_id(transcript_digests(formatted), *columns, key="conv_id")
-        assert formatted.count() == 1 + 5
+        parts = sorted(formatted.select("conv_id", "part", "n_parts").collect())
+    assert parts == [(1, 0, 1), *((2, part, 5) for part in range(5))]
     assert found == {conv_id: expected(own) for conv_id, own in said.items()}
 
 
