@@ -89,7 +89,8 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
     """The words and stems that toxic texts use far more than others.
 
     A use counts once per distinct pair of neighbours, so that a text which was copied a thousand
-    times does not turn all its words into insults.
+    times does not turn all its words into insults. A stem must still stand out without the words
+    of its commonest continuation, or else "pathetic" alone would make an insult of "path".
     """
     uses = examples.mapInArrow(_uses, "word string, context long, toxic boolean").distinct()
     words = store(
@@ -98,24 +99,39 @@ def _learn_insults(examples: DataFrame) -> dict[str, float]:
         )
     )
     all_bad, all_good = (total or 1 for total in words.agg(F.sum("bad"), F.sum("good")).first())
-    stems = [
-        F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(STEM_MARK)))
-        for n in _STEM_LENGTHS
-    ]
-    terms = (
-        words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
-        .groupBy("term")
-        .agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-    )
-    bad, good = F.col("bad"), F.col("good")
+
+    def lift_of(bad: Column, good: Column) -> Column:
+        return (bad / all_bad) / ((good + 0.5) / all_good)
+
+    bad, good, commonest = F.col("bad"), F.col("good"), F.col("commonest")
     rate = (bad + good) / (all_bad + all_good)
     surprise = bad * F.ln(bad / all_bad / rate) + F.zeroifnull(good * F.ln(good / all_good / rate))
-    lift = (bad / all_bad) / ((good + 0.5) / all_good)
+    lift, lift_of_rest = lift_of(bad, good), lift_of(bad - commonest.bad, good - commonest.good)
+    terms = _terms(words).where(~F.col("term").endswith(STEM_MARK) | (lift_of_rest >= _MIN_LIFT))
     insults = terms.where((lift >= _MIN_LIFT) & (surprise >= _MIN_SURPRISE))
     surest = insults.orderBy(surprise.desc(), "term").limit(MAX_INSULTS)
     return dict(surest.select("term", lift / (lift + 2 * _MIN_LIFT)).collect())
 
 
+def _terms(words: DataFrame) -> DataFrame:
+    """The uses of each word and stem, in all and with the ``commonest`` next letter."""
+
+    def stem(length: int) -> Column:
+        term = F.concat(F.substring("word", 1, length), F.lit(STEM_MARK)).alias("term")
+        branch = F.substring("word", length + 1, 1).alias("branch")
+        return F.when(F.length("word") >= length, F.struct(term, branch))
+
+    whole = F.struct(F.col("word").alias("term"), F.lit("").alias("branch"))
+    uses = [F.sum(kind).alias(kind) for kind in ("bad", "good")]
+    return (
+        words.select("*", F.inline(F.array_compact(F.array(whole, *map(stem, _STEM_LENGTHS)))))
+        .groupBy("term", "branch")
+        .agg(*uses)
+        .groupBy("term")
+        .agg(*uses, F.max(F.struct("bad", "good")).alias("commonest"))
+    )
+
+
 def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         tokens = _tokens(batch["text"])

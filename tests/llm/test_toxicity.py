@@ -85,3 +85,17 @@ def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     judged = scores.join(read_table(spark, sample_dir, "labels"), "doc_id").collect()
     flagged, toxic = ({r.doc_id for r in judged if r[name]} for name in ("predicted", "toxic"))
     assert len(flagged & toxic) >= 0.85 * max(len(flagged), len(toxic)) > 0
+
+
+def test_a_stem_is_learned_from_many_words_and_never_from_one(spark):
+    generator, rows = random.Random(7), []
+    for doc_id in range(300):
+        words = prose(generator, 60)
+        if doc_id % 5 == 0:
+            words[10], words[30], words[50] = "pathetic", "worthless", f"zorg{words[50]}"
+        rows.append((doc_id, " ".join(words)))
+    labels = documents(spark, [(n, int(n % 5 == 0)) for n, _ in rows], "doc_id long, toxic int")
+    model = train_toxicity(documents(spark, rows), labels)
+    texts = ["The path is worth a worthy walk.", "How pathetic.", "What a zorgling."]
+    scored = score_toxicity(documents(spark, enumerate(texts)), model).collect()
+    assert {row.doc_id: row.n_clauses for row in scored} == {0: 0, 1: 1, 2: 1}
