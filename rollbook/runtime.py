@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build runs hundreds of generated classes, far more than Spark's default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A built table has a folder per tenant-year. Listing a few dozen is not worth a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
