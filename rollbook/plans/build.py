@@ -90,8 +90,9 @@ def build(
     """
     started_at, waves = datetime.now(UTC), _waves(warehouse, source, sql_models, options)
     number = release.claim_release(warehouse) if options.as_release else None
-    job = _Build(warehouse, source, [model for wave in waves for model in wave], options)
-    runs = [run for wave in waves for run in run_concurrently(warehouse.spark, job.update, wave)]
+    in_order = [model for wave in waves for model in wave]
+    job = _Build(warehouse, source, in_order, options)
+    runs = run_concurrently(warehouse.spark, job.update, in_order)
     is_whole, eventful = len(job.built) == len(runs), [r for r in runs if r.status != "unchanged"]
     if number and is_whole and eventful:
         release.publish_release(warehouse, number, job.built)
@@ -147,7 +148,7 @@ class _Build:
         self.warehouse = warehouse
         self.options = options
         self.built: dict[tuple[str, str], Version] = {}
-        self._planned = {(model.layer, model.name) for model in chosen}
+        self._finished = {(model.layer, model.name): threading.Event() for model in chosen}
         self._cards, self._cards_lock = {}, threading.Lock()
 
         own = [model for model in chosen if isinstance(model, WarehouseModel)]
@@ -166,15 +167,23 @@ class _Build:
         self._models = source.from_stored(rules, staged)
 
     def update(self, model: Model) -> ModelRun:
-        """Write what is out of date of one model, check it, and publish it unless in a release."""
+        """Write what is out of date of one model, check it, and publish it unless in a release.
+
+        Waits only for the models that it reads, whose updates must have been started before it.
+        """
         run = ModelRun(model.name, model.layer, "failed")
-        if missing := [t[1] for t in model.inputs if t in self._planned and t not in self.built]:
-            return run._replace(status="skipped", message=f"needs {', '.join(missing)}")
+        needed = [table for table in model.inputs if table in self._finished]
         try:
+            for table in needed:
+                self._finished[table].wait()
+            if missing := [name for layer, name in needed if (layer, name) not in self.built]:
+                return run._replace(status="skipped", message=f"needs {', '.join(missing)}")
             return self._update(model, run)
         except (PySparkException, Py4JJavaError) as error:
             _log.exception("could not build %s", model.name)
             return run._replace(message=str(error))
+        finally:
+            self._finished[model.layer, model.name].set()
 
     def _update(self, model: Model, run: ModelRun) -> ModelRun:
         name = (model.layer, model.name)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -58,6 +59,27 @@ def test_a_failed_model_skips_its_dependents_and_is_audited(inputs, warehouse, m
     assert not warehouse.table("build", "school_days").exists()
 
 
+def test_a_slow_model_holds_up_only_those_that_read_it(inputs, warehouse, monkeypatch):
+    open_school(inputs, [1])
+    enroll(inputs, "1")
+    hierarchy, absence = Models.org_hierarchy.func, Models.chronic_absence.func
+    absence_begun = Event()
+
+    def slow_hierarchy(models):
+        assert absence_begun.wait(timeout=300)
+        return hierarchy(models)
+
+    def announced_absence(models):
+        absence_begun.set()
+        return absence(models)
+
+    monkeypatch.setattr(Models, "org_hierarchy", property(slow_hierarchy))
+    monkeypatch.setattr(Models, "chronic_absence", property(announced_absence))
+    options = build.BuildOptions(["org_hierarchy", "chronic_absence"])
+    runs = build.build(warehouse, open_models(inputs.spark, inputs.write()), options=options)
+    assert [run.status for run in runs] == ["success"] * 4
+
+
 def test_a_rebuild_replaces_tables_and_development_keeps_no_audit(inputs, warehouse):
     development = Warehouse(warehouse.root, "dev")
     table = development.table("wh", "daily_attendance")
