@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.payload import RECORD_ID, is_named, project_by_name
-from rollbook.grain import RESOURCE, SCOPE
+from rollbook.grain import RECORD, RESOURCE, SCOPE
 from rollbook.operators.records import CHANGE_ORDER, COPY_ORDER, current_records, deciding
 from rollbook.operators.relational import keep_greatest, union_all
+from rollbook.runtime import task_count
 from rollbook.sources.resources import Resource
 
 LINEAGE = ["record_id", "data_model_version", *COPY_ORDER]
 
+# A task sorts its copies by record and then by key, which should not need the disk.
+_COPIES_PER_TASK = 200_000
+
 
 def keyed_records(raw: DataFrame, tombstones: DataFrame, resource: Resource) -> DataFrame:
     """A resource's current records whose natural key is complete. Several may share a key."""
@@ -34,25 +38,32 @@ def newest_per_key(records: DataFrame, resource: Resource) -> DataFrame:
 def stage_with_account(
     raw: DataFrame, deletes: DataFrame, resources: Sequence[Resource]
 ) -> DataFrame:
-    """Stage several resources and, in the same two shuffles, account for every raw row.
+    """Stage several resources and account for every raw row. Their fields are shuffled once.
 
     ``deletes`` are their tombstones with ``record_id``. The result has the columns of all the
     resources. Each row has a ``fate``, and stands for some ``raw_rows`` of some ``records``. Rows
     that are ``staged`` equal those of ``newest_per_key``. Those with ``no_id`` or ``no_key`` keep
-    their document in ``v``, and the rest stand for ``deleted`` records.
+    their document in ``v``. The rest stand for ``deleted`` records, or for ``superseded`` copies of
+    records that are counted elsewhere.
+
+    Copies are dealt into buckets by their natural key, and one task settles both the records and
+    the keys of a bucket. Rows come out in the order of their key, in which they compress well.
     """
     fields = list(dict.fromkeys(f.name for resource in resources for f in resource.all_fields))
-    keyed_by = {name: [r.name for r in resources if name in r.key_columns] for name in fields}
+    keyed_by = {
+        name: [r.name for r in resources if name in r.key_columns]
+        for name in sorted(fields, key=lambda name: name != "student_id")
+    }
     key = [F.expr(f"IF({is_named(by)}, `{name}`, NULL)") for name, by in keyed_by.items() if by]
     stands_alone = F.expr("IF(fate = 'no_key', record_id, stray_row)")
     row = F.struct(*COPY_ORDER, "record_id", "data_model_version", *fields, "v")
     return (
         _judge_records(raw, deletes, resources, fields)
-        .groupBy(F.xxhash64(*key), *key, stands_alone, "fate", *RESOURCE)
+        .groupBy(*RESOURCE, "fate", *key, stands_alone, "_bucket")
         .agg(
             F.max(row).alias("newest"),
             F.sum("raw_rows").alias("raw_rows"),
-            F.count("record_id").alias("records"),
+            F.expr("count_if(fate NOT IN ('no_id', 'superseded')) AS records"),
         )
         .select(*RESOURCE, "fate", "raw_rows", "records", "newest.*")
     )
@@ -61,35 +72,83 @@ def stage_with_account(
 def _judge_records(
     raw: DataFrame, deletes: DataFrame, resources: Sequence[Resource], fields: Sequence[str]
 ) -> DataFrame:
-    """The deciding row of each record, and each ``stray_row`` without an id, with its ``fate``."""
-    has_key = " OR ".join(
-        " AND ".join([is_named([r.name]), *(f"`{name}` IS NOT NULL" for name in r.key_columns)])
-        for r in resources
-    )
+    """Per bucket, the deciding row of each record and each ``stray_row``, with its ``fate``."""
+    has_key = " OR ".join(_is_filled(r, r.key_columns) for r in resources)
+    buckets = task_count(raw.sparkSession, raw.count(), _COPIES_PER_TASK)
     copies = project_by_name(raw, {r.name: [RECORD_ID, *r.all_fields] for r in resources})
-    if_unusable = F.expr(f"IF(record_id IS NOT NULL AND ({has_key}), NULL, v)")
-    copies = copies.withColumns({"v": if_unusable, "is_tombstone": F.lit(False)})
-    changes = union_all([copies, deletes.withColumn("is_tombstone", F.lit(True))])
-    change = F.struct(*CHANGE_ORDER, "data_model_version", *fields, "v")
+    copies = copies.withColumns(
+        {
+            "v": F.expr(f"IF(record_id IS NOT NULL AND ({has_key}), NULL, v)"),
+            "is_tombstone": F.lit(False),
+            "_bucket": _bucket(resources, buckets),
+        }
+    )
+    changes = union_all([copies, _verdicts(copies, deletes, buckets)])
+    change = F.struct(*COPY_ORDER, "data_model_version", *fields, "v")
     stray_row = "IF(record_id IS NULL, concat(file_row_number, ' ', filename), NULL) AS stray_row"
     fate = (
         F.when(F.isnull("record_id"), "no_id")
-        .when(F.col("is_tombstone"), "deleted")
+        .when(F.isnotnull("_verdict"), F.col("_verdict"))
         .when(F.expr(has_key), "staged")
         .otherwise("no_key")
     )
     return (
-        changes.groupBy("record_id", *RESOURCE, F.expr(stray_row))
+        changes.repartitionById(buckets, "_bucket")
+        .groupBy("record_id", *RESOURCE, F.expr(stray_row), "_bucket")
         .agg(
             deciding(changes, change).alias("last"),
+            F.max("_verdict").alias("_verdict"),
             F.count_if(~F.col("is_tombstone")).alias("raw_rows"),
         )
-        .where("raw_rows > 0")
         .select("*", "last.*")
         .withColumn("fate", fate)
     )
 
 
+def _is_filled(resource: Resource, columns: Sequence[str]) -> str:
+    return " AND ".join([is_named([resource.name]), *(f"`{name}` IS NOT NULL" for name in columns)])
+
+
+def _bucket(resources: Sequence[Resource], buckets: int) -> Column:
+    """Equal keys share a bucket, as do a student's rows. Rows without a key or id are spread."""
+    cases = ["WHEN record_id IS NULL THEN xxhash64(concat(file_row_number, ' ', filename))"]
+    for resource in resources:
+        columns = ["student_id"] if "student_id" in resource.key_columns else resource.key_columns
+        hashed = ", ".join(f"`{name}`" for name in (*SCOPE, *columns))
+        cases.append(f"WHEN {_is_filled(resource, columns)} THEN xxhash64({hashed})")
+    return F.expr(f"INT(pmod(CASE {' '.join(cases)} ELSE xxhash64(record_id) END, {buckets:d}))")
+
+
+def _verdicts(copies: DataFrame, deletes: DataFrame, tasks: int) -> DataFrame:
+    """A ``_verdict`` for each bucket that holds copies of a record, but not its deciding change.
+
+    Only ids and the order of the changes are shuffled. So that a record counts once, just the first
+    of its buckets is told that it is ``deleted``, and the others that it is ``superseded``. Where a
+    copy without a version decides, its own bucket gets no verdict but the greatest version, which
+    rules out the lesser ones there.
+    """
+    changes = union_all([copies, deletes.withColumn("is_tombstone", F.lit(True))])
+    version = [name for name in changes.columns if name == "change_version"]
+    differs = (f"{name} IS DISTINCT FROM last.{name}" for name in ("_bucket", *version))
+    verdict = """CASE
+        WHEN _bucket = last._bucket THEN NULL
+        WHEN last.is_tombstone AND position = 0 THEN 'deleted'
+        ELSE 'superseded'
+    END AS _verdict"""
+    return (
+        changes.repartition(tasks, *RECORD)
+        .groupBy("record_id", *RESOURCE)
+        .agg(
+            deciding(changes, F.struct(*CHANGE_ORDER, "_bucket", *version)).alias("last"),
+            F.sort_array(F.collect_set("_bucket")).alias("buckets"),
+            *(F.max(name).alias(name) for name in version),
+        )
+        .selectExpr("*", "posexplode(buckets) AS (position, _bucket)")
+        .where(" OR ".join(differs))
+        .selectExpr(*RECORD, "_bucket", *version, verdict)
+    )
+
+
 def staging_funnel(accounts: DataFrame) -> DataFrame:
     """Per scope and resource of ``stage_with_account``, the rows that are left after each step."""
     return accounts.groupBy(*RESOURCE).agg(

@@ -44,7 +44,8 @@ class BuildOptions:
     """``models`` limits a run to some models and those they need.
 
     A ``full`` run also rewrites the rule and staging tables. With ``as_release``, all models go
-    live in one step, and none does unless all have passed.
+    live in one step, and none does unless all have passed. A release keeps the staging tables that
+    are up to date, such as those of a refused attempt on the same rows.
     """
 
     models: Collection[str] | None = None
@@ -266,10 +267,9 @@ class _Build:
         if self.options.full:
             switched_off = set(PROGRAM_FAMILIES.values()) - set(source.program_families.values())
             names |= self._resources - switched_off
-        else:
-            names = {name for name in names if not source.is_staged_in(table_of(name), name)}
-        if names:
-            stage_resources(self.warehouse, source, sorted(names))
+        forced = self.options.full and not self.options.as_release
+        if stale := [n for n in sorted(names) if forced or not source.is_staged_in(table_of(n), n)]:
+            stage_resources(self.warehouse, source, stale)
         return {name: table_of(name).read() for name in names}
 
 

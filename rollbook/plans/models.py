@@ -126,7 +126,7 @@ class Models:
         version = self.raw.version()
         if version is None or self._row_filter is not None:
             return None
-        return digest(version, self.settings.resource(name))
+        return digest(version, self.settings.resource(name), self.settings.surrogate_keys)
 
     def is_staged_in(self, table: Table, name: str) -> bool:
         """Whether a stored staging table of the resource is known to be up to date."""

@@ -30,10 +30,9 @@ _ACCOUNT = (
 def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]) -> DataFrame:
     """Replace the staging tables of the named resources; one without rows gets an empty table.
 
-    The resources of one grouped table are staged in one pass, so each such table, and the
-    tombstones, are read and parsed once. Records without an id or a complete key take the place of
-    their resource's entries in ``audit/unstaged_records``. Gives, per scope and resource, the rows
-    left after each step.
+    The resources of one grouped table are staged together in one job, and the tombstones are parsed
+    once for all. Records without an id or a complete key take the place of their resource's entries
+    in ``audit/unstaged_records``. Gives, per scope and resource, the rows left after each step.
     """
     spark, resources = warehouse.spark, [models.settings.resource(n) for n in dict.fromkeys(names)]
     deletes = materialize(project_records(models.raw_rows(resources)[1]).drop("v"))

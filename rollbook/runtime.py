@@ -1,5 +1,6 @@
 """The Spark session, scratch space on shared storage, and concurrent jobs."""
 
+import math
 import sys
 import tempfile
 import uuid
@@ -70,6 +71,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to give each at most ``rows_per_task``, or down to a tenth while cores idle."""
+    needed = rows / rows_per_task
+    return max(1, math.ceil(needed), min(int(10 * needed), spark.sparkContext.defaultParallelism))
+
+
 def run_concurrently[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,6 +1,7 @@
 """Raw rows, whether exported as grouped Parquet tables or loaded into a raw store."""
 
 import io
+import uuid
 from collections.abc import Collection, Iterable, Sequence
 from typing import Any, Protocol
 from urllib.parse import unquote
@@ -60,6 +61,7 @@ class GroupedExport:
     def __init__(self, folder: Location) -> None:
         self.folder = folder
         self._tables: dict[str, DataFrame] = {}
+        self._opening = uuid.uuid4().hex
 
     def group(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -84,8 +86,9 @@ class GroupedExport:
     def descriptors(self) -> DataFrame:
         return self.group("raw_descriptors")
 
-    def version(self) -> None:
-        return None
+    def version(self) -> str:
+        """Each table's files are listed once, so only a newly opened export has other rows."""
+        return self._opening
 
 
 class RawStore:

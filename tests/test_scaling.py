@@ -8,15 +8,25 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.payload import project_records
 from rollbook.operators.relational import keep_greatest, lookup, number_rows, running_total
+from rollbook.operators.staging import stage_with_account
 from rollbook.queries import attendance, audits, students
 from rollbook.runtime import materialize, scratch_folder
+from rollbook.sources.resources import RESOURCES
 
 
 def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(result) -> list[str]:
+    """The columns that go into each shuffle of the plan."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(result._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput .*", plan)
+
+
 @contextmanager
 def configured(spark, settings):
     for key, value in settings.items():
@@ -108,3 +118,13 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_staging_tables_shuffle_the_fields_of_a_document_once(inputs, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.staging._COPIES_PER_TASK", 1, raising=False)
+    for student in "ab":
+        inputs.add("students", studentUniqueId=student)
+    raw = inputs.dataset().raw
+    deletes = project_records(raw.tombstones()).drop("v")
+    shuffles = shuffled_columns(stage_with_account(raw.rows(), deletes, [RESOURCES["students"]]))
+    assert sorted("first_name" in columns for columns in shuffles) == [False, True]

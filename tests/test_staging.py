@@ -3,8 +3,11 @@ from dataclasses import replace
 
 import pytest
 
+from rollbook.functions.naming import DELETES_TABLE
 from rollbook.functions.payload import Field
-from rollbook.plans.models import open_models
+from rollbook.operators.records import current_records
+from rollbook.operators.relational import union_all
+from rollbook.plans.models import Models, open_models
 from rollbook.plans.stage import stage_resources
 from rollbook.queries import staging
 from rollbook.settings import DEFAULTS
@@ -198,3 +201,30 @@ def test_descriptions_come_from_the_scopes_own_latest_list(inputs):
     assert rows(inputs.run(staging.resolve_descriptors), "student_id grade_description") == bag(
         ("0", "First"), ("1", "State first"), ("2", None), ("3", None)
     )
+
+
+@pytest.mark.parametrize("versioned", [False, True])
+def test_records_whose_key_changes_are_settled_across_tasks(
+    inputs, warehouse, monkeypatch, versioned
+):
+    monkeypatch.setattr("rollbook.operators.staging._COPIES_PER_TASK", 50)
+    generator = random.Random(11)
+    for number in range(300):
+        student = generator.choice([None, *map(str, range(20))])
+        record_id, pull = str(number % 60), generator.randrange(8)
+        inputs.add("students", id=record_id, pull=pull, studentUniqueId=student)
+        if generator.random() < 0.2:
+            inputs.delete("students", record_id, pull=generator.randrange(8))
+    dataset = inputs.dataset()
+    changes = union_all([dataset.raw.rows(), dataset.raw.tombstones().selectExpr("*", "1 AS gone")])
+    version = "IF(file_row_number % 3 = 0, NULL, hash(file_row_number))" if versioned else "NULL"
+    table = f"IF(gone = 1, '{DELETES_TABLE}', 'students') AS target_table"
+    warehouse.raw.append(changes.selectExpr("*", f"BIGINT({version}) AS change_version", table))
+    models = Models(inputs.spark, warehouse.raw, dataset.rules)
+
+    funnel = stage_resources(warehouse, models, ["students"])
+
+    columns, staged = "student_id record_id file_row_number", warehouse.staging_table("students")
+    assert rows(staged.read(), columns) == rows(models.staged("students"), columns)
+    current = current_records(warehouse.raw.rows(), warehouse.raw.tombstones()).count()
+    assert rows(funnel, "raw_rows records current_records") == bag((300, 60, current))

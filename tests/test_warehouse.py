@@ -303,3 +303,18 @@ def test_the_command_line_takes_landed_files_to_a_report(spark, inputs, inbox, t
     assert command("unused") == ""
     command("query", "chronic_absence_report")
     assert (data / "wh" / "chronic_absence_report").exists()
+
+
+def test_a_release_stages_again_only_what_may_have_changed(inputs, warehouse):
+    def offer(models, as_release=True):
+        options = build.BuildOptions(["valid_enrollments"], as_release=as_release)
+        assert build.build(warehouse, models, options=options)[0].status == "success"
+        return warehouse.staging_table("studentSchoolAssociations").pinned().number
+
+    enroll(inputs, "1")
+    models = open_models(inputs.spark, inputs.write())
+    rekeyed = Models(inputs.spark, models.raw, models.rules, replace(DEFAULTS, surrogate_keys={}))
+    assert [offer(models), offer(models), offer(rekeyed), offer(rekeyed, False)] == [1, 1, 2, 3]
+    enroll(inputs, "2")
+    assert offer(open_models(inputs.spark, inputs.write(), rekeyed.settings)) == 4
+    assert warehouse.table("build", "valid_enrollments").read().count() == 2
