@@ -28,7 +28,7 @@ from rollbook.plans.catalog import MODELS, Model, WarehouseModel, build_order
 from rollbook.plans.load import load_rules, rule_report
 from rollbook.plans.models import Models, digest
 from rollbook.plans.publish import check_keys, count_bad_keys
-from rollbook.plans.stage import stage_resources
+from rollbook.plans.stage import stage_resources, staged_rows
 from rollbook.runtime import materialize, run_concurrently
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.resources import PROGRAM_FAMILIES
@@ -236,7 +236,11 @@ class _Build:
         return {(*scope, digest(own)) for scope, own in volumes.items()}
 
     def _rows(self, model: WarehouseModel, scopes: tuple[Scope, ...] | None) -> DataFrame:
-        models = self._models if scopes is None else self._models.where(in_scopes(scopes))
+        models = self._models
+        if scopes is not None:
+            changed = models.where(in_scopes(scopes))
+            staged = {name: staged_rows(changed, name) for name in model.resources}
+            models = changed.from_stored(changed.rules, staged)
         stored = {name: self._read(layer, name, scopes) for layer, name in model.inputs}
         if model.reads_cards:
             with self._cards_lock:

@@ -1,6 +1,6 @@
 """Comparing stored models: before and after a run, or between two environments."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,22 +18,59 @@ _TOLERANCE = 1e-9
 
 
 def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per scope: the rows before and after, and those added, removed and changed, by ``key``."""
+    """Per scope: the rows before and after, and those added, removed and changed, by ``key``.
+
+    The key must be unique and filled, as that of a built model is. Where it ends in a date, 64 days
+    are compared at once, so a table of daily rows shuffles only a few rows per student.
+    """
     values = {name: kind for name, kind in after.dtypes if name not in key}
-    old, new = F.col("old"), F.col("new")
-    differences = (_differ(old[name], new[name], kind) for name, kind in values.items())
-    changed = reduce(lambda a, b: a | b, differences, F.lit(False))
+
+    def days_of(states: Column) -> Column:
+        return F.aggregate(states, F.lit(0).cast("bigint"), lambda d, s: d.bitwiseOR(s["days"]))
+
+    def count(days: Column) -> Column:
+        return F.zeroifnull(F.bit_count(days))
+
+    def changed(old: Column) -> Column:
+        def differs(new: Column) -> Column:
+            pairs = ((old["row"][name], new["row"][name], kind) for name, kind in values.items())
+            return reduce(lambda found, pair: found | _differ(*pair), pairs, F.lit(False))
+
+        return count(old["days"].bitwiseAND(days_of(F.filter("new", differs))))
+
+    old, new = _states(before, key, values, "old"), _states(after, key, values, "new")
+    old_days, new_days = days_of(F.col("old")), days_of(F.col("new"))
     return (
-        before.select(*key, F.struct(*values).alias("old"))
-        .join(after.select(*key, F.struct(*values).alias("new")), list(key), "full")
+        old.join(new, old.columns[:-1], "full")
         .groupBy(*SCOPE)
         .agg(
-            F.count(old).alias("rows_before"),
-            F.count(new).alias("rows_after"),
-            F.count_if(old.isNull()).alias("rows_added"),
-            F.count_if(new.isNull()).alias("rows_removed"),
-            F.count_if(old.isNotNull() & new.isNotNull() & changed).alias("rows_changed"),
+            F.sum(count(old_days)).alias("rows_before"),
+            F.sum(count(new_days)).alias("rows_after"),
+            F.sum(count(old_days.bitwiseAND(new_days))).alias("matched"),
+            F.sum(F.aggregate("old", F.lit(0), lambda n, s: n + changed(s))).alias("changed"),
         )
+        .selectExpr(
+            *SCOPE,
+            "rows_before",
+            "rows_after",
+            "rows_after - matched AS rows_added",
+            "rows_before - matched AS rows_removed",
+            "coalesce(changed, 0) AS rows_changed",
+        )
+    )
+
+
+def _states(rows: DataFrame, key: Sequence[str], values: Iterable[str], name: str) -> DataFrame:
+    """Per key, or per 64 days of it: each distinct ``row`` of values, and its ``days`` as bits."""
+    row = F.struct(*values).alias("row")
+    if dict(rows.dtypes)[key[-1]] != "date":
+        return rows.select(*key, F.array(F.struct(row, F.expr("1L AS days"))).alias(name))
+    day = f"unix_date(`{key[-1]}`)"
+    return (
+        rows.groupBy(*key[:-1], F.expr(f"shiftright({day}, 6) AS _period"), *values)
+        .agg(F.expr(f"bit_or(shiftleft(1L, zeroifnull({day}))) AS _days"))
+        .groupBy(*key[:-1], "_period")
+        .agg(F.collect_list(F.struct(row, F.col("_days").alias("days"))).alias(name))
     )
 
 

@@ -51,6 +51,14 @@ def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]
     return staging.staging_funnel(accounts)
 
 
+def staged_rows(models: Models, name: str) -> DataFrame:
+    """The rows of a resource's staging table, without surrogate keys and without writing them."""
+    resource = models.settings.resource(name)
+    copies, tombstones = models.raw_rows([resource])
+    rows = staging.stage_with_account(copies, project_records(tombstones).drop("v"), [resource])
+    return rows.where("fate = 'staged'").select(*staging.staged_columns(resource))
+
+
 def _passes(resources: Sequence[Resource]) -> list[list[Resource]]:
     """Resources share a pass if they share a table and give no column two different types."""
 

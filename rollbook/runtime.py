@@ -4,8 +4,9 @@ import math
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,17 @@ def start_session(master: str | None = None, config: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting for a while. Other threads see it too, so it must not affect results."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """An unused path in the shared checkpoint folder, kept until the application exits."""
     shared = _shared_folder(spark)

@@ -3,6 +3,7 @@
 import io
 import uuid
 from collections.abc import Collection, Iterable, Sequence
+from contextlib import nullcontext
 from typing import Any, Protocol
 from urllib.parse import unquote
 
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from rollbook.functions.naming import DELETES_TABLE, DESCRIPTORS_TABLE, REJECTS_TABLE, table_name
 from rollbook.grain import RESOURCE, SCOPE
 from rollbook.operators.relational import empty_table, union_all
-from rollbook.runtime import run_concurrently
+from rollbook.runtime import run_concurrently, session_setting
 from rollbook.sources.location import Location
 from rollbook.sources.resources import EXPORTS, RESOURCES, Resource
 from rollbook.sources.schemas import ENVELOPE, STORED_ENVELOPE
@@ -29,6 +30,9 @@ _SERVED = [*ENVELOPE.names, "change_version"]
 # JSON compresses so well that a row group of the usual size gives one task millions of documents.
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 
+# Each open file buffers a row group. A task that meets more tables sorts the rest of its rows.
+_OPEN_FILES = 32
+
 
 class RawSource(Protocol):
     """Anything that serves rows in the raw envelope, with their ``change_version`` if it can."""
@@ -133,20 +137,28 @@ class RawStore:
         absent = {*names, *_SHARED_TABLES} - set(self.table_names())
         run_concurrently(self.location.spark, create, absent)
 
-    def append(self, rows: DataFrame) -> int | None:
-        """Load rows into their ``target_table``. Gives the load's number; None if it was empty."""
+    def append(self, rows: DataFrame, arranged: bool = False) -> int | None:
+        """Load rows into their ``target_table``. Gives the load's number; None if it was empty.
+
+        Rows that are already ``arranged`` in large partitions of a few tables each, as those of an
+        export are, are written as they come, without a shuffle or a sort.
+        """
         spark, store = self.location.spark, self.pinned()
         # Never the number of an earlier attempt, whose rows may still lie around.
         load_id = (self.location / "_attempts").claim_number()
-        (
-            union_all([empty_table(spark, _STORED_ROW), rows.withColumn("load_id", F.lit(load_id))])
-            .select(*_STORED_ROW.names)
-            .hint("rebalance", "target_table")
-            .sortWithinPartitions("target_table", "load_id", "name", *SCOPE)
-            .write.partitionBy("target_table", "load_id")
-            .option("parquet.block.size", _ROW_GROUP_BYTES)
-            .parquet(self.location.uri, mode="append")
-        )
+        rows = rows.withColumn("load_id", F.lit(load_id))
+        rows = union_all([empty_table(spark, _STORED_ROW), rows]).select(*_STORED_ROW.names)
+        if not arranged:
+            rows = rows.hint("rebalance", "target_table").sortWithinPartitions(
+                "target_table", "load_id", "name", *SCOPE, "filename", "file_row_number"
+            )
+        unsorted = session_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+        with unsorted if arranged else nullcontext():
+            (
+                rows.write.partitionBy("target_table", "load_id")
+                .option("parquet.block.size", _ROW_GROUP_BYTES)
+                .parquet(self.location.uri, mode="append", compression="zstd")
+            )
         folders = self._folders_of(load_id)
         if not folders:
             return None
@@ -229,9 +241,13 @@ class RawStore:
 
 
 def _registry_entries(written: DataFrame) -> DataFrame:
-    return written.groupBy("load_id", "filename", *RESOURCE, "target_table").agg(
+    entry = ["load_id", "filename", *RESOURCE, "target_table"]
+    refusal = F.when(F.col("file_row_number") == 0, F.col("reason")).alias("refusal")
+    # Spark finds the greatest text by sorting, so the lines are counted first, which needs no sort.
+    counted = written.groupBy(*entry, refusal).agg(
         F.count("*").alias("row_count"),
         F.max("pull_timestamp").alias("pull_timestamp"),
         F.max("change_version").alias("max_version"),
-        F.max(F.when(F.col("file_row_number") == 0, F.col("reason"))).alias("refusal"),
     )
+    greatest = (F.max(name).alias(name) for name in ("pull_timestamp", "max_version", "refusal"))
+    return counted.groupBy(*entry).agg(F.sum("row_count").alias("row_count"), *greatest)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.payload import project_records
 from rollbook.operators.relational import keep_greatest, lookup, number_rows, running_total
 from rollbook.operators.staging import stage_with_account
+from rollbook.plans.compare import count_changes
 from rollbook.queries import attendance, audits, students
 from rollbook.runtime import materialize, scratch_folder
 from rollbook.sources.resources import RESOURCES
@@ -128,3 +129,27 @@ def test_staging_tables_shuffle_the_fields_of_a_document_once(inputs, monkeypatc
     deletes = project_records(raw.tombstones()).drop("v")
     shuffles = shuffled_columns(stage_with_account(raw.rows(), deletes, [RESOURCES["students"]]))
     assert sorted("first_name" in columns for columns in shuffles) == [False, True]
+
+
+def test_daily_rows_are_compared_exactly_without_shuffling_each_day(spark):
+    def days(first, last, weight):
+        student = ("'north' AS tenant_code", "2024 AS api_year", "'1' AS student_id")
+        date = "date_from_unix_date(INT(id)) AS calendar_date"
+        return spark.range(first, last).selectExpr(*student, date, f"DOUBLE({weight}) AS weight")
+
+    before = days(-70, 130, "IF(id IN (5, 6), NULL, 0)")
+    after = days(-60, 150, "IF(id = 5, NULL, IF(id = 7, 1e-12, INT(id IN (-1, 63))))")
+    counts = count_changes(before, after, before.columns[:-1])
+    assert counts.collect() == [("north", 2024, 200, 210, 20, 10, 3)]
+    assert not any("calendar_date" in columns for columns in shuffled_columns(counts))
+
+
+def test_an_arranged_load_is_written_as_it_comes(spark, warehouse):
+    lines = spark.range(12, numPartitions=3).selectExpr(
+        "id AS file_row_number", "IF(id % 2 = 0, 'grades', 'students') AS target_table"
+    )
+    warehouse.raw.append(lines, arranged=True)
+    stored = warehouse.raw.loaded()
+    assert sorted(stored.select(lines.columns).collect()) == lines.collect()
+    assert len(stored.inputFiles()) == 6
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
