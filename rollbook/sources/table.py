@@ -25,6 +25,9 @@ _VERSIONS = "_versions"
 _DRAFT_PREFIX = "rows-"
 _MAX_APPENDED_FOLDERS = 100
 
+# Ids and surrogate keys are hexadecimal text, which Snappy leaves at its full length.
+_COMPRESSION = "zstd"
+
 
 class WriteConflict(RuntimeError):
     """Another job changed the table first. Nothing of this write is visible; run the job again."""
@@ -115,7 +118,7 @@ class Table:
         return [(self.location / name).uri for name in sorted(drafts - used)]
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        rows.write.parquet((self.location / folder).uri)
+        rows.write.parquet((self.location / folder).uri, compression=_COMPRESSION)
         return [folder]
 
     def _live_folders(self) -> list[str]:
@@ -164,7 +167,8 @@ class ScopedTable(Table):
         # one file each and splits large ones over as many tasks as their size calls for.
         target = self.location / folder
         labelled = rows.selectExpr("*", "concat(api_year, '_', url_encode(tenant_code)) AS scope")
-        labelled.hint("rebalance", "scope").write.partitionBy("scope").parquet(target.uri)
+        labelled = labelled.hint("rebalance", "scope")
+        labelled.write.partitionBy("scope").parquet(target.uri, compression=_COMPRESSION)
         return [f"{folder}/{name}" for name in target.names() if name.startswith("scope=")]
 
 
@@ -186,7 +190,7 @@ def overwrite_together(
     """
     written = parts[0].table.location.parent.make_temporary_folder("_writing") / "parts"
     routed = rows.withColumns({"_part": part_number, "published": published})
-    routed.write.partitionBy("_part", "published").parquet(written.uri)
+    routed.write.partitionBy("_part", "published").parquet(written.uri, compression=_COMPRESSION)
 
     def publish(number: int) -> Location:
         (table, columns, notes), name = parts[number], _new_folder_name()

@@ -1,6 +1,7 @@
 import random
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from rollbook.functions.naming import DELETES_TABLE
@@ -228,3 +229,12 @@ def test_records_whose_key_changes_are_settled_across_tasks(
     assert rows(staged.read(), columns) == rows(models.staged("students"), columns)
     current = current_records(warehouse.raw.rows(), warehouse.raw.tombstones()).count()
     assert rows(funnel, "raw_rows records current_records") == bag((300, 60, current))
+
+
+def test_a_surrogate_key_takes_little_more_room_than_its_sixteen_bytes(inputs, warehouse):
+    for student in range(1000):
+        inputs.add("students", studentUniqueId=str(student))
+    stage_resources(warehouse, open_models(inputs.spark, inputs.write()), ["students"])
+    files = map(pq.read_metadata, warehouse.staging_table("students").read().inputFiles())
+    keys = (file.row_group(0).column(file.schema.names.index("k_student")) for file in files)
+    assert 16_000 < sum(column.total_compressed_size for column in keys) < 24_000
