@@ -31,9 +31,12 @@ from rollbook.operators.relational import (
     selective_first,
     union_all,
 )
-from rollbook.runtime import shuffle_partitions
+from rollbook.runtime import shuffle_partitions, task_count
 from rollbook.settings import AttendanceRules
 
+# A task that writes daily rows holds them all, to sort them into their folders.
+_DAYS_PER_TASK = 750_000
+
 
 def school_days(calendar_dates: DataFrame, rules: DataFrame, default_namespace: str) -> DataFrame:
     """Per school and date, whether it is a school day, and its number among them.
@@ -134,6 +137,16 @@ def _fill_cards(blank_cards: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def spread_cards(cards: DataFrame) -> DataFrame:
+    """Deal stored school cards out by scope, over as many tasks as their days call for.
+
+    Daily rows compress so well that a partition sized by its shuffled bytes holds many millions.
+    """
+    days = cards.select(F.zeroifnull(F.sum(F.size("days")))).first()[0]
+    tasks = task_count(cards.sparkSession, days, _DAYS_PER_TASK)
+    return cards.repartitionByRange(tasks, *STUDENT_SCHOOL)
+
+
 def hundredths_absent(among: str = "true") -> Column:
     """A card's summed weights, over the marks for which the SQL ``among`` holds of ``mark``."""
     return F.expr(f"aggregate(marks, 0L, (total, mark) -> total + IF({among}, mark.hundredths, 0))")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.naming import table_name
 from rollbook.grain import SCOPE, Scope, in_scopes
+from rollbook.operators.attendance import spread_cards
 from rollbook.operators.relational import literal_table, union_all
 from rollbook.plans import release
 from rollbook.plans.catalog import MODELS, Model, WarehouseModel, build_order
@@ -196,7 +197,7 @@ class _Build:
             self.built[name] = table.required_version()
             return run._replace(status="unchanged")
 
-        draft = table.write_draft(work.rows, **work.notes)
+        draft = table.write_draft(work.rows, not is_sql and model.expands_cards, **work.notes)
         written = table.read_version(draft)
         check = check_keys(written, model.key)
         bad_keys = count_bad_keys(written, model.key, check)
@@ -246,7 +247,8 @@ class _Build:
             with self._cards_lock:
                 if scopes not in self._cards:
                     self._cards[scopes] = materialize(models.reading(**stored).school_cards)
-            stored["school_cards"] = self._cards[scopes]
+            cards = self._cards[scopes]
+            stored["school_cards"] = spread_cards(cards) if model.expands_cards else cards
         return getattr(models.reading(**stored), model.name)
 
     def _version(self, layer: str, name: str) -> Version:

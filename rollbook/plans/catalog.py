@@ -23,6 +23,7 @@ class WarehouseModel:
     builds_on: Sequence[str] = ()
     domain: str | None = None
     reads_cards: bool = False
+    expands_cards: bool = False
     is_core: bool = True
 
     @property
@@ -60,6 +61,7 @@ MODELS = {
             resources=["studentSchoolAttendanceEvents"],
             builds_on=["valid_enrollments", "school_days"],
             reads_cards=True,
+            expands_cards=True,
         ),
         WarehouseModel(
             "chronic_absence",

@@ -16,7 +16,7 @@ from urllib.parse import unquote, unquote_plus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from rollbook.grain import RECORD, Scope
+from rollbook.grain import RECORD, SCOPE, Scope
 from rollbook.operators.relational import empty_table, keep_greatest
 from rollbook.runtime import run_concurrently
 from rollbook.sources.location import Location
@@ -82,9 +82,13 @@ class Table:
         draft = table.write_draft(rows, **notes)
         table.publish(replace(draft, folders=folders + draft.folders))
 
-    def write_draft(self, rows: DataFrame, **notes: Any) -> Version:
-        """Write rows where readers do not see them until the draft is published."""
-        return Version(rows.schema.jsonValue(), self._write(rows, _new_folder_name()), notes)
+    def write_draft(self, rows: DataFrame, arranged: bool = False, **notes: Any) -> Version:
+        """Write rows where readers do not see them until the draft is published.
+
+        Rows that the caller has ``arranged`` in even partitions are not shuffled again.
+        """
+        folders = self._write(rows if arranged else self._arrange(rows), _new_folder_name())
+        return Version(rows.schema.jsonValue(), folders, notes)
 
     def read_version(self, version: Version) -> DataFrame:
         spark, schema = self.location.spark, StructType.fromJson(version.schema)
@@ -117,6 +121,9 @@ class Table:
         used = {folder.partition("/")[0] for folder in self._live_folders()}
         return [(self.location / name).uri for name in sorted(drafts - used)]
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         rows.write.parquet((self.location / folder).uri, compression=_COMPRESSION)
         return [folder]
@@ -162,12 +169,14 @@ class ScopedTable(Table):
     def folders_per_scope(self) -> Counter[Scope]:
         return Counter(map(_scope_of, self._live_folders()))
 
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Small tenants get one file each, and large ones as many as their size calls for."""
+        return rows.hint("rebalance", *SCOPE)
+
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
-        # The encoded label keeps any tenant code safe in a path. Rebalancing gives small tenants
-        # one file each and splits large ones over as many tasks as their size calls for.
+        # The encoded label keeps any tenant code safe in a path.
         target = self.location / folder
         labelled = rows.selectExpr("*", "concat(api_year, '_', url_encode(tenant_code)) AS scope")
-        labelled = labelled.hint("rebalance", "scope")
         labelled.write.partitionBy("scope").parquet(target.uri, compression=_COMPRESSION)
         return [f"{folder}/{name}" for name in target.names() if name.startswith("scope=")]
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from rollbook.functions.payload import project_records
 from rollbook.operators.relational import keep_greatest, lookup, number_rows, running_total
 from rollbook.operators.staging import stage_with_account
+from rollbook.plans import build
 from rollbook.plans.compare import count_changes
+from rollbook.plans.models import open_models
 from rollbook.queries import attendance, audits, students
 from rollbook.runtime import materialize, scratch_folder
 from rollbook.sources.resources import RESOURCES
+from tests.support.school import enroll, open_school
 
 
 def plan_of(result) -> str:
@@ -153,3 +156,15 @@ def test_an_arranged_load_is_written_as_it_comes(spark, warehouse):
     assert sorted(stored.select(lines.columns).collect()) == lines.collect()
     assert len(stored.inputFiles()) == 6
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_no_task_writes_more_than_its_share_of_a_tenants_days(inputs, warehouse, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.attendance._DAYS_PER_TASK", 40, raising=False)
+    open_school(inputs, range(1, 11))
+    for student in range(40):
+        enroll(inputs, str(student))
+    options = build.BuildOptions(["daily_attendance"], full=False)
+    build.build(warehouse, open_models(inputs.spark, inputs.write()), options=options)
+    stored = warehouse.table("wh", "daily_attendance").read()
+    days = [row["count"] for row in stored.groupBy("_metadata.file_path").count().collect()]
+    assert sum(days) == 400 and max(days) <= 40
