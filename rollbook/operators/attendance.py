@@ -24,13 +24,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.descriptors import code_of, namespace_of
 from rollbook.grain import SCHOOL, SECTION, STUDENT_SCHOOL, STUDENT_SECTION
 from rollbook.operators.crosswalks import apply_crosswalk, band_metric
-from rollbook.operators.relational import (
-    computed_once,
-    lookup,
-    per_group,
-    selective_first,
-    union_all,
-)
+from rollbook.operators.relational import computed_once, lookup, per_group, union_all
 from rollbook.runtime import shuffle_partitions, task_count
 from rollbook.settings import AttendanceRules
 
@@ -92,16 +86,16 @@ def section_cards(
 
 def _spells_and_marks(spells: DataFrame, events: DataFrame, keys: Sequence[str]) -> DataFrame:
     deciding = F.expr("max(struct(hundredths, attendance_code, namespace, excusal_status))")
-    event_days = events.groupBy(*selective_first(keys), "event_date").agg(
-        F.max("hundredths").alias("hundredths"), deciding.alias("event")
-    )
     is_event = F.isnull("spell")
     # Staged spells are unique in their begin date, so a card gets at most two rows per date.
     # The partition count is fixed because Spark would size it by the cards and not by their days.
+    # Grouping by school or section first puts equal calendars side by side, where they compress.
     return (
-        union_all([spells.selectExpr(*keys, "struct(begin_date, end_date) AS spell"), event_days])
+        union_all([spells.selectExpr(*keys, "struct(begin_date, end_date) AS spell"), events])
         .repartition(shuffle_partitions(spells.sparkSession), *keys)
-        .groupBy(*selective_first(keys))
+        .groupBy(*reversed(keys), "event_date", "spell")
+        .agg(F.max("hundredths").alias("hundredths"), deciding.alias("event"))
+        .groupBy(*reversed(keys))
         .agg(
             F.collect_list("spell").alias("spells"),
             F.collect_list(F.when(is_event, F.struct("event_date", "hundredths"))).alias("marks"),

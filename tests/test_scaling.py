@@ -9,6 +9,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.payload import project_records
+from rollbook.grain import STUDENT_SCHOOL
+from rollbook.operators.attendance import school_cards
 from rollbook.operators.relational import keep_greatest, lookup, number_rows, running_total
 from rollbook.operators.staging import stage_with_account
 from rollbook.plans import build
@@ -168,3 +170,18 @@ def test_no_task_writes_more_than_its_share_of_a_tenants_days(inputs, warehouse,
     stored = warehouse.table("wh", "daily_attendance").read()
     days = [row["count"] for row in stored.groupBy("_metadata.file_path").count().collect()]
     assert sum(days) == 400 and max(days) <= 40
+
+
+def test_events_reach_their_cards_in_one_shuffle(spark):
+    def table(*columns):
+        keys = (f"id % 2 AS {name}" for name in STUDENT_SCHOOL)
+        dated = spark.range(4).selectExpr("id", "date_from_unix_date(INT(id)) AS day")
+        return materialize(dated.selectExpr(*keys, *columns))
+
+    codes = (f"'x' AS {name}" for name in ("attendance_code", "namespace", "excusal_status"))
+    cards = school_cards(
+        table("day AS entry_date", "day AS exit_date"),
+        table("day AS calendar_date", "true AS is_school_day"),
+        table("day AS event_date", "id AS hundredths", *codes),
+    )
+    assert sum("event_date" in columns for columns in shuffled_columns(cards)) == 1
