@@ -36,7 +36,7 @@ def newest_per_key(records: DataFrame, resource: Resource) -> DataFrame:
 
 
 def stage_with_account(
-    raw: DataFrame, deletes: DataFrame, resources: Sequence[Resource]
+    raw: DataFrame, deletes: DataFrame, resources: Sequence[Resource], size: int | None = None
 ) -> DataFrame:
     """Stage several resources and account for every raw row. Their fields are shuffled once.
 
@@ -48,7 +48,10 @@ def stage_with_account(
 
     Copies are dealt into buckets by their natural key, and one task settles both the records and
     the keys of a bucket. Rows come out in the order of their key, in which they compress well.
+    The number of buckets follows ``size``, about how many raw rows there are. Without it they are
+    counted, which takes one more read.
     """
+    buckets = task_count(raw.sparkSession, raw.count() if size is None else size, _COPIES_PER_TASK)
     fields = list(dict.fromkeys(f.name for resource in resources for f in resource.all_fields))
     keyed_by = {
         name: [r.name for r in resources if name in r.key_columns]
@@ -58,7 +61,7 @@ def stage_with_account(
     stands_alone = F.expr("IF(fate = 'no_key', record_id, stray_row)")
     row = F.struct(*COPY_ORDER, "record_id", "data_model_version", *fields, "v")
     return (
-        _judge_records(raw, deletes, resources, fields)
+        _judge_records(raw, deletes, resources, fields, buckets)
         .groupBy(*RESOURCE, "fate", *key, stands_alone, "_bucket")
         .agg(
             F.max(row).alias("newest"),
@@ -70,11 +73,14 @@ def stage_with_account(
 
 
 def _judge_records(
-    raw: DataFrame, deletes: DataFrame, resources: Sequence[Resource], fields: Sequence[str]
+    raw: DataFrame,
+    deletes: DataFrame,
+    resources: Sequence[Resource],
+    fields: Sequence[str],
+    buckets: int,
 ) -> DataFrame:
     """Per bucket, the deciding row of each record and each ``stray_row``, with its ``fate``."""
     has_key = " OR ".join(_is_filled(r, r.key_columns) for r in resources)
-    buckets = task_count(raw.sparkSession, raw.count(), _COPIES_PER_TASK)
     copies = project_by_name(raw, {r.name: [RECORD_ID, *r.all_fields] for r in resources})
     copies = copies.withColumns(
         {

@@ -156,16 +156,14 @@ class _Build:
         own = [model for model in chosen if isinstance(model, WarehouseModel)]
         self._resources = {name for model in own for name in model.resources}
         volumes = source.volumes(self._resources, any(model.reads_code_lists() for model in own))
+        self._volumes = sorted(map(tuple, volumes.collect()))
         in_sql = {table for model in chosen for table in model.inputs}
         steps = [
             lambda: self._rules(source, in_sql),
             lambda: self._staged(source, in_sql),
-            lambda: sorted(map(tuple, volumes.collect())),
             source.fingerprint,
         ]
-        rules, staged, self._volumes, self._fingerprint = run_concurrently(
-            warehouse.spark, operator.call, steps
-        )
+        rules, staged, self._fingerprint = run_concurrently(warehouse.spark, operator.call, steps)
         self._models = source.from_stored(rules, staged)
 
     def update(self, model: Model) -> ModelRun:
@@ -236,11 +234,20 @@ class _Build:
                 volumes[tenant_code, api_year].append((name, volume))
         return {(*scope, digest(own)) for scope, own in volumes.items()}
 
+    def _sizes(self, scopes: Collection[Scope] | None = None) -> dict[str, int]:
+        """The raw rows and tombstones of each of the models' resources, in some scopes or all."""
+        sizes, wanted = dict.fromkeys(self._resources, 0), set(scopes or ())
+        for tenant_code, api_year, name, rows, _ in self._volumes:
+            if name in sizes and (scopes is None or (tenant_code, api_year) in wanted):
+                sizes[name] += rows
+        return sizes
+
     def _rows(self, model: WarehouseModel, scopes: tuple[Scope, ...] | None) -> DataFrame:
         models = self._models
         if scopes is not None:
             changed = models.where(in_scopes(scopes))
-            staged = {name: staged_rows(changed, name) for name in model.resources}
+            names = [name for name in model.resources if name not in _switched_off(models)]
+            staged = staged_rows(changed, names, self._sizes(scopes))
             models = changed.from_stored(changed.rules, staged)
         stored = {name: self._read(layer, name, scopes) for layer, name in model.inputs}
         if model.reads_cards:
@@ -271,14 +278,18 @@ class _Build:
         table_of = self.warehouse.staging_table
         names = {name for name in source.settings.resources if ("stage", table_name(name)) in read}
         if self.options.full:
-            switched_off = set(PROGRAM_FAMILIES.values()) - set(source.program_families.values())
-            names |= self._resources - switched_off
+            names |= self._resources - _switched_off(source)
         forced = self.options.full and not self.options.as_release
         if stale := [n for n in sorted(names) if forced or not source.is_staged_in(table_of(n), n)]:
-            stage_resources(self.warehouse, source, stale)
+            stage_resources(self.warehouse, source, stale, self._sizes())
         return {name: table_of(name).read() for name in names}
 
 
+def _switched_off(models: Models) -> set[str]:
+    """The resources of the program families that no model is to read."""
+    return set(PROGRAM_FAMILIES.values()) - set(models.program_families.values())
+
+
 def _record(warehouse: Warehouse, runs: Sequence[ModelRun], started_at: datetime) -> None:
     warehouse.table("audit", "model_runs").append(
         literal_table(

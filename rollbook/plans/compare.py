@@ -1,6 +1,7 @@
 """Comparing stored models: before and after a run, or between two environments."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from rollbook.grain import SCOPE, STUDENT_SCHOOL
 from rollbook.operators.relational import union_all
 from rollbook.plans.catalog import MODELS
 from rollbook.sources.dataset import Warehouse
+from rollbook.sources.table import Table
 
 # Model -> the results of a student that the letter scale and the attendance bands decide.
 RULED_MEASURES = {"gpa_summary": ("gpa", "dorf_count"), "chronic_absence": ("level_numeric",)}
@@ -17,6 +19,30 @@ RULED_MEASURES = {"gpa_summary": ("gpa", "dorf_count"), "chronic_absence": ("lev
 _TOLERANCE = 1e-9
 
 
+def count_stored_changes(before: Table, after: Table, key: Sequence[str]) -> DataFrame:
+    """``count_changes`` between two states of a built model, which has one folder per scope.
+
+    A folder never changes, so one that both states hold is counted once and not compared.
+    """
+    old, new = before.required_version(), after.required_version()
+    kept = set(old.folders) & set(new.folders)
+    rewritten = count_changes(
+        before.read_version(replace(old, folders=sorted(set(old.folders) - kept))),
+        after.read_version(replace(new, folders=sorted(set(new.folders) - kept))),
+        key,
+    )
+    counts = after.read_version(replace(new, folders=sorted(kept))).groupBy(*SCOPE).count()
+    unchanged = counts.selectExpr(
+        *SCOPE,
+        "count AS rows_before",
+        "count AS rows_after",
+        "0L AS rows_added",
+        "0L AS rows_removed",
+        "0L AS rows_changed",
+    )
+    return rewritten.unionByName(unchanged)
+
+
 def count_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Per scope: the rows before and after, and those added, removed and changed, by ``key``.
 

@@ -1,6 +1,6 @@
 """Writing a typed staging table for every resource."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -27,16 +27,23 @@ _ACCOUNT = (
 )
 
 
-def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]) -> DataFrame:
+def stage_resources(
+    warehouse: Warehouse,
+    models: Models,
+    names: Collection[str],
+    sizes: Mapping[str, int] | None = None,
+) -> DataFrame:
     """Replace the staging tables of the named resources; one without rows gets an empty table.
 
     The resources of one grouped table are staged together in one job, and the tombstones are parsed
     once for all. Records without an id or a complete key take the place of their resource's entries
     in ``audit/unstaged_records``. Gives, per scope and resource, the rows left after each step.
+    A caller that knows the raw rows per resource spares their count by giving these ``sizes``.
     """
     spark, resources = warehouse.spark, [models.settings.resource(n) for n in dict.fromkeys(names)]
     deletes = materialize(project_records(models.raw_rows(resources)[1]).drop("v"))
-    done = run_concurrently(spark, partial(_stage, warehouse, models, deletes), _passes(resources))
+    stage_pass = partial(_stage, warehouse, models, deletes, sizes or {})
+    done = run_concurrently(spark, stage_pass, _passes(resources))
     if folders := [folder.literal for written in done for folder in written]:
         accounts = spark.read.schema(_ACCOUNT).parquet(*folders, recursiveFileLookup=True)
     else:
@@ -51,12 +58,30 @@ def stage_resources(warehouse: Warehouse, models: Models, names: Collection[str]
     return staging.staging_funnel(accounts)
 
 
-def staged_rows(models: Models, name: str) -> DataFrame:
-    """The rows of a resource's staging table, without surrogate keys and without writing them."""
-    resource = models.settings.resource(name)
-    copies, tombstones = models.raw_rows([resource])
-    rows = staging.stage_with_account(copies, project_records(tombstones).drop("v"), [resource])
-    return rows.where("fate = 'staged'").select(*staging.staged_columns(resource))
+def staged_rows(
+    models: Models, names: Collection[str], sizes: Mapping[str, int]
+) -> dict[str, DataFrame]:
+    """The rows of some resources' staging tables, without surrogate keys and without publishing.
+
+    Resources that share a pass are staged once, into a scratch folder for each.
+    """
+    staged = {}
+    for resources in _passes([models.settings.resource(name) for name in names]):
+        copies, tombstones = models.raw_rows(resources)
+        deletes = project_records(tombstones).drop("v")
+        rows = staging.stage_with_account(copies, deletes, resources, _size(resources, sizes))
+        rows = rows.where("fate = 'staged'")
+        if len(resources) > 1:
+            rows = materialize(rows, "name")
+        for resource in resources:
+            own = rows.where(F.col("name") == resource.name) if len(resources) > 1 else rows
+            staged[resource.name] = own.select(*staging.staged_columns(resource))
+    return staged
+
+
+def _size(resources: Sequence[Resource], sizes: Mapping[str, int]) -> int | None:
+    known = [sizes.get(resource.name) for resource in resources]
+    return None if None in known else sum(known)
 
 
 def _passes(resources: Sequence[Resource]) -> list[list[Resource]]:
@@ -76,11 +101,15 @@ def _passes(resources: Sequence[Resource]) -> list[list[Resource]]:
 
 
 def _stage(
-    warehouse: Warehouse, models: Models, deletes: DataFrame, resources: Sequence[Resource]
+    warehouse: Warehouse,
+    models: Models,
+    deletes: DataFrame,
+    sizes: Mapping[str, int],
+    resources: Sequence[Resource],
 ) -> list[Location]:
     keys, names = models.settings.surrogate_keys, [resource.name for resource in resources]
     copies, own_deletes = models.raw_rows(resources)[0], deletes.where(F.col("name").isin(names))
-    rows = staging.stage_with_account(copies, own_deletes, resources)
+    rows = staging.stage_with_account(copies, own_deletes, resources, _size(resources, sizes))
 
     def part(resource: Resource) -> Part:
         columns = staging.staged_columns(resource)

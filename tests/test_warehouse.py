@@ -8,6 +8,7 @@ import pytest
 
 from rollbook import cli
 from rollbook.grain import Scope
+from rollbook.operators import staging
 from rollbook.plans import build, compare, refresh, release
 from rollbook.plans.catalog import MODELS
 from rollbook.plans.load import load_inbox, rule_report
@@ -16,9 +17,10 @@ from rollbook.queries import enrollment
 from rollbook.settings import DEFAULTS, Switches
 from rollbook.sources.dataset import Dataset, Warehouse
 from rollbook.sources.location import Location
+from rollbook.sources.resources import PROGRAM_FAMILIES
 from rollbook.sources.sql_models import SqlModel, read_sql_models
 from rollbook.sources.table import ScopedTable
-from tests.support.inputs import Stop, bag, rows, stop
+from tests.support.inputs import Stop, bag, day, frame, rows, stop
 from tests.support.school import enroll, mark, open_school
 
 
@@ -318,3 +320,58 @@ def test_a_release_stages_again_only_what_may_have_changed(inputs, warehouse):
     enroll(inputs, "2")
     assert offer(open_models(inputs.spark, inputs.write(), rekeyed.settings)) == 4
     assert warehouse.table("build", "valid_enrollments").read().count() == 2
+
+
+def test_a_refresh_stages_a_models_resources_in_one_pass_of_known_size(
+    inputs, warehouse, monkeypatch
+):
+    passes, stage = [], staging.stage_with_account
+
+    def noted(raw, deletes, resources, size=None):
+        passes.append((len(resources), size))
+        return stage(raw, deletes, resources, size)
+
+    def refreshed(full):
+        models = open_models(inputs.spark, inputs.write())
+        refresh.refresh_changed(warehouse, models, "union_programs", full)
+        stored = warehouse.table("wh", "union_programs").read()
+        assert sorted(stored.collect()) == sorted(models.union_programs.collect())
+        return rows(stored, "tenant_code program_family")
+
+    monkeypatch.setattr(staging, "stage_with_account", noted)
+    cte, homeless = PROGRAM_FAMILIES["cte"], PROGRAM_FAMILIES["homeless"]
+    spell = {"id": "a", "student": "1", "programName": "Help", "beginDate": day(1)}
+    for tenant in ("north", "south"):
+        inputs.add(cte, tenant=tenant, **spell)
+    refreshed(full=True)
+
+    inputs.delete(cte, "a", pull=2)
+    assert refreshed(full=False) == bag(("south", "cte"))
+
+    # A row that comes twice, and documents without a key or an id, all made up for the test.
+    inputs.tables["raw_students"].append(inputs.add(homeless, **spell))
+    inputs.add(homeless, **spell | {"id": "keyless", "programName": None})
+    inputs.add(cte, "null")
+    assert refreshed(full=False) == bag(("north", "homeless"), ("south", "cte"))
+    assert passes == [(7, 2), (7, 2), (7, 6)]
+
+
+def test_only_rewritten_scopes_are_read_twice_to_count_their_changes(spark, warehouse):
+    def numbers(*values):
+        return frame(spark, "tenant_code string, api_year int, n int, label string", values)
+
+    table, key = warehouse.scoped_table("wh", "numbers"), ["tenant_code", "api_year", "n"]
+    tenants = ("quiet", "edited", "emptied")
+    table.overwrite(numbers(*((tenant, 2024, n, None) for tenant in tenants for n in (1, 2, 3))))
+    before = table.pinned()
+    table.replace_scopes(
+        [Scope(tenant, 2024) for tenant in ("edited", "emptied", "new")],
+        numbers(("edited", 2024, 1, None), ("edited", 2024, 2, ""), ("new", 2024, 1, None)),
+    )
+    for earlier in (before, table):
+        expected = compare.count_changes(earlier.read(), table.read(), key)
+        found = compare.count_stored_changes(earlier, table, key)
+        assert sorted(found.collect()) == sorted(expected.collect())
+        assert found.dtypes == expected.dtypes
+    plan = compare.count_stored_changes(table, table, key)._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() == 1
