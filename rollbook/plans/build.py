release_warehouse: keep the sound drafts of a refused release

Symptom: A release that was offered again after one model had been mended rescanned all raw rows, reloaded unchanged rules and rebuilt all ten models.
Evidence: At sf0.01 on three executors, the third attempt read 101,931 raw rows for volumes that the second had counted, and wrote and read back the same 104,508 daily rows again.
Fix: Builds that are given the same SharedResults reuse volumes, attendance cards and drafts whose Spark plan and raw rows are the same. Rule tables note their lines and are kept while those are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 5063 -> 5228 s, shuffle 7.07 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 4.86 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 453 -> 419 MB; at 6 GB of input CPU 24435 -> 17627 s, shuffle 46.12 -> 39.90 GB, spill 0.80 -> 0.14 GB, read 30.62 -> 28.10 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 6408 -> 4331 s, shuffle 7.07 -> 6.06 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 4.86 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 453 -> 419 MB.

@@ -10,9 +10,10 @@ import logging
 import operator
 import threading
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any, NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -26,16 +27,17 @@ from rollbook.operators.attendance import spread_cards
 from rollbook.operators.relational import literal_table, union_all
 from rollbook.plans import release
 from rollbook.plans.catalog import MODELS, Model, WarehouseModel, build_order
-from rollbook.plans.load import load_rules, rule_report
+from rollbook.plans.load import load_rules, rule_report, stored_rules
 from rollbook.plans.models import Models, digest
-from rollbook.plans.publish import check_keys, count_bad_keys
+from rollbook.plans.publish import KeyCheck, check_keys, count_bad_keys
+from rollbook.plans.shared import SharedResults
 from rollbook.plans.stage import stage_resources, staged_rows
 from rollbook.runtime import materialize, run_concurrently
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.resources import PROGRAM_FAMILIES
 from rollbook.sources.rules import RuleBook
 from rollbook.sources.sql_models import SqlModel, run_sql
-from rollbook.sources.table import Version
+from rollbook.sources.table import Table, Version
 
 _log = logging.getLogger(__name__)
 
@@ -45,13 +47,18 @@ class BuildOptions:
     """``models`` limits a run to some models and those they need.
 
     A ``full`` run also rewrites the rule and staging tables. With ``as_release``, all models go
-    live in one step, and none does unless all have passed. A release keeps the staging tables that
-    are up to date, such as those of a refused attempt on the same rows.
+    live in one step, and none does unless all have passed. A release keeps the rule and staging
+    tables that are up to date, such as those of a refused attempt on the same rows.
+
+    Full builds of the same raw rows that are given the same ``shared`` results, one after another,
+    compute once what they have in common. So a release that is offered again writes and checks
+    only the models that differ from the earlier attempt. SQL models are always run.
     """
 
     models: Collection[str] | None = None
     full: bool = True
     as_release: bool = False
+    shared: SharedResults | None = None
 
 
 class ModelRun(NamedTuple):
@@ -152,18 +159,23 @@ class _Build:
         self.built: dict[tuple[str, str], Version] = {}
         self._finished = {(model.layer, model.name): threading.Event() for model in chosen}
         self._cards, self._cards_lock = {}, threading.Lock()
+        self._is_forced = options.full and not options.as_release
+        # Only a full build reads all its rules from stored folders, which cannot change.
+        self._raw_version = source.raw.version()
+        self._shared = options.shared if options.full and self._raw_version else None
 
         own = [model for model in chosen if isinstance(model, WarehouseModel)]
         self._resources = {name for model in own for name in model.resources}
         volumes = source.volumes(self._resources, any(model.reads_code_lists() for model in own))
-        self._volumes = sorted(map(tuple, volumes.collect()))
-        in_sql = {table for model in chosen for table in model.inputs}
         steps = [
-            lambda: self._rules(source, in_sql),
-            lambda: self._staged(source, in_sql),
+            lambda: sorted(map(tuple, self._once("volumes", volumes, volumes.collect))),
             source.fingerprint,
         ]
-        rules, staged, self._fingerprint = run_concurrently(warehouse.spark, operator.call, steps)
+        self._volumes, self._fingerprint = run_concurrently(warehouse.spark, operator.call, steps)
+
+        in_sql = {table for model in chosen for table in model.inputs}
+        steps = [lambda: self._rules(source, in_sql), lambda: self._staged(source, in_sql)]
+        rules, staged = run_concurrently(warehouse.spark, operator.call, steps)
         self._models = source.from_stored(rules, staged)
 
     def update(self, model: Model) -> ModelRun:
@@ -195,10 +207,10 @@ class _Build:
             self.built[name] = table.required_version()
             return run._replace(status="unchanged")
 
-        draft = table.write_draft(work.rows, not is_sql and model.expands_cards, **work.notes)
-        written = table.read_version(draft)
-        check = check_keys(written, model.key)
-        bad_keys = count_bad_keys(written, model.key, check)
+        write = partial(_write_checked, table, model, work.rows)
+        purpose = table.location.uri
+        draft, check, bad_keys = write() if is_sql else self._once(purpose, work.rows, write)
+        draft = replace(draft, notes=work.notes)
         run = run._replace(row_count=check.rows, bad_keys=bad_keys, scopes=work.scopes)
         if not check.passed:
             faults = f"{check.null_keys} null and {check.repeated_keys} repeated keys"
@@ -209,6 +221,11 @@ class _Build:
         self.built[name] = version
         return run._replace(status="success")
 
+    def _once[Result](self, purpose: str, rows: DataFrame, compute: Callable[[], Result]) -> Result:
+        if self._shared is None:
+            return compute()
+        return self._shared.once((purpose, self._raw_version), rows, compute)
+
     def _scope_work(self, model: WarehouseModel, seen: dict[str, Any]) -> _Work | None:
         marks = self._marks(model)
         notes = {"fingerprint": self._fingerprint, "marks": sorted(marks)}
@@ -253,7 +270,8 @@ class _Build:
         if model.reads_cards:
             with self._cards_lock:
                 if scopes not in self._cards:
-                    self._cards[scopes] = materialize(models.reading(**stored).school_cards)
+                    cards = models.reading(**stored).school_cards
+                    self._cards[scopes] = self._once("cards", cards, partial(materialize, cards))
             cards = self._cards[scopes]
             stored["school_cards"] = spread_cards(cards) if model.expands_cards else cards
         return getattr(models.reading(**stored), model.name)
@@ -267,6 +285,8 @@ class _Build:
 
     def _rules(self, source: Models, read: Collection[tuple[str, str]]) -> RuleBook:
         """Outside a full run, rule tables are written only if they are in use and were edited."""
+        if not self._is_forced and (stored := stored_rules(self.warehouse, source.rules)):
+            return stored
         report = rule_report(self.warehouse)
         is_kept = report.exists() or any(layer == "seed" for layer, _ in read)
         if self.options.full or (is_kept and report.notes() != {"checksum": source.rules.checksum}):
@@ -279,12 +299,20 @@ class _Build:
         names = {name for name in source.settings.resources if ("stage", table_name(name)) in read}
         if self.options.full:
             names |= self._resources - _switched_off(source)
-        forced = self.options.full and not self.options.as_release
-        if stale := [n for n in sorted(names) if forced or not source.is_staged_in(table_of(n), n)]:
+        kept = {n for n in names if not self._is_forced and source.is_staged_in(table_of(n), n)}
+        if stale := sorted(names - kept):
             stage_resources(self.warehouse, source, stale, self._sizes())
         return {name: table_of(name).read() for name in names}
 
 
+def _write_checked(table: Table, model: Model, rows: DataFrame) -> tuple[Version, KeyCheck, int]:
+    """A draft of the rows, the check of its keys as written, and the number of bad ones."""
+    draft = table.write_draft(rows, isinstance(model, WarehouseModel) and model.expands_cards)
+    written = table.read_version(draft)
+    check = check_keys(written, model.key)
+    return draft, check, count_bad_keys(written, model.key, check)
+
+
 def _switched_off(models: Models) -> set[str]:
     """The resources of the program families that no model is to read."""
     return set(PROGRAM_FAMILIES.values()) - set(models.program_families.values())

@@ -87,8 +87,12 @@ def load_rules(warehouse: Warehouse, rules: RuleBook) -> RuleBook:
     """
     checked, names = materialize(rules.checked_lines), list(rules.layouts)
     tables = {name: warehouse.table("seed", name) for name in names}
+    parts = [
+        Part(tables[name], list(layout.columns), {"mark": rules.mark(name)})
+        for name, layout in rules.layouts.items()
+    ]
     overwrite_together(
-        [Part(tables[name], list(rules.layouts[name].columns), {}) for name in names],
+        parts,
         typed_rules(checked, rules.layouts),
         part_number=F.array_position(F.lit(names), F.col("rule_table")) - 1,
         published=F.lit(True),
@@ -97,6 +101,16 @@ def load_rules(warehouse: Warehouse, rules: RuleBook) -> RuleBook:
     return RuleBook(rules.read_lines, rules.layouts, lambda name: tables[name].read())
 
 
+def stored_rules(warehouse: Warehouse, rules: RuleBook) -> RuleBook | None:
+    """What ``load_rules`` would give, if its tables and its report are up to date already."""
+    if rule_report(warehouse).notes() != {"checksum": rules.checksum}:
+        return None
+    tables = {name: warehouse.table("seed", name).pinned() for name in rules.layouts}
+    if any(table.notes().get("mark") != rules.mark(name) for name, table in tables.items()):
+        return None
+    return RuleBook(rules.read_lines, rules.layouts, lambda name: tables[name].read())
+
+
 def rule_report(warehouse: Warehouse) -> Table:
     """What became of every line at the last load of the rules."""
     return warehouse.table("audit", "rule_lines")

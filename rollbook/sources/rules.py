@@ -6,10 +6,11 @@ against its table's declared layout, and only the first good line of each key be
 
 import json
 import logging
+import operator
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -185,8 +186,20 @@ class RuleBook:
     @cached_property
     def checksum(self) -> int | None:
         """A number that changes whenever a line is edited."""
-        checksum = "bit_xor(xxhash64(rule_table, line_number, line))"
-        return self.read_lines().selectExpr(checksum).first()[0]
+        hashes = [row.xor for row in self._hashes.values()]
+        return reduce(operator.xor, hashes) if hashes else None
+
+    def mark(self, name: str) -> str:
+        """A text that changes whenever a line of one table is edited, or its layout."""
+        total = self._hashes[name].total if name in self._hashes else None
+        return f"{total} {self.layouts[name]}"
+
+    @cached_property
+    def _hashes(self) -> dict[str, Row]:
+        line = F.xxhash64("rule_table", "line_number", "line")
+        hashes = (F.bit_xor(line).alias("xor"), F.sum(line.cast("decimal(38, 0)")).alias("total"))
+        tables = self.read_lines().groupBy("rule_table").agg(*hashes)
+        return {row.rule_table: row for row in tables.collect()}
 
     def _typed(self, name: str) -> DataFrame:
         typed = typed_rules(self.checked_lines, {name: self.layouts[name]})

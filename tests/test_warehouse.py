@@ -11,8 +11,9 @@ from rollbook.grain import Scope
 from rollbook.operators import staging
 from rollbook.plans import build, compare, refresh, release
 from rollbook.plans.catalog import MODELS
-from rollbook.plans.load import load_inbox, rule_report
+from rollbook.plans.load import load_inbox, load_rules, rule_report, stored_rules
 from rollbook.plans.models import Models, open_models
+from rollbook.plans.shared import SharedResults
 from rollbook.queries import enrollment
 from rollbook.settings import DEFAULTS, Switches
 from rollbook.sources.dataset import Dataset, Warehouse
@@ -375,3 +376,54 @@ def test_only_rewritten_scopes_are_read_twice_to_count_their_changes(spark, ware
         assert found.dtypes == expected.dtypes
     plan = compare.count_stored_changes(table, table, key)._jdf.queryExecution().optimizedPlan()
     assert plan.collectLeaves().size() == 1
+
+
+def test_a_release_offered_again_writes_only_the_models_that_differ(inputs, warehouse, monkeypatch):
+    class Doubled(Models):
+        @property
+        def chronic_absence(self):
+            return super().chronic_absence.union(super().chronic_absence)
+
+    def offer(models):
+        written.clear()
+        runs = build.build(warehouse, models, options=options)
+        return sorted(written), [run.row_count for run in runs]
+
+    def noted(table, *args, **notes):
+        written.append(table.location.name)
+        return write_draft(table, *args, **notes)
+
+    written, write_draft = [], ScopedTable.write_draft
+    monkeypatch.setattr(ScopedTable, "write_draft", noted)
+    open_school(inputs, [1, 2])
+    inputs.tables["raw_students"].append(enroll(inputs, "1"))
+    enroll(inputs, None)
+    mark(inputs, "1", 1)
+    models = open_models(inputs.spark, inputs.write())
+    names = ["chronic_absence", "daily_attendance"]
+    options = build.BuildOptions(names, as_release=True, shared=SharedResults())
+
+    with pytest.raises(build.BuildError, match="1 repeated keys"):
+        offer(Doubled(inputs.spark, models.raw, models.rules))
+    assert release.live_release(warehouse) == {}
+    assert offer(models) == (["chronic_absence"], [2, 1, 1, 2])
+    assert {table.notes()["release"] for table in release.live_release(warehouse).values()} == {2}
+
+    voiding = replace(DEFAULTS, voiding_withdraw_codes=("Moved",))
+    rewritten, _ = offer(Models(inputs.spark, models.raw, models.rules, voiding))
+    assert rewritten == [*names, "valid_enrollments"]
+
+
+def test_stored_rules_are_kept_only_while_their_lines_are_the_same(inputs, warehouse):
+    def book(line):
+        # A missing line, and lines that come twice, are made up for the test.
+        inputs.tables["rule_lines"].clear()
+        for _ in range(2):
+            inputs.rules("grade_levels", line, None)
+        return inputs.dataset().rules
+
+    assert stored_rules(warehouse, book("First,1")) is None
+    loaded = rows(load_rules(warehouse, book("First,1"))["grade_levels"], "grade_level_integer")
+    kept = stored_rules(warehouse, book("First,1"))
+    assert rows(kept["grade_levels"], "grade_level_integer") == loaded and loaded[1,] == 1
+    assert stored_rules(warehouse, book("First,2")) is None
