rule_change_impact: stage once for production and its candidate

Symptom: Trying two edited rule files did all of production's work a second time, although neither file affects staging or the attendance cards.
Evidence: At sf0.01 on three executors, each environment read 97,559 raw rows for its volumes, 194,776 rows to stage the same JSON, and 49,858 rows for the same cards.
Fix: A build can name a base environment. It copies the staging tables that are up to date there, and shares volumes and cards whose plan is the same. The candidate now runs after production and still gets its own tables and rule report.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2255 -> 1612 s, shuffle 3.76 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.29 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 327 -> 323 MB; at 6 GB of input CPU 10969 -> 6527 s, shuffle 24.79 -> 13.13 GB, spill 1.06 -> 0.14 GB, read 21.92 -> 13.54 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 2432 -> 1834 s, shuffle 3.76 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.29 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 327 -> 323 MB.

@@ -27,11 +27,11 @@ from rollbook.operators.attendance import spread_cards
 from rollbook.operators.relational import literal_table, union_all
 from rollbook.plans import release
 from rollbook.plans.catalog import MODELS, Model, WarehouseModel, build_order
-from rollbook.plans.load import load_rules, rule_report, stored_rules
+from rollbook.plans.load import load_rules, rule_report, stored_rules, with_unedited_from
 from rollbook.plans.models import Models, digest
 from rollbook.plans.publish import KeyCheck, check_keys, count_bad_keys
 from rollbook.plans.shared import SharedResults
-from rollbook.plans.stage import stage_resources, staged_rows
+from rollbook.plans.stage import copy_staged, stage_resources, staged_rows
 from rollbook.runtime import materialize, run_concurrently
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.resources import PROGRAM_FAMILIES
@@ -53,12 +53,16 @@ class BuildOptions:
     Full builds of the same raw rows that are given the same ``shared`` results, one after another,
     compute once what they have in common. So a release that is offered again writes and checks
     only the models that differ from the earlier attempt. SQL models are always run.
+
+    Rules play no part in staging. So an environment that tries edited rules can name another as its
+    ``base``, and copy the staging tables that are up to date there instead of staging them again.
     """
 
     models: Collection[str] | None = None
     full: bool = True
     as_release: bool = False
     shared: SharedResults | None = None
+    base: Warehouse | None = None
 
 
 class ModelRun(NamedTuple):
@@ -176,6 +180,8 @@ class _Build:
         in_sql = {table for model in chosen for table in model.inputs}
         steps = [lambda: self._rules(source, in_sql), lambda: self._staged(source, in_sql)]
         rules, staged = run_concurrently(warehouse.spark, operator.call, steps)
+        if options.base:
+            rules = with_unedited_from(options.base, source.rules, rules)
         self._models = source.from_stored(rules, staged)
 
     def update(self, model: Model) -> ModelRun:
@@ -270,12 +276,16 @@ class _Build:
         if model.reads_cards:
             with self._cards_lock:
                 if scopes not in self._cards:
-                    cards = models.reading(**stored).school_cards
-                    self._cards[scopes] = self._once("cards", cards, partial(materialize, cards))
+                    self._cards[scopes] = self._stored_cards(models, stored)
             cards = self._cards[scopes]
             stored["school_cards"] = spread_cards(cards) if model.expands_cards else cards
         return getattr(models.reading(**stored), model.name)
 
+    def _stored_cards(self, models: Models, inputs: dict[str, DataFrame]) -> DataFrame:
+        write = partial(materialize, models.reading(**inputs).school_cards)
+        # Each environment stores inputs of its own, so cards are known by their plan from staging.
+        return self._once("cards", models.school_cards, write) if self._shared else write()
+
     def _version(self, layer: str, name: str) -> Version:
         return self.built.get((layer, name)) or self.warehouse.table(layer, name).required_version()
 
@@ -300,9 +310,11 @@ class _Build:
         if self.options.full:
             names |= self._resources - _switched_off(source)
         kept = {n for n in names if not self._is_forced and source.is_staged_in(table_of(n), n)}
-        if stale := sorted(names - kept):
+        base = self.options.base
+        copied = copy_staged(base, self.warehouse, source, names - kept) if base else {}
+        if stale := sorted(names - kept - copied.keys()):
             stage_resources(self.warehouse, source, stale, self._sizes())
-        return {name: table_of(name).read() for name in names}
+        return {name: copied.get(name, table_of(name)).read() for name in names}
 
 
 def _write_checked(table: Table, model: Model, rows: DataFrame) -> tuple[Version, KeyCheck, int]:

@@ -111,6 +111,19 @@ def stored_rules(warehouse: Warehouse, rules: RuleBook) -> RuleBook | None:
     return RuleBook(rules.read_lines, rules.layouts, lambda name: tables[name].read())
 
 
+def with_unedited_from(base: Warehouse, rules: RuleBook, loaded: RuleBook) -> RuleBook:
+    """The ``loaded`` book of some rules, which serves the tables that ``base`` has too from there.
+
+    What is computed from unedited tables alone then has the same plan in both environments.
+    """
+
+    def read(name: str) -> DataFrame:
+        table = base.table("seed", name).pinned()
+        return table.read() if table.notes().get("mark") == rules.mark(name) else loaded[name]
+
+    return RuleBook(rules.read_lines, rules.layouts, read)
+
+
 def rule_report(warehouse: Warehouse) -> Table:
     """What became of every line at the last load of the rules."""
     return warehouse.table("audit", "rule_lines")

@@ -17,7 +17,7 @@ from rollbook.runtime import materialize, run_concurrently
 from rollbook.sources.dataset import Warehouse
 from rollbook.sources.location import Location
 from rollbook.sources.resources import Resource
-from rollbook.sources.table import Part, overwrite_together
+from rollbook.sources.table import Part, Table, overwrite_together
 
 # The columns of ``staging.stage_with_account`` that all resources have in common.
 _ACCOUNT = (
@@ -49,13 +49,43 @@ def stage_resources(
     else:
         accounts = empty_table(spark, StructType.fromDDL(_ACCOUNT))
 
-    quarantine = warehouse.table("audit", "unstaged_records").pinned()
     unusable = accounts.where("fate IN ('no_id', 'no_key')")
     entries = unusable.selectExpr(*RECORD, *COPY_ORDER, "fate AS reason", "v")
+    _replace_quarantined(warehouse, names, entries)
+    return staging.staging_funnel(accounts)
+
+
+def copy_staged(
+    base: Warehouse, warehouse: Warehouse, models: Models, names: Collection[str]
+) -> dict[str, Table]:
+    """Copy those staging tables of ``base`` that are up to date, with their quarantined records.
+
+    No JSON is parsed, and the copies outlast the folders of ``base``. Gives the tables that were
+    copied, by resource; the other resources still need staging.
+    """
+    tables = {name: base.staging_table(name).pinned() for name in names}
+    current = {name: table for name, table in tables.items() if models.is_staged_in(table, name)}
+    if not current or not _quarantine(base).exists():
+        return {}
+
+    def copy(name: str) -> None:
+        warehouse.staging_table(name).overwrite(current[name].read(), **current[name].notes())
+
+    run_concurrently(warehouse.spark, copy, current)
+    entries = _quarantine(base).read().where(F.col("name").isin(*current))
+    _replace_quarantined(warehouse, current, entries)
+    return current
+
+
+def _quarantine(warehouse: Warehouse) -> Table:
+    return warehouse.table("audit", "unstaged_records")
+
+
+def _replace_quarantined(warehouse: Warehouse, names: Collection[str], entries: DataFrame) -> None:
+    quarantine = _quarantine(warehouse).pinned()
     if quarantine.exists():
         entries = entries.unionByName(quarantine.read().where(~F.col("name").isin(*names)))
     quarantine.overwrite(entries.hint("rebalance"))
-    return staging.staging_funnel(accounts)
 
 
 def staged_rows(

@@ -427,3 +427,47 @@ def test_stored_rules_are_kept_only_while_their_lines_are_the_same(inputs, wareh
     kept = stored_rules(warehouse, book("First,1"))
     assert rows(kept["grade_levels"], "grade_level_integer") == loaded and loaded[1,] == 1
     assert stored_rules(warehouse, book("First,2")) is None
+
+
+def test_a_candidate_stages_nothing_again_and_shares_cards_unless_their_rules_differ(
+    inputs, warehouse, monkeypatch
+):
+    def note(name):
+        step = getattr(build, name)
+        monkeypatch.setattr(build, name, lambda *args: steps.append(name) or step(*args))
+
+    def try_file(environment, name, line):
+        steps.clear()
+        candidate = Warehouse(warehouse.root, environment)
+        (candidate.layer("rules") / f"{name}.csv").create(f"header\n{line}\n".encode())
+        models = Models(inputs.spark, raw, rules.with_files(candidate.layer("rules")))
+        build.build(candidate, models, options=replace(options, base=warehouse))
+        for table in [("stage", "student_school_associations"), ("audit", "unstaged_records")]:
+            own, original = candidate.table(*table).read(), warehouse.table(*table).read()
+            assert sorted(own.collect()) == sorted(original.collect()) and own.count() > 0
+            assert not set(own.inputFiles()) & set(original.inputFiles())
+        return rows(candidate.table("wh", "chronic_absence").read(), "days_absent level_numeric")
+
+    open_school(inputs, range(1, 11))
+    # A row that comes twice and one without a student, both made up for the test.
+    inputs.tables["raw_students"].append(enroll(inputs, "1"))
+    enroll(inputs, None)
+    mark(inputs, "1", 1)
+    dataset, steps = inputs.dataset(), []
+    raw, rules = dataset.raw, dataset.rules
+    options = build.BuildOptions(["chronic_absence"], shared=SharedResults())
+    note("stage_resources")
+    note("materialize")
+    build.build(warehouse, Models(inputs.spark, raw, rules), options=options)
+    assert steps == ["stage_resources", "materialize"]
+
+    assert try_file("bands", "absentee_categories", "absentee_category,0,99,7,,") == bag((1, 7))
+    assert steps == []
+    lighter = try_file("weights", "attendance_events", "uri://core.example/,Absent,0.5,")
+    assert [days for days, _ in lighter] == [0.5] and steps == ["materialize"]
+
+    enroll(inputs, "2")
+    late = Warehouse(warehouse.root, "late")
+    options = replace(options, models=["valid_enrollments"], base=warehouse)
+    build.build(late, open_models(inputs.spark, inputs.write()), options=options)
+    assert rows(late.table("build", "valid_enrollments").read(), "student_id") == bag("1", "2")
